@@ -37,8 +37,6 @@ FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 HALF_WIDTH = "".join(map(chr, range(0x21, 0x7F)))
 
 _STAND_INS = "".join(chr(0xE000 + place) for place in range(len(NUMERALS)))
-_MARK = "\x01"
-_NOT_A_MARK = "\x02"
 
 
 @dataclass(frozen=True)
@@ -87,14 +85,14 @@ class Matches:
         """The matched stretches, as an array."""
         return F.regexp_extract_all(self.text, F.lit(self.pattern), 0)
 
-    def starts(self, ignoring: str = "") -> Column:
-        """For each match, the number of code points before it, other than those in ``ignoring``."""
-        unmarked = F.replace(self.text, F.lit(_MARK), F.lit(_NOT_A_MARK))
-        marked = F.regexp_replace(unmarked, self.pattern, _MARK + "$0")
-        for character in ignoring:
-            marked = F.replace(marked, F.lit(character))
-        stretches = F.regexp_extract_all(marked, F.lit(rf"\G([^{_MARK}]*+){_MARK}"), 1)
-        return running_sums(F.transform(stretches, lambda stretch: F.length(stretch)))
+    def ends(self, ignoring: str = "") -> Column:
+        """For each match, the code points up to its end, other than those in ``ignoring``."""
+
+        def length(stretch: Column) -> Column:
+            return F.length(F.translate(stretch, ignoring, "") if ignoring else stretch)
+
+        gap_and_match = Matches(self.text, rf"(?s)\G.*?(?:{self.pattern})")
+        return running_sums(F.transform(gap_and_match.words(), length))
 
 
 class NumeralRuns(Matches):

@@ -53,7 +53,7 @@ def build_index(
     index = index_table(source, columns, folder)
     entries = index_entries(in_time_range(source.read(), end=as_of), columns, on_missing)
     write = index.replace if replace else index.upsert
-    write(entries_to_cells(entries, index.next_ts() if ts is None else ts), few_versions=True)
+    write(entries_to_cells(entries, index.next_ts() if ts is None else ts), per_column="few")
     return index
 
 

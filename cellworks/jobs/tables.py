@@ -25,19 +25,20 @@ def copy_newest(source: CellTable, target: CellTable) -> None:
     The target keeps its other cells, so a newer one of its own stays visible. A copy that was
     stopped has changed nothing and can simply be run again.
     """
-    target.upsert(source.read_latest(), few_versions=True)
+    target.upsert(source.read_latest(), per_column="one")
 
 
 def copy_versions(
     source: CellTable, target: CellTable, start: int | None = None, end: int | None = None
 ) -> None:
     """Upsert all source versions with ``start <= ts < end``, to bring a copy up to date."""
-    target.upsert(in_time_range(source.read(), start, end), few_versions=source.exists())
+    per_column = "few" if source.exists() else "many"
+    target.upsert(in_time_range(source.read(), start, end), per_column)
 
 
 def restore_as_of(source: CellTable, target: CellTable, moment: int) -> None:
     """Replace the target by what a reader of the source saw just before ``moment``."""
-    target.replace(latest_cells(in_time_range(source.read(), end=moment)), few_versions=True)
+    target.replace(latest_cells(in_time_range(source.read(), end=moment)), per_column="one")
 
 
 def load_records(

@@ -42,7 +42,7 @@ def count_to_table(
 
 def store_counts(counts: DataFrame, table: CellTable, ts: int | None = None) -> None:
     """Replace a table by ``counts``, stamped with ``ts`` or the clock."""
-    table.replace(counts_to_cells(counts, now_millis() if ts is None else ts), few_versions=True)
+    table.replace(counts_to_cells(counts, now_millis() if ts is None else ts), per_column="one")
 
 
 def add_counts(counts: DataFrame, table: CellTable, ts: int) -> None:
@@ -61,7 +61,7 @@ def add_counts(counts: DataFrame, table: CellTable, ts: int) -> None:
         )
         total = F.col("cnt") + F.coalesce("stored", F.lit(0))
         counts = counts.join(stored, "word", "left").select("word", total.alias("cnt"))
-    table.upsert(counts_to_cells(counts, ts), few_versions=True)
+    table.upsert(counts_to_cells(counts, ts), per_column="one")
 
 
 def _count_files(spark: SparkSession, path: str, dictionary: Dictionary, spelling: Spelling) -> DataFrame:

@@ -38,14 +38,16 @@ def discover_terms(
     candidates = checkpoint_sized(_with_cohesion(unlisted, frequent).where(F.col("cohesion") >= min_cohesion))
     neighbours = F.array(text_at(-CHAR_BYTES), text_at(F.col("size")))
     occurrences = grams.where(F.col("size") > CHAR_BYTES).select("term", neighbours.alias("neighbours"))
-    return (
-        lookup_join(occurrences, candidates, ["term"])
-        .select("term", "cnt", "cohesion", F.posexplode("neighbours").alias("side", "neighbour"))
+    sides = (F.count_if(F.col("side") == side) for side in (0, 1))
+    varied = (
+        lookup_join(occurrences, candidates.select("term"), ["term"], "left_semi")
+        .select("term", F.posexplode("neighbours").alias("side", "neighbour"))
         .distinct()
-        .groupBy("term", "cnt", "cohesion")
-        .agg(F.least(F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)).alias("variety"))
+        .groupBy("term")
+        .agg(F.least(*sides).alias("variety"))
         .where(F.col("variety") >= min_variety)
     )
+    return varied.join(candidates.join_side(), "term").select("term", "cnt", "cohesion", "variety")
 
 
 def as_lexicon(terms: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.joins import HotKeys
 from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.plans.skew import HotKeys
 
 _CARRIED = ("neighbours", "strength", "score", "residual", "direction", "effect")
 

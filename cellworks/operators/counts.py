@@ -13,6 +13,7 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.rows import to_cells
 from cellworks.operators.tokens import tokenize
 from cellworks.plans.ranking import top_per_group
+from cellworks.plans.sizing import checkpoint_sized, spread
 
 
 def sum_by_key(frame: DataFrame, key: str, weight: Column | str | None = None) -> DataFrame:
@@ -73,15 +74,17 @@ def distinct_texts(frame: DataFrame, text: str, copies: Column | int = 1) -> Dat
     The result is partitioned by ``text_id``, so rows that are later exploded from a text can be
     grouped by that id again without another shuffle, and without carrying the text along.
     """
+    texts = frame.where(F.col(text).isNotNull()).withColumn("text_id", F.unhex(F.sha2(text, 256)))
     return (
-        frame.where(F.col(text).isNotNull())
-        .groupBy(F.unhex(F.sha2(text, 256)).alias("text_id"))
+        spread(texts, "text_id")
+        .groupBy("text_id")
         .agg(F.first(text).alias(text), F.sum(F.lit(copies)).alias("copies"))
     )
 
 
 def top_words(counts: DataFrame, group: str, k: int) -> DataFrame:
     """The ``k`` commonest words of each group, with their ``share`` of all its tokens."""
+    counts = checkpoint_sized(counts).frame
     totals = counts.groupBy(F.col(group).alias("total_of")).agg(F.sum("cnt").alias("total"))
     return (
         top_per_group(counts, [group], [F.desc("cnt"), "word"], k, "word_rank")

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.text import NUMERALS, RUN
-from cellworks.plans.sizing import broadcast_limit, checkpoint_sized
+from cellworks.plans.sizing import broadcast_limit, checkpoint_sized, shuffle_partitions
 
 CHAR_BYTES = 3
 ENTRY_OVERHEAD_BYTES = 56
-SHUFFLE_SALTS = 64
+MAX_SALTS = 256
 
 # A run is framed by one three-byte character on each side. The left one records a digit before it.
 EDGE = "\N{IDEOGRAPHIC SPACE}"
@@ -161,8 +161,9 @@ class Dictionary:
             return places, F.broadcast(terms), F.lit(True)
         cursor = F.least("cursor", F.lit(self._reach + 1))
         nearby = F.substring("context", F.col("cursor") - cursor + 1, F.lit(2 * self._reach))
-        salt = F.spark_partition_id() % SHUFFLE_SALTS
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(SHUFFLE_SALTS - 1)))
+        salts = min(MAX_SALTS, shuffle_partitions(places.sparkSession))
+        salt = F.spark_partition_id() % salts
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         return (
             places.withColumns({"context": nearby, "cursor": cursor, "place_salt": salt}),
             terms.withColumn("term_salt", every_salt).hint("merge"),

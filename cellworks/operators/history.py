@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.columns import COLUMN_KEY
 from cellworks.operators.versions import distinct_versions
+from cellworks.plans.skew import by_key_weight
 
 
 def value_periods(cells: DataFrame, slice_bits: int = 22) -> DataFrame:
@@ -19,39 +20,54 @@ def value_periods(cells: DataFrame, slice_bits: int = 22) -> DataFrame:
     ``2 ** slice_bits`` milliseconds, which cannot hold more versions than milliseconds. Only the
     first and last period of each slice then meet those of the column's other slices.
     """
-    versions = distinct_versions(cells).select(
+
+    def at_once(part: DataFrame) -> DataFrame:
+        return _join_neighbours(_open_periods(part.repartition(*COLUMN_KEY)))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        sliced = _join_neighbours(_open_periods(part), F.shiftright("valid_from", slice_bits))
+        is_inner = ~F.col("is_first") & F.col("valid_to").isNotNull()
+        return _join_neighbours(sliced, F.when(is_inner, F.col("valid_from")))
+
+    return by_key_weight(cells, COLUMN_KEY, hot=in_slices, rest=at_once).drop("is_first")
+
+
+def _open_periods(cells: DataFrame) -> DataFrame:
+    return distinct_versions(cells).select(
         *COLUMN_KEY,
         F.col("ts").alias("valid_from"),
         F.lit(None).cast("long").alias("valid_to"),
         "value",
         F.lit(1).alias("versions"),
     )
-    sliced = _join_neighbours(versions, F.shiftright("valid_from", slice_bits))
-    is_final = (F.col("period") > 1) & F.col("valid_to").isNotNull()
-    return _join_neighbours(sliced, F.when(is_final, F.col("valid_from"))).drop("period")
 
 
-def _join_neighbours(periods: DataFrame, block: Column) -> DataFrame:
+def _join_neighbours(periods: DataFrame, block: Column | None = None) -> DataFrame:
     """Within each block, close open periods and join those that touch and have equal values."""
     in_order = Window.partitionBy(*COLUMN_KEY, "block").orderBy("valid_from")
-    continues = F.lag("valid_to").over(in_order).isNull() & (
-        F.lag("value").over(in_order).eqNullSafe(F.col("value"))
-    )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        periods.withColumn("block", block)
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous_end = F.lag("valid_to").over(in_order)
+    continues = previous_end.isNull() & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    openers = (
+        periods.withColumn("block", F.lit(block))
         .withColumns(
             {
-                "opens": ~continues,
-                "ends_at": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+                "continues": continues,
+                "previous_end": F.coalesce(previous_end, "valid_from"),
+                "versions_before": F.sum("versions").over(so_far) - F.col("versions"),
+                "block_versions": F.sum("versions").over(whole_block),
+                "block_end": F.last("valid_to").over(whole_block),
             }
         )
-        .withColumn("period", F.count_if("opens").over(so_far))
-        .groupBy(*COLUMN_KEY, "block", "period", "value")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.when(F.count("ends_at") == F.count("*"), F.max("ends_at")).alias("valid_to"),
-            F.sum("versions").alias("versions"),
-        )
-        .select(*COLUMN_KEY, "valid_from", "valid_to", "value", "versions", "period")
+        .where(~F.col("continues"))
+    )
+    versions_to_end = F.coalesce(F.lead("versions_before").over(in_order), "block_versions")
+    return openers.select(
+        *COLUMN_KEY,
+        "valid_from",
+        F.coalesce(F.lead("previous_end").over(in_order), "block_end").alias("valid_to"),
+        "value",
+        (versions_to_end - F.col("versions_before")).alias("versions"),
+        (F.col("versions_before") == 0).alias("is_first"),
     )

@@ -13,7 +13,7 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.tokens import tokenize
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
-from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.sizing import checkpoint_sized, spread
 
 LINE_KEY = ("file_id", "byte_offset")
 
@@ -26,7 +26,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     The result is partitioned by line, so tokens can be regrouped per line without a shuffle.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    return spread(lines, *LINE_KEY).dropDuplicates(list(LINE_KEY))
 
 
 def word_postings(lines: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.functions.text import LATIN, RUN_WITH_DIGIT, Matches, NumeralRuns, runs_of
+from cellworks.functions.text import NO_ALPHABET, NUMERALS, runs_of
 from cellworks.operators.counts import distinct_texts
 from cellworks.operators.dictionary import CHAR_BYTES, Dictionary, follows_digit, positions, text_at
+from cellworks.operators.tokens import cut_pieces
 
 
 def count_characters(frame: DataFrame, text: str) -> DataFrame:
@@ -46,14 +47,16 @@ def coverage(frame: DataFrame, text: str, dictionary: Dictionary, by: str) -> Da
 
 def quantities(frame: DataFrame, text: str, units: Dictionary) -> DataFrame:
     """One row ``(kind, word)`` per run of numerals and per unit that follows a number."""
-    runs = frame.select(F.explode(Matches(LATIN.fold(text), RUN_WITH_DIGIT).words()).alias("run"))
-    numerals = F.col("numerals")
-    with_number = runs.withColumn("numerals", NumeralRuns(F.col("run")).words()).where(
-        follows_digit(F.col("run")) | (F.size(numerals) > 0)
-    )
-    found_units = units.with_terms(positions(with_number, F.col("run")))
-    return found_units.select(F.lit("unit").alias("kind"), F.col("term").alias("word")).union(
-        frame.select(F.lit("numeral"), F.explode(NumeralRuns(F.col(text)).words()))
+    run, is_numeral = F.col("run"), F.col("token").isNotNull()
+    has_number = follows_digit(run) | (F.translate(run, NUMERALS, "") != run)
+    pieces = cut_pieces(frame, text, (), NO_ALPHABET).where(is_numeral | has_number)
+    return (
+        units.with_terms(positions(pieces, run, ["token"]), how="left")
+        .where(is_numeral | F.col("term").isNotNull())
+        .select(
+            F.when(is_numeral, "numeral").otherwise("unit").alias("kind"),
+            F.coalesce("token", "term").alias("word"),
+        )
     )
 
 
@@ -68,17 +71,19 @@ def lattice(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     occurs ``copies`` times. ``dictionary`` must hold words only.
     """
     runs = distinct_texts(frame.select(F.explode(runs_of(text)).alias("run")), "run")
-    cuts = (
-        dictionary.with_bridges(positions(runs, F.col("run"), ["text_id"]))
-        .where(~F.col("bridged"))
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.col("pos") * CHAR_BYTES)).alias("cuts"))
+    places = positions(runs, F.col("run"), ["text_id", "copies"]).withColumn(
+        "whole", F.when(F.col("pos") == 0, F.col("context"))
     )
-    end = F.coalesce(F.get("cuts", F.col("number") + 1), F.length("bytes"))
-    stretch = F.substring("bytes", F.col("cut") + 1, end - F.col("cut")).cast("string")
+    end = F.coalesce(F.get("cuts", F.col("number") + 1), F.length("whole") - CHAR_BYTES)
+    stretch = F.substring("whole", F.col("cut") + 1, end - F.col("cut")).cast("string")
     occurrences = (
-        runs.join(cuts.hint("merge"), "text_id")
-        .select(F.col("run").cast("binary").alias("bytes"), "cuts", "copies")
+        dictionary.with_bridges(places)
+        .where(~F.col("bridged"))
+        .groupBy("text_id", "copies")
+        .agg(
+            F.sort_array(F.collect_list((F.col("pos") + 1) * CHAR_BYTES)).alias("cuts"),
+            F.max("whole").alias("whole"),
+        )
         .select("*", F.posexplode("cuts").alias("number", "cut"))
         .select(stretch.alias("stretch"), "copies")
     )

@@ -33,7 +33,7 @@ def tokenize(
     * unspaced text gives every dictionary word wherever it occurs, every run of numerals, every
       unit that follows a number, and each character that none of these covers.
     """
-    pieces = _cut(frame, text, keep, spelling, locate=False)
+    pieces = cut_pieces(frame, text, keep, spelling)
     return _segment_runs(pieces, dictionary, keep).drop("start_pos")
 
 
@@ -49,39 +49,44 @@ def locate_tokens(
 
     Separators listed in ``ignoring`` are not counted.
     """
-    pieces = _cut(frame, text, keep, spelling, locate=True, ignoring=ignoring)
+    pieces = cut_pieces(frame, text, keep, spelling, locate=True, ignoring=ignoring)
     return _segment_runs(pieces, dictionary, keep)
 
 
-def _cut(
+def cut_pieces(
     frame: DataFrame,
     text: str,
     keep: Sequence[str],
     spelling: Spelling,
-    locate: bool,
+    locate: bool = False,
     ignoring: str = "",
 ) -> DataFrame:
-    """Cut text into pieces, each with a ``start`` and either a finished ``token`` or a ``run``."""
+    """Cut text into rows that hold either a finished ``token`` or a ``run`` still to be segmented.
+
+    A run includes the digit before it, if any. With ``locate``, ``start`` is the position of the
+    token or of the run's first unspaced character.
+    """
     folded = F.col("folded")
     runs = Matches(folded, RUN_WITH_DIGIT)
     tokens = [NumeralRuns(folded), *(Matches(folded, pattern) for pattern in spelling.patterns)]
     if locate:
-        starts = F.concat(*(matches.starts(ignoring) for matches in [runs, *tokens]))
+        ends = F.concat(*(matches.ends(ignoring) for matches in [runs, *tokens]))
     else:
-        starts = F.lit(None).cast("array<int>")
+        ends = F.lit(None).cast("array<int>")
     piece, is_run = F.col("piece"), F.col("slot") < F.size("runs")
+    digits = (is_run & follows_digit(piece)).cast("int")
     return (
         frame.select(*keep, spelling.fold(text).alias("folded"))
         .select(
             *keep,
             runs.words().alias("runs"),
             F.concat(*(matches.words() for matches in tokens)).alias("tokens"),
-            starts.alias("starts"),
+            ends.alias("ends"),
         )
         .select("*", F.posexplode(F.concat("runs", "tokens")).alias("slot", "piece"))
         .select(
             *keep,
-            (F.get("starts", "slot") + (is_run & follows_digit(piece)).cast("int")).alias("start"),
+            (F.get("ends", "slot") - F.length(piece) + digits).alias("start"),
             F.when(~is_run, piece).alias("token"),
             F.when(is_run, piece).alias("run"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY
+from cellworks.plans.skew import by_key_weight
 
 DEFAULT_MAX_VERSIONS = 3
 
@@ -34,20 +35,23 @@ def newest_versions(
     cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()
 ) -> DataFrame:
     """The ``max_versions`` newest versions of every column."""
-    thinned = thin_versions(cells, max_versions, precedence)
-    return thinned if max_versions == 1 else settle_versions(thinned, max_versions, precedence)
+    if max_versions == 1:
+        return latest_cells(cells, precedence)
+    return settle_versions(thin_versions(cells, max_versions, precedence), max_versions, precedence)
 
 
 def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()) -> DataFrame:
-    """Leave each column at most ``max_versions`` cells per input partition, winners included.
+    """Drop enough outdated cells for every column to fit in one task.
 
-    The input partition serves as the salt, so a column with a third of all cells, whether
-    versions or exact copies, is spread just as evenly as the input was.
+    A hot column keeps its ``max_versions`` newest per input partition. With the partition as the
+    salt, even a third of all cells, be they versions or exact copies, spreads as the input did.
     """
-    if max_versions == 1:
-        return latest_cells(cells, precedence)
-    salted = cells.withColumn("salt", F.spark_partition_id())
-    return _keep_newest(salted, [*COLUMN_KEY, "salt"], max_versions, precedence).drop("salt")
+
+    def per_partition(hot: DataFrame) -> DataFrame:
+        salted = hot.withColumn("salt", F.spark_partition_id())
+        return _keep_newest(salted, [*COLUMN_KEY, "salt"], max_versions, precedence).drop("salt")
+
+    return by_key_weight(cells, COLUMN_KEY, hot=per_partition, rest=lambda others: others)
 
 
 def settle_versions(
@@ -83,10 +87,8 @@ def _keep_newest(
         raise ValueError(f"A table keeps at least one version, not {max_versions}")
     order = [F.desc(name) for name in ("ts", *precedence, "value")]
     newest_first = Window.partitionBy(*group).orderBy(*order)
-    return (
-        cells.withColumn("loses_tie", F.lag("ts").over(newest_first).eqNullSafe(F.col("ts")))
-        .where(~F.col("loses_tie"))
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= max_versions)
-        .drop("loses_tie", "age")
-    )
+    if max_versions > 1:
+        loses_tie = F.lag("ts").over(newest_first).eqNullSafe(F.col("ts"))
+        cells = cells.withColumn("loses_tie", loses_tie).where(~F.col("loses_tie"))
+    aged = cells.withColumn("age", F.row_number().over(newest_first))
+    return aged.where(F.col("age") <= max_versions).drop("loses_tie", "age")

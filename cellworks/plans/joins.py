@@ -7,11 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import Sized, checkpoint_sized
-
-ROWS_PER_TASK_SETTING = "spark.cellworks.hotKeyRowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
-MAX_SALTED_KEYS = 100_000
+from cellworks.plans.sizing import Sized, shuffle_partitions
+from cellworks.plans.skew import HotKeys
 
 
 def lookup_join(
@@ -38,44 +35,7 @@ def fan_out_join(
     Requests are salted by their id, and answers are copied only to the salts in use. The copies
     therefore never outnumber the result, and a popular key is served by many tasks.
     """
-    salts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(requests.sparkSession)
     salted = requests.withColumn("salt", F.pmod(F.xxhash64(request_id), F.lit(salts)))
     copies = answers.join(salted.select(*on, "salt").distinct(), list(on))
     return salted.join(copies, [*on, "salt"]).drop("salt")
-
-
-class HotKeys:
-    """The keys of a table that are too frequent for one task, and how many tasks each needs.
-
-    Only the hashes of the heaviest ``MAX_SALTED_KEYS`` keys are kept, which bounds the broadcast.
-    Every other key gets the single salt 0 and is joined just as exactly.
-    """
-
-    def __init__(self, facts: DataFrame, on: Sequence[str]):
-        settings = facts.sparkSession.conf
-        rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        self._key_hash = F.xxhash64(*on)
-        self._salts = checkpoint_sized(
-            facts.groupBy(self._key_hash.alias("key_hash"))
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-            .where(F.col("salts") > 1)
-            .orderBy(F.desc("salts"), "key_hash")
-            .limit(MAX_SALTED_KEYS)
-        ).frame
-
-    def scatter(self, facts: DataFrame) -> DataFrame:
-        """Add ``salt``, derived from the row's content so that a retried task picks the same."""
-        salt = F.pmod(F.xxhash64(*facts.columns), F.col("salts"))
-        return self._with_salts(facts).withColumn("salt", salt).drop("salts")
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row once for every ``salt`` that its key can get."""
-        salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        return self._with_salts(lookup).withColumn("salt", salt).drop("salts")
-
-    def _with_salts(self, frame: DataFrame) -> DataFrame:
-        return (
-            frame.join(F.broadcast(self._salts), self._key_hash == F.col("key_hash"), "left")
-            .withColumn("salts", F.coalesce("salts", F.lit(1)))
-            .drop("key_hash")
-        )

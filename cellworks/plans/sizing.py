@@ -14,7 +14,7 @@ from cellworks.plans.scratch import shared_folder
 BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 FIELD_BYTES = 8
-SPREAD_BYTES_PER_CORE = 16 << 20
+SPREAD_BYTES_PER_CORE = 8 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,6 +22,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Sized:
     """A checkpointed DataFrame with the figures observed while it was written."""
@@ -70,15 +74,21 @@ def checkpoint_sized(frame: DataFrame, **figures: Column) -> Sized:
     return Sized(saved, seen.pop("rows"), seen.pop("size_bytes") or 0, seen)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before CPU-heavy work.
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate from file sizes: free, good enough for tuning, but no bound."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input before CPU-heavy work, by ``keys`` if given.
 
-    A few files make only a few tasks. Input large enough to keep the cluster busy by itself is
-    returned as it is, so this never shuffles more than a few megabytes per core.
+    A few megabytes make only a few tasks. Input large enough to keep the cluster busy by itself
+    is returned as it is, as is a stream, so this never shuffles more than a little per core.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimate = int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return frame.repartition(cores) if estimate < cores * SPREAD_BYTES_PER_CORE else frame
+    if frame.isStreaming or estimated_bytes(frame) >= cores * SPREAD_BYTES_PER_CORE:
+        return frame
+    return frame.repartition(cores, *keys)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

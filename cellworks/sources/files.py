@@ -1,4 +1,4 @@
-"""Listing and writing whole file trees from the executors.
+"""Listing, writing and copying whole file trees from the executors.
 
 Spark's own listing leaves out empty and hidden files and gathers every path in one process.
 These functions reach the file system through Arrow instead, from inside tasks.
@@ -7,9 +7,10 @@ These functions reach the file system through Arrow instead, from inside tasks.
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.sizing import checkpoint_sized, shuffle_partitions
 from cellworks.sources.filesystem import Location
 
+_COPY_BUFFER_BYTES = 1 << 20
 _ENTRY_SCHEMA = "file_path STRING, size_bytes BIGINT, is_pending BOOLEAN"
 
 
@@ -55,11 +57,24 @@ def write_files(files: DataFrame, path: str) -> None:
     A file appears only when it is complete, so the folder can be watched by a stream. Files that
     are already there are left as they are, which also makes a retried task harmless.
     """
-    place = partial(_place, Location(files.sparkSession, path).uri)
+    place = partial(_place, Location(files.sparkSession, path).make_folder().uri)
     placed = files.select("file_path", "raw_bytes").mapInArrow(place, "file_path STRING")
     placed.write.format("noop").mode("append").save()
 
 
+def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy a tree to another folder or file system that the executors can reach.
+
+    Returns the source's manifest with ``copied``, which is false for a file that the target had
+    already. Files are streamed and appear whole, so a stopped copy can just be run again.
+    """
+    manifest = list_files(spark, source)
+    copy = partial(_copy, Location(spark, source).uri, Location(spark, target).make_folder().uri)
+    dealt_out = manifest.repartition(shuffle_partitions(spark), "file_path")
+    report = dealt_out.mapInArrow(copy, f"{manifest.schema.toDDL()}, copied BOOLEAN")
+    return checkpoint_sized(report).frame
+
+
 def _walk(
     root_uri: str, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -90,15 +105,36 @@ def _place(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     store, root = fs.FileSystem.from_uri(root_uri)
     for batch in batches:
         for name, content in zip(batch["file_path"].to_pylist(), batch["raw_bytes"]):
-            if {"", ".", ".."} & set(name.split("/")):
-                raise ValueError(f"{name!r} is not a path below the folder")
-            target = posixpath.join(root, name)
-            if store.get_file_info(target).is_file:
-                continue
-            folder = posixpath.dirname(target)
-            draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-            store.create_dir(folder)
-            with store.open_output_stream(draft, compression=None) as output:
-                output.write(content.as_buffer())
-            store.move(draft, target)
+            _create(store, root, name, partial(pa.BufferReader, content.as_buffer()))
         yield batch.select(["file_path"])
+
+
+def _copy(
+    source_uri: str, target_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    source, source_root = fs.FileSystem.from_uri(source_uri)
+    store, root = fs.FileSystem.from_uri(target_uri)
+    for batch in batches:
+        copied = [
+            _create(store, root, name, partial(source.open_input_file, f"{source_root}/{name}"))
+            for name in batch["file_path"].to_pylist()
+        ]
+        yield batch.append_column("copied", pa.array(copied, pa.bool_()))
+
+
+def _create(
+    store: fs.FileSystem, root: str, name: str, open_content: Callable[[], pa.NativeFile]
+) -> bool:
+    """Write one file unless it exists, and tell whether it was written."""
+    if {"", ".", ".."} & set(name.split("/")):
+        raise ValueError(f"{name!r} is not a path below the folder")
+    target = posixpath.join(root, name)
+    if store.get_file_info(target).is_file:
+        return False
+    folder = posixpath.dirname(target)
+    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
+    store.create_dir(folder)
+    with open_content() as content, store.open_output_stream(draft, compression=None) as output:
+        shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+    store.move(draft, target)
+    return True

@@ -53,6 +53,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def make_folder(self) -> Location:
+        """Create this folder and its parents unless they exist."""
+        self._files.mkdirs(self._path)
+        return self
+
     def child_names(self) -> list[str]:
         """The names directly in a small folder; none if it is missing."""
         if not self.exists():

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY
-from cellworks.functions.values import now_millis, required
+from cellworks.functions.values import now_millis
 from cellworks.operators.versions import (
     DEFAULT_MAX_VERSIONS,
     latest_cells,
@@ -22,6 +25,10 @@ MAX_PARTS = 8
 # Between cells of one column and ts, the later write wins, and among puts the later put.
 PRECEDENCE = ("write_no", "put_id")
 
+# What a writer knows about its number of cells per column. "many" is always safe, "few" saves the
+# shuffle that thins out hot columns, and "one" also saves choosing among versions.
+PerColumn = Literal["many", "few", "one"]
+
 
 class CellTable:
     """A table of cells, stored compressed and in row key order.
@@ -93,22 +100,19 @@ class CellTable:
             rows = rows.unionByName(self.dataset.read_parts(manifest, list(manifest.parts)))
         return _live_cells(latest_cells(rows, PRECEDENCE))
 
-    def replace(self, cells: DataFrame, few_versions: bool = False) -> None:
-        """Make ``cells`` the whole table. The old content stays readable until this succeeds.
-
-        Pass ``few_versions`` if no column has many cells; it saves a shuffle.
-        """
+    def replace(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
+        """Make ``cells`` the whole table. The old content stays readable until this succeeds."""
         previous = self.dataset.manifest_for_write()
         rows = _stored_form(cells, write_no=1)
-        parts = self._write(rows, self._new_limit, few_versions)
+        parts = self._write(rows, self._new_limit, per_column)
         settings = {"max_versions": self._new_limit, "write_no": 1}
         self.dataset.publish(previous, rows.schema, parts, settings)
 
-    def upsert(self, cells: DataFrame, few_versions: bool = False) -> None:
+    def upsert(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
         """Add cells, creating the table if need be. They replace stored cells of equal ``ts``."""
         previous = self.dataset.manifest_for_write()
         write_no = _write_no(previous) + 1
-        self._add(previous, _stored_form(cells, write_no), write_no, few_versions)
+        self._add(previous, _stored_form(cells, write_no), write_no, per_column)
 
     def upsert_logged(self, cells: DataFrame) -> None:
         """Add cells that carry the ``put_id`` of a write log.
@@ -119,7 +123,7 @@ class CellTable:
         previous = self.dataset.manifest_for_write()
         write_no = _write_no(previous)
         rows = _stored_form(cells, write_no, put_id=F.col("put_id"))
-        self._add(previous, rows, write_no, few_versions=False)
+        self._add(previous, rows, write_no, per_column="many")
 
     def apply_changes(self, cells: DataFrame) -> None:
         """Write one cell per column to a single-version table; a null value deletes the column."""
@@ -128,7 +132,7 @@ class CellTable:
             raise ValueError(f"Cannot delete from {self.name}, which keeps several versions")
         write_no = _write_no(previous) + 1
         rows = _stored_form(cells, write_no, may_delete=True)
-        self._add(previous, rows, write_no, few_versions=True)
+        self._add(previous, rows, write_no, per_column="one")
 
     def compact(self) -> None:
         """Merge all parts into one, after which reading the table needs no shuffle."""
@@ -143,7 +147,7 @@ class CellTable:
 
     def _read_raw(self) -> DataFrame:
         reader = self.spark.read.schema(self._raw_schema) if self._raw_schema else self.spark.read
-        return reader.parquet(self.path).select(*CELL_FIELDS)
+        return reader.parquet(self.dataset.location.literal).select(*CELL_FIELDS)
 
     def _merged(self, manifest: Manifest, versions: int) -> DataFrame:
         rows = self.dataset.read_parts(manifest, list(manifest.parts))
@@ -154,13 +158,13 @@ class CellTable:
         return _live_cells(rows)
 
     def _add(
-        self, previous: Manifest | None, rows: DataFrame, write_no: int, few_versions: bool
+        self, previous: Manifest | None, rows: DataFrame, write_no: int, per_column: PerColumn
     ) -> None:
         stored_types = previous and [field["type"] for field in previous.schema["fields"]]
         if stored_types and stored_types != [field.dataType.jsonValue() for field in rows.schema]:
             raise TypeError(f"The cells' key and value types differ from those of {self.name}")
         limit = self._limit(previous)
-        parts = {**(previous.parts if previous else {}), **self._write(rows, limit, few_versions)}
+        parts = {**(previous.parts if previous else {}), **self._write(rows, limit, per_column)}
         settings = {"max_versions": limit, "write_no": write_no}
         manifest = self.dataset.publish(previous, rows.schema, parts, settings)
         if len(manifest.parts) > MAX_PARTS:
@@ -169,19 +173,20 @@ class CellTable:
     def _merge_parts(self, manifest: Manifest, names: Sequence[str]) -> None:
         others = {name: part for name, part in manifest.parts.items() if name not in names}
         rows = self.dataset.read_parts(manifest, names)
-        merged = self._write(rows, self._limit(manifest), True, drop_deletions=not others)
+        merged = self._write(rows, self._limit(manifest), "few", drop_deletions=not others)
         self.dataset.publish(manifest, rows.schema, {**others, **merged}, manifest.settings)
 
     def _write(
-        self, rows: DataFrame, limit: int, few_versions: bool, drop_deletions: bool = False
+        self, rows: DataFrame, limit: int, per_column: PerColumn, drop_deletions: bool = False
     ) -> dict[str, dict]:
         """Write one part. Ranges are cut by column, so even a huge row spreads over files."""
-        if not few_versions:
+        if per_column == "many":
             rows = thin_versions(rows, limit, PRECEDENCE)
-        rows = settle_versions(rows.repartitionByRange(*COLUMN_KEY), limit, PRECEDENCE)
+        if per_column != "one":
+            rows = settle_versions(rows.repartitionByRange(*COLUMN_KEY), limit, PRECEDENCE)
         if drop_deletions:
             rows = rows.where(F.col("value").isNotNull())
-        in_order = rows.sortWithinPartitions(*COLUMN_KEY, F.desc("ts"))
+        in_order = rows.orderBy(*COLUMN_KEY, F.desc("ts"))
         return self.dataset.write_part(in_order, newest_ts=F.max("ts"))
 
 
@@ -196,13 +201,11 @@ def _write_no(manifest: Manifest | None) -> int:
 def _stored_form(
     cells: DataFrame, write_no: int, put_id: Column | None = None, may_delete: bool = False
 ) -> DataFrame:
-    def checked(name: str) -> Column:
-        if name == "value" and may_delete:
-            return F.col(name)
-        return required(F.col(name), f"A cell has a null {name}").alias(name)
-
+    needed = [name for name in CELL_FIELDS if name != "value" or not may_delete]
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in needed))
+    refusal = F.raise_error("A cell has a null field")
     return cells.withColumn("ts", F.col("ts").cast("long")).select(
-        *map(checked, CELL_FIELDS),
+        *(F.when(is_complete, F.col(name)).otherwise(refusal).alias(name) for name in CELL_FIELDS),
         F.lit(write_no).cast("long").alias("write_no"),
         F.lit(put_id).cast("long").alias("put_id"),
     )

@@ -57,7 +57,7 @@ def detect_bursts(puts: DataFrame, table: CellTable, run: StreamRun, min_puts: i
             F.lit(table.next_ts()).alias("ts"),
             F.to_json(F.struct("put_count", "cell_count")).alias("value"),
         )
-        table.upsert(cells, few_versions=True)
+        table.upsert(cells, per_column="one")
 
     bursts = (
         puts.where(F.length("row_key") > 0)

@@ -27,7 +27,7 @@ def maintain_word_counts(
     """Keep a count table equal to the word counts of every ``line`` streamed so far."""
 
     def store(counts: DataFrame) -> None:
-        table.upsert(counts_to_cells(counts, table.next_ts()), few_versions=True)
+        table.upsert(counts_to_cells(counts, table.next_ts()), per_column="one")
 
     run.claim(table)
     return run.for_each_batch(word_count(lines, "line", dictionary), store)
@@ -50,7 +50,7 @@ def maintain_daily_counts(
             F.lit(table.next_ts()).alias("ts"),
             F.col("cnt").cast("string").alias("value"),
         )
-        table.upsert(cells, few_versions=True)
+        table.upsert(cells, per_column="one")
 
     dated = lines.where(F.col("written_at").isNotNull() & F.col("line").isNotNull()).select(
         "file_id", "byte_offset", "line", utc_day("written_at").alias("written_day")
