@@ -62,6 +62,10 @@ class Dataset:
             raise FileExistsError(f"{self.location} holds other files; load them into a new table")
         return current
 
+    def was_begun(self) -> bool:
+        """Whether any write has been started here, finished or not."""
+        return self.location.last_child(f"{_PART_PREFIX}*") is not None
+
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later writes."""
         current = self.manifest()

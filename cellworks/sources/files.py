@@ -35,6 +35,11 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
     root = Location(spark, path)
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
+    if root.is_file():
+        name = F.lit(root.name)
+        return spark.range(1).select(
+            name.alias("file_path"), name.alias("file_name"), F.lit(root.size()).cast("long").alias("size_bytes")
+        )
     walk = partial(_walk, root.uri, folders_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     passes = []
@@ -63,13 +68,15 @@ def write_files(files: DataFrame, path: str) -> None:
 
 
 def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a tree to another folder or file system that the executors can reach.
+    """Copy a file or tree to another folder or file system that the executors can reach.
 
     Returns the source's manifest with ``copied``, which is false for a file that the target had
     already. Files are streamed and appear whole, so a stopped copy can just be run again.
     """
     manifest = list_files(spark, source)
-    copy = partial(_copy, Location(spark, source).uri, Location(spark, target).make_folder().uri)
+    origin = Location(spark, source)
+    folder = origin.parent if origin.is_file() else origin
+    copy = partial(_copy, folder.uri, Location(spark, target).make_folder().uri)
     dealt_out = manifest.repartition(shuffle_partitions(spark), "file_path")
     report = dealt_out.mapInArrow(copy, f"{manifest.schema.toDDL()}, copied BOOLEAN")
     return checkpoint_sized(report).frame

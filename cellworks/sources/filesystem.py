@@ -53,6 +53,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> Location:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY
+from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY, TEXT_CELLS
 from cellworks.functions.values import now_millis
 from cellworks.operators.versions import (
     DEFAULT_MAX_VERSIONS,
@@ -100,6 +100,14 @@ class CellTable:
             rows = rows.unionByName(self.dataset.read_parts(manifest, list(manifest.parts)))
         return _live_cells(latest_cells(rows, PRECEDENCE))
 
+    def create_if_absent(self, schema: str = TEXT_CELLS) -> bool:
+        """Create the table empty, and tell whether it was absent."""
+        if self.dataset.manifest_for_write():
+            return False
+        rows = _stored_form(self.spark.createDataFrame([], schema), write_no=0)
+        self.dataset.publish(None, rows.schema, {}, {"max_versions": self._new_limit, "write_no": 0})
+        return True
+
     def replace(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
         """Make ``cells`` the whole table. The old content stays readable until this succeeds."""
         previous = self.dataset.manifest_for_write()
@@ -146,6 +154,8 @@ class CellTable:
         return manifest.settings["max_versions"] if manifest else self._new_limit
 
     def _read_raw(self) -> DataFrame:
+        if self.dataset.was_begun():
+            raise FileNotFoundError(f"No write to {self.path} has finished yet")
         reader = self.spark.read.schema(self._raw_schema) if self._raw_schema else self.spark.read
         return reader.parquet(self.dataset.location.literal).select(*CELL_FIELDS)
 

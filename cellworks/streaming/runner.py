@@ -46,8 +46,10 @@ class StreamRun:
     interval: str | None = None
 
     def claim(self, table: CellTable) -> None:
-        """Refuse to start counting from zero into a table that holds someone else's figures."""
-        if table.newest_ts() is not None and not Location(table.spark, self.progress_path).child_names():
+        """Create a job's result table, refusing to count from zero over someone else's figures."""
+        table.create_if_absent()
+        resumes = Location(table.spark, self.progress_path).child_names()
+        if table.newest_ts() is not None and not resumes:
             raise FileExistsError(f"{table.name} is not empty, and there is no progress to resume")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
