@@ -23,3 +23,8 @@ def running_sums(numbers: Column) -> Column:
 
     # Passing the array through a lambda has it evaluated once rather than at every mention.
     return F.transform(F.array(numbers), scan)[0]
+
+
+def both_ways(one: str, other: str) -> Column:
+    """Generate two rows of two columns: the pair as it is, and swapped."""
+    return F.inline(F.arrays_zip(F.array(one, other), F.array(other, one)))

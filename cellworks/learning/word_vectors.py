@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellworks.functions.arrays import both_ways
 from cellworks.operators.counts import distinct_texts, word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.tokens import locate_tokens
@@ -110,8 +111,7 @@ def _count_contexts(
 
 def _association_rows(contexts: DataFrame) -> DataFrame:
     """The sparse rows of the association matrix; none is longer than the vocabulary."""
-    directions = F.array(F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high")))
-    cells = checkpoint_sized(contexts).frame.select(F.inline(directions).alias("row", "column"), "cnt")
+    cells = checkpoint_sized(contexts).frame.select(both_ways("low", "high").alias("row", "column"), "cnt")
     sums = checkpoint_sized(cells.groupBy("row").agg(F.sum("cnt").alias("sum")), total=F.sum("sum"))
     for side in ("row", "column"):
         side_sums = sums.select(F.col("row").alias(side), F.col("sum").alias(f"{side}_sum"))

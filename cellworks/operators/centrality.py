@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.functions.arrays import both_ways
+from cellworks.plans.joins import lookup_join
+from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
 from cellworks.plans.skew import HotKeys
 
-_CARRIED = ("neighbours", "strength", "score", "residual", "direction", "effect")
-
 
 def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The ``score`` and number of ``neighbours`` of every ``node``; scores average 1.
@@ -18,92 +18,100 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     passes ``damping`` of its score on to its neighbours in proportion to the weights.
 
     On an undirected graph these equations are symmetric, so conjugate gradients solve them in a
-    fraction of the steps of power iteration. In the form of Chronopoulos and Gear a step is one
-    pass over the edges, and its two inner products are observed while its checkpoint is written.
-    The loop ends when the residual proves every score right to the relative ``tolerance``.
+    third of the steps of power iteration. In the form of Chronopoulos and Gear a step is one pass
+    over the edges, and its two inner products are observed while its checkpoint is written. The
+    loop ends when the residual proves every score right to the relative ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping lies from 0 up to 1, not at {damping}")
-    with _Graph(edges) as graph:
-        zero = F.lit(0.0)
-        start = {"score": zero, "residual": F.lit(1 - damping), "direction": zero, "effect": zero}
-        state = graph.respond(graph.nodes.frame.withColumns(start), damping)
-        energy = step = None
+    nodes, arcs = _number_nodes(checkpoint_sized(edges).frame)
+    at_rest = dict.fromkeys(("score", "direction", "effect"), F.lit(0.0))
+    start = checkpoint_sized(
+        nodes.frame.select("id", "strength").withColumns({**at_rest, "residual": F.lit(1 - damping)})
+    )
+    with _Flow(arcs, start, damping) as flow:
+        state = flow.respond(start.frame)
+        energy, step = float("inf"), 1.0
         while state.rows and state.figures["worst"] > tolerance * (1 - damping):
-            carry = state.figures["energy"] / energy if energy else 0.0
-            energy = state.figures["energy"]
-            step = energy / (state.figures["curvature"] - (carry * energy / step if step else 0.0))
-            state = graph.respond(_advance(state.frame, carry, step), damping)
-    return state.frame.select("node", "neighbours", "score")
+            carry, energy = state.figures["energy"] / energy, state.figures["energy"]
+            step = energy / (state.figures["curvature"] - carry * energy / step)
+            state = flow.respond(_advance(state.frame, carry, step))
+    return nodes.frame.join(state.join_side(), "id").select("node", "neighbours", "score")
+
+
+def _number_nodes(edges: DataFrame) -> tuple[Sized, DataFrame]:
+    """The nodes with a numeric ``id``, and each edge as two arcs ``(source, id, weight)``."""
+    nodes = checkpoint_sized(
+        edges.select(F.explode(F.array("one", "other")).alias("node"), "weight")
+        .groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    for end in ("one", "other"):
+        ids = nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
+        edges = lookup_join(edges, ids, [end])
+    return nodes, edges.select(both_ways("one_id", "other_id").alias("source", "id"), "weight")
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     """Turn the search direction and move along it; ``effect`` is what that does to the residual."""
+    direction = F.col("residual") + carry * F.col("direction")
+    effect = F.col("response") + carry * F.col("effect")
     return state.withColumns(
         {
-            "direction": F.col("residual") + carry * F.col("direction"),
-            "effect": F.col("response") + carry * F.col("effect"),
-        }
-    ).withColumns(
-        {
-            "score": F.col("score") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("effect"),
+            "direction": direction,
+            "effect": effect,
+            "score": F.col("score") + step * direction,
+            "residual": F.col("residual") - step * effect,
         }
     )
 
 
-class _Graph:
-    """Both directions of every edge, partitioned once so that no step has to shuffle them.
+class _Flow:
+    """The arcs, partitioned and cached once so that no step has to shuffle them.
 
-    If a value per node can be broadcast, arcs are grouped by target, whose sums then finish in
-    one task. Otherwise they are grouped by source, with the arcs of hubs salted.
+    If the state of all nodes can be broadcast, arcs are grouped by target and a step needs no
+    shuffle at all; a hub then has no more arcs than that small state has rows. Otherwise they are
+    grouped by source, with the arcs of hubs salted.
     """
 
-    def __init__(self, edges: DataFrame):
-        directions = F.array(
-            F.struct(F.col("one").alias("source"), F.col("other").alias("node")),
-            F.struct(F.col("other").alias("source"), F.col("one").alias("node")),
-        )
-        arcs = checkpoint_sized(edges).frame.select(F.inline(directions), "weight")
-        self.nodes = checkpoint_sized(
-            arcs.groupBy("node").agg(
-                F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-            )
-        )
-        self._hubs = None if self.nodes.fits_broadcast else HotKeys(arcs, ["source"])
+    def __init__(self, arcs: DataFrame, state: Sized, damping: float):
+        partitions = shuffle_partitions(arcs.sparkSession)
+        self._hubs = None if state.fits_broadcast else HotKeys(arcs, ["source"])
         if self._hubs is None:
-            self._arcs = arcs.repartition("node")
+            self._strategy, self._on = "broadcast", ["source"]
+            self._arcs = arcs.repartition(partitions, "id")
         else:
-            self._arcs = self._hubs.scatter(arcs).repartition("source", "salt")
-            self._arcs = self._arcs.sortWithinPartitions("source", "salt")
+            self._strategy, self._on = "merge", ["source", "salt"]
+            scattered = self._hubs.scatter(arcs).repartition(partitions, *self._on)
+            self._arcs = scattered.sortWithinPartitions(*self._on)
+        residual = F.col("residual")
+        self._share = residual / F.col("strength")
+        self._response = residual - damping * F.col("inflow")
+        self._figures = {
+            "energy": F.sum(self._share * residual),
+            "curvature": F.sum(self._share * F.col("response")),
+            "worst": F.max(F.abs(residual)),
+        }
 
-    def __enter__(self) -> _Graph:
+    def __enter__(self) -> _Flow:
         self._arcs.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._arcs.unpersist()
 
-    def respond(self, state: DataFrame, damping: float) -> Sized:
-        """Add ``response``: each node's residual less the damped residual that flows into it."""
-        shares = state.select(
-            F.col("node").alias("source"), (F.col("residual") / F.col("strength")).alias("share")
-        )
-        if self._hubs is None:
-            sent = self._arcs.join(F.broadcast(shares), "source")
-        else:
-            sent = self._arcs.join(self._hubs.replicate(shares).hint("merge"), ["source", "salt"])
-        inflow = sent.select("node", (F.col("share") * F.col("weight")).alias("inflow"))
-        gathered = (
-            state.select("node", *_CARRIED)
-            .unionByName(inflow, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in (*_CARRIED, "inflow")))
-        )
-        residual = F.col("residual")
+    def respond(self, state: DataFrame) -> Sized:
+        """Set ``response``: each node's residual less the damped residual that flows into it."""
+        shares = state.select(F.col("id").alias("source"), self._share.alias("share"))
+        if self._hubs is not None:
+            shares = self._hubs.replicate(shares)
         return checkpoint_sized(
-            gathered.withColumn("response", residual - damping * F.col("inflow")).drop("inflow"),
-            energy=F.sum(residual * residual / F.col("strength")),
-            curvature=F.sum(residual * F.col("response") / F.col("strength")),
-            worst=F.max(F.abs(residual)),
+            self._arcs.join(shares.hint(self._strategy), self._on)
+            .groupBy("id")
+            .agg(F.sum(F.col("share") * F.col("weight")).alias("inflow"))
+            .join(state.hint(self._strategy), "id")
+            .withColumn("response", self._response)
+            .drop("inflow"),
+            **self._figures,
         )

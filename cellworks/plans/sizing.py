@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -15,6 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 FIELD_BYTES = 8
 SPREAD_BYTES_PER_CORE = 8 << 20
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -59,10 +61,7 @@ def checkpoint_sized(frame: DataFrame, **figures: Column) -> Sized:
     cuts the lineage and survives the loss of executors.
     """
     shared_folder(frame.sparkSession)
-    row_bytes = sum(
-        (_value_bytes(frame[column.name], column.dataType) for column in frame.schema),
-        F.lit(FIELD_BYTES).cast("long"),
-    )
+    row_bytes = _struct_bytes(F.col, frame.schema)
     observation = Observation()
     saved = frame.observe(
         observation,
@@ -91,15 +90,21 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(
-            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
-        )
-    elif isinstance(kind, StructType):
-        content = sum(_value_bytes(value[part.name], part.dataType) for part in kind)
+def _struct_bytes(part: Callable[[str], Column], kind: StructType) -> Column:
+    varying = (each for each in kind if isinstance(each.dataType, _VARIABLE_WIDTH))
+    contents = (_content_bytes(part(each.name), each.dataType) for each in varying)
+    return sum(contents, F.lit(FIELD_BYTES * (len(kind) + 1)))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes beyond its fixed-width field."""
+    if not isinstance(kind, _VARIABLE_WIDTH):
+        return F.lit(0)
+    if isinstance(kind, StructType):
+        return _struct_bytes(value.getField, kind)
+    if isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: _content_bytes(item, kind.elementType))
+        size = F.aggregate(items, F.lit(0), lambda total, item: total + item + FIELD_BYTES)
     else:
-        return F.lit(FIELD_BYTES)
-    return F.coalesce(content, F.lit(0)) + FIELD_BYTES
+        size = F.octet_length(value)
+    return F.coalesce(size, F.lit(0))
