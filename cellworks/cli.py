@@ -7,6 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import reduce
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +26,13 @@ from cellworks.session import build_session
 from cellworks.sources import files
 from cellworks.sources.datasets import Dataset, write_sorted
 from cellworks.sources.dumps import read_dump
+from cellworks.sources.filesystem import Location
 from cellworks.sources.lexicons import read_lexicon, read_term_list
 from cellworks.sources.tables import CellTable
-from cellworks.sources.text import write_lines
+from cellworks.sources.text import stream_lines, write_lines
+from cellworks.streaming.puts import maintain_replica
+from cellworks.streaming.runner import StreamRun, stream_parquet
+from cellworks.streaming.text import ingest_lines, maintain_word_counts
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -127,6 +132,44 @@ def merge_files(spark: SparkSession, args: Namespace) -> None:
     merge_text_files(spark, args.root, args.output)
 
 
+def watch_count(spark: SparkSession, args: Namespace) -> None:
+    """Keep a count table current as text files appear in a folder."""
+    lines = stream_lines(spark, args.input, args.files_per_batch)
+    table, dictionary = CellTable(spark, args.table), _dictionary(spark, args)
+    maintain_word_counts(lines, dictionary, table, _run(args), SPELLINGS[args.letters]).awaitTermination()
+
+
+def watch_files(spark: SparkSession, args: Namespace) -> None:
+    """Append the lines of each text file that appears in a folder to a Parquet table."""
+    lines = stream_lines(spark, args.input, args.files_per_batch)
+    ingest_lines(lines, args.output, _run(args)).awaitTermination()
+
+
+def watch_puts(spark: SparkSession, args: Namespace) -> None:
+    """Apply the puts of each Parquet file that appears in a folder to a table."""
+    puts = stream_parquet(spark, args.puts, PUT_SCHEMA, args.files_per_batch)
+    table, refused = CellTable(spark, args.table), Dataset(spark, args.refused)
+    maintain_replica(puts, table, refused, args.families.split(","), _run(args)).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a campus dataset and write its result as Parquet."""
+    with Location(spark, args.output).creating() as draft:
+        args.query(spark, args.data_dir).write.parquet(str(draft))
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"cellworks.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ValueError(f"cellworks.queries has no {name}") from error
+
+
+def _run(args: Namespace) -> StreamRun:
+    return StreamRun(args.progress, args.interval)
+
+
 def _dictionary(spark: SparkSession, args: Namespace) -> Dictionary:
     lexicons = [
         *(read_lexicon(spark, path) for path in args.lexicon),
@@ -147,53 +190,57 @@ def _checked(parse: Callable[[str], object]) -> Callable[[str], object]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    paths = {"action": "append", "default": [], "metavar": "PATH"}
+    flag = {"action": "store_true"}
+    details = {
+        "column": {"type": _checked(ColumnName.parse), "help": "family:qualifier"},
+        "columns": {"type": _checked(parse_columns), "help": "family:qualifier,..."},
+        "query": {"type": _checked(_find_query), "help": "such as words.top_words_per_channel"},
+        "progress": {"help": "shared folder from which a restarted job resumes"},
+        "--lexicon": {**paths, "help": "Parquet table of term and kind"},
+        "--words": {**paths, "help": "text file with one word per line"},
+        "--units": {**paths, "help": "text file with one measure word per line"},
+        "--letters": {"choices": SPELLINGS, "default": "latin"},
+        "--ts": {"type": int, "help": "stamp in epoch milliseconds; default: now"},
+        "--start": {"type": int, "help": "first timestamp to copy"},
+        "--end": {"type": int, "help": "first timestamp not to copy"},
+        "--max-versions": {"type": int, "default": DEFAULT_MAX_VERSIONS},
+        "--binary": {**flag, "help": "keys and values are bytes"},
+        "--families": {"required": True, "help": "the table's families, separated by commas"},
+        "--folder": {"help": "where the index table lies; default: beside the table"},
+        "--skip-incomplete": {**flag, "help": "skip rows that lack one of the columns"},
+        "--replace": {**flag, "help": "drop the entries of former values"},
+        "--interval": {"help": 'such as "1 minute"; default: catch up and end'},
+        "--files-per-batch": {"type": int},
+    }
+    tokens, stream = "--lexicon --words --units --letters", "progress --interval --files-per-batch"
+    usage: dict[Command, str] = {
+        count: f"input output {tokens}",
+        count_table: f"input table --ts {tokens}",
+        read: "table column output",
+        load: "source table --max-versions",
+        copy: "source target --start --end",
+        apply_puts: "puts table refused --families",
+        compact: "table",
+        export: "table output",
+        restore: "dump table --binary --max-versions",
+        index: "table columns --folder --skip-incomplete --replace",
+        repair_index: "table columns --folder",
+        list_files: "root output",
+        copy_files: "source target",
+        merge_files: "root output",
+        watch_count: f"input table {stream} {tokens}",
+        watch_files: f"input output {stream}",
+        watch_puts: f"puts table refused --families {stream}",
+        query: "query data_dir output",
+    }
     parser = argparse.ArgumentParser(prog="cellworks", description=__doc__)
-    parser.add_argument("--verbose", action="store_true", help="log the traceback of a failure")
+    parser.add_argument("--verbose", **flag, help="log the traceback of a failure")
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
-
-    def add(command: Command, *paths: str) -> argparse.ArgumentParser:
+    for command, arguments in usage.items():
         name = command.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for path in paths:
-            sub.add_argument(path)
-        return sub
-
-    to_table = add(count_table, "input", "table")
-    to_table.add_argument("--ts", type=int, help="stamp in epoch milliseconds; default: now")
-    for sub in (add(count, "input", "output"), to_table):
-        repeatable = {"action": "append", "default": [], "metavar": "PATH"}
-        sub.add_argument("--lexicon", **repeatable, help="Parquet table of term and kind")
-        sub.add_argument("--words", **repeatable, help="text file with one word per line")
-        sub.add_argument("--units", **repeatable, help="text file with one measure word per line")
-        sub.add_argument("--letters", choices=SPELLINGS, default="latin")
-
-    sub = add(read, "table")
-    sub.add_argument("column", type=_checked(ColumnName.parse), help="family:qualifier")
-    sub.add_argument("output")
-
-    sub = add(copy, "source", "target")
-    sub.add_argument("--start", type=int, help="first timestamp to copy")
-    sub.add_argument("--end", type=int, help="first timestamp not to copy")
-
-    from_dump = add(restore, "dump", "table")
-    from_dump.add_argument("--binary", action="store_true", help="keys and values are bytes")
-    for sub in (add(load, "source", "table"), from_dump):
-        sub.add_argument("--max-versions", type=int, default=DEFAULT_MAX_VERSIONS)
-
-    sub = add(apply_puts, "puts", "table", "refused")
-    sub.add_argument("--families", required=True, help="the table's families, separated by commas")
-
-    build = add(index, "table")
-    build.add_argument("--skip-incomplete", action="store_true", help="skip rows lacking a column")
-    build.add_argument("--replace", action="store_true", help="drop the entries of former values")
-    for sub in (build, add(repair_index, "table")):
-        sub.add_argument("columns", type=_checked(parse_columns), help="family:qualifier,...")
-        sub.add_argument("--folder", help="where the index table lies; default: beside the table")
-
-    add(compact, "table")
-    add(export, "table", "output")
-    add(list_files, "root", "output")
-    add(copy_files, "source", "target")
-    add(merge_files, "root", "output")
+        for argument in arguments.split():
+            sub.add_argument(argument, **details.get(argument, {}))
     return parser

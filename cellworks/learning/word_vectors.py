@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
-from cellworks.operators.counts import distinct_texts, word_count
+from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.lines import distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.text import CONNECTORS, UNSPACED, Matches, Spelling
-from cellworks.operators.counts import distinct_texts
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.lines import distinct_texts
 from cellworks.operators.tokens import locate_tokens
 
 CLASSIC = Spelling(

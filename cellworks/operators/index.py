@@ -7,7 +7,6 @@ commonest value yields distinct keys. It is stored as a cell table keyed by ``in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +17,8 @@ from cellworks.functions.columns import PAYLOAD, Columns, parse_columns
 from cellworks.functions.values import KEY_SEPARATOR, as_text, index_key, required
 from cellworks.operators.reads import count_in_ranges
 from cellworks.operators.rows import Fields, rows_having, select_columns, to_rows
-from cellworks.plans.joins import fan_out_join
+from cellworks.plans.joins import fan_out_join, keep_requested
+from cellworks.plans.sizing import checkpoint_sized
 
 OnMissing = Literal["error", "skip"]
 
@@ -131,23 +131,22 @@ def look_up(
     can be stale, every row that the index points to is checked against its current values.
     """
     key_type = _key_type(cells)
-
-    def key_prefix(names: Sequence[str]) -> Column:
-        return index_key([F.col(name) for name in names], F.lit(""), key_type).alias("prefix")
-
+    prefix = index_key([F.col(name) for name in by], F.lit(""), key_type)
+    asked = checkpoint_sized(requests.select("request_id", *by, prefix.alias("prefix")))
     prefix_length = F.length("index_key") - F.length(F.col("source_key").cast(key_type))
-    pointed_to = entries.select(
+    by_prefix = entries.select(
         F.substring("index_key", F.lit(1), prefix_length).alias("prefix"),
         F.col("source_key").alias("row_key"),
-    ).join(requests.select(key_prefix(list(by))), "prefix", "left_semi")
+    )
+    pointed_to = checkpoint_sized(keep_requested(by_prefix, asked, ["prefix"]))
     fields = {**by, **fetch}
-    their_cells = select_columns(cells, fields.values()).join(pointed_to, "row_key", "left_semi")
+    their_cells = keep_requested(select_columns(cells, fields.values()), pointed_to, ["row_key"])
     confirmed = (
         to_rows(their_cells, fields)
-        .withColumn("prefix", key_prefix(list(by)))
-        .join(pointed_to, ["row_key", "prefix"], "left_semi")
+        .withColumn("prefix", prefix)
+        .join(pointed_to.join_side(), ["row_key", "prefix"], "left_semi")
     )
-    answers = fan_out_join(requests.select("request_id", *by), confirmed, list(by), "request_id")
+    answers = fan_out_join(confirmed.drop("prefix"), asked, list(by))
     return answers.select("request_id", F.col("row_key").alias("source_key"), *fetch)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized
 
+_BATCHES_IN_MEMORY = 200
 _SHARED = ("family", "qualifier", "value")
 
 
@@ -86,9 +88,12 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
+    while group := list(islice(batches, _BATCHES_IN_MEMORY)):
+        yield _collapse(group)
+
+
+def _collapse(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace some edges by stars that connect the same nodes."""
     ends = pa.chunked_array([batch[side] for side in ("high", "low") for batch in batches])
     nodes = pc.unique(ends).sort()
     high, low = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
@@ -99,4 +104,4 @@ def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         while (root != root[root]).any():
             root = root[root]
     tied = own[root != own]
-    yield pa.record_batch({"high": nodes.take(tied), "low": nodes.take(root[tied])})
+    return pa.record_batch({"high": nodes.take(tied), "low": nodes.take(root[tied])})

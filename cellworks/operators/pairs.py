@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellworks.operators.counts import distinct_texts
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.lines import distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import checkpoint_sized

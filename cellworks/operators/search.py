@@ -1,6 +1,7 @@
 """Inverted index, search and key words over lines ``(file_id, byte_offset, line)``.
 
-Searches are rows ``(search_id, phrase)`` and are tokenized exactly as the lines are.
+A line that was delivered more than once counts once. Searches are rows ``(search_id, phrase)``
+and are tokenized exactly as the lines are.
 """
 
 from __future__ import annotations
@@ -10,29 +11,20 @@ from pyspark.sql import functions as F
 
 from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.lines import LINE_IN_BLOCK, LINE_KEY, distinct_lines
 from cellworks.operators.tokens import tokenize
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
-from cellworks.plans.sizing import checkpoint_sized, spread
-
-LINE_KEY = ("file_id", "byte_offset")
+from cellworks.plans.sizing import checkpoint_sized
 
 # Scores are ranked at this precision, so that the order of floating-point sums cannot matter.
 SCORE_DECIMALS = 6
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, however often it was delivered.
-
-    The result is partitioned by line, so tokens can be regrouped per line without a shuffle.
-    """
-    return spread(lines, *LINE_KEY).dropDuplicates(list(LINE_KEY))
-
-
 def word_postings(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per word and file: its occurrences, the lines that hold it and the offset of the first."""
     return (
-        word_count(lines, "line", dictionary, by=LINE_KEY)
+        word_count(distinct_lines(lines), "line", dictionary, by=LINE_IN_BLOCK)
         .groupBy("word", "file_id")
         .agg(
             F.sum("cnt").alias("cnt"),
@@ -57,9 +49,10 @@ def lines_with_all_words(lines: DataFrame, searches: DataFrame, dictionary: Dict
         )
     )
     wanted = checkpoint_sized(phrases.frame.select(F.explode("required").alias("word")).distinct())
+    tokens = tokenize(distinct_lines(lines), "line", dictionary, LINE_IN_BLOCK)
     candidates = (
-        lookup_join(tokenize(lines, "line", dictionary, LINE_KEY), wanted, ["word"], "left_semi")
-        .groupBy(*LINE_KEY)
+        lookup_join(tokens, wanted, ["word"], "left_semi")
+        .groupBy(*LINE_IN_BLOCK)
         .agg(F.sort_array(F.collect_set("word")).alias("held"))
         .withColumn("word", F.explode("held"))
     )
@@ -85,8 +78,9 @@ def best_files(
     """
     terms = checkpoint_sized(tokenize(searches, "phrase", dictionary, ["search_id"]).distinct())
     wanted = checkpoint_sized(terms.frame.select("word", F.col("word").alias("wanted")).distinct())
+    tokens = tokenize(distinct_lines(lines), "line", dictionary, ["file_id"])
     postings = checkpoint_sized(
-        lookup_join(tokenize(lines, "line", dictionary, ["file_id"]), wanted, ["word"], "left")
+        lookup_join(tokens, wanted, ["word"], "left")
         .groupBy("file_id", F.col("wanted").alias("word"))
         .agg(F.count("*").alias("tf"))
     ).frame
@@ -111,7 +105,7 @@ def best_files(
 
 def key_words(lines: DataFrame, dictionary: Dictionary, k: int = 5, min_length: int = 2) -> DataFrame:
     """For each file, the ``k`` words with the highest tf-idf ``score``."""
-    counts = word_count(lines, "line", dictionary, by=["file_id"])
+    counts = word_count(distinct_lines(lines), "line", dictionary, by=["file_id"])
     postings = checkpoint_sized(counts.where(F.length("word") >= min_length)).frame
     files = postings.select(F.count_distinct("file_id")).scalar()
     rarity = checkpoint_sized(postings.groupBy("word").agg(F.log(files / F.count("*")).alias("idf")))

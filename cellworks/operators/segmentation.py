@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.functions.text import NO_ALPHABET, NUMERALS, runs_of
-from cellworks.operators.counts import distinct_texts
 from cellworks.operators.dictionary import CHAR_BYTES, Dictionary, follows_digit, positions, text_at
+from cellworks.operators.lines import distinct_texts
 from cellworks.operators.tokens import cut_pieces
 
 

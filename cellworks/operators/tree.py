@@ -89,12 +89,10 @@ def _climb(folders: DataFrame, update: Callable[[Sized, DataFrame], DataFrame])
         arrived_before = state.figures["arrived"]
         ancestors = state.select(F.col("entry_id").alias("ancestor"), F.struct("*").alias("above"))
         climbed = (
-            lookup_join(state.frame.where(~has_arrived), ancestors, ["ancestor"])
+            lookup_join(state.frame, ancestors, ["ancestor"], "left")
+            .where(has_arrived | F.col("above").isNotNull())
             .withColumn("ancestor", F.col("above.ancestor"))
-            .unionByName(state.frame.where(has_arrived), allowMissingColumns=True)
-        )
-        state = checkpoint_sized(
-            update(state, climbed).select(*folders.columns).hint("rebalance"),
-            arrived=F.count_if(has_arrived),
         )
+        updated = update(state, climbed).select(*folders.columns)
+        state = checkpoint_sized(updated, arrived=F.count_if(has_arrived))
     return state.where(has_arrived)

@@ -51,7 +51,7 @@ def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str]
         salted = hot.withColumn("salt", F.spark_partition_id())
         return _keep_newest(salted, [*COLUMN_KEY, "salt"], max_versions, precedence).drop("salt")
 
-    return by_key_weight(cells, COLUMN_KEY, hot=per_partition, rest=lambda others: others)
+    return by_key_weight(cells, COLUMN_KEY, hot=per_partition)
 
 
 def settle_versions(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import Sized, shuffle_partitions
+from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
 from cellworks.plans.skew import HotKeys
 
 
@@ -27,15 +27,23 @@ def lookup_join(
     return hot.scatter(facts).join(copies, [*on, "salt"], how).drop("salt")
 
 
-def fan_out_join(
-    requests: DataFrame, answers: DataFrame, on: Sequence[str], request_id: str
-) -> DataFrame:
-    """Give every request all answers of its key, when many requests may share one key.
+def keep_requested(facts: DataFrame, requests: Sized, on: Sequence[str]) -> DataFrame:
+    """The ``facts`` whose key some request names. Keys may be hot on both sides."""
+    if not requests.fits_broadcast:
+        requests = checkpoint_sized(requests.frame.select(*on).distinct())
+    return lookup_join(facts, requests, on, "left_semi")
+
+
+def fan_out_join(answers: DataFrame, requests: Sized, on: Sequence[str]) -> DataFrame:
+    """Give every request all answers of its key. Keys may be hot on both sides.
 
-    Requests are salted by their id, and answers are copied only to the salts in use. The copies
-    therefore never outnumber the result, and a popular key is served by many tasks.
+    Requests too many to broadcast are dealt into lanes, and answers are copied only to the lanes
+    in which their key was requested. The copies therefore never outnumber the result.
     """
-    salts = shuffle_partitions(requests.sparkSession)
-    salted = requests.withColumn("salt", F.pmod(F.xxhash64(request_id), F.lit(salts)))
-    copies = answers.join(salted.select(*on, "salt").distinct(), list(on))
-    return salted.join(copies, [*on, "salt"]).drop("salt")
+    if requests.fits_broadcast:
+        return lookup_join(answers, requests, on)
+    lane = F.pmod(F.xxhash64(*requests.frame.columns), F.lit(shuffle_partitions(answers.sparkSession)))
+    dealt = requests.select("*", lane.alias("lane"))
+    lanes = checkpoint_sized(dealt.frame.select(*on, "lane").distinct())
+    copies = lookup_join(checkpoint_sized(answers).frame, lanes, on)
+    return lookup_join(copies, dealt, [*on, "lane"]).drop("lane")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cellworks.plans.scratch import shared_folder
+from cellworks.plans.scratch import new_scratch_path, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 FIELD_BYTES = 8
 SPREAD_BYTES_PER_CORE = 8 << 20
+_RUNAWAY_ESTIMATE = 1 << 1024
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
 
@@ -69,6 +70,8 @@ def checkpoint_sized(frame: DataFrame, **figures: Column) -> Sized:
         F.sum(row_bytes).alias("size_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
     ).checkpoint()
+    if estimated_bytes(saved) > _RUNAWAY_ESTIMATE:
+        saved = _rewritten(saved)
     seen = dict(observation.get)
     return Sized(saved, seen.pop("rows"), seen.pop("size_bytes") or 0, seen)
 
@@ -82,12 +85,33 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work, by ``keys`` if given.
 
     A few megabytes make only a few tasks. Input large enough to keep the cluster busy by itself
-    is returned as it is, as is a stream, so this never shuffles more than a little per core.
+    is returned as it is, so this never shuffles more than a little per core.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or estimated_bytes(frame) >= cores * SPREAD_BYTES_PER_CORE:
-        return frame
-    return frame.repartition(cores, *keys)
+    return frame.repartition(_cores(frame), *keys) if _is_small(frame) else frame
+
+
+def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` before CPU-heavy work, leaving even small input a task per core."""
+    return frame.repartition(_cores(frame), *keys) if _is_small(frame) else frame.repartition(*keys)
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) < _cores(frame) * SPREAD_BYTES_PER_CORE
+
+
+def _rewritten(frame: DataFrame) -> DataFrame:
+    """The same rows, read from a written table whose size Spark knows.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. In a long
+    loop their digits would double with each step until the arithmetic stalls planning.
+    """
+    path = new_scratch_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _struct_bytes(part: Callable[[str], Column], kind: StructType) -> Column:

@@ -63,7 +63,9 @@ class HotKeys:
         return frame.join(F.broadcast(self._salts.frame), self._same_key, how)
 
 
-def by_key_weight(frame: DataFrame, on: Sequence[str], hot: Transform, rest: Transform) -> DataFrame:
+def by_key_weight(
+    frame: DataFrame, on: Sequence[str], hot: Transform, rest: Transform = lambda rows: rows
+) -> DataFrame:
     """Send the rows of hot keys through ``hot`` and all others through ``rest``.
 
     ``rest`` may gather a key's rows in one task, which usually saves it whole shuffles. Only the

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.columns import BINARY_CELLS, TEXT_CELLS
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.lines import distinct_lines
 from cellworks.operators.puts import PUT_SCHEMA
-from cellworks.operators.search import distinct_lines
 from cellworks.operators.versions import DEFAULT_MAX_VERSIONS
 from cellworks.plans.scratch import new_scratch_path
 from cellworks.plans.sizing import spread

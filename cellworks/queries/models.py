@@ -11,7 +11,7 @@ from cellworks.learning.topics import learn_topics
 from cellworks.learning.word_vectors import learn_word_vectors
 from cellworks.learning.word_weights import learn_word_weights
 from cellworks.operators.counts import word_count
-from cellworks.operators.search import LINE_KEY, distinct_lines
+from cellworks.operators.lines import LINE_IN_BLOCK, LINE_KEY, distinct_lines
 from cellworks.queries import shared_sql as sql
 from cellworks.queries.campus import MAY_1, Campus
 from cellworks.sources.datasets import Dataset
@@ -58,7 +58,7 @@ def learn_channel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = campus.read("text_lines")
     is_training = F.col("channel").isNotNull() & (F.unix_millis("written_at") < MAY_1).eqNullSafe(True)
     model = TextClassifier.train(distinct_lines(lines.where(is_training)), "line", "channel", campus.dictionary())
-    labelled = model.predict(distinct_lines(lines.where(~is_training)), "line", LINE_KEY, "predicted_channel")
+    labelled = model.predict(distinct_lines(lines.where(~is_training)), "line", LINE_IN_BLOCK, "predicted_channel")
     return labelled.select(*LINE_KEY, "channel", "predicted_channel")
 
 
@@ -74,5 +74,5 @@ def learn_file_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten words used most like each frequent word, to widen searches with."""
     campus = Campus(spark, data_dir)
-    vectors = learn_word_vectors(campus.distinct_lines(), "line", campus.dictionary())
+    vectors = learn_word_vectors(campus.delivered_lines(), "line", campus.dictionary())
     return vectors.closest(spark, k=10)

@@ -18,7 +18,7 @@ _SEARCH_WORDS = f"""(
 def build_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index from each word to the files that hold it, in order of word and file."""
     campus = Campus(spark, data_dir)
-    postings = search.word_postings(campus.distinct_lines(), campus.dictionary())
+    postings = search.word_postings(campus.read("text_lines"), campus.dictionary())
     index = Dataset(spark, campus.new_path("word_index"))
     index.replace(postings.orderBy("word", "file_id"))
     return index.read()
@@ -33,7 +33,7 @@ BUILD_WORD_INDEX_SQL = f"""
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each saved search, all lines that hold every one of its words."""
     campus = Campus(spark, data_dir)
-    return search.lines_with_all_words(campus.distinct_lines(), campus.read("searches"), campus.dictionary())
+    return search.lines_with_all_words(campus.read("text_lines"), campus.read("searches"), campus.dictionary())
 
 
 KEYWORD_SEARCH_SQL = f"""
@@ -47,7 +47,7 @@ KEYWORD_SEARCH_SQL = f"""
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most relevant files for each saved search."""
     campus = Campus(spark, data_dir)
-    return search.best_files(campus.distinct_lines(), campus.read("searches"), campus.dictionary())
+    return search.best_files(campus.read("text_lines"), campus.read("searches"), campus.dictionary())
 
 
 RANKED_SEARCH_SQL = f"""
@@ -70,7 +70,7 @@ RANKED_SEARCH_SQL = f"""
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the five words that best set each file apart from the others."""
     campus = Campus(spark, data_dir)
-    return search.key_words(campus.distinct_lines(), campus.dictionary())
+    return search.key_words(campus.read("text_lines"), campus.dictionary())
 
 
 FILE_KEYWORDS_SQL = f"""

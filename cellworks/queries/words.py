@@ -13,8 +13,8 @@ from cellworks.operators import counts, segmentation, sketches
 from cellworks.operators.classic import classic_word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.index import cells_to_entries
+from cellworks.operators.lines import LINE_KEY
 from cellworks.operators.rows import rows_having
-from cellworks.operators.search import LINE_KEY
 from cellworks.operators.tokens import locate_tokens, tokenize
 from cellworks.plans.sizing import spread
 from cellworks.queries import shared_sql as sql

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellworks.functions.text import LATIN, Spelling
 from cellworks.functions.values import utc_day
 from cellworks.operators.counts import counts_to_cells, word_count
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.search import distinct_lines
+from cellworks.operators.lines import LINE_KEY
 from cellworks.sources.datasets import COMPRESSION
 from cellworks.sources.tables import CellTable
 from cellworks.streaming.runner import StreamRun
@@ -22,7 +23,11 @@ DAY_FAMILY = "day"
 
 
 def maintain_word_counts(
-    lines: DataFrame, dictionary: Dictionary, table: CellTable, run: StreamRun
+    lines: DataFrame,
+    dictionary: Dictionary,
+    table: CellTable,
+    run: StreamRun,
+    spelling: Spelling = LATIN,
 ) -> StreamingQuery:
     """Keep a count table equal to the word counts of every ``line`` streamed so far."""
 
@@ -30,7 +35,7 @@ def maintain_word_counts(
         table.upsert(counts_to_cells(counts, table.next_ts()), per_column="one")
 
     run.claim(table)
-    return run.for_each_batch(word_count(lines, "line", dictionary), store)
+    return run.for_each_batch(word_count(lines, "line", dictionary, spelling=spelling), store)
 
 
 def maintain_daily_counts(
@@ -55,7 +60,7 @@ def maintain_daily_counts(
     dated = lines.where(F.col("written_at").isNotNull() & F.col("line").isNotNull()).select(
         "file_id", "byte_offset", "line", utc_day("written_at").alias("written_day")
     )
-    counts = word_count(distinct_lines(dated), "line", dictionary, by=["written_day"])
+    counts = word_count(dated.dropDuplicates(LINE_KEY), "line", dictionary, by=["written_day"])
     run.claim(table)
     return run.for_each_batch(counts, store)
 

@@ -61,7 +61,24 @@ def test_file_commands(spark, cellworks, tmp_path):
     assert cellworks("list-files @missing @nothing") == 1
 
 
-@pytest.mark.parametrize("command", ["", "count @in", "index @student name", "read @student f: @out"])
+def test_watching_commands_catch_up_and_end(spark, cellworks, tmp_path):
+    lay_out(tmp_path / "in", {"a": b"x y x"})
+    put = (1, datetime.now(timezone.utc), "z", [("f", "c", None, "7")])
+    frame(spark, [put], PUT_SCHEMA).write.parquet(f"{tmp_path}/log")
+    assert cellworks("watch-count @in @table @progress1") == 0
+    assert cellworks("watch-puts @log @table @refused @progress2 --families f") == 0
+    assert cellworks("watch-files @in @lines @progress3") == 0
+    stored = CellTable(spark, f"{tmp_path}/table").read().select("row_key", "value")
+    assert rows(stored) == [("x", "2"), ("y", "1"), ("z", "7")]
+    assert rows(spark.read.parquet(f"{tmp_path}/lines")) == [("a", "x y x")]
+
+
+def test_a_ready_made_query_can_be_run_by_name(spark, cellworks, tmp_path, small_dir):
+    assert cellworks(f"query scans.largest_rows {small_dir} @result") == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 100
+
+
+@pytest.mark.parametrize("command", ["", "query no.such @in @out", "count @in", "index @student name", "read @student f: @out"])
 def test_bad_usage_exits_with_2(cellworks, command):
     with pytest.raises(SystemExit, match="2"):
         cellworks(command)

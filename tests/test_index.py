@@ -102,7 +102,7 @@ def test_binary_keys_are_joined_as_bytes(spark):
     ]
 
 
-def test_lookup_trusts_neither_lookalike_keys_nor_stale_entries(spark):
+def test_lookup_trusts_neither_lookalike_keys_nor_stale_entries(spark, either_plan):
     people = {"s1": ("a_b", "c"), "s2": ("a", "b_c"), "s3": ("moved", "c")}
     table = cells(
         spark,

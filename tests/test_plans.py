@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import shared_folder
-from cellworks.plans.sizing import checkpoint_sized, spread
+from cellworks.plans.sizing import checkpoint_sized, estimated_bytes, spread
 from cellworks.plans.skew import ROWS_PER_TASK_SETTING, HotKeys
 from cellworks.queries import scans, words
 from cellworks.sources.tables import CellTable
@@ -58,6 +58,13 @@ def test_measured_size_includes_nested_values(spark):
     assert 1000 < measured.size_bytes < 1100
 
 
+def test_a_long_loop_of_joins_keeps_its_size_estimate_in_bounds(spark):
+    state = spark.range(5)
+    for _ in range(12):
+        state = checkpoint_sized(state.join(state, "id")).frame
+    assert estimated_bytes(state) < 10**400 and state.count() == 5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, large_data_plans, how):
     facts = frame(spark, list(enumerate(["hot"] * 40 + ["unknown"] * 9 + ["cold", None])), "n INT, key STRING")
