@@ -99,7 +99,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Replace a table by the cells of a dump."""
-    CellTable(spark, args.table, args.max_versions).replace(read_dump(spark, args.dump, args.binary))
+    CellTable(spark, args.table, args.max_versions).replace(
+        read_dump(spark, args.dump, args.binary)
+    )
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +138,9 @@ def watch_count(spark: SparkSession, args: Namespace) -> None:
     """Keep a count table current as text files appear in a folder."""
     lines = stream_lines(spark, args.input, args.files_per_batch)
     table, dictionary = CellTable(spark, args.table), _dictionary(spark, args)
-    maintain_word_counts(lines, dictionary, table, _run(args), SPELLINGS[args.letters]).awaitTermination()
+    maintain_word_counts(
+        lines, dictionary, table, _run(args), SPELLINGS[args.letters]
+    ).awaitTermination()
 
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:

@@ -15,7 +15,9 @@ def running_sums(numbers: Column) -> Column:
 
     def widen(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))

@@ -36,4 +36,5 @@ def merge_text_files(spark: SparkSession, root: str, output_path: str) -> DataFr
 
 
 def _lines_by_folder(spark: SparkSession, root: str) -> DataFrame:
-    return read_lines(spark, root).withColumn("folder", F.regexp_extract("file_path", r"\A([^/]*+)/", 1))
+    folder = F.regexp_extract("file_path", r"\A([^/]*+)/", 1)
+    return read_lines(spark, root).withColumn("folder", folder)

@@ -28,7 +28,9 @@ from cellworks.sources.tables import CellTable
 def index_table(source: CellTable, columns: Columns, folder: str | None = None) -> CellTable:
     """The single-version table for an index on ``columns``, in ``folder`` or beside the source."""
     name = quote(index_table_name(source.name, columns), safe="")
-    return CellTable(source.spark, f"{folder or source.dataset.location.parent}/{name}", max_versions=1)
+    return CellTable(
+        source.spark, f"{folder or source.dataset.location.parent}/{name}", max_versions=1
+    )
 
 
 def build_index(
@@ -59,7 +61,9 @@ def build_index(
 
 def audit_index(source: CellTable, columns: Columns, index: CellTable) -> DataFrame:
     """The changes that would make a stored index equal a clean rebuild; none if it is right."""
-    return index_changes(cells_to_entries(index.read()), index_entries(source.read(), columns, "skip"))
+    return index_changes(
+        cells_to_entries(index.read()), index_entries(source.read(), columns, "skip")
+    )
 
 
 def repair(source: CellTable, columns: Columns, index: CellTable) -> DataFrame:
@@ -82,12 +86,16 @@ def apply_puts_with_index(
     cells = accepted_cells(puts, families)
     touched = checkpoint_sized(select_columns(cells, columns).select("row_key").distinct())
     if touched.rows:
-        entries = _changed_entries(table.read_latest(), table.preview_logged(cells), touched, columns)
+        entries = _changed_entries(
+            table.read_latest(), table.preview_logged(cells), touched, columns
+        )
         index.apply_changes(entries_to_cells(entries, index.next_ts()))
     table.upsert_logged(cells)
 
 
-def _changed_entries(before: DataFrame, after: DataFrame, touched: Sized, columns: Columns) -> DataFrame:
+def _changed_entries(
+    before: DataFrame, after: DataFrame, touched: Sized, columns: Columns
+) -> DataFrame:
     """The new target, null for none, of each key that a touched row gave up or took.
 
     An untouched row may give the same key; it takes over when the other leaves.
@@ -96,7 +104,9 @@ def _changed_entries(before: DataFrame, after: DataFrame, touched: Sized, column
     def entries_of(cells: DataFrame, rows: Sized) -> DataFrame:
         return index_entries(cells.join(rows.join_side(), "row_key", "left_semi"), columns, "skip")
 
-    changes = checkpoint_sized(index_changes(entries_of(before, touched), entries_of(after, touched)))
+    changes = checkpoint_sized(
+        index_changes(entries_of(before, touched), entries_of(after, touched))
+    )
     claims = changes.frame.select("index_key", F.col("new_source_key").alias("source_key"))
     rivals = checkpoint_sized(
         possible_sources(changes.frame).join(touched.join_side(), "row_key", "left_anti")
@@ -104,4 +114,5 @@ def _changed_entries(before: DataFrame, after: DataFrame, touched: Sized, column
     if not rivals.rows:
         return claims
     rival_claims = entries_of(after, rivals).join(changes.join_side(), "index_key", "left_semi")
-    return claims.unionByName(rival_claims).groupBy("index_key").agg(F.max("source_key").alias("source_key"))
+    winner = F.max("source_key").alias("source_key")
+    return claims.unionByName(rival_claims).groupBy("index_key").agg(winner)

@@ -30,7 +30,9 @@ def run_job(job: Callable[..., Any], *args: Any, **kwargs: Any) -> Outcome:
     try:
         job(*args, **kwargs)
     except Exception as error:
-        logger.error("%s failed: %s", job.__name__, error, exc_info=logger.isEnabledFor(logging.DEBUG))
+        logger.error(
+            "%s failed: %s", job.__name__, error, exc_info=logger.isEnabledFor(logging.DEBUG)
+        )
         return Outcome(error)
     logger.info("%s succeeded", job.__name__)
     return Outcome()

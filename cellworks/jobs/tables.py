@@ -59,7 +59,9 @@ def load_records(
     target.replace(to_cells(records, key, fields, version))
 
 
-def apply_puts(puts: DataFrame, table: CellTable, refused: Dataset, families: Collection[str]) -> None:
+def apply_puts(
+    puts: DataFrame, table: CellTable, refused: Dataset, families: Collection[str]
+) -> None:
     """Apply the valid puts to a table and set the others aside, whole, in ``refused``.
 
     Applying a put again changes neither of the two, so a failed run can be repeated.
@@ -87,7 +89,9 @@ def export_verified(source: CellTable, path: str) -> None:
     """Dump a table as text, restore it from the files and fail unless the cells are the same."""
     cells = source.read()
     write_dump(cells, path)
-    as_bytes = cells.withColumns({name: F.col(name).cast("binary") for name in ("row_key", "value")})
+    as_bytes = cells.withColumns(
+        {name: F.col(name).cast("binary") for name in ("row_key", "value")}
+    )
     if not unmatched_cells(as_bytes, read_dump(source.spark, path)).isEmpty():
         raise RuntimeError(f"The dump at {path} does not restore {source.name}")
 

@@ -24,7 +24,7 @@ def count_to_text(
     dictionary: Dictionary,
     spelling: Spelling = LATIN,
 ) -> None:
-    """Write ``word<TAB>count`` lines in word order. Fails, changing nothing, if the output exists."""
+    """Write ``word<TAB>count`` lines in word order. Fails if the output path exists."""
     counts = _count_files(spark, input_path, dictionary, spelling)
     write_key_values(counts, "word", "cnt", output_path)
 
@@ -64,6 +64,8 @@ def add_counts(counts: DataFrame, table: CellTable, ts: int) -> None:
     table.upsert(counts_to_cells(counts, ts), per_column="one")
 
 
-def _count_files(spark: SparkSession, path: str, dictionary: Dictionary, spelling: Spelling) -> DataFrame:
+def _count_files(
+    spark: SparkSession, path: str, dictionary: Dictionary, spelling: Spelling
+) -> DataFrame:
     lines = spread(read_lines(spark, path).select("line"))
     return word_count(lines, "line", dictionary, spelling=spelling)

@@ -39,21 +39,27 @@ class TextClassifier:
     evidence: Sized
 
     @classmethod
-    def train(cls, frame: DataFrame, text: str, label: str, dictionary: Dictionary) -> TextClassifier:
+    def train(
+        cls, frame: DataFrame, text: str, label: str, dictionary: Dictionary
+    ) -> TextClassifier:
         """Learn from the rows that have a label. The vocabulary may have any size."""
         labelled = frame.where(F.col(label).isNotNull())
         rows_per_label = dict(labelled.groupBy(label).count().orderBy(label).head(MAX_LABELS + 1))
         if len(rows_per_label) > MAX_LABELS:
             raise ValueError(f"{label} has more than {MAX_LABELS} values and is no class label")
         labels = list(rows_per_label)
-        per_label = [F.sum(F.when(F.col(label) == name, F.col("cnt")).otherwise(0)) for name in labels]
+        per_label = [
+            F.sum(F.when(F.col(label) == name, F.col("cnt")).otherwise(0)) for name in labels
+        ]
         counts = checkpoint_sized(
             word_count(labelled, text, dictionary, by=[label])
             .groupBy("word")
             .agg(F.array(*per_label).cast("array<long>").alias("counts")),
             **{f"tokens_{no}": F.sum(F.col("counts")[no]) for no in range(len(labels))},
         )
-        smoothed = [(counts.figures[f"tokens_{no}"] or 0) + counts.rows for no in range(len(labels))]
+        smoothed = [
+            (counts.figures[f"tokens_{no}"] or 0) + counts.rows for no in range(len(labels))
+        ]
         evidence = F.transform("counts", lambda cnt: (F.log1p(cnt) * LOG_UNITS).cast("long"))
         return cls(
             dictionary,

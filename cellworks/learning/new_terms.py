@@ -29,25 +29,16 @@ def discover_terms(
     strings that are frequent and cohesive.
     """
     grams = _grams(frame, text, max_length)
+    counts = grams.groupBy("term").agg(F.count("*").alias("cnt"))
     is_character = F.length("term") == 1
     frequent = checkpoint_sized(
-        grams.groupBy("term").agg(F.count("*").alias("cnt")).where(is_character | (F.col("cnt") >= min_count)),
+        counts.where(is_character | (F.col("cnt") >= min_count)),
         characters=F.sum(F.when(is_character, F.col("cnt"))),
     )
-    unlisted = frequent.frame.where(~is_character).join(lexicon.select("term").distinct(), "term", "left_anti")
-    candidates = checkpoint_sized(_with_cohesion(unlisted, frequent).where(F.col("cohesion") >= min_cohesion))
-    neighbours = F.array(text_at(-CHAR_BYTES), text_at(F.col("size")))
-    occurrences = grams.where(F.col("size") > CHAR_BYTES).select("term", neighbours.alias("neighbours"))
-    sides = (F.count_if(F.col("side") == side) for side in (0, 1))
-    varied = (
-        lookup_join(occurrences, candidates.select("term"), ["term"], "left_semi")
-        .select("term", F.posexplode("neighbours").alias("side", "neighbour"))
-        .distinct()
-        .groupBy("term")
-        .agg(F.least(*sides).alias("variety"))
-        .where(F.col("variety") >= min_variety)
-    )
-    return varied.join(candidates.join_side(), "term").select("term", "cnt", "cohesion", "variety")
+    listed = lexicon.select("term").distinct()
+    unlisted = frequent.frame.where(~is_character).join(listed, "term", "left_anti")
+    cohesive = _with_cohesion(unlisted, frequent).where(F.col("cohesion") >= min_cohesion)
+    return _with_variety(checkpoint_sized(cohesive), grams).where(F.col("variety") >= min_variety)
 
 
 def as_lexicon(terms: DataFrame) -> DataFrame:
@@ -59,18 +50,37 @@ def _grams(frame: DataFrame, text: str, max_length: int) -> DataFrame:
     """One ``term`` of ``size`` bytes per occurrence of a string inside a run."""
     places = positions(frame.select(F.explode(runs_of(text)).alias("run")), F.col("run"))
     bytes_left = F.length("context") - F.col("cursor") - CHAR_BYTES + 1
-    sizes = F.sequence(F.lit(CHAR_BYTES), F.least(bytes_left, F.lit(max_length * CHAR_BYTES)), F.lit(CHAR_BYTES))
-    return places.withColumn("size", F.explode(sizes)).withColumn("term", text_at(size=F.col("size")))
+    largest = F.least(bytes_left, F.lit(max_length * CHAR_BYTES))
+    size = F.explode(F.sequence(F.lit(CHAR_BYTES), largest, F.lit(CHAR_BYTES)))
+    return places.withColumn("size", size).withColumn("term", text_at(size=F.col("size")))
 
 
 def _with_cohesion(terms: DataFrame, frequent: Sized) -> DataFrame:
     """Every part of a frequent string is frequent too, so its count can be looked up."""
-    cuts = terms.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("term") - 1))).withColumns(
-        {"head": F.left("term", "cut"), "tail": F.substr("term", F.col("cut") + 1)}
-    )
-    for part in ("head", "tail"):
-        counts = frequent.select(F.col("term").alias(part), F.col("cnt").cast("double").alias(f"{part}_cnt"))
+    parts = {"head": F.left("term", "cut"), "tail": F.substr("term", F.col("cut") + 1)}
+    cut = F.explode(F.sequence(F.lit(1), F.length("term") - 1))
+    cuts = terms.withColumn("cut", cut).withColumns(parts)
+    for part in parts:
+        counts = frequent.select(
+            F.col("term").alias(part), F.col("cnt").cast("double").alias(f"{part}_cnt")
+        )
         cuts = lookup_join(cuts, counts, [part])
     characters = float(frequent.figures["characters"] or 0)
     ratio = F.col("cnt") * characters / (F.col("head_cnt") * F.col("tail_cnt"))
     return cuts.groupBy("term", "cnt").agg(F.min(ratio).alias("cohesion"))
+
+
+def _with_variety(terms: Sized, grams: DataFrame) -> DataFrame:
+    """The edge of a run counts as one more neighbouring character."""
+    neighbours = F.array(text_at(-CHAR_BYTES), text_at(F.col("size"))).alias("neighbours")
+    occurrences = grams.where(F.col("size") > CHAR_BYTES).select("term", neighbours)
+    per_side = (F.count_if(F.col("side") == side) for side in (0, 1))
+    return (
+        lookup_join(occurrences, terms, ["term"], "left_semi")
+        .select("term", F.posexplode("neighbours").alias("side", "neighbour"))
+        .distinct()
+        .groupBy("term")
+        .agg(F.least(*per_side).alias("variety"))
+        .join(terms.join_side(), "term")
+        .select(*terms.frame.columns, "variety")
+    )

@@ -60,16 +60,22 @@ def learn_topics(
         .groupBy("topic", "word")
         .agg((F.sum("damped") * F.max("idf")).alias("weight"))
     )
-    leading = top_per_group(weights, ["topic"], [F.desc("weight"), "word"], words_per_topic, "word_rank")
+    leading = top_per_group(
+        weights, ["topic"], [F.desc("weight"), "word"], words_per_topic, "word_rank"
+    )
     return Topics(assignments, leading.select("topic", "word_rank", "word", "weight"))
 
 
 def _vectors(known: DataFrame, document: str, vocabulary: Sized) -> DataFrame:
     """A sparse vector per document, of damped counts times inverse document frequencies."""
     idf = dict(sorted(vocabulary.frame.collect())) or {"": 1.0}
-    bags = known.groupBy(document).agg(F.flatten(F.collect_list(F.array_repeat("word", "damped"))).alias("bag"))
+    bags = known.groupBy(document).agg(
+        F.flatten(F.collect_list(F.array_repeat("word", "damped"))).alias("bag")
+    )
     counter = CountVectorizerModel.from_vocabulary(list(idf), "bag", "counts")
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values())), inputCol="counts", outputCol="features")
+    scaler = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(idf.values())), inputCol="counts", outputCol="features"
+    )
     return scaler.transform(counter.transform(bags)).select(document, "features")
 
 
@@ -79,4 +85,6 @@ def _cluster(vectors: DataFrame, document: str, topics: int, iterations: int, se
     if saved.rows > 1 and topics > 1:
         kmeans = KMeans(k=topics, maxIter=iterations, seed=seed, distanceMeasure="cosine")
         labelled = kmeans.fit(saved.frame).transform(saved.frame)
-    return checkpoint_sized(labelled.select(document, F.col("prediction").cast("long").alias("topic")))
+    return checkpoint_sized(
+        labelled.select(document, F.col("prediction").cast("long").alias("topic"))
+    )

@@ -112,12 +112,16 @@ def _count_contexts(
 
 def _association_rows(contexts: DataFrame) -> DataFrame:
     """The sparse rows of the association matrix; none is longer than the vocabulary."""
-    cells = checkpoint_sized(contexts).frame.select(both_ways("low", "high").alias("row", "column"), "cnt")
+    cells = checkpoint_sized(contexts).frame.select(
+        both_ways("low", "high").alias("row", "column"), "cnt"
+    )
     sums = checkpoint_sized(cells.groupBy("row").agg(F.sum("cnt").alias("sum")), total=F.sum("sum"))
     for side in ("row", "column"):
         side_sums = sums.select(F.col("row").alias(side), F.col("sum").alias(f"{side}_sum"))
         cells = lookup_join(cells, side_sums, [side])
-    information = F.log(F.col("cnt") / F.col("row_sum") * (sums.figures["total"] or 0) / F.col("column_sum"))
+    information = F.log(
+        F.col("cnt") / F.col("row_sum") * (sums.figures["total"] or 0) / F.col("column_sum")
+    )
     return checkpoint_sized(
         cells.withColumn("value", information)
         .where(F.col("value") > 0)

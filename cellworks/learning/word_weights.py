@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.segmentation import lattice
+from cellworks.operators.segmentation import count_uses, lattice
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized
 
@@ -23,28 +23,16 @@ def learn_word_weights(
     The corpus is read once; the iterations work on its lattice of distinct stretches.
     """
     pieces = checkpoint_sized(lattice(frame, text, dictionary)).frame
-    uses = _with_total(pieces.select("word", F.lit(1.0).alias("expected_cnt")).distinct())
+    model = _normalized(pieces.select("word", F.lit(1.0).alias("uses")).distinct())
     for _ in range(iterations):
-        uses = _with_total(_expected_uses(pieces, uses))
-    return uses.frame.withColumn("probability", F.col("expected_cnt") / F.lit(uses.figures["total"]))
+        weighted = lookup_join(pieces, model, ["word"])
+        model = _normalized(count_uses(weighted, _piece_shares, "probability"))
+    return model.frame.withColumnRenamed("uses", "expected_cnt")
 
 
-def _with_total(uses: DataFrame) -> Sized:
-    return checkpoint_sized(uses, total=F.sum("expected_cnt"))
-
-
-def _expected_uses(pieces: DataFrame, uses: Sized) -> DataFrame:
-    probability = F.col("expected_cnt") / F.lit(uses.figures["total"])
-    piece = F.struct("pos", F.length("word").alias("length"), "word", probability.alias("probability"))
-    shares = F.arrow_udf(_piece_shares, "array<double>")("pieces.length", "pieces.probability")
-    return (
-        lookup_join(pieces, uses, ["word"])
-        .groupBy("text_id", "copies")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .select("copies", F.inline(F.arrays_zip(F.col("pieces.word").alias("word"), shares.alias("share"))))
-        .groupBy("word")
-        .agg(F.sum(F.col("copies") * F.col("share")).alias("expected_cnt"))
-    )
+def _normalized(uses: DataFrame) -> Sized:
+    saved = checkpoint_sized(uses, total=F.sum("uses"))
+    return saved.select("*", (F.col("uses") / F.lit(saved.figures["total"])).alias("probability"))
 
 
 def _piece_shares(lengths: pa.Array, probabilities: pa.Array) -> pa.Array:
@@ -67,7 +55,9 @@ def _piece_shares(lengths: pa.Array, probabilities: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, shares)
 
 
-def _path_weights(origin: np.ndarray, near: np.ndarray, far: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _path_weights(
+    origin: np.ndarray, near: np.ndarray, far: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     """The summed weight of all paths from its stretch's origin to each node."""
     total = np.full(max(near.max(), far.max()) + 1, -np.inf)
     total[origin] = 0.0

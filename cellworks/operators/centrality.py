@@ -27,7 +27,9 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     nodes, arcs = _number_nodes(checkpoint_sized(edges).frame)
     at_rest = dict.fromkeys(("score", "direction", "effect"), F.lit(0.0))
     start = checkpoint_sized(
-        nodes.frame.select("id", "strength").withColumns({**at_rest, "residual": F.lit(1 - damping)})
+        nodes.frame.select("id", "strength").withColumns(
+            {**at_rest, "residual": F.lit(1 - damping)}
+        )
     )
     with _Flow(arcs, start, damping) as flow:
         state = flow.respond(start.frame)

@@ -32,14 +32,17 @@ CLASSIC = Spelling(
 
 def classic_word_count(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     """The occurrences (``cnt``) of every token (``word``) under the classic rules."""
-    tokens = locate_tokens(distinct_texts(frame, text), text, dictionary, ["text_id", "copies"], CLASSIC)
+    tokens = locate_tokens(
+        distinct_texts(frame, text), text, dictionary, ["text_id", "copies"], CLASSIC
+    )
     end = F.col("start_pos") + F.length("word")
     span = F.struct("start_pos", "word")
     in_order = Window.partitionBy("text_id").orderBy("start_pos", F.desc(F.length("word")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     resumes_at = F.least("next.start_pos", "widest.end")
     skipped = F.substring("widest.word", end - F.col("widest.start_pos") + 1, resumes_at - end)
-    singles = F.when(resumes_at > end, Matches(skipped, f"[{UNSPACED}]").words()).otherwise(F.array())
+    characters = Matches(skipped, f"[{UNSPACED}]").words()
+    singles = F.when(resumes_at > end, characters).otherwise(F.array())
     return (
         tokens.withColumns(
             {

@@ -40,7 +40,9 @@ def index_entries(cells: DataFrame, columns: Columns, on_missing: OnMissing = "e
     fields = {f"value_{place}": column for place, column in enumerate(parse_columns(columns))}
     key = index_key([F.col(name) for name in fields], F.col("row_key"), _key_type(cells))
     if on_missing == "error":
-        key = required(key, F.concat(F.lit("Row lacks an indexed column: "), as_text(F.col("row_key"))))
+        key = required(
+            key, F.concat(F.lit("Row lacks an indexed column: "), as_text(F.col("row_key")))
+        )
     entries = rows_having(cells, fields).select(
         key.alias("index_key"), F.col("row_key").alias("source_key")
     )
@@ -60,7 +62,9 @@ def entries_to_cells(entries: DataFrame, ts: Column | int) -> DataFrame:
 
 def cells_to_entries(cells: DataFrame) -> DataFrame:
     """The entries of a stored index, with the ``ts`` at which each was last written."""
-    return cells.select(F.col("row_key").alias("index_key"), F.col("value").alias("source_key"), "ts")
+    return cells.select(
+        F.col("row_key").alias("index_key"), F.col("value").alias("source_key"), "ts"
+    )
 
 
 def incomplete_rows(cells: DataFrame, columns: Columns) -> DataFrame:

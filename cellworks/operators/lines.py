@@ -16,7 +16,7 @@ LINE_IN_BLOCK = ("file_id", "block", "byte_offset")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line ``(file_id, byte_offset)`` once, however often it was delivered, with its ``block``.
+    """Each line ``(file_id, byte_offset)`` once, however often delivered, with its ``block``.
 
     The result is partitioned by block. Tokens can thus be regrouped per line without a shuffle,
     and sums per file shrink well before theirs, while a huge file still spreads over many tasks.

@@ -32,7 +32,9 @@ def count_neighbours(
         .select("text_id", "copies", "word", F.posexplode(ends).alias("is_end", "junction"))
         .withColumn("followers", starting.over(Window.partitionBy("text_id", "junction")))
         .where(F.col("is_end") == 1)
-        .withColumn("second_word", F.explode(F.array_append("followers", F.lit(None).cast("string"))))
+        .withColumn(
+            "second_word", F.explode(F.array_append("followers", F.lit(None).cast("string")))
+        )
         .groupBy(F.col("word").alias("first_word"), "second_word")
         .agg(F.sum("copies").alias("cnt"))
     )

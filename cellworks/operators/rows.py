@@ -38,7 +38,7 @@ def rows_having(cells: DataFrame, fields: Fields) -> DataFrame:
 
 
 def read_column(cells: DataFrame, column: str | ColumnName) -> DataFrame:
-    """``row_key``, ``value`` and a printable ``line`` for every row, even one without the column."""
+    """``row_key``, ``value`` and a printable ``line`` for every row, even if it has no value."""
     rows = to_rows(cells, {"value": column})
     return rows.withColumn("line", format_row(F.col("row_key"), F.col("value")))
 
@@ -74,14 +74,11 @@ def to_cells(records: DataFrame, key: str, fields: Fields, ts: Column | int) ->
             F.col(name).cast("string").cast(stored_type(*fields)).alias("value"),
         )
 
+    cells = F.array(*(cell(name, ColumnName.parse(column)) for name, column in fields.items()))
+    row_key = F.col(key).cast(stored_type(key))
     return (
-        records.select(
-            F.col(key).cast(stored_type(key)).alias("row_key"),
-            F.lit(ts).cast("long").alias("ts"),
-            F.array(*(cell(name, ColumnName.parse(c)) for name, c in fields.items())).alias("cells"),
-        )
-        .where(F.length("row_key") > 0)
-        .select("row_key", "ts", F.inline("cells"))
+        records.where(F.length(row_key) > 0)
+        .select(row_key.alias("row_key"), F.lit(ts).cast("long").alias("ts"), F.inline(cells))
         .where(F.col("value").isNotNull())
         .select(*CELL_FIELDS)
     )

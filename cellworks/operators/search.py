@@ -34,7 +34,9 @@ def word_postings(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
-def lines_with_all_words(lines: DataFrame, searches: DataFrame, dictionary: Dictionary) -> DataFrame:
+def lines_with_all_words(
+    lines: DataFrame, searches: DataFrame, dictionary: Dictionary
+) -> DataFrame:
     """For each search, the lines that hold every one of its tokens.
 
     A line is cut down to the words that anyone searches for. It is then tested only against the
@@ -103,12 +105,16 @@ def best_files(
     return ranked.select("search_id", "hit_rank", "file_id", "score")
 
 
-def key_words(lines: DataFrame, dictionary: Dictionary, k: int = 5, min_length: int = 2) -> DataFrame:
+def key_words(
+    lines: DataFrame, dictionary: Dictionary, k: int = 5, min_length: int = 2
+) -> DataFrame:
     """For each file, the ``k`` words with the highest tf-idf ``score``."""
     counts = word_count(distinct_lines(lines), "line", dictionary, by=["file_id"])
     postings = checkpoint_sized(counts.where(F.length("word") >= min_length)).frame
     files = postings.select(F.count_distinct("file_id")).scalar()
-    rarity = checkpoint_sized(postings.groupBy("word").agg(F.log(files / F.count("*")).alias("idf")))
+    rarity = checkpoint_sized(
+        postings.groupBy("word").agg(F.log(files / F.count("*")).alias("idf"))
+    )
     scores = lookup_join(postings, rarity, ["word"]).select(
         "file_id", "word", (F.col("cnt") * F.col("idf")).alias("score")
     )

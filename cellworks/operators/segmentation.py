@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,8 @@ from cellworks.operators.tokens import cut_pieces
 
 def count_characters(frame: DataFrame, text: str) -> DataFrame:
     """The occurrences of every Chinese, Japanese and Korean character."""
-    return _run_positions(frame, text).groupBy(text_at().alias("word")).agg(F.count("*").alias("cnt"))
+    characters = _run_positions(frame, text).select(text_at().alias("word"))
+    return characters.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
 def segment(frame: DataFrame, text: str, dictionary: Dictionary, *keep: str) -> DataFrame:
@@ -28,7 +31,9 @@ def segment(frame: DataFrame, text: str, dictionary: Dictionary, *keep: str) ->
     return (
         dictionary.with_terms(places, how="left")
         .where(in_dictionary | ~F.col("bridged"))
-        .select(*keep, F.coalesce("term", text_at()).alias("word"), in_dictionary.alias("in_dictionary"))
+        .select(
+            *keep, F.coalesce("term", text_at()).alias("word"), in_dictionary.alias("in_dictionary")
+        )
     )
 
 
@@ -40,7 +45,10 @@ def coverage(frame: DataFrame, text: str, dictionary: Dictionary, by: str) -> Da
         totals.union(gaps.select(by, F.lit(0), F.lit(1)))
         .toDF(by, "chars", "gaps")
         .groupBy(by)
-        .agg(F.sum("chars").alias("run_chars"), (F.sum("chars") - F.sum("gaps")).alias("covered_chars"))
+        .agg(
+            F.sum("chars").alias("run_chars"),
+            (F.sum("chars") - F.sum("gaps")).alias("covered_chars"),
+        )
         .withColumn("coverage", F.try_divide("covered_chars", "run_chars"))
     )
 
@@ -92,21 +100,30 @@ def lattice(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     return dictionary.with_pieces(places).select("text_id", "copies", "pos", "word")
 
 
-def count_longest_matches(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
-    """Word counts when runs are cut from the left into the longest terms that fit."""
-    piece = F.struct("pos", F.length("word").alias("length"), "word")
-    chosen = F.arrow_udf(_choose_longest, "array<boolean>")("pieces.length")
+def count_uses(pieces: DataFrame, choose: Callable[..., pa.Array], *details: str) -> DataFrame:
+    """Sum per ``word`` of a ``lattice`` how much use (``uses``) a segmentation makes of it.
+
+    ``choose`` gets a batch of stretches as lists of their pieces' lengths and further ``details``,
+    ordered by position and then length. It returns lists of each piece's use, from 0 to 1.
+    """
+    piece = F.struct("pos", F.length("word").alias("length"), "word", *details)
+    inputs = (f"pieces.{name}" for name in ("length", *details))
+    use = F.arrow_udf(choose, "array<double>")(*inputs).alias("use")
     return (
-        lattice(frame, text, dictionary)
-        .groupBy("text_id", "copies")
+        pieces.groupBy("text_id", "copies")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .select("copies", F.inline(F.arrays_zip(F.col("pieces.word").alias("word"), chosen.alias("chosen"))))
-        .where("chosen")
+        .select("copies", F.inline(F.arrays_zip(F.col("pieces.word").alias("word"), use)))
         .groupBy("word")
-        .agg(F.sum("copies").alias("cnt"))
+        .agg(F.sum(F.col("copies") * F.col("use")).alias("uses"))
     )
 
 
+def count_longest_matches(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
+    """Word counts when runs are cut from the left into the longest terms that fit."""
+    uses = count_uses(lattice(frame, text, dictionary), _choose_longest)
+    return uses.where(F.col("uses") > 0).select("word", F.col("uses").cast("long").alias("cnt"))
+
+
 def _run_positions(frame: DataFrame, text: str, *keep: str) -> DataFrame:
     return positions(frame.select(*keep, F.explode(runs_of(text)).alias("run")), F.col("run"), keep)
 
@@ -120,7 +137,7 @@ def _choose_longest(lengths: pa.Array) -> pa.Array:
     while position < len(steps):
         visited.append(position)
         position += steps[position]
-    chosen = np.zeros(len(flat), dtype=bool)
-    chosen[longest_at[visited]] = True
+    chosen = np.zeros(len(flat))
+    chosen[longest_at[visited]] = 1
     offsets = lengths.offsets.to_numpy()
     return pa.ListArray.from_arrays(offsets - offsets[0], chosen)

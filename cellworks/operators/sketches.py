@@ -41,7 +41,9 @@ def estimate_vocabulary(tokens: DataFrame, group: str) -> DataFrame:
     return (
         sketches.withColumn("scope", F.lit(group))
         .unionByName(overall, allowMissingColumns=True)
-        .select("scope", group, "token_count", F.hll_sketch_estimate("sketch").alias("distinct_words"))
+        .select(
+            "scope", group, "token_count", F.hll_sketch_estimate("sketch").alias("distinct_words")
+        )
     )
 
 
@@ -52,7 +54,9 @@ def frequent_words(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     ``token_count``. Each task keeps a fixed number of counters, whatever the vocabulary.
     """
     counters = math.ceil(FREQUENT_ITEMS_ERROR / (share / 2))
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(counters))
+    top = F.call_function(
+        "approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(counters)
+    )
     return (
         tokens.agg(top.alias("top"), F.count("*").alias("token_count"))
         .select(F.inline("top").alias("word", "approx_cnt"), "token_count")
@@ -67,7 +71,10 @@ def estimate_cardinality(cells: DataFrame) -> DataFrame:
     return (
         latest_cells(cells)
         .groupBy("family", "qualifier")
-        .agg(F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("distinct_values"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.least(estimate, F.count("*")).alias("distinct_values"),
+        )
     )
 
 
@@ -83,7 +90,9 @@ def split_keys(frame: DataFrame, key: str, ranges: int, error: float = 0.01) ->
     one_in = max(1, int(keys.figures["distinct"] // sample_size))
     sample = keys.frame.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).distinct()
     in_order = Window.orderBy(key)
-    total = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.count("*").over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     place = F.row_number().over(in_order).cast("long")
     return (
         sample.select(
@@ -135,7 +144,9 @@ class KeyFilter:
     def _mask(cls, key: str) -> Column:
         one = F.lit(1).cast("long")
         bits = (
-            F.call_function("shiftleft", one, F.pmod(F.xxhash64(key, F.lit(draw)), F.lit(64)).cast("int"))
+            F.call_function(
+                "shiftleft", one, F.pmod(F.xxhash64(key, F.lit(draw)), F.lit(64)).cast("int")
+            )
             for draw in range(cls.BITS_PER_KEY)
         )
         return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

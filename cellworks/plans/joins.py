@@ -42,7 +42,9 @@ def fan_out_join(answers: DataFrame, requests: Sized, on: Sequence[str]) -> Data
     """
     if requests.fits_broadcast:
         return lookup_join(answers, requests, on)
-    lane = F.pmod(F.xxhash64(*requests.frame.columns), F.lit(shuffle_partitions(answers.sparkSession)))
+    lane = F.pmod(
+        F.xxhash64(*requests.frame.columns), F.lit(shuffle_partitions(answers.sparkSession))
+    )
     dealt = requests.select("*", lane.alias("lane"))
     lanes = checkpoint_sized(dealt.frame.select(*on, "lane").distinct())
     copies = lookup_join(checkpoint_sized(answers).frame, lanes, on)

@@ -47,8 +47,11 @@ class Sized:
         return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
 
     def select(self, *columns: Column | str) -> Sized:
-        """Rename or drop columns; the measured size remains an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+        """Rename or drop columns, or add fixed-width ones; the size remains an upper bound."""
+        frame = self.frame.select(*columns)
+        added = max(0, len(frame.columns) - len(self.frame.columns))
+        size_bytes = self.size_bytes + self.rows * added * FIELD_BYTES
+        return replace(self, frame=frame, size_bytes=size_bytes)
 
     def where(self, condition: Column | str) -> Sized:
         """Drop rows; the measured size remains an upper bound."""

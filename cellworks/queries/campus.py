@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import BINARY_CELLS, TEXT_CELLS
@@ -17,12 +17,17 @@ from cellworks.plans.sizing import spread
 from cellworks.sources.tables import CellTable
 
 SCHEMAS = {
-    "text_lines": "file_id BIGINT, byte_offset BIGINT, line STRING, channel STRING, written_at TIMESTAMP",
+    "text_lines": (
+        "file_id BIGINT, byte_offset BIGINT, line STRING, channel STRING, written_at TIMESTAMP"
+    ),
     "text_files": "file_path STRING, modified_at TIMESTAMP, raw_bytes BINARY",
     "documents": "doc_id BIGINT, text STRING",
     "lexicon": "term STRING, kind STRING, origin STRING",
     "searches": "search_id BIGINT, phrase STRING",
-    "fs_entries": "entry_id BIGINT, parent_id BIGINT, entry_name STRING, is_directory BOOLEAN, size_bytes BIGINT",
+    "fs_entries": (
+        "entry_id BIGINT, parent_id BIGINT, entry_name STRING, is_directory BOOLEAN, "
+        "size_bytes BIGINT"
+    ),
     "student": TEXT_CELLS,
     "cstudent": TEXT_CELLS,
     "card_cells": BINARY_CELLS,
@@ -52,6 +57,11 @@ JUNE_1 = 1_748_736_000_000
 JULY_1 = 1_751_328_000_000
 
 
+def written_before(moment: int) -> Column:
+    """Whether a line is known to have been written before a moment; never null."""
+    return F.coalesce(F.col("written_at") < F.timestamp_millis(F.lit(moment)), F.lit(False))
+
+
 class Campus:
     """One query's view of the dataset, with a private folder for whatever it stores."""
 

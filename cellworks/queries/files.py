@@ -58,5 +58,6 @@ def write_lines_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WRITE_LINES_IF_ABSENT_SQL = r"""
     SELECT line, count(*) AS copies
-    FROM (SELECT unnest(string_split_regex(line || chr(10), '\r\n|\r|\n')[:-2]) AS line FROM text_lines)
+    FROM (SELECT unnest(string_split_regex(line || chr(10), '\r\n|\r|\n')[:-2]) AS line
+          FROM text_lines)
     GROUP BY line"""

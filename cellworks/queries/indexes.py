@@ -37,7 +37,9 @@ def build_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return _index_complete_rows(Campus(spark, data_dir), CITY_AND_NAME).read()
 
 
-BUILD_COMPOSITE_INDEX_SQL = sql.as_cells("index_key", "source_key", JULY_1, sql.index(CITY_AND_NAME))
+BUILD_COMPOSITE_INDEX_SQL = sql.as_cells(
+    "index_key", "source_key", JULY_1, sql.index(CITY_AND_NAME)
+)
 
 
 def build_binary_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def index_job_entry_point(
             F.max("row_key").alias("last_key"),
         )
 
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(report, column_lists))
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), map(report, column_lists)
+    )
 
 
 INDEX_JOB_ENTRY_POINT_SQL = " UNION ALL ".join(
@@ -155,7 +159,8 @@ def repair_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPAIR_INDEX_SQL = f"""
     SELECT index_key,
-           CASE WHEN july.source_key IS NULL THEN 'delete' WHEN january.source_key IS NULL THEN 'insert'
+           CASE WHEN july.source_key IS NULL THEN 'delete'
+                WHEN january.source_key IS NULL THEN 'insert'
                 ELSE 'update' END AS action,
            january.source_key AS old_source_key, july.source_key AS new_source_key
     FROM {_OLD_CITY_INDEX} AS january FULL JOIN {sql.index(CITY)} AS july USING (index_key)
@@ -210,4 +215,6 @@ def _index_complete_rows(campus: Campus, columns: str) -> CellTable:
 
 
 def _index_january_cities(campus: Campus) -> CellTable:
-    return build_index(campus.table("student"), CITY, campus.workspace, ts=JANUARY_1, as_of=JANUARY_1)
+    return build_index(
+        campus.table("student"), CITY, campus.workspace, ts=JANUARY_1, as_of=JANUARY_1
+    )

@@ -13,15 +13,16 @@ from cellworks.learning.word_weights import learn_word_weights
 from cellworks.operators.counts import word_count
 from cellworks.operators.lines import LINE_IN_BLOCK, LINE_KEY, distinct_lines
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import MAY_1, Campus
+from cellworks.queries.campus import MAY_1, Campus, written_before
 from cellworks.sources.datasets import Dataset
 
 
 def learn_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that the dictionary lacks and store them as a lexicon to add to it."""
     campus = Campus(spark, data_dir)
+    terms = discover_terms(campus.distinct_lines(), "line", campus.read("lexicon"))
     added = Dataset(spark, campus.new_path("added_lexicon"))
-    added.replace(as_lexicon(discover_terms(campus.distinct_lines(), "line", campus.read("lexicon"))))
+    added.replace(as_lexicon(terms))
     return added.read().select("term", "cnt", "cohesion", "variety")
 
 
@@ -36,7 +37,8 @@ LEARN_NEW_TERMS_SQL = f"""
               FROM (SELECT run, unnest(range(2, length(run))) AS i FROM runs))
         WHERE i + n <= length(run) GROUP BY term)
     SELECT g.term, g.cnt,
-           min(g.cnt::DOUBLE * (SELECT sum(length(run) - 2) FROM runs) / (a.cnt::DOUBLE * b.cnt)) AS cohesion,
+           min(g.cnt::DOUBLE * (SELECT sum(length(run) - 2) FROM runs)
+               / (a.cnt::DOUBLE * b.cnt)) AS cohesion,
            g.variety
     FROM (SELECT *, unnest(range(1, length(term))) AS cut
           FROM grams ANTI JOIN lexicon USING (term) WHERE cnt >= 5 AND variety >= 3) AS g
@@ -48,7 +50,9 @@ LEARN_NEW_TERMS_SQL = f"""
 def learn_segmentation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely each dictionary word is, so that overlapping matches share their counts."""
     campus = Campus(spark, data_dir)
-    weights = learn_word_weights(campus.delivered_lines(), "line", campus.dictionary("word"), iterations=5)
+    weights = learn_word_weights(
+        campus.delivered_lines(), "line", campus.dictionary("word"), iterations=5
+    )
     return weights.where(F.col("expected_cnt") >= 0.01)
 
 
@@ -56,9 +60,10 @@ def learn_channel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the channels from the lines filed before May, and predict one for every other line."""
     campus = Campus(spark, data_dir)
     lines = campus.read("text_lines")
-    is_training = F.col("channel").isNotNull() & (F.unix_millis("written_at") < MAY_1).eqNullSafe(True)
-    model = TextClassifier.train(distinct_lines(lines.where(is_training)), "line", "channel", campus.dictionary())
-    labelled = model.predict(distinct_lines(lines.where(~is_training)), "line", LINE_IN_BLOCK, "predicted_channel")
+    is_training = F.col("channel").isNotNull() & written_before(MAY_1)
+    training, others = (distinct_lines(lines.where(test)) for test in (is_training, ~is_training))
+    model = TextClassifier.train(training, "line", "channel", campus.dictionary())
+    labelled = model.predict(others, "line", LINE_IN_BLOCK, "predicted_channel")
     return labelled.select(*LINE_KEY, "channel", "predicted_channel")
 
 

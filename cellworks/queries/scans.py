@@ -60,7 +60,8 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SELECT_COLUMNS_SQL = f"""
     SELECT * FROM {sql.newest("student")}
-    WHERE (family, qualifier) IN (('information', 'name'), ('information', 'email'), ('activity', 'city'))"""
+    WHERE (family, qualifier)
+          IN (('information', 'name'), ('information', 'email'), ('activity', 'city'))"""
 
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CELLS_TO_ROWS_SQL = f"SELECT * FROM {_ROW_KEYS}" + "".join(
-    f" LEFT JOIN {sql.current(column, name)} USING (row_key)" for name, column in _WIDE_FIELDS.items()
+    f" LEFT JOIN {sql.current(column, name)} USING (row_key)"
+    for name, column in _WIDE_FIELDS.items()
 )
 
 
@@ -86,7 +88,9 @@ CELLS_TO_NESTED_ROWS_SQL = f"""
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the students' visits, a counter stored as text, by home city."""
-    students = rows.rows_having(_student(spark, data_dir), {"city": CITY, "visits": "activity:visits"})
+    students = rows.rows_having(
+        _student(spark, data_dir), {"city": CITY, "visits": "activity:visits"}
+    )
     visitors = students.where(F.col("visits").isNotNull())
     weighted = visitors.withColumn("weight", as_number(F.col("visits"), max_digits=12))
     return counts.sum_by_key(weighted, "city", "weight")
@@ -95,7 +99,9 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 SUM_BY_KEY_SQL = f"""
     SELECT city, coalesce(sum(weight), 0)::BIGINT AS total, count(weight) AS summed_rows,
            count(*) - count(weight) AS unreadable_rows
-    FROM (SELECT *, CASE WHEN regexp_full_match(visits, '-?[0-9]{{1,12}}') THEN visits::BIGINT END AS weight
+    FROM (SELECT *,
+                 CASE WHEN regexp_full_match(visits, '-?[0-9]{{1,12}}')
+                      THEN visits::BIGINT END AS weight
           FROM {sql.current("activity:visits", "visits")})
     LEFT JOIN {sql.current(CITY, "city")} USING (row_key) GROUP BY city"""
 
@@ -115,12 +121,14 @@ def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CELL_HISTORY_SQL = f"""
     WITH marked AS (
-        SELECT *, value IS DISTINCT FROM lag(value) OVER by_ts AS opens, row_number() OVER by_ts AS no,
+        SELECT *, value IS DISTINCT FROM lag(value) OVER by_ts AS opens,
+               row_number() OVER by_ts AS no,
                count(*) OVER (PARTITION BY row_key, family, qualifier) AS total
         FROM {_VERSIONS} WINDOW by_ts AS (PARTITION BY row_key, family, qualifier ORDER BY ts))
     SELECT row_key, family, qualifier, ts AS valid_from, lead(ts) OVER by_start AS valid_to, value,
            coalesce(lead(no) OVER by_start, total + 1) - no AS versions
-    FROM marked WHERE opens WINDOW by_start AS (PARTITION BY row_key, family, qualifier ORDER BY ts)"""
+    FROM marked WHERE opens
+    WINDOW by_start AS (PARTITION BY row_key, family, qualifier ORDER BY ts)"""
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +152,8 @@ def largest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 LARGEST_ROWS_SQL = """
     SELECT row_key, row_number() OVER (ORDER BY total_bytes DESC, row_key) AS size_rank,
            cell_count, column_count, total_bytes
-    FROM (SELECT row_key, count(*) AS cell_count, count(DISTINCT (family, qualifier)) AS column_count,
+    FROM (SELECT row_key, count(*) AS cell_count,
+                 count(DISTINCT (family, qualifier)) AS column_count,
                  sum(strlen(row_key || family || qualifier || value) + 8)::BIGINT AS total_bytes
           FROM student GROUP BY row_key)
     QUALIFY size_rank <= 100"""
@@ -180,7 +189,8 @@ RANGE_SCAN_COUNTS_SQL = f"""
            max(k.row_key) AS last_key
     FROM (SELECT * FROM read_requests WHERE kind = 'scan') AS r
     LEFT JOIN {_ROW_KEYS} AS k
-      ON k.row_key >= coalesce(r.row_key, '') AND (coalesce(stop_key, '') = '' OR k.row_key < stop_key)
+      ON k.row_key >= coalesce(r.row_key, '')
+     AND (coalesce(stop_key, '') = '' OR k.row_key < stop_key)
     GROUP BY request_id"""
 
 
@@ -190,7 +200,8 @@ def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_VALUES_SQL = f"""
-    SELECT qualifier, value, count(*) AS row_count, min(row_key) AS first_key, max(row_key) AS last_key
+    SELECT qualifier, value, count(*) AS row_count,
+           min(row_key) AS first_key, max(row_key) AS last_key
     FROM {_CONTACTS} GROUP BY qualifier, value HAVING row_count > 1"""
 
 

@@ -33,7 +33,9 @@ BUILD_WORD_INDEX_SQL = f"""
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each saved search, all lines that hold every one of its words."""
     campus = Campus(spark, data_dir)
-    return search.lines_with_all_words(campus.read("text_lines"), campus.read("searches"), campus.dictionary())
+    return search.lines_with_all_words(
+        campus.read("text_lines"), campus.read("searches"), campus.dictionary()
+    )
 
 
 KEYWORD_SEARCH_SQL = f"""
@@ -47,7 +49,9 @@ KEYWORD_SEARCH_SQL = f"""
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most relevant files for each saved search."""
     campus = Campus(spark, data_dir)
-    return search.best_files(campus.read("text_lines"), campus.read("searches"), campus.dictionary())
+    return search.best_files(
+        campus.read("text_lines"), campus.read("searches"), campus.dictionary()
+    )
 
 
 RANKED_SEARCH_SQL = f"""
@@ -62,7 +66,8 @@ RANKED_SEARCH_SQL = f"""
                    * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * (len / (total / n))))) AS score
         FROM postings JOIN {_SEARCH_WORDS} USING (word) GROUP BY search_id, file_id)
     SELECT search_id,
-           row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, file_id) AS hit_rank,
+           row_number() OVER (PARTITION BY search_id
+                              ORDER BY round(score, 6) DESC, file_id) AS hit_rank,
            file_id, score
     FROM scores QUALIFY hit_rank <= 10"""
 
@@ -76,10 +81,12 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_KEYWORDS_SQL = f"""
     WITH scores AS (
         SELECT file_id, word,
-               count(*) * ln(count(DISTINCT file_id) OVER () / count(*) OVER (PARTITION BY word)) AS score
+               count(*) * ln(count(DISTINCT file_id) OVER ()
+                             / count(*) OVER (PARTITION BY word)) AS score
         FROM {sql.DISTINCT_TOKENS} WHERE length(word) > 1 GROUP BY file_id, word)
     SELECT file_id,
-           row_number() OVER (PARTITION BY file_id ORDER BY round(score, 6) DESC, word) AS word_rank,
+           row_number() OVER (PARTITION BY file_id
+                              ORDER BY round(score, 6) DESC, word) AS word_rank,
            word, score
     FROM scores QUALIFY word_rank <= 5"""
 
@@ -95,7 +102,8 @@ ADJACENT_WORD_PAIRS_SQL = f"""
                length(text) - length(ltrim(substr(text, start_pos + length(word) + 1),
                                            '{pairs.SPACES}')) AS next_pos
         FROM {sql.tokens("(SELECT line, line AS text FROM text_lines)")} WHERE length(word) > 1),
-    counted AS (SELECT *, count(*) OVER (PARTITION BY word) AS n, count(*) OVER () AS total FROM words)
+    counted AS (SELECT *, count(*) OVER (PARTITION BY word) AS n, count(*) OVER () AS total
+                FROM words)
     SELECT a.word AS first_word, b.word AS second_word, count(*) AS cnt,
            cnt::DOUBLE * a.total / (a.n::DOUBLE * b.n) AS lift
     FROM counted AS a JOIN counted AS b ON a.id = b.id AND a.next_pos = b.start_pos

@@ -30,7 +30,8 @@ def located(pattern: str) -> str:
     """The matches ``(id, pos, word)`` in ``texts(id, text)``."""
     return f"""(
         SELECT id, word,
-               (sum(length(with_gap)) OVER (PARTITION BY id ORDER BY no) - length(word))::BIGINT AS pos
+               (sum(length(with_gap)) OVER (PARTITION BY id ORDER BY no)
+                - length(word))::BIGINT AS pos
         FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS no,
                      unnest(regexp_extract_all(text, '(?s).*?(?:{pattern})')) AS with_gap
               FROM (SELECT *, regexp_extract_all(text, '{pattern}') AS words FROM texts)))"""
@@ -67,12 +68,14 @@ def tokens(rows: str, lexicon: str = "lexicon") -> str:
                   WHERE pos > 0 AND regexp_matches(substr(text, pos, 1), '[0-9{NUMERALS}]')),
         found AS (
             SELECT id, pos, word FROM spans
-            UNION ALL SELECT id, pos, word FROM {characters("runs")} ANTI JOIN {characters("spans")} USING (id, pos)
+            UNION ALL SELECT id, pos, word FROM {characters("runs")}
+                      ANTI JOIN {characters("spans")} USING (id, pos)
             UNION ALL SELECT id, pos, word FROM {located(f"[{LATIN_LETTERS}]+")}
             UNION ALL SELECT id, pos, word FROM {located(NUMBER)}
             UNION ALL SELECT id, pos, word FROM {located(mixed(LATIN_LETTERS))}
                       WHERE NOT regexp_full_match(word, '[{LATIN_LETTERS}]+|{NUMBER}'))
-        SELECT numbered.* EXCLUDE (line), pos AS start_pos, word FROM found JOIN numbered USING (id))"""
+        SELECT numbered.* EXCLUDE (line), pos AS start_pos, word
+        FROM found JOIN numbered USING (id))"""
 
 
 def newest(cells: str, versions: int = 1, tie_break: str = "") -> str:
@@ -98,7 +101,8 @@ def after_puts(target: str, versions: int) -> str:
         UNION ALL
         SELECT row_key, c.family, c.qualifier,
                coalesce(c.ts, floor(epoch_us(arrived_at) / 1000)::BIGINT), c.value, put_id
-        FROM (SELECT *, unnest(cells) AS c FROM student_puts ANTI JOIN {REFUSALS} USING (put_id)))"""
+        FROM (SELECT *, unnest(cells) AS c
+              FROM student_puts ANTI JOIN {REFUSALS} USING (put_id)))"""
     return newest(both, versions, "put_id DESC NULLS LAST,")
 
 
@@ -119,12 +123,15 @@ def claims(columns: str, cells: str = "student") -> str:
 
 def index(columns: str, cells: str = "student") -> str:
     """The entries that a stored index retains."""
-    return f"(SELECT index_key, max(source_key) AS source_key FROM {claims(columns, cells)} GROUP BY 1)"
+    return f"""(
+        SELECT index_key, max(source_key) AS source_key
+        FROM {claims(columns, cells)} GROUP BY index_key)"""
 
 
 def as_cells(key: str, value: str, ts: int, rows: str) -> str:
     return f"""
-        SELECT {key} AS row_key, 'f' AS family, 'c' AS qualifier, {ts}::BIGINT AS ts, {value} AS value
+        SELECT {key} AS row_key, 'f' AS family, 'c' AS qualifier,
+               {ts}::BIGINT AS ts, {value} AS value
         FROM {rows}"""
 
 

@@ -18,7 +18,7 @@ from cellworks.operators.rows import rows_having
 from cellworks.operators.tokens import locate_tokens, tokenize
 from cellworks.plans.sizing import spread
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import JULY_1, JUNE_1, Campus
+from cellworks.queries.campus import JULY_1, JUNE_1, Campus, written_before
 
 _RUNS_OF = """
     numbered AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {lines}),
@@ -48,12 +48,14 @@ TOKENIZE_LINES_SQL = f"SELECT file_id, byte_offset, start_pos, word FROM {sql.DI
 
 def word_count_latin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words, numbers and mixed tokens of the documents, keeping accents inside words."""
-    return counts.alphabetic_word_count(spread(Campus(spark, data_dir).read("documents")), "text", LATIN)
+    documents = spread(Campus(spark, data_dir).read("documents"))
+    return counts.alphabetic_word_count(documents, "text", LATIN)
 
 
 def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of the documents with only a to z as letters."""
-    return counts.alphabetic_word_count(spread(Campus(spark, data_dir).read("documents")), "text", ASCII)
+    documents = spread(Campus(spark, data_dir).read("documents"))
+    return counts.alphabetic_word_count(documents, "text", ASCII)
 
 
 def _document_count_sql(letters: str) -> str:
@@ -102,7 +104,8 @@ def character_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHARACTER_COUNT_SQL = f"""
-    WITH {_DELIVERED_RUNS} SELECT word, count(*) AS cnt FROM {sql.characters("runs")} GROUP BY word"""
+    WITH {_DELIVERED_RUNS}
+    SELECT word, count(*) AS cnt FROM {sql.characters("runs")} GROUP BY word"""
 
 
 def count_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +128,17 @@ COUNT_QUANTITIES_SQL = f"""
 def segment_longest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words under a segmentation in which every character belongs to exactly one word."""
     campus = Campus(spark, data_dir)
-    return segmentation.count_longest_matches(campus.delivered_lines(), "line", campus.dictionary("word"))
+    return segmentation.count_longest_matches(
+        campus.delivered_lines(), "line", campus.dictionary("word")
+    )
 
 
 SEGMENT_LONGEST_MATCH_SQL = f"""
     WITH RECURSIVE {_DELIVERED_RUNS},
     longest AS MATERIALIZED (
         SELECT id, pos, max(word) AS word
-        FROM (SELECT * FROM {sql.term_matches("word")} UNION ALL SELECT * FROM {sql.characters("runs")})
+        FROM (SELECT * FROM {sql.term_matches("word")}
+              UNION ALL SELECT * FROM {sql.characters("runs")})
         GROUP BY id, pos),
     cut AS (
         SELECT * FROM longest SEMI JOIN runs USING (id, pos)
@@ -145,7 +151,9 @@ SEGMENT_LONGEST_MATCH_SQL = f"""
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each file's unspaced text the dictionary covers."""
     campus = Campus(spark, data_dir)
-    return segmentation.coverage(campus.distinct_lines(), "line", campus.dictionary("word"), "file_id")
+    return segmentation.coverage(
+        campus.distinct_lines(), "line", campus.dictionary("word"), "file_id"
+    )
 
 
 DICTIONARY_COVERAGE_SQL = f"""
@@ -181,7 +189,7 @@ def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of the text written before June, then add those of the rest to them."""
     campus = Campus(spark, data_dir)
     lines, dictionary = campus.delivered_lines(), campus.dictionary()
-    is_old = (F.unix_millis("written_at") < JUNE_1).eqNullSafe(True)
+    is_old = written_before(JUNE_1)
     table = campus.new_table("wordcount")
     store_counts(counts.word_count(lines.where(is_old), "line", dictionary), table, JUNE_1)
     add_counts(counts.word_count(lines.where(~is_old), "line", dictionary), table, JULY_1)
@@ -222,7 +230,9 @@ WORD_COUNT_OF_COLUMN_SQL = f"""
 def top_words_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the fifty commonest words of each channel."""
     campus = Campus(spark, data_dir)
-    per_channel = counts.word_count(campus.delivered_lines(), "line", campus.dictionary(), ["channel"])
+    per_channel = counts.word_count(
+        campus.delivered_lines(), "line", campus.dictionary(), ["channel"]
+    )
     return counts.top_words(per_channel, "channel", 50)
 
 

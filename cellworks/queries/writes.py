@@ -9,7 +9,15 @@ from cellworks.jobs import tables
 from cellworks.operators.profile import compare_tables
 from cellworks.operators.puts import refused_puts
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import CITY, JANUARY_1, JULY_1, MARCH_1, NAME, STUDENT_FAMILIES, Campus
+from cellworks.queries.campus import (
+    CITY,
+    JANUARY_1,
+    JULY_1,
+    MARCH_1,
+    NAME,
+    STUDENT_FAMILIES,
+    Campus,
+)
 from cellworks.sources.datasets import Dataset
 from cellworks.sources.text import read_lines
 
@@ -52,7 +60,11 @@ def copy_binary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = campus.new_table("card_copy")
     tables.copy_newest(campus.table("card_cells"), target)
     return target.read().select(
-        F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "ts", F.hex("value").alias("value_hex")
+        F.hex("row_key").alias("row_key_hex"),
+        "family",
+        "qualifier",
+        "ts",
+        F.hex("value").alias("value_hex"),
     )
 
 
@@ -102,7 +114,9 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read()
 
 
-SNAPSHOT_AS_OF_SQL = "SELECT * FROM " + sql.newest(f"(SELECT * FROM student WHERE ts < {JANUARY_1})")
+SNAPSHOT_AS_OF_SQL = "SELECT * FROM " + sql.newest(
+    f"(SELECT * FROM student WHERE ts < {JANUARY_1})"
+)
 
 
 def sample_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +129,9 @@ def load_rows_as_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the registrar's records into a wide-column table, one cell per filled field."""
     campus = Campus(spark, data_dir)
     target = campus.new_table("roster")
-    tables.load_records(campus.read("roster"), target, "student_key", ROSTER_FIELDS, "updated_at", JULY_1)
+    tables.load_records(
+        campus.read("roster"), target, "student_key", ROSTER_FIELDS, "updated_at", JULY_1
+    )
     return target.read()
 
 
@@ -123,7 +139,8 @@ LOAD_ROWS_AS_CELLS_SQL = "SELECT * FROM " + sql.newest(
     f"""(
     SELECT * FROM (
         SELECT student_key AS row_key,
-               unnest(['information', 'information', 'information', 'information', 'activity']) AS family,
+               unnest(['information', 'information', 'information', 'information',
+                       'activity']) AS family,
                unnest(['name', 'city', 'birth', 'remark', 'visits']) AS qualifier,
                coalesce(floor(epoch_us(updated_at) / 1000)::BIGINT, {JULY_1}) AS ts,
                unnest([full_name, city, birth::VARCHAR, remark, visits::VARCHAR]) AS value

@@ -88,7 +88,9 @@ class Dataset:
         """Superseded or unpublished subfolders, safe to delete while no job uses the dataset."""
         current = self.manifest()
         names = set(self.location.child_names()) - set(current.parts if current else ())
-        return [f"{self.location}/{name}" for name in sorted(names) if name.startswith(_PART_PREFIX)]
+        return [
+            f"{self.location}/{name}" for name in sorted(names) if name.startswith(_PART_PREFIX)
+        ]
 
     def read_parts(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
@@ -115,5 +117,7 @@ class Dataset:
         number = previous.number + 1 if previous else 1
         filled = {name: figures for name, figures in parts.items() if figures["rows"]}
         manifest = Manifest(number, schema.jsonValue(), filled, settings)
-        (self.location / f"{_MANIFESTS}/{number:012d}.json").write_text(json.dumps(asdict(manifest)))
+        (self.location / f"{_MANIFESTS}/{number:012d}.json").write_text(
+            json.dumps(asdict(manifest))
+        )
         return manifest

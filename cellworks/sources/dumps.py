@@ -29,7 +29,9 @@ def write_dump(cells: DataFrame, path: str) -> None:
 def read_dump(spark: SparkSession, path: str, binary: bool = True) -> DataFrame:
     """The cells of a dump, with keys and values as bytes or text. A damaged line fails the job."""
     line = F.col("line")
-    checked = required(F.when(line.rlike(_LINE), line), F.concat(F.lit("Damaged dump: "), "file_path"))
+    checked = required(
+        F.when(line.rlike(_LINE), line), F.concat(F.lit("Damaged dump: "), "file_path")
+    )
     fields = F.col("fields")
     content = "binary" if binary else "string"
     return (

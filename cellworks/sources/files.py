@@ -38,7 +38,9 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
     if root.is_file():
         name = F.lit(root.name)
         return spark.range(1).select(
-            name.alias("file_path"), name.alias("file_name"), F.lit(root.size()).cast("long").alias("size_bytes")
+            name.alias("file_path"),
+            name.alias("file_name"),
+            F.lit(root.size()).cast("long").alias("size_bytes"),
         )
     walk = partial(_walk, root.uri, folders_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
@@ -50,7 +52,7 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
         if not found.figures["pending"]:
             break
         tasks = min(found.figures["pending"], spark.sparkContext.defaultParallelism)
-        pending = found.frame.where("is_pending").select("file_path").repartition(tasks, "file_path")
+        pending = found.frame.where("is_pending").repartition(tasks, "file_path")
     return reduce(DataFrame.unionByName, passes).select(
         "file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "size_bytes"
     )

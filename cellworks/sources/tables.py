@@ -105,7 +105,9 @@ class CellTable:
         if self.dataset.manifest_for_write():
             return False
         rows = _stored_form(self.spark.createDataFrame([], schema), write_no=0)
-        self.dataset.publish(None, rows.schema, {}, {"max_versions": self._new_limit, "write_no": 0})
+        self.dataset.publish(
+            None, rows.schema, {}, {"max_versions": self._new_limit, "write_no": 0}
+        )
         return True
 
     def replace(self, cells: DataFrame, per_column: PerColumn = "many") -> None:

@@ -36,13 +36,15 @@ def maintain_index(
     families: Collection[str],
     run: StreamRun,
 ) -> StreamingQuery:
-    """Apply each batch of puts to a table, keeping its index on ``columns`` free of stale entries."""
+    """Apply each batch of puts to a table, keeping its index on ``columns`` exact."""
     return run.for_each_batch(
         puts, lambda batch: apply_puts_with_index(batch, table, columns, index, families)
     )
 
 
-def detect_bursts(puts: DataFrame, table: CellTable, run: StreamRun, min_puts: int = 5) -> StreamingQuery:
+def detect_bursts(
+    puts: DataFrame, table: CellTable, run: StreamRun, min_puts: int = 5
+) -> StreamingQuery:
     """Record every UTC hour in which a row key received at least ``min_puts`` distinct puts.
 
     The table has the key's row, a column ``burst:<start of the hour>`` and the figures as JSON.

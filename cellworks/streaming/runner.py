@@ -23,7 +23,9 @@ STATE_SETTINGS = {
 }
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
@@ -56,7 +58,9 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
-    def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, store: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``store``, which must tolerate a repeat.
 
         The batch is checkpointed first, so that stateful operators run once however often
@@ -70,7 +74,9 @@ class StreamRun:
                     store(rows.frame)
 
         spark = stream.sparkSession
-        unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        unset = {
+            key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None
+        }
         with _settings(spark, unset):
             return self.start(stream.writeStream.outputMode("update").foreachBatch(handle))
 

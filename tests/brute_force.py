@@ -63,7 +63,9 @@ def word_count(lines, words=(), units=()):
 
 
 def split_lexicon(lexicon):
-    return tuple({row["term"] for row in lexicon if row["kind"] == kind} for kind in ("word", "unit"))
+    return tuple(
+        {row["term"] for row in lexicon if row["kind"] == kind} for kind in ("word", "unit")
+    )
 
 
 def file_lines(files):

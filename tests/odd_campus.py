@@ -16,11 +16,18 @@ from cellworks.queries.campus import JANUARY_1, JULY_1, JUNE_1, MARCH_1, MAY_1
 UNSPACED = "甲乙丙一三千个克の한"
 OTHERS = "aAzÉ×ß７7０0.,-@_+ａＺ．  \N{IDEOGRAPHIC SPACE}。😀𠀀\t\x01" + chr(0xE001)
 KEYS = ["", "a", "b", "c", "a_b", "b_c", "_", "A", "a ", "é", "😀", "ｚ", "guest"]
-VALUES = ["", "a", "b", "a_b", "a_", "_", "null", "7", "-007", "7\n", "７", "1" * 13, "000-0000-0000"]
+VALUES = [
+    "", "a", "b", "a_b", "a_", "_", "null", "7", "-007", "7\n", "７", "1" * 13, "000-0000-0000"
+]
 STAMPS = [-1, 0, 1, JANUARY_1 - 1, JANUARY_1, MARCH_1, JUNE_1, JULY_1, 2**62]
-BYTES = [b"", b"\0", b"\0\0", b"_", b"\x80", b"\xff_", b"12", b"\\x41", b"%41+", b"\t\n", b"\xe6\x95"]
+BYTES = [
+    b"", b"\0", b"\0\0", b"_", b"\x80", b"\xff_", b"12", b"\\x41", b"%41+", b"\t\n", b"\xe6\x95"
+]
 COLUMNS = [
-    *(("information", q) for q in ("name", "city", "city", "major", "email", "phone", "remark", "")),
+    *(
+        ("information", q)
+        for q in ("name", "city", "city", "major", "email", "phone", "remark", "")
+    ),
     *(("activity", q) for q in ("name", "city", "visits")),
     ("score", "c101"),
 ]
@@ -39,7 +46,9 @@ def random_text(rng, pieces=12):
 
 
 def random_terms(rng, count):
-    return ["".join(rng.choices(UNSPACED, k=rng.choice([1, 2, 2, 2, 2, 3, 3, 4]))) for _ in range(count)]
+    return [
+        "".join(rng.choices(UNSPACED, k=rng.choice([1, 2, 2, 2, 2, 3, 3, 4]))) for _ in range(count)
+    ]
 
 
 def write(folder, seed=0, empty=False):
@@ -68,7 +77,9 @@ def _tables(rng):
         return schema, redelivered(records)
 
     def put_cell():
-        fields = [*rng.choice(COLUMNS + [("Score", "x")]), rng.choice([None, *STAMPS]), rng.choice(VALUES)]
+        fields = [
+            *rng.choice(COLUMNS + [("Score", "x")]), rng.choice([None, *STAMPS]), rng.choice(VALUES)
+        ]
         if rng.random() < 0.1:
             fields[rng.randrange(4)] = None
         return None if rng.random() < 0.03 else tuple(fields)
@@ -90,7 +101,13 @@ def _tables(rng):
         )
     return {
         "text_lines": (
-            {"file_id": LONG, "byte_offset": LONG, "line": TEXT, "channel": TEXT, "written_at": TIME},
+            {
+                "file_id": LONG,
+                "byte_offset": LONG,
+                "line": TEXT,
+                "channel": TEXT,
+                "written_at": TIME,
+            },
             redelivered(
                 [
                     (rng.randrange(30), offset, maybe(line), value(), maybe(instant()))
@@ -100,7 +117,10 @@ def _tables(rng):
         ),
         "text_files": (
             {"file_path": TEXT, "modified_at": TIME, "raw_bytes": pa.binary()},
-            [(p, instant(), b"".join(rng.choices(FILE_PARTS, k=rng.randint(0, 6)))) for p in sorted(paths)],
+            [
+                (p, instant(), b"".join(rng.choices(FILE_PARTS, k=rng.randint(0, 6))))
+                for p in sorted(paths)
+            ],
         ),
         "documents": ({"doc_id": LONG, "text": TEXT}, [(n, maybe(t)) for n, t in enumerate(lines)]),
         "lexicon": (
@@ -115,20 +135,39 @@ def _tables(rng):
             [(number, maybe(random_text(rng, 1))) for number in range(40)],
         ),
         "fs_entries": (
-            {"entry_id": LONG, "parent_id": LONG, "entry_name": TEXT, "is_directory": pa.bool_(), "size_bytes": LONG},
+            {
+                "entry_id": LONG,
+                "parent_id": LONG,
+                "entry_name": TEXT,
+                "is_directory": pa.bool_(),
+                "size_bytes": LONG,
+            },
             [
-                (n, maybe(n + rng.randint(-6, 1)), rng.choice(KEYS), rng.random() < 0.7, maybe(2**40))
+                (
+                    n,
+                    maybe(n + rng.randint(-6, 1)),
+                    rng.choice(KEYS),
+                    rng.random() < 0.7,
+                    maybe(2**40),
+                )
                 for n in range(200)
             ],
         ),
         "student": student,
         "cstudent": cell_table(TEXT, KEYS[3:] + ["only here"], COLUMNS, VALUES, 300),
-        "card_cells": cell_table(pa.binary(), BYTES, [("card", "reader"), ("card", "é\t"), ("", "")], BYTES, 80),
+        "card_cells": cell_table(
+            pa.binary(), BYTES, [("card", "reader"), ("card", "é\t"), ("", "")], BYTES, 80
+        ),
         "student_puts": (
             {"put_id": LONG, "arrived_at": TIME, "row_key": TEXT, "cells": put_cells},
             redelivered(
                 [
-                    (number - 20, instant(), key(), maybe([put_cell() for _ in range(rng.randint(0, 3))]))
+                    (
+                        number - 20,
+                        instant(),
+                        key(),
+                        maybe([put_cell() for _ in range(rng.randint(0, 3))]),
+                    )
                     for number in range(300)
                 ]
             ),
@@ -144,14 +183,36 @@ def _tables(rng):
                 "remark": TEXT,
             },
             [
-                (key(), maybe(instant()), value(), value(), maybe(date(999, 1, 2)), maybe(-3), value())
+                (
+                    key(),
+                    maybe(instant()),
+                    value(),
+                    value(),
+                    maybe(date(999, 1, 2)),
+                    maybe(-3),
+                    value(),
+                )
                 for _ in range(80)
             ],
         ),
         "read_requests": (
-            {"request_id": LONG, "kind": TEXT, "row_key": TEXT, "stop_key": TEXT, "city": TEXT, "full_name": TEXT},
+            {
+                "request_id": LONG,
+                "kind": TEXT,
+                "row_key": TEXT,
+                "stop_key": TEXT,
+                "city": TEXT,
+                "full_name": TEXT,
+            },
             [
-                (number, rng.choice(["get", "scan", "lookup", "prefix", "GET"]), key(), key(), value(), value())
+                (
+                    number,
+                    rng.choice(["get", "scan", "lookup", "prefix", "GET"]),
+                    key(),
+                    key(),
+                    value(),
+                    value(),
+                )
                 for number in range(600)
             ],
         ),

@@ -16,13 +16,19 @@ def random_cells(seed, count=600):
     rng = random.Random(seed)
     keys = ["hot"] * 30 + [f"k{number}" for number in range(60)]
     return [
-        (rng.choice(keys), "f", rng.choice(["", "q"]), rng.randint(-40, 40), rng.choice(["", "a", "b"]))
+        (
+            rng.choice(keys),
+            "f",
+            rng.choice(["", "q"]),
+            rng.randint(-40, 40),
+            rng.choice(["", "a", "b"]),
+        )
         for _ in range(count)
     ]
 
 
 def versions_by_column(*writes):
-    """Column to its sorted ``(ts, value)``, where a later write wins a tie, then a greater value."""
+    """Column to its sorted ``(ts, value)``; a later write wins a tie, then a greater value."""
     columns = {}
     for write in writes:
         for *column, ts, value in sorted(write):
@@ -31,7 +37,9 @@ def versions_by_column(*writes):
 
 
 def newest(limit, *writes):
-    return [(*c, *v) for c, versions in versions_by_column(*writes).items() for v in versions[-limit:]]
+    return [
+        (*c, *v) for c, versions in versions_by_column(*writes).items() for v in versions[-limit:]
+    ]
 
 
 @pytest.mark.parametrize("text", ["name", "f:", ":q", "a:b:c", "", "f:a,", "f:a,b", []])
@@ -48,7 +56,9 @@ def test_newest_versions(spark, either_plan, limit):
 
 def test_an_update_wins_only_a_tie(spark, either_plan):
     target, updates = random_cells(2), random_cells(3)
-    assert rows(merge_cells(cells(spark, target), cells(spark, updates))) == newest(3, target, updates)
+    assert rows(merge_cells(cells(spark, target), cells(spark, updates))) == newest(
+        3, target, updates
+    )
 
 
 def test_thinning_bounds_hot_columns_of_versions_and_of_copies(spark, large_data_plans):
@@ -95,7 +105,9 @@ def test_binary_rows_are_shown_as_repaired_text(spark):
 @pytest.mark.parametrize(("kind", "one", "empty"), [("STRING", "é", ""), ("BINARY", b"\xff", b"")])
 def test_to_rows_undoes_to_cells(spark, kind, one, empty):
     kept = [(one, empty, None), (one + one, one, one)]
-    records = frame(spark, [*kept, (None, one, one), (empty, one, one)], f"k {kind}, a {kind}, b {kind}")
+    records = frame(
+        spark, [*kept, (None, one, one), (empty, one, one)], f"k {kind}, a {kind}, b {kind}"
+    )
     fields = {"a": "f:a", "b": ColumnName("g", "")}
     assert rows(to_rows(to_cells(records, "k", fields, 5), fields)) == kept
 
@@ -105,15 +117,21 @@ def test_decoding_agrees_with_python(spark):
     rng = random.Random(5)
     alphabet = b"1-\n\x80\x90\xa0\xbf\xc0\xc2\xe0\xe6\xed\xf0\xf4\xfe"
     values = {bytes(rng.choices(alphabet, k=rng.randint(0, 5))) for _ in range(3000)}
-    for value, is_utf8, text, number in decode_values(frame(spark, zip(values), "value BINARY")).collect():
+    for value, is_utf8, text, number in decode_values(
+        frame(spark, zip(values), "value BINARY")
+    ).collect():
         assert text == value.decode(errors="replace")
         assert is_utf8 == (text.encode() == value)
         assert number == (int(value) if value.removeprefix(b"-").isdigit() else None)
 
 
 def test_cards_are_decoded_from_their_newest_version(spark, odd_dir):
-    cards = [tuple(row.values()) for row in table_rows(odd_dir, "card_cells") if row["family"] == "card"]
-    expected = [(k.hex().upper(), q, v.decode(errors="replace")) for k, _, q, _, v in newest(1, cards)]
+    cards = [
+        tuple(row.values()) for row in table_rows(odd_dir, "card_cells") if row["family"] == "card"
+    ]
+    expected = [
+        (k.hex().upper(), q, v.decode(errors="replace")) for k, _, q, _, v in newest(1, cards)
+    ]
     decoded = decode_binary_cells(spark, odd_dir)
     assert rows(decoded.select("row_key_hex", "qualifier", "value_text")) == expected
 

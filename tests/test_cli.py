@@ -19,7 +19,10 @@ def text_of(folder):
 
 
 def test_count_then_index_then_read(cellworks, tmp_path):
-    lay_out(tmp_path, {"in/a": "b a b 数据3公斤".encode(), "words": "数据 \n".encode(), "units": "公斤".encode()})
+    lay_out(
+        tmp_path,
+        {"in/a": "b a b 数据3公斤".encode(), "words": "数据 \n".encode(), "units": "公斤".encode()},
+    )
     assert cellworks("count @in @counts --words @words --units @units") == 0
     assert text_of(tmp_path / "counts") == "3\t1\na\t1\nb\t2\n公斤\t1\n数据\t1\n"
     assert cellworks("count @in @counts") == 1
@@ -54,7 +57,9 @@ def test_the_life_of_a_table(spark, cellworks, tmp_path, capsys):
 
 def test_file_commands(spark, cellworks, tmp_path):
     lay_out(tmp_path / "in", {"d/a": b"x\r", "d/.b": b""})
-    for command in ("copy-files @in @copy", "list-files @copy @manifest", "merge-files @copy @merged"):
+    for command in (
+        "copy-files @in @copy", "list-files @copy @manifest", "merge-files @copy @merged"
+    ):
         assert cellworks(command) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/manifest")) == [("d/.b", ".b", 0), ("d/a", "a", 2)]
     assert text_of(tmp_path / "merged") == "x\n"
@@ -78,7 +83,10 @@ def test_a_ready_made_query_can_be_run_by_name(spark, cellworks, tmp_path, small
     assert spark.read.parquet(f"{tmp_path}/result").count() == 100
 
 
-@pytest.mark.parametrize("command", ["", "query no.such @in @out", "count @in", "index @student name", "read @student f: @out"])
+@pytest.mark.parametrize(
+    "command",
+    ["", "query no.such @in @out", "count @in", "index @student name", "read @student f: @out"],
+)
 def test_bad_usage_exits_with_2(cellworks, command):
     with pytest.raises(SystemExit, match="2"):
         cellworks(command)

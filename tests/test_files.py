@@ -27,7 +27,9 @@ def tree(tmp_path):
 
 
 def contents(root):
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()
+    }
 
 
 def test_lines_of_a_tree(spark, tree):
@@ -40,7 +42,9 @@ def test_lines_of_a_tree(spark, tree):
 
 
 def test_a_single_file_and_a_pattern_can_be_read(spark, tree):
-    assert rows(read_lines(spark, f"{tree}/007/z")) == rows(read_lines(spark, f"{tree}/0*")) == [("z", "x")]
+    assert rows(
+        read_lines(spark, f"{tree}/007/z")
+    ) == rows(read_lines(spark, f"{tree}/0*")) == [("z", "x")]
 
 
 @pytest.mark.parametrize("folders_per_task", [0, 1, 100])
@@ -76,12 +80,16 @@ def test_a_single_file_is_copied_into_the_folder(spark, tree, tmp_path):
 @pytest.mark.parametrize("name", ["../escape", "/absolute", "a//b"])
 def test_files_cannot_be_written_outside_their_folder(spark, tmp_path, name):
     with pytest.raises(Exception, match="not a path below the folder"):
-        write_files(frame(spark, [(name, b"")], "file_path STRING, raw_bytes BINARY"), str(tmp_path / "t"))
+        write_files(
+            frame(spark, [(name, b"")], "file_path STRING, raw_bytes BINARY"), str(tmp_path / "t")
+        )
     assert contents(tmp_path) == {}
 
 
 def test_lines_are_written_exactly_and_only_once(spark, tmp_path):
-    lines, path = ["\N{BOM}first", "\N{BOM}", "", ' "quoted"\t', "😀", "😀"], str(tmp_path / "a" / "b")
+    lines, path = ["\N{BOM}first", "\N{BOM}", "", ' "quoted"\t', "😀", "😀"], str(
+        tmp_path / "a" / "b"
+    )
     assert write_lines_if_absent(texts(spark, lines).coalesce(1), "text", path)
     assert not write_lines_if_absent(texts(spark, ["other"]), "text", path)
     assert [line for (line,) in rows(read_lines(spark, path).select("line"))] == sorted(lines)
@@ -89,7 +97,9 @@ def test_lines_are_written_exactly_and_only_once(spark, tmp_path):
 
 def test_a_null_line_fails_and_leaves_the_path_free(spark, tmp_path):
     with pytest.raises(Exception, match="null line"):
-        write_lines_if_absent(texts(spark, ["a", None]).repartition(2), "text", str(tmp_path / "out"))
+        write_lines_if_absent(
+            texts(spark, ["a", None]).repartition(2), "text", str(tmp_path / "out")
+        )
     assert write_lines_if_absent(texts(spark, ["a"]), "text", str(tmp_path / "out"))
 
 
@@ -107,7 +117,9 @@ def test_merging_loses_no_line_and_touches_nothing_else(spark, tree, tmp_path):
     report = rows(merge_text_files(spark, tree, str(output)))
     assert report == [("", 1, 5, 9), ("007", 1, 1, 2), ("sub", 2, 2, 22)]
     assert sorted(path.stat().st_size for path in output.rglob("part-*")) == [2, 9, 22]
-    assert rows(read_lines(spark, str(output)).select("line")) == rows(read_lines(spark, tree).select("line"))
+    assert rows(read_lines(spark, str(output)).select("line")) == rows(
+        read_lines(spark, tree).select("line")
+    )
     before = contents(output)
     with pytest.raises(FileExistsError):
         merge_text_files(spark, tree, str(output))

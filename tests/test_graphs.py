@@ -19,9 +19,13 @@ def exact_ranks(edges):
     for one, other, weight in edges:
         weights[number[one], number[other]] += weight
     weights += weights.T
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15)
+    )
     degrees = (weights > 0).sum(0)
-    return [(node, n, pytest.approx(score, rel=1e-7)) for node, n, score in zip(nodes, degrees, scores)]
+    return [
+        (node, n, pytest.approx(score, rel=1e-7)) for node, n, score in zip(nodes, degrees, scores)
+    ]
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark, either_plan):
@@ -29,7 +33,9 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark, either_plan):
     spokes = [f"h{number:03}" for number in range(300)]
     links = [*zip(chain, chain[1:]), *(("h150", spoke) for spoke in spokes), ("alone", "alone")]
     members = connected_components(frame(spark, links, "a STRING, b STRING")).frame
-    assert rows(members) == [(n, "c0000") for n in sorted(chain)[1:]] + [(n, "h000") for n in spokes[1:]]
+    assert rows(members) == [(n, "c0000") for n in sorted(chain)[1:]] + [
+        (n, "h000") for n in spokes[1:]
+    ]
 
 
 def test_deep_trees_resolve_and_rings_end(spark, either_plan):
@@ -50,11 +56,15 @@ def test_deep_trees_resolve_and_rings_end(spark, either_plan):
         (101, "/d0/open", 2, None),
         (102, "/top", 1, 1),
     ]
-    assert rows(total_folders(listing)) == [(n, 1 if n else 2, depth - 1 - n, 2**40) for n in range(depth)]
+    assert rows(total_folders(listing)) == [
+        (n, 1 if n else 2, depth - 1 - n, 2**40) for n in range(depth)
+    ]
 
 
 def test_ranks_of_a_hub_and_a_lone_pair_without_broadcast(spark, large_data_plans):
-    edges = [("hub", f"n{number}", number + 1) for number in range(30)] + [("x", "y", 5), ("n0", "n1", 9)]
+    edges = [("hub", f"n{number}", number + 1) for number in range(30)] + [
+        ("x", "y", 5), ("n0", "n1", 9)
+    ]
     ranks = rank_nodes(frame(spark, edges, "one STRING, other STRING, weight BIGINT"))
     assert rows(ranks) == exact_ranks(edges)
 
@@ -63,7 +73,9 @@ def test_word_ranks_solve_their_equations(spark, odd_dir):
     lexicon = brute_force.split_lexicon(table_rows(odd_dir, "lexicon"))
     edges = []
     for row in table_rows(odd_dir, "text_lines"):
-        words = [(at, word) for at, word in brute_force.tokens(row["line"], *lexicon) if len(word) > 1]
+        words = [
+            (at, word) for at, word in brute_force.tokens(row["line"], *lexicon) if len(word) > 1
+        ]
         edges += [
             (first, second, 1)
             for at, first in words

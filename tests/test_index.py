@@ -63,7 +63,9 @@ def test_a_rebuild_keeps_stale_entries_unless_it_replaces(spark, student):
     build_index(student, CITY)
     student.upsert(cities(spark, ts=500, s3="Kyiv"))
     assert set(entries(build_index(student, CITY))) == {"Kyiv_s3", "Lima_s3", "Oslo_s1", "Oslo_s2"}
-    assert set(entries(build_index(student, CITY, replace=True))) == {"Kyiv_s3", "Oslo_s1", "Oslo_s2"}
+    assert set(entries(build_index(student, CITY, replace=True))) == {
+        "Kyiv_s3", "Oslo_s1", "Oslo_s2"
+    }
 
 
 def test_repair_hands_a_collided_key_to_the_remaining_row(spark, student):
@@ -106,10 +108,18 @@ def test_lookup_trusts_neither_lookalike_keys_nor_stale_entries(spark, either_pl
     people = {"s1": ("a_b", "c"), "s2": ("a", "b_c"), "s3": ("moved", "c")}
     table = cells(
         spark,
-        [(k, "information", q, 1, v) for k, pair in people.items() for q, v in zip(("city", "name"), pair)],
+        [
+            (k, "information", q, 1, v)
+            for k, pair in people.items()
+            for q, v in zip(("city", "name"), pair)
+        ],
+    )
+    index = frame(
+        spark, [(f"a_b_c_{key}", key) for key in people], "index_key STRING, source_key STRING"
+    )
+    requests = frame(
+        spark, [(1, "a_b", "c"), (2, "moved", "c")], "request_id BIGINT, city STRING, name STRING"
     )
-    index = frame(spark, [(f"a_b_c_{key}", key) for key in people], "index_key STRING, source_key STRING")
-    requests = frame(spark, [(1, "a_b", "c"), (2, "moved", "c")], "request_id BIGINT, city STRING, name STRING")
     assert rows(look_up(index, table, requests, {"city": CITY, "name": NAME}, {})) == [(1, "s1")]
 
 

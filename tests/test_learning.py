@@ -43,12 +43,18 @@ def test_word_weights_agree_with_enumerating_every_cut(spark):
                 for piece in cut:
                     uses[piece] += weight / total
         probability = {piece: used / sum(uses.values()) for piece, used in uses.items()}
-    learned = learn_word_weights(texts(spark, [*runs, None, "latin"]), "text", dictionary(spark, words))
-    assert rows(learned) == [(p, pytest.approx(uses[p]), pytest.approx(probability[p])) for p in sorted(pieces)]
+    learned = learn_word_weights(
+        texts(spark, [*runs, None, "latin"]), "text", dictionary(spark, words)
+    )
+    assert rows(learned) == [
+        (p, pytest.approx(uses[p]), pytest.approx(probability[p])) for p in sorted(pieces)
+    ]
 
 
 def test_word_weights_account_for_every_character_of_a_long_run(spark):
-    learned = learn_word_weights(texts(spark, ["甲乙" * 5000]), "text", dictionary(spark, ["甲乙", "乙甲"]), 2)
+    learned = learn_word_weights(
+        texts(spark, ["甲乙" * 5000]), "text", dictionary(spark, ["甲乙", "乙甲"]), 2
+    )
     assert sum(len(word) * uses for word, uses, _ in rows(learned)) == pytest.approx(10_000)
 
 
@@ -58,7 +64,9 @@ def test_a_learned_term_can_be_loaded_and_matched(spark, tmp_path):
     lines = [term.join(rng.choices(filler, k=2)) for term in ("新词", "旧语") for _ in range(6)]
     lines += ["".join(rng.choices(filler, k=600)), None] + ["孤立"] * 6
     known = frame(spark, [("旧语",), (None,)], "term STRING")
-    Dataset(spark, str(tmp_path)).replace(as_lexicon(discover_terms(texts(spark, lines), "text", known)))
+    Dataset(spark, str(tmp_path)).replace(
+        as_lexicon(discover_terms(texts(spark, lines), "text", known))
+    )
     learned = read_lexicon(spark, str(tmp_path))
     assert rows(learned) == [("新词", "word")]
     assert rows(word_count(texts(spark, ["新词"]), "text", Dictionary(learned))) == [("新词", 1)]
@@ -70,7 +78,9 @@ def test_channel_predictions_are_those_of_naive_bayes(spark, odd_dir):
     priors, counts, unfiled = Counter(), defaultdict(Counter), {}
     for key, row in lines.items():
         tokens = brute_force.word_count([row["line"]], *lexicon)
-        if row["channel"] is not None and row["written_at"] and row["written_at"].timestamp() < MAY_1 / 1000:
+        if row["channel"] is not None and row["written_at"] and row[
+            "written_at"
+        ].timestamp() < MAY_1 / 1000:
             priors[row["channel"]] += 1
             counts[row["channel"]] += tokens
         else:
@@ -86,14 +96,18 @@ def test_channel_predictions_are_those_of_naive_bayes(spark, odd_dir):
     assert [row[:2] for row in predictions] == sorted(unfiled)
     for file_id, offset, _, predicted in predictions:
         tokens = unfiled[file_id, offset]
-        assert score(tokens, predicted) == pytest.approx(max(score(tokens, label) for label in priors))
+        assert score(tokens, predicted) == pytest.approx(
+            max(score(tokens, label) for label in priors)
+        )
 
 
 @pytest.mark.parametrize(("label", "text"), [(None, "words"), ("only", None)])
 def test_a_classifier_without_labels_or_tokens_still_answers(spark, label, text):
     training = frame(spark, [(label, text)], "label STRING, text STRING")
     model = TextClassifier.train(training, "text", "label", dictionary(spark))
-    assert rows(model.predict(texts(spark, ["words"]), "text", ["id"], "guess")) == [(0, "words", label)]
+    assert rows(model.predict(texts(spark, ["words"]), "text", ["id"], "guess")) == [
+        (0, "words", label)
+    ]
 
 
 def test_topics_recover_the_channels_they_never_saw(spark, medium_dir):
@@ -122,11 +136,18 @@ def test_words_used_alike_are_closest_though_they_never_meet(spark):
     rng = random.Random(3)
     themes = "abcdefgh"
     lines = [
-        " ".join([f"{theme}{rng.choice(['left', 'right'])}", *(theme + c for c in rng.sample("uvwxyz", 2))])
+        " ".join(
+            [
+                f"{theme}{rng.choice(['left', 'right'])}",
+                *(theme + c for c in rng.sample("uvwxyz", 2)),
+            ]
+        )
         for theme in themes
         for _ in range(200)
     ]
-    vectors = learn_word_vectors(texts(spark, [*lines, None, *["lonely"] * 20]), "text", dictionary(spark))
+    vectors = learn_word_vectors(
+        texts(spark, [*lines, None, *["lonely"] * 20]), "text", dictionary(spark)
+    )
     closest = {word: other for word, _, other, _ in rows(vectors.closest(spark, k=1))}
     assert all(closest[f"{theme}left"] == f"{theme}right" for theme in themes)
     assert all(word[0] == other[0] for word, other in closest.items()) and "lonely" not in closest

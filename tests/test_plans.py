@@ -42,13 +42,17 @@ def test_key_filters_pass_through_the_merge_of_parts(spark, tmp_path):
 
 
 def test_top_words_are_limited_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(words.top_words_per_channel(spark, small_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", executed_plan(words.top_words_per_channel(spark, small_dir))
+    )
 
 
 def test_only_small_input_is_spread(spark):
     large = spark.range(10**12)
     assert spread(large) is large
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(
+        spark.range(100, numPartitions=1)
+    ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_measured_size_includes_nested_values(spark):
@@ -67,13 +71,19 @@ def test_a_long_loop_of_joins_keeps_its_size_estimate_in_bounds(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, large_data_plans, how):
-    facts = frame(spark, list(enumerate(["hot"] * 40 + ["unknown"] * 9 + ["cold", None])), "n INT, key STRING")
+    facts = frame(
+        spark, list(enumerate(["hot"] * 40 + ["unknown"] * 9 + ["cold", None])), "n INT, key STRING"
+    )
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key STRING, found INT")
-    assert rows(lookup_join(facts, checkpoint_sized(lookup), ["key"], how)) == rows(facts.join(lookup, "key", how))
+    assert rows(lookup_join(facts, checkpoint_sized(lookup), ["key"], how)) == rows(
+        facts.join(lookup, "key", how)
+    )
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
-    facts = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    facts = spark.range(300_000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    )
     with settings(spark, {ROWS_PER_TASK_SETTING: "5000"}):
         hot = HotKeys(facts, ["key"])
     assert hot.scatter(facts).groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 6000
@@ -83,7 +93,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(configured):
         chosen = []
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        context = SimpleNamespace(
+            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+        )
         return SimpleNamespace(sparkContext=context, conf=configured)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"

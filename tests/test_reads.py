@@ -6,8 +6,12 @@ from tests.support import STUDENT, cells, frame, rows
 
 def test_every_request_for_a_hot_key_gets_the_whole_row(spark, either_plan):
     requests = [(number, "s1") for number in range(50)] + [(50, None), (51, "unknown"), (52, "s4")]
-    found = get_rows(cells(spark, STUDENT), frame(spark, requests, "request_id BIGINT, row_key STRING"))
-    expected = [(number, value) for number in range(50) for value in ("Anna", "Oslo")] + [(52, "90")]
+    found = get_rows(
+        cells(spark, STUDENT), frame(spark, requests, "request_id BIGINT, row_key STRING")
+    )
+    expected = [
+        (number, value) for number in range(50) for value in ("Anna", "Oslo")
+    ] + [(52, "90")]
     assert rows(found.select("request_id", "value")) == expected
 
 
@@ -18,7 +22,9 @@ def test_range_counts_agree_with_brute_force(spark, either_plan):
         return "".join(rng.choices("ab_é😀", k=rng.randint(0, 3)))
 
     keys = sorted({word() for _ in range(60)})
-    ranges = [(number, *(rng.choice([None, "b", word(), word()]) for _ in "ab")) for number in range(400)]
+    ranges = [
+        (number, *(rng.choice([None, "b", word(), word()]) for _ in "ab")) for number in range(400)
+    ]
     expected = []
     for number, start, stop in ranges:
         inside = [key for key in keys if key >= (start or "") and (not stop or key < stop)]

@@ -23,7 +23,9 @@ def test_every_match_and_every_uncovered_character_is_emitted(spark):
 
 
 def test_coverage_counts_each_character_once_and_keeps_groups_without_runs(spark):
-    found = coverage(texts(spark, ["大数据仓库和的了", "latin", None]), "text", dictionary(spark, WORDS), "id")
+    found = coverage(
+        texts(spark, ["大数据仓库和的了", "latin", None]), "text", dictionary(spark, WORDS), "id"
+    )
     assert rows(found) == [(0, 8, 5, 0.625), (1, 0, 0, None), (2, 0, 0, None)]
 
 

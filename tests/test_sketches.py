@@ -11,7 +11,8 @@ from tests.support import frame, rows, run_sql, table_rows
 
 def test_vocabulary_estimates_of_overlapping_groups(spark):
     tokens = spark.range(300_000).select(
-        F.when(F.col("id") < 150_000, "a").alias("channel"), (F.col("id") % 200_000).cast("string").alias("word")
+        F.when(F.col("id") < 150_000, "a").alias("channel"),
+        (F.col("id") % 200_000).cast("string").alias("word"),
     )
     assert rows(estimate_vocabulary(tokens, "channel")) == [
         ("all", None, 300_000, pytest.approx(200_000, rel=0.03)),
@@ -43,9 +44,13 @@ def test_split_keys_cut_inside_a_hot_value(spark):
         assert int(key.removeprefix("city_")) == pytest.approx(number * total / 16, abs=total / 100)
 
 
-@pytest.mark.parametrize(("keys", "expected"), [("", ""), ("aa", "aaa"), ("ab", "aab"), ("abcdefgh", "bdf")])
+@pytest.mark.parametrize(
+    ("keys", "expected"), [("", ""), ("aa", "aaa"), ("ab", "aab"), ("abcdefgh", "bdf")]
+)
 def test_split_keys_of_few_keys(spark, keys, expected):
-    assert rows(split_keys(frame(spark, zip(keys), "key STRING"), "key", 4)) == list(enumerate(expected, 1))
+    assert rows(split_keys(frame(spark, zip(keys), "key STRING"), "key", 4)) == list(
+        enumerate(expected, 1)
+    )
 
 
 def test_key_filter_has_no_false_negatives_and_few_false_positives(spark):
@@ -70,8 +75,12 @@ def test_table_estimates_of_the_campus(spark, odd_dir):
         f"""SELECT family, qualifier, count(*), count(DISTINCT value) FROM {sql.newest("student")}
             GROUP BY ALL ORDER BY ALL""",
     )
-    assert rows(scans.approx_column_cardinality(spark, odd_dir)) == [tuple(r.values()) for r in exact.to_pylist()]
-    source, target = ({row["row_key"] for row in table_rows(odd_dir, t)} for t in ("student", "cstudent"))
+    assert rows(scans.approx_column_cardinality(spark, odd_dir)) == [
+        tuple(r.values()) for r in exact.to_pylist()
+    ]
+    source, target = (
+        {row["row_key"] for row in table_rows(odd_dir, t)} for t in ("student", "cstudent")
+    )
     answers = dict(writes.approx_row_membership(spark, odd_dir).collect())
     assert set(answers) == source and all(answers[key] for key in source & target)
     splits = [key for _, key in rows(indexes.approx_index_split_keys(spark, odd_dir))]

@@ -42,7 +42,9 @@ def play(spark, tmp_path, monkeypatch):
             raise RuntimeError("crashed for the test")
 
         frame(spark, first, schema).coalesce(1).write.parquet(inbox)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="for the test"
+        ):
             patch.setattr(crash_after.dataset, "publish", publish_and_crash)
             job(stream_parquet(spark, inbox, schema)).awaitTermination()
         frame(spark, second, schema).coalesce(1).write.parquet(inbox, mode="append")
@@ -68,7 +70,9 @@ def test_running_word_counts(spark, play, table, run):
         [line(2, "数据"), line(3, "b"), line(3, "b")],
         crash_after=table,
     )
-    assert rows(table.read_latest().select("row_key", "value")) == [("a", "1"), ("b", "2"), ("数据", "10")]
+    assert rows(table.read_latest().select("row_key", "value")) == [
+        ("a", "1"), ("b", "2"), ("数据", "10")
+    ]
 
 
 def test_late_lines_correct_their_day_and_repeats_count_once(spark, play, table, run):
@@ -86,7 +90,9 @@ def test_late_lines_correct_their_day_and_repeats_count_once(spark, play, table,
 def test_a_new_count_refuses_a_table_that_is_in_use(spark, table, run, tmp_path):
     table.replace(cells(spark, [("a", "f", "c", 1, "100")]))
     with pytest.raises(FileExistsError):
-        text.maintain_word_counts(stream_parquet(spark, str(tmp_path), LINES), dictionary(spark), table, run)
+        text.maintain_word_counts(
+            stream_parquet(spark, str(tmp_path), LINES), dictionary(spark), table, run
+        )
 
 
 def test_files_are_ingested_once_however_old(spark, run, tmp_path):
@@ -95,7 +101,9 @@ def test_files_are_ingested_once_however_old(spark, run, tmp_path):
     text.ingest_lines(stream_lines(spark, str(watched)), stored, run).awaitTermination()
     lay_out(watched, {"sub/old +": b"a", "sub/other": b"b"})
     os.utime(watched / "sub/old +", (1000, 1000))
-    text.ingest_lines(stream_lines(spark, str(watched), files_per_batch=1), stored, run).awaitTermination()
+    text.ingest_lines(
+        stream_lines(spark, str(watched), files_per_batch=1), stored, run
+    ).awaitTermination()
     assert rows(text.read_ingested_lines(spark, stored)) == [
         ("new", ""),
         ("new", "a"),
@@ -129,7 +137,9 @@ def test_an_index_follows_moves_and_collisions(spark, play, table, run, crashed)
         [move(4, "k", "Oslo", 3), move(5, "c", "late", 0), move(6, "new", "", None)],
         crash_after={"index": index, "table": table}[crashed],
     )
-    assert entries(index) == {"a_b_c": "b_c", "Kyiv_c": "c", "x_y_z": "z", "Oslo_k": "k", "_new": "new"}
+    assert entries(index) == {
+        "a_b_c": "b_c", "Kyiv_c": "c", "x_y_z": "z", "Oslo_k": "k", "_new": "new"
+    }
 
 
 def test_a_burst_can_be_completed_by_a_late_put(play, table, run):

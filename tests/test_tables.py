@@ -83,7 +83,9 @@ def test_files_are_compressed_and_in_unsigned_key_order(stored, large_data_plans
     table = stored("t", [(key, "f", "q", 1, key) for key in keys], schema=BINARY_CELLS)
     files = local_files(table.read())
     assert len(files) > 1
-    assert [key for file in files for key in pq.read_table(file)["row_key"].to_pylist()] == sorted(keys)
+    assert [
+        key for file in files for key in pq.read_table(file)["row_key"].to_pylist()
+    ] == sorted(keys)
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
@@ -132,23 +134,32 @@ def test_unfit_writes_are_refused(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="several versions"):
         table.apply_changes(cells(spark, STUDENT))
     with pytest.raises(FileExistsError):
-        CellTable(spark, lay_out(tmp_path / "other", {"notes.txt": b""})).replace(cells(spark, STUDENT))
+        CellTable(spark, lay_out(tmp_path / "other", {"notes.txt": b""})).replace(
+            cells(spark, STUDENT)
+        )
     assert rows(table.read()) == sorted(STUDENT)
 
 
 def test_puts_rank_by_id_across_batches_until_a_plain_write_follows(spark, stored, tmp_path):
-    table, refused = stored("t", [("k", "f", "q", 5, "zz")]), Dataset(spark, str(tmp_path / "refused"))
+    table, refused = stored("t", [("k", "f", "q", 5, "zz")]), Dataset(
+        spark, str(tmp_path / "refused")
+    )
 
     def apply(put_id, value):
         moment = datetime(2025, 6, 1, tzinfo=timezone.utc)
-        log = [(put_id, moment, "k", [("f", "q", 5, value)]), (99, moment, "k", [("f", "q", 9, "x"), None])]
+        log = [
+            (put_id, moment, "k", [("f", "q", 5, value)]),
+            (99, moment, "k", [("f", "q", 9, "x"), None]),
+        ]
         apply_puts(frame(spark, log, PUT_SCHEMA), table, refused, ["f"])
 
     apply(-1, "later put")
     table.compact()
     apply(-2, "the earlier put")
     assert rows(table.read()) == [("k", "f", "q", 5, "later put")]
-    assert rows(refused.read().select("put_id", "reason", F.size("cells"))) == [(99, "unknown_family", 2)]
+    assert rows(refused.read().select("put_id", "reason", F.size("cells"))) == [
+        (99, "unknown_family", 2)
+    ]
     table.upsert(cells(spark, [("k", "f", "q", 5, "a plain write")]))
     assert rows(table.read()) == [("k", "f", "q", 5, "a plain write")]
 

@@ -21,7 +21,11 @@ def located(spark, lines, words=(), units=(), **options):
 
 
 def expected_tokens(lines, words, units):
-    return [(no, *token) for no, line in enumerate(lines) for token in brute_force.tokens(line, words, units)]
+    return [
+        (no, *token)
+        for no, line in enumerate(lines)
+        for token in brute_force.tokens(line, words, units)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -50,7 +54,9 @@ def test_units_count_only_right_after_a_number(spark):
 
 def test_a_span_found_by_several_rules_is_one_token(spark):
     found = located(spark, ["5万", "三千", "三千万"], words=["万", "三千"], units=["万"])
-    assert found == [(0, 0, "5"), (0, 1, "万"), (1, 0, "三千"), (2, 0, "三千"), (2, 0, "三千万"), (2, 2, "万")]
+    assert found == [
+        (0, 0, "5"), (0, 1, "万"), (1, 0, "三千"), (2, 0, "三千"), (2, 0, "三千万"), (2, 2, "万")
+    ]
 
 
 def test_positions_count_code_points(spark):
@@ -63,7 +69,9 @@ def test_positions_count_code_points(spark):
 
 
 def test_positions_can_skip_separators(spark):
-    assert located(spark, ["  ab  cd, 数"], ignoring=" ") == [(0, 0, "ab"), (0, 2, "cd"), (0, 5, "数")]
+    assert located(spark, ["  ab  cd, 数"], ignoring=" ") == [
+        (0, 0, "ab"), (0, 2, "cd"), (0, 5, "数")
+    ]
 
 
 def test_without_a_dictionary_every_character_stands_alone(spark):
@@ -101,7 +109,9 @@ def test_endless_tokens_and_runs_are_processed_whole(spark):
 
 
 def test_sum_by_key_exceeds_32_bits(spark):
-    weights = frame(spark, [("a", 2**31 - 1), ("a", 1), ("a", None), (None, None)], "key STRING, n INT")
+    weights = frame(
+        spark, [("a", 2**31 - 1), ("a", 1), ("a", None), (None, None)], "key STRING, n INT"
+    )
     assert rows(sum_by_key(weights, "key", "n")) == [(None, 0, 0, 1), ("a", 2**31, 2, 1)]
     assert rows(sum_by_key(weights, "key").select("key", "total")) == [(None, 1), ("a", 3)]
 
@@ -123,7 +133,9 @@ def test_classic_rules_agree_with_brute_force(spark):
         for pattern in ("[a-z]+", "[0-9]([0-9.,]*[0-9])?", "[a-z0-9][a-z0-9#&+.@_-]*"):
             spans |= brute_force.matches(pattern, folded)
         cursor = 0
-        for start, word in sorted(spans, key=lambda span: (span[0], -len(span[1]))) + [(len(line), "")]:
+        for start, word in sorted(spans, key=lambda span: (span[0], -len(span[1]))) + [
+            (len(line), "")
+        ]:
             expected.update("".join(brute_force.RUN.findall(folded[cursor:start])))
             cursor = start + len(word)
         expected.update(word for _, word in spans)

@@ -12,7 +12,9 @@ def terms(spark):
     return dictionary(spark, ["数据"])
 
 
-def test_text_output_is_sorted_across_files_and_never_replaced(spark, terms, tmp_path, large_data_plans):
+def test_text_output_is_sorted_across_files_and_never_replaced(
+    spark, terms, tmp_path, large_data_plans
+):
     numbers = [str(number) for number in range(300)]
     source = lay_out(tmp_path / "in", {"a": "b 数据 É b".encode(), "b": " ".join(numbers).encode()})
     output = tmp_path / "out"
@@ -22,12 +24,16 @@ def test_text_output_is_sorted_across_files_and_never_replaced(spark, terms, tmp
     parts = sorted(output.glob("part-*"))
     expected = [*((number, "1") for number in sorted(numbers)), ("b", "2"), ("é", "1"), ("数据", "1")]
     assert len(parts) > 1
-    assert "".join(part.read_text("utf-8") for part in parts) == "".join(f"{k}\t{v}\n" for k, v in expected)
+    assert "".join(part.read_text("utf-8") for part in parts) == "".join(
+        f"{k}\t{v}\n" for k, v in expected
+    )
     assert rows(read_key_values(spark, str(output))) == expected
 
 
 def test_a_count_table_is_replaced_only_by_a_run_that_succeeds(spark, terms, tmp_path):
-    source, table = lay_out(tmp_path / "in", {"1": b"b c", "2": b"b a b"}), CellTable(spark, f"{tmp_path}/t")
+    source, table = lay_out(tmp_path / "in", {"1": b"b c", "2": b"b a b"}), CellTable(
+        spark, f"{tmp_path}/t"
+    )
     count_to_table(f"{source}/1", table, terms, ts=9)
     count_to_table(f"{source}/2", table, terms, ts=1)
     assert not run_job(count_to_table, f"{source}/missing", table, terms).succeeded
