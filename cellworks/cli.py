@@ -22,6 +22,7 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.puts import PUT_SCHEMA
 from cellworks.operators.rows import read_column
 from cellworks.operators.versions import DEFAULT_MAX_VERSIONS
+from cellworks.plans.settings import defaulting
 from cellworks.session import build_session
 from cellworks.sources import files
 from cellworks.sources.datasets import Dataset, write_sorted
@@ -29,7 +30,7 @@ from cellworks.sources.dumps import read_dump
 from cellworks.sources.filesystem import Location
 from cellworks.sources.lexicons import read_lexicon, read_term_list
 from cellworks.sources.tables import CellTable
-from cellworks.sources.text import stream_lines, write_lines
+from cellworks.sources.text import listing_settings, stream_lines, write_lines
 from cellworks.streaming.puts import maintain_replica
 from cellworks.streaming.runner import StreamRun, stream_parquet
 from cellworks.streaming.text import ingest_lines, maintain_word_counts
@@ -43,7 +44,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellworks").setLevel(logging.DEBUG if args.verbose else logging.INFO)
     spark = spark or build_session(f"cellworks {args.name}")
-    return run_job(args.command, spark, args).exit_code
+    with defaulting(spark, listing_settings(spark)):
+        return run_job(args.command, spark, args).exit_code
 
 
 def count(spark: SparkSession, args: Namespace) -> None:

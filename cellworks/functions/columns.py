@@ -22,6 +22,10 @@ TEXT_CELLS = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value
 BINARY_CELLS = "row_key BINARY, family STRING, qualifier STRING, ts BIGINT, value BINARY"
 
 
+class MalformedColumn(ValueError):
+    """A column name or a list of them cannot be read."""
+
+
 @dataclass(frozen=True)
 class ColumnName:
     """A column of a wide-column table. Create one directly for a name that text cannot spell."""
@@ -36,7 +40,7 @@ class ColumnName:
             return name
         parts = name.split(":")
         if len(parts) != 2 or not all(parts):
-            raise ValueError(f"Expected a column as family:qualifier, got {name!r}")
+            raise MalformedColumn(f"Expected a column as family:qualifier, got {name!r}")
         return cls(*parts)
 
     def matches(self) -> Column:
@@ -58,7 +62,7 @@ def parse_columns(columns: Columns) -> tuple[ColumnName, ...]:
     items = columns.split(",") if isinstance(columns, str) else columns
     parsed = tuple(ColumnName.parse(item) for item in items)
     if not parsed:
-        raise ValueError("Expected at least one column")
+        raise MalformedColumn("Expected at least one column")
     return parsed
 
 

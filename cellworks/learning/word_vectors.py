@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellworks.functions.arrays import both_ways
 from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.lines import distinct_texts
+from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized
@@ -95,8 +95,8 @@ def _count_contexts(
     frame: DataFrame, text: str, dictionary: Dictionary, vocabulary: Sized, window: int
 ) -> DataFrame:
     """How often two frequent words stand within ``window`` such words without overlapping."""
-    tokens = locate_tokens(distinct_texts(frame, text), text, dictionary, ["text_id", "copies"])
-    in_order = Window.partitionBy("text_id").orderBy("start_pos", "word_no")
+    tokens = locate_tokens(distinct_texts(frame, text), text, dictionary, TEXT_WITH_COPIES)
+    in_order = Window.partitionBy(*TEXT_ID).orderBy("start_pos", "word_no")
     token = F.struct(F.col("start_pos").alias("other_start"), F.col("word_no").alias("other_no"))
     following = F.array(*(F.lead(token, step).over(in_order) for step in range(1, window + 1)))
     pair = ("word_no", "other_no")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.text import CONNECTORS, UNSPACED, Matches, Spelling
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.lines import distinct_texts
+from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import locate_tokens
 
 CLASSIC = Spelling(
@@ -33,11 +33,11 @@ CLASSIC = Spelling(
 def classic_word_count(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     """The occurrences (``cnt``) of every token (``word``) under the classic rules."""
     tokens = locate_tokens(
-        distinct_texts(frame, text), text, dictionary, ["text_id", "copies"], CLASSIC
+        distinct_texts(frame, text), text, dictionary, TEXT_WITH_COPIES, CLASSIC
     )
     end = F.col("start_pos") + F.length("word")
     span = F.struct("start_pos", "word")
-    in_order = Window.partitionBy("text_id").orderBy("start_pos", F.desc(F.length("word")))
+    in_order = Window.partitionBy(*TEXT_ID).orderBy("start_pos", F.desc(F.length("word")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     resumes_at = F.least("next.start_pos", "widest.end")
     skipped = F.substring("widest.word", end - F.col("widest.start_pos") + 1, resumes_at - end)

@@ -79,7 +79,7 @@ class Dictionary:
             longest=F.max(F.octet_length("term")),
             bytes_by_pair=F.sum(F.length("term") * entry_bytes),
         )
-        self._terms = terms.frame
+        self._terms = terms.frame.withColumn("term_key", F.xxhash64(F.substring("term", 1, 2)))
         self._reach = (terms.figures["longest"] or 0) + CHAR_BYTES
         largest_table = terms.figures["bytes_by_pair"] or 0
         self.is_broadcast = largest_table <= broadcast_limit(lexicon.sparkSession)
@@ -98,9 +98,10 @@ class Dictionary:
         """Join each position to every ``term`` that starts there.
 
         With ``how="left"``, a position at which no term starts gives one row with a null term.
+        Terms are keyed by their first two characters. Only where a character is a term by itself
+        does its position need a second row, to look that one up.
         """
-        terms = self._terms.withColumn("term_key", F.xxhash64(F.substring("term", 1, 2)))
-        places, terms, same_salt = self._side_by_side(places, terms)
+        places, terms, same_salt = self._side_by_side(places, self._terms)
         starts_here = same_salt & _term_occurs()
         alone = terms.where(F.length("term") == 1).where(
             (F.col("term_key") == F.col("char_key").outer()) & starts_here
@@ -118,8 +119,8 @@ class Dictionary:
 
     def with_pieces(self, places: DataFrame) -> DataFrame:
         """Give each position a ``word`` for its own character and for each longer term there."""
-        terms = self._terms.withColumn("term_key", F.xxhash64(F.substring("term", 1, 2)))
-        places, terms, same_salt = self._side_by_side(places, terms.where(F.length("term") > 1))
+        longer = self._terms.where(F.length("term") > 1)
+        places, terms, same_salt = self._side_by_side(places, longer)
         pair_key = F.when(~F.col("is_char"), F.xxhash64(text_at(size=2 * CHAR_BYTES)))
         return (
             places.withColumn("is_char", F.explode(F.lit([True, False])))

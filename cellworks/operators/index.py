@@ -17,7 +17,7 @@ from cellworks.functions.columns import PAYLOAD, Columns, parse_columns
 from cellworks.functions.values import KEY_SEPARATOR, as_text, index_key, required
 from cellworks.operators.reads import count_in_ranges
 from cellworks.operators.rows import Fields, rows_having, select_columns, to_rows
-from cellworks.plans.joins import fan_out_join, keep_requested
+from cellworks.plans.joins import fan_out_join, keep_requested, narrow_scan
 from cellworks.plans.sizing import checkpoint_sized
 
 OnMissing = Literal["error", "skip"]
@@ -138,15 +138,15 @@ def look_up(
     prefix = index_key([F.col(name) for name in by], F.lit(""), key_type)
     asked = checkpoint_sized(requests.select("request_id", *by, prefix.alias("prefix")))
     prefix_length = F.length("index_key") - F.length(F.col("source_key").cast(key_type))
-    by_prefix = entries.select(
+    by_prefix = narrow_scan(entries, "index_key", asked, "prefix").select(
         F.substring("index_key", F.lit(1), prefix_length).alias("prefix"),
         F.col("source_key").alias("row_key"),
     )
     pointed_to = checkpoint_sized(keep_requested(by_prefix, asked, ["prefix"]))
     fields = {**by, **fetch}
-    their_cells = keep_requested(select_columns(cells, fields.values()), pointed_to, ["row_key"])
+    nearby = narrow_scan(select_columns(cells, fields.values()), "row_key", pointed_to, "row_key")
     confirmed = (
-        to_rows(their_cells, fields)
+        to_rows(keep_requested(nearby, pointed_to, ["row_key"]), fields)
         .withColumn("prefix", prefix)
         .join(pointed_to.join_side(), ["row_key", "prefix"], "left_semi")
     )

@@ -14,6 +14,10 @@ LINE_KEY = ("file_id", "byte_offset")
 BLOCK_BITS = 18
 LINE_IN_BLOCK = ("file_id", "block", "byte_offset")
 
+# 128 hash bits name a text. Among 10 ** 13 texts, two share a name with a chance of 10 ** -13.
+TEXT_ID = ("id_high", "id_low")
+TEXT_WITH_COPIES = (*TEXT_ID, "copies")
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line ``(file_id, byte_offset)`` once, however often delivered, with its ``block``.
@@ -27,14 +31,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_texts(frame: DataFrame, text: str, copies: Column | int = 1) -> DataFrame:
-    """Each non-null text once, with its ``copies`` and a fixed-width ``text_id``.
+    """Each non-null text once, with its ``copies`` and the columns ``TEXT_ID``.
 
-    The result is partitioned by ``text_id``, so rows that are later exploded from a text can be
-    grouped by that id again without another shuffle, and without carrying the text along.
+    The result is partitioned by that id, so rows that are later exploded from a text can be
+    grouped by it again without another shuffle, and without carrying the text along.
     """
-    texts = frame.where(F.col(text).isNotNull()).withColumn("text_id", F.unhex(F.sha2(text, 256)))
+    hashes = {name: F.xxhash64(F.lit(name), text) for name in TEXT_ID}
+    texts = frame.where(F.col(text).isNotNull()).withColumns(hashes)
     return (
-        spread(texts, "text_id")
-        .groupBy("text_id")
+        spread(texts, *TEXT_ID)
+        .groupBy(*TEXT_ID)
         .agg(F.first(text).alias(text), F.sum(F.lit(copies)).alias("copies"))
     )

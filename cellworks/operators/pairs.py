@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.lines import distinct_texts
+from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import checkpoint_sized
@@ -24,13 +24,13 @@ def count_neighbours(
     at the junction where the other starts. Only tokens of different lengths can share a junction.
     """
     lines = distinct_texts(frame, text)
-    tokens = locate_tokens(lines, text, dictionary, ["text_id", "copies"], ignoring=SPACES)
+    tokens = locate_tokens(lines, text, dictionary, TEXT_WITH_COPIES, ignoring=SPACES)
     ends = F.array("start_pos", F.col("start_pos") + F.length("word"))
     starting = F.collect_list(F.when(F.col("is_end") == 0, F.col("word")))
     return (
         tokens.where(F.length("word") >= min_length)
-        .select("text_id", "copies", "word", F.posexplode(ends).alias("is_end", "junction"))
-        .withColumn("followers", starting.over(Window.partitionBy("text_id", "junction")))
+        .select(*TEXT_WITH_COPIES, "word", F.posexplode(ends).alias("is_end", "junction"))
+        .withColumn("followers", starting.over(Window.partitionBy(*TEXT_ID, "junction")))
         .where(F.col("is_end") == 1)
         .withColumn(
             "second_word", F.explode(F.array_append("followers", F.lit(None).cast("string")))

@@ -8,24 +8,41 @@ from pyspark.sql import functions as F
 from cellworks.functions.columns import COLUMN_KEY, Columns
 from cellworks.operators.rows import select_columns
 from cellworks.operators.versions import distinct_versions, latest_cells
+from cellworks.plans.joins import lookup_join
+from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.skew import grouped_once
 
 TIMESTAMP_BYTES = 8
 
 
 def profile_columns(cells: DataFrame) -> DataFrame:
     """Per column: how many rows have it, how many versions it has, and their sizes and times."""
+
+    def per_row(part: DataFrame) -> DataFrame:
+        return (
+            distinct_versions(part)
+            .groupBy(*COLUMN_KEY)
+            .agg(
+                F.count("*").alias("versions"),
+                F.count_if(F.octet_length("value") == 0).alias("empty"),
+                F.max(F.octet_length("value")).alias("longest"),
+                F.min("ts").alias("first"),
+                F.max("ts").alias("last"),
+            )
+        )
+
     all_rows = cells.select(F.count_distinct("row_key")).scalar()
     return (
-        distinct_versions(cells)
+        grouped_once(cells, COLUMN_KEY, per_row)
         .groupBy("family", "qualifier")
         .agg(
-            F.count_distinct("row_key").alias("row_count"),
-            F.try_divide(F.count_distinct("row_key"), all_rows).alias("fill_rate"),
-            F.count("*").alias("version_count"),
-            F.count_if(F.length("value") == 0).alias("empty_count"),
-            F.max(F.octet_length("value")).cast("long").alias("max_value_bytes"),
-            F.min("ts").alias("min_ts"),
-            F.max("ts").alias("max_ts"),
+            F.count("*").alias("row_count"),
+            F.try_divide(F.count("*"), all_rows).alias("fill_rate"),
+            F.sum("versions").alias("version_count"),
+            F.sum("empty").alias("empty_count"),
+            F.max("longest").cast("long").alias("max_value_bytes"),
+            F.min("first").alias("min_ts"),
+            F.max("last").alias("max_ts"),
         )
     )
 
@@ -41,19 +58,26 @@ def column_totals(cells: DataFrame) -> DataFrame:
 
 
 def rank_rows_by_size(cells: DataFrame, k: int) -> DataFrame:
-    """The ``k`` rows whose raw cells take the most bytes."""
+    """The ``k`` rows whose raw cells take the most bytes.
+
+    Counting distinct columns is the costly part, so it is done for those rows only.
+    """
     sizes = (F.octet_length(name).cast("long") for name in (*COLUMN_KEY, "value"))
     order = [F.desc("total_bytes"), "row_key"]
-    return (
+    largest = checkpoint_sized(
         cells.groupBy("row_key")
         .agg(
             F.count("*").alias("cell_count"),
-            F.count_distinct("family", "qualifier").alias("column_count"),
             F.sum(sum(sizes, F.lit(TIMESTAMP_BYTES))).alias("total_bytes"),
         )
         .orderBy(*order)
         .limit(k)
         .withColumn("size_rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    )
+    return (
+        lookup_join(cells, largest, ["row_key"])
+        .groupBy(*largest.frame.columns)
+        .agg(F.count_distinct("family", "qualifier").alias("column_count"))
         .select("row_key", "size_rank", "cell_count", "column_count", "total_bytes")
     )
 

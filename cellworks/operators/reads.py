@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.operators.versions import latest_cells
-from cellworks.plans.joins import fan_out_join, keep_requested
+from cellworks.plans.joins import fan_out_join, keep_requested, narrow_scan
 from cellworks.plans.sizing import checkpoint_sized
 
 # A bound sorts before an equal key. The request id lets equal bounds spread over partitions.
@@ -16,7 +16,8 @@ _POINT_ORDER = ("past_the_end", "point", "is_key", "request_id", "is_start")
 def get_rows(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """The current cells of the row that each request ``(request_id, row_key)`` names."""
     asked = checkpoint_sized(requests.select("request_id", "row_key"))
-    return fan_out_join(latest_cells(keep_requested(cells, asked, ["row_key"])), asked, ["row_key"])
+    wanted = keep_requested(narrow_scan(cells, "row_key", asked, "row_key"), asked, ["row_key"])
+    return fan_out_join(latest_cells(wanted), asked, ["row_key"])
 
 
 def count_in_ranges(keys: DataFrame, ranges: DataFrame) -> DataFrame:

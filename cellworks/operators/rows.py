@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType
 from cellworks.functions.columns import CELL_FIELDS, ColumnName, Columns, matches_any
 from cellworks.functions.values import as_number, as_text, format_row
 from cellworks.operators.versions import latest_cells
+from cellworks.plans.skew import grouped_once
 
 Fields = Mapping[str, str | ColumnName]
 
@@ -48,11 +49,10 @@ def to_nested_rows(cells: DataFrame) -> DataFrame:
 
     Old versions are dropped first, so a record is only as large as its row is wide.
     """
-    cell = F.struct("family", "qualifier", "ts", "value")
-    return (
-        latest_cells(cells)
-        .groupBy("row_key")
-        .agg(F.count("*").alias("column_count"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    in_order = F.sort_array(F.collect_list(F.struct("family", "qualifier", "ts", "value")))
+    record = (F.count("*").alias("column_count"), in_order.alias("cells"))
+    return grouped_once(
+        cells, ["row_key"], lambda part: latest_cells(part).groupBy("row_key").agg(*record)
     )
 
 

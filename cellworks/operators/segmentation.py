@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.text import NO_ALPHABET, NUMERALS, runs_of
 from cellworks.operators.dictionary import CHAR_BYTES, Dictionary, follows_digit, positions, text_at
-from cellworks.operators.lines import distinct_texts
+from cellworks.operators.lines import TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import cut_pieces
 
 
@@ -75,11 +75,11 @@ def lattice(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     those cuts are independent. Unlike runs they repeat all the time, and each is listed once: the
     result grows with the vocabulary rather than with the corpus.
 
-    A row is a term or single character ``word`` at ``pos`` in the stretch ``text_id``, which
+    A row is a term or single character ``word`` at ``pos`` in the stretch ``TEXT_ID``, which
     occurs ``copies`` times. ``dictionary`` must hold words only.
     """
     runs = distinct_texts(frame.select(F.explode(runs_of(text)).alias("run")), "run")
-    places = positions(runs, F.col("run"), ["text_id", "copies"]).withColumn(
+    places = positions(runs, F.col("run"), TEXT_WITH_COPIES).withColumn(
         "whole", F.when(F.col("pos") == 0, F.col("context"))
     )
     end = F.coalesce(F.get("cuts", F.col("number") + 1), F.length("whole") - CHAR_BYTES)
@@ -87,7 +87,7 @@ def lattice(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     occurrences = (
         dictionary.with_bridges(places)
         .where(~F.col("bridged"))
-        .groupBy("text_id", "copies")
+        .groupBy(*TEXT_WITH_COPIES)
         .agg(
             F.sort_array(F.collect_list((F.col("pos") + 1) * CHAR_BYTES)).alias("cuts"),
             F.max("whole").alias("whole"),
@@ -96,8 +96,8 @@ def lattice(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
         .select(stretch.alias("stretch"), "copies")
     )
     stretches = distinct_texts(occurrences, "stretch", F.col("copies"))
-    places = positions(stretches, F.col("stretch"), ["text_id", "copies"])
-    return dictionary.with_pieces(places).select("text_id", "copies", "pos", "word")
+    places = positions(stretches, F.col("stretch"), TEXT_WITH_COPIES)
+    return dictionary.with_pieces(places).select(*TEXT_WITH_COPIES, "pos", "word")
 
 
 def count_uses(pieces: DataFrame, choose: Callable[..., pa.Array], *details: str) -> DataFrame:
@@ -110,7 +110,7 @@ def count_uses(pieces: DataFrame, choose: Callable[..., pa.Array], *details: str
     inputs = (f"pieces.{name}" for name in ("length", *details))
     use = F.arrow_udf(choose, "array<double>")(*inputs).alias("use")
     return (
-        pieces.groupBy("text_id", "copies")
+        pieces.groupBy(*TEXT_WITH_COPIES)
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select("copies", F.inline(F.arrays_zip(F.col("pieces.word").alias("word"), use)))
         .groupBy("word")

@@ -33,8 +33,9 @@ def tokenize(
     * unspaced text gives every dictionary word wherever it occurs, every run of numerals, every
       unit that follows a number, and each character that none of these covers.
     """
-    pieces = cut_pieces(frame, text, keep, spelling)
-    return _segment_runs(pieces, dictionary, keep).drop("start_pos")
+    source, kept = _set_aside(frame, text, keep)
+    tokens = _segment_runs(cut_pieces(source, "text", kept, spelling), dictionary, kept)
+    return tokens.drop("start_pos").toDF(*keep, "word")
 
 
 def locate_tokens(
@@ -49,8 +50,9 @@ def locate_tokens(
 
     Separators listed in ``ignoring`` are not counted.
     """
-    pieces = cut_pieces(frame, text, keep, spelling, locate=True, ignoring=ignoring)
-    return _segment_runs(pieces, dictionary, keep)
+    source, kept = _set_aside(frame, text, keep)
+    pieces = cut_pieces(source, "text", kept, spelling, locate=True, ignoring=ignoring)
+    return _segment_runs(pieces, dictionary, kept).toDF(*keep, "start_pos", "word")
 
 
 def cut_pieces(
@@ -67,23 +69,26 @@ def cut_pieces(
     token or of the run's first unspaced character.
     """
     folded = F.col("folded")
-    runs = Matches(folded, RUN_WITH_DIGIT)
-    tokens = [NumeralRuns(folded), *(Matches(folded, pattern) for pattern in spelling.patterns)]
+    kinds = {
+        "runs": Matches(folded, RUN_WITH_DIGIT),
+        "numerals": NumeralRuns(folded),
+        **{f"pattern_{no}": Matches(folded, p) for no, p in enumerate(spelling.patterns)},
+    }
+    ends = F.array().cast("array<int>")
     if locate:
-        ends = F.concat(*(matches.ends(ignoring) for matches in [runs, *tokens]))
-    else:
-        ends = F.lit(None).cast("array<int>")
+        ends = F.concat(
+            *(
+                F.when(F.size(kind) > 0, matches.ends(ignoring)).otherwise(ends)
+                for kind, matches in kinds.items()
+            )
+        )
     piece, is_run = F.col("piece"), F.col("slot") < F.size("runs")
     digits = (is_run & follows_digit(piece)).cast("int")
     return (
         frame.select(*keep, spelling.fold(text).alias("folded"))
-        .select(
-            *keep,
-            runs.words().alias("runs"),
-            F.concat(*(matches.words() for matches in tokens)).alias("tokens"),
-            ends.alias("ends"),
-        )
-        .select("*", F.posexplode(F.concat("runs", "tokens")).alias("slot", "piece"))
+        .withColumns({kind: matches.words() for kind, matches in kinds.items()})
+        .withColumn("ends", ends)
+        .select("*", F.posexplode(F.concat(*kinds)).alias("slot", "piece"))
         .select(
             *keep,
             (F.get("ends", "slot") - F.length(piece) + digits).alias("start"),
@@ -93,6 +98,12 @@ def cut_pieces(
     )
 
 
+def _set_aside(frame: DataFrame, text: str, keep: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give the caller's columns names that no working column has."""
+    kept = [f"kept_{number}" for number in range(len(keep))]
+    return frame.select(*keep, text).toDF(*kept, "text"), kept
+
+
 def _segment_runs(pieces: DataFrame, dictionary: Dictionary, keep: Sequence[str]) -> DataFrame:
     """Match the runs among ``pieces`` against the dictionary; finished tokens pass through."""
     places = positions(pieces, F.col("run"), [*keep, "start", "token"])

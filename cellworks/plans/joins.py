@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
 from cellworks.plans.skew import HotKeys
 
+MAX_LITERAL_KEYS = 32
+
 
 def lookup_join(
     facts: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner"
@@ -27,6 +31,19 @@ def lookup_join(
     return hot.scatter(facts).join(copies, [*on, "salt"], how).drop("salt")
 
 
+def narrow_scan(facts: DataFrame, key: str, requests: Sized, prefix: str) -> DataFrame:
+    """For a handful of requests, keep only the ``facts`` whose key starts with one's ``prefix``.
+
+    The test is spelled out in literals, which reach the scan. A table stored in key order then
+    reads just the row groups that can match. With more requests, ``facts`` is left as it is.
+    """
+    if requests.rows > MAX_LITERAL_KEYS:
+        return facts
+    prefixes = requests.frame.select(prefix).dropna().head(MAX_LITERAL_KEYS)
+    tests = (F.startswith(key, F.lit(value)) for (value,) in prefixes)
+    return facts.where(reduce(or_, tests, F.lit(False)))
+
+
 def keep_requested(facts: DataFrame, requests: Sized, on: Sequence[str]) -> DataFrame:
     """The ``facts`` whose key some request names. Keys may be hot on both sides."""
     if not requests.fits_broadcast:

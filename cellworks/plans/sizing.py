@@ -15,7 +15,11 @@ from cellworks.plans.scratch import new_scratch_path, shared_folder
 BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 FIELD_BYTES = 8
-SPREAD_BYTES_PER_CORE = 8 << 20
+
+# About the fewest bytes for which Spark starts another task, when scanning and after a shuffle.
+SMALLEST_SCAN_TASK = 8 << 20
+SMALLEST_SHUFFLE_TASK = 1 << 20
+
 _RUNAWAY_ESTIMATE = 1 << 1024
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
@@ -85,25 +89,21 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input before CPU-heavy work, by ``keys`` if given.
+    """Give every core a share of a small input before CPU-heavy work.
 
     A few megabytes make only a few tasks. Input large enough to keep the cluster busy by itself
-    is returned as it is, so this never shuffles more than a little per core.
+    is returned as it is. Pass ``keys`` if the next step groups by them, so that it needs no
+    shuffle of its own.
     """
-    return frame.repartition(_cores(frame), *keys) if _is_small(frame) else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    task_bytes = SMALLEST_SHUFFLE_TASK if keys else SMALLEST_SCAN_TASK
+    return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * task_bytes else frame
 
 
 def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` before CPU-heavy work, leaving even small input a task per core."""
-    return frame.repartition(_cores(frame), *keys) if _is_small(frame) else frame.repartition(*keys)
-
-
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) < _cores(frame) * SPREAD_BYTES_PER_CORE
+    dealt_out = spread(frame, *keys)
+    return frame.repartition(*keys) if dealt_out is frame else dealt_out
 
 
 def _rewritten(frame: DataFrame) -> DataFrame:

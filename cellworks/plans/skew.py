@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import FIELD_BYTES, checkpoint_sized, estimated_bytes
+from cellworks.plans.sizing import checkpoint_sized, estimated_bytes, shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.cellworks.hotKeyRowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
-PROBES_PER_TASK = 200
+DEFAULT_ROWS_PER_TASK = 100_000
+TYPICAL_ROW_BYTES = 64
+PROBES_PER_TASK = 100
+SALTS_PER_PARTITION = 8
 MAX_HOT_KEYS = 1_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -28,6 +30,7 @@ class HotKeys:
     def __init__(self, frame: DataFrame, on: Sequence[str]):
         rows_per_task = _rows_per_task(frame)
         share = min(1.0, PROBES_PER_TASK / rows_per_task)
+        most_salts = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
         self._same_key = F.xxhash64(*on) == F.col("key_hash")
         self._salts = checkpoint_sized(
             frame.select(*on)
@@ -37,6 +40,7 @@ class HotKeys:
             .where(F.col("salts") > 1)
             .orderBy(F.desc("salts"), "key_hash")
             .limit(MAX_HOT_KEYS)
+            .withColumn("salts", F.least("salts", F.lit(most_salts)))
         )
 
     def __bool__(self) -> bool:
@@ -71,7 +75,7 @@ def by_key_weight(
     ``rest`` may gather a key's rows in one task, which usually saves it whole shuffles. Only the
     rows of hot keys pay for the safer plan. Input that one task could take whole is not examined.
     """
-    if estimated_bytes(frame) <= _rows_per_task(frame) * FIELD_BYTES:
+    if estimated_bytes(frame) <= _rows_per_task(frame) * TYPICAL_ROW_BYTES:
         return rest(frame)
     hot_keys = HotKeys(frame, on)
     if not hot_keys:
@@ -80,5 +84,14 @@ def by_key_weight(
     return rest(other_rows).unionByName(hot(hot_rows))
 
 
+def grouped_once(frame: DataFrame, on: Sequence[str], aggregates: Transform) -> DataFrame:
+    """Run a chain of aggregates that all group by at least ``on``.
+
+    Ordinary keys are shuffled once for the whole chain. Hot keys go step by step, shrinking
+    before each shuffle.
+    """
+    return by_key_weight(frame, on, aggregates, lambda rest: aggregates(rest.repartition(*on)))
+
+
 def _rows_per_task(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellworks.functions.columns import parse_columns
+from cellworks.functions.columns import MalformedColumn
 from cellworks.jobs.index import audit_index, build_index, repair
 from cellworks.operators import index
 from cellworks.operators.sketches import split_keys
@@ -80,12 +80,11 @@ def index_job_entry_point(
 
     def report(columns: str) -> DataFrame:
         try:
-            parse_columns(columns)
-        except ValueError:
+            stored = _index_complete_rows(campus, columns)
+        except MalformedColumn:
             return spark.range(1, numPartitions=1).select(
                 F.lit(columns).alias("column_list"), F.lit(False).alias("accepted")
             )
-        stored = _index_complete_rows(campus, columns)
         return stored.read().agg(
             F.lit(columns).alias("column_list"),
             F.lit(True).alias("accepted"),

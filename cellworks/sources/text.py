@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.values import as_text, required
+from cellworks.plans.settings import defaulting
 from cellworks.sources.filesystem import Location
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+LISTING_TASKS_PER_CORE = 4
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
@@ -17,6 +19,12 @@ ANY_FILE_AGE = "100000d"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Have Spark list files with a few tasks per core, instead of its default task per path."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(file_path, line)`` per line of a file, or of the files at any depth in a folder.
 
@@ -25,11 +33,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     relative to the folder. Large files are split over tasks, and a missing path is an error.
     """
     root = Location(spark, path)
-    return _as_lines(spark.read.text(str(root), recursiveFileLookup=True), root)
+    with defaulting(spark, listing_settings(spark)):
+        return _as_lines(spark.read.text(str(root), recursiveFileLookup=True), root)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_lines``, as a stream of the files that appear in a folder, however old they are."""
+    """As ``read_lines``, as a stream of the files that appear in a folder, however old they are.
+
+    A stream lists files for as long as it runs, so keep ``listing_settings`` in force meanwhile.
+    """
     root = Location(spark, path)
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:

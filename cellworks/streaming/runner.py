@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellworks.plans.settings import defaulting, overriding
 from cellworks.plans.sizing import checkpoint_sized
 from cellworks.sources.filesystem import Location
 from cellworks.sources.tables import CellTable
@@ -54,9 +54,14 @@ class StreamRun:
         if table.newest_ts() is not None and not resumes:
             raise FileExistsError(f"{table.name} is not empty, and there is no progress to resume")
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]
+    ) -> StreamingQuery:
+        """Start a query, which keeps the settings in force at this moment."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
+        writer = sink(stream.writeStream).option("checkpointLocation", self.progress_path)
+        with defaulting(stream.sparkSession, STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame], None]
@@ -70,27 +75,7 @@ class StreamRun:
         def handle(batch: DataFrame, _: int) -> None:
             rows = checkpoint_sized(batch)
             if rows.rows:
-                with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     store(rows.frame)
 
-        spark = stream.sparkSession
-        unset = {
-            key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None
-        }
-        with _settings(spark, unset):
-            return self.start(stream.writeStream.outputMode("update").foreachBatch(handle))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        return self.start(stream, lambda writer: writer.outputMode("update").foreachBatch(handle))

@@ -79,8 +79,8 @@ def ingest_lines(lines: DataFrame, table_path: str, run: StreamRun) -> Streaming
 
     The table's commit log hides the files of a batch that did not finish.
     """
-    sink = lines.writeStream.format("parquet").options(path=table_path, compression=COMPRESSION)
-    return run.start(sink)
+    options = {"path": table_path, "compression": COMPRESSION}
+    return run.start(lines, lambda writer: writer.format("parquet").options(**options))
 
 
 def read_ingested_lines(spark: SparkSession, table_path: str) -> DataFrame:

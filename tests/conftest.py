@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import BROADCAST_LIMIT_SETTING
 from cellworks.plans.skew import ROWS_PER_TASK_SETTING
 from cellworks.session import build_session
 from tests import odd_campus
-from tests.support import settings
 
 LARGE_DATA_SETTINGS = {
     BROADCAST_LIMIT_SETTING: "-1",
@@ -38,7 +38,7 @@ def spark():
 @pytest.fixture
 def large_data_plans(spark):
     """Make small data take the ways meant for large: no broadcast, many hot keys, many tasks."""
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with overriding(spark, LARGE_DATA_SETTINGS):
         yield
 
 

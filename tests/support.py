@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -73,17 +72,6 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

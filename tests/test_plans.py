@@ -6,13 +6,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cellworks.operators.pairs import count_neighbours
+from cellworks.operators.reads import get_rows
+from cellworks.operators.search import word_postings
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import shared_folder
+from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import checkpoint_sized, estimated_bytes, spread
 from cellworks.plans.skew import ROWS_PER_TASK_SETTING, HotKeys
 from cellworks.queries import scans, words
+from cellworks.queries.campus import Campus
 from cellworks.sources.tables import CellTable
-from tests.support import STUDENT, cells, executed_plan, frame, rows, settings
+from tests.support import STUDENT, cells, executed_plan, frame, rows
 
 
 def test_word_count_scans_once_shuffles_once_and_stays_in_the_jvm(spark, small_dir):
@@ -41,6 +46,20 @@ def test_key_filters_pass_through_the_merge_of_parts(spark, tmp_path):
     assert "StringStartsWith(row_key,s1)" in executed_plan(table.read().where("row_key LIKE 's1%'"))
 
 
+def test_a_few_lookups_are_pushed_into_the_scan(spark, tmp_path):
+    table = CellTable(spark, str(tmp_path))
+    table.replace(cells(spark, STUDENT))
+    requests = frame(spark, [(1, "s2"), (2, None)], "request_id BIGINT, row_key STRING")
+    assert "StringStartsWith(row_key,s2)" in executed_plan(get_rows(table.read(), requests))
+
+
+def test_tokens_are_regrouped_per_line_without_a_shuffle(spark, small_dir):
+    campus = Campus(spark, small_dir)
+    lines, terms = campus.read("text_lines"), campus.dictionary()
+    for sums in (word_postings(lines, terms), count_neighbours(lines, "line", terms)):
+        assert executed_plan(sums).count("Exchange hashpartitioning") == 2
+
+
 def test_top_words_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search(
         "WindowGroupLimit.*Partial", executed_plan(words.top_words_per_channel(spark, small_dir))
@@ -84,7 +103,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
     facts = spark.range(300_000).withColumn(
         "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     )
-    with settings(spark, {ROWS_PER_TASK_SETTING: "5000"}):
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "5000"}):
         hot = HotKeys(facts, ["key"])
     assert hot.scatter(facts).groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 6000
     assert hot.replicate(facts.select("key").distinct()).count() < 200_030

@@ -35,6 +35,7 @@ def table(spark, tmp_path):
 def play(spark, tmp_path, monkeypatch):
     def deliver_crash_and_restart(job, schema, first, second, crash_after):
         inbox = str(tmp_path / "inbox")
+        crash_after.create_if_absent()
         publish = crash_after.dataset.publish
 
         def publish_and_crash(*arguments):

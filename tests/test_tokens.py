@@ -79,6 +79,12 @@ def test_without_a_dictionary_every_character_stands_alone(spark):
     assert dict(counts.collect()) == {"数": 2, "据": 1, "ok": 1}
 
 
+def test_any_column_can_be_kept(spark):
+    named = frame(spark, [(1, 2, "a 数")], "term INT, pos INT, run STRING")
+    counts = word_count(named, "run", dictionary(spark), by=["term", "pos", "run"])
+    assert rows(counts) == [(1, 2, "a 数", "a", 1), (1, 2, "a 数", "数", 1)]
+
+
 def test_random_text_agrees_with_brute_force(spark, either_plan):
     rng = random.Random(1)
     lines = [random_text(rng) for _ in range(1500)] + [None]
