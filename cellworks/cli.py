@@ -87,11 +87,11 @@ def apply_puts(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the parts of a table, and print the folders that it no longer uses."""
+    """Merge the parts of a table, and print the paths that it no longer uses."""
     table = CellTable(spark, args.table)
     table.compact()
-    for folder in table.dataset.unused_folders():
-        print(folder)
+    for path in table.dataset.unused_paths():
+        print(path)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:

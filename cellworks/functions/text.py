@@ -1,6 +1,6 @@
 """Character classes, case folding and the patterns that spell out a token.
 
-Every repetition is possessive: the JVM matches a backtracking group recursively, and an endless
+Groups are repeated possessively: the JVM matches a backtracking group recursively, and an endless
 dotted token would overflow its stack.
 """
 
@@ -23,7 +23,7 @@ UNSPACED_RANGES = (
     (0xF900, 0xFAFF),
 )
 UNSPACED = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in UNSPACED_RANGES)
-RUN = f"[{UNSPACED}]++"
+RUN = f"[{UNSPACED}]+"
 RUN_WITH_DIGIT = f"[0-9]?+{RUN}"
 
 # Chinese numerals in their everyday, financial and traditional forms.
@@ -32,6 +32,10 @@ NUMERALS = "零一二两三四五六七八九十百千万亿壹贰叁肆伍陆
 # Signs that tie letters and digits into one mixed token, as in "a@b.io".
 CONNECTORS = r"#&+.@_\-"
 
+# The Latin-1 letters beyond ASCII.
+ACCENTED_CAPITALS = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+ACCENTED_LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
 # The full-width forms and the ASCII characters that they stand for.
 FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 HALF_WIDTH = "".join(map(chr, range(0x21, 0x7F)))
@@ -61,15 +65,18 @@ def _patterns(letters: str) -> tuple[str, str]:
     """Words and numbers, then the mixed tokens that are neither."""
     word = f"[{letters}]++"
     number = "[0-9]++(?:[.,][0-9]++)*+"
-    part = f"[{letters}0-9]"
+    part = f"[{letters}{string.digits}]"
     mixed = f"{part}++(?:[{CONNECTORS}]++{part}++)*+"
     at_start = rf"(?={part})(?<!{part})(?<![0-9]\.)"
     only_word_or_number = rf"(?:{word}|[0-9]++(?:\.[0-9]++)*+)(?![{CONNECTORS}]*+{part})"
     return f"{word}|{number}", f"{at_start}(?!{only_word_or_number}){mixed}"
 
 
-ASCII = Spelling(string.ascii_uppercase, _patterns("a-z"))
-LATIN = Spelling(string.ascii_uppercase + "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ", _patterns("a-zß-öø-ÿ"))
+ASCII = Spelling(string.ascii_uppercase, _patterns(string.ascii_lowercase))
+LATIN = Spelling(
+    string.ascii_uppercase + ACCENTED_CAPITALS,
+    _patterns(string.ascii_lowercase + ACCENTED_LETTERS),
+)
 NO_ALPHABET = Spelling("", ())
 SPELLINGS = {"latin": LATIN, "ascii": ASCII}
 

@@ -21,6 +21,7 @@ from cellworks.operators.index import (
 from cellworks.operators.puts import accepted_cells
 from cellworks.operators.rows import select_columns
 from cellworks.operators.versions import in_time_range
+from cellworks.plans.joins import narrow_scan
 from cellworks.plans.sizing import Sized, checkpoint_sized
 from cellworks.sources.tables import CellTable
 
@@ -86,33 +87,34 @@ def apply_puts_with_index(
     cells = accepted_cells(puts, families)
     touched = checkpoint_sized(select_columns(cells, columns).select("row_key").distinct())
     if touched.rows:
-        entries = _changed_entries(
-            table.read_latest(), table.preview_logged(cells), touched, columns
-        )
+        preview = select_columns(table.preview_logged(cells), columns)
+        entries = _changed_entries(preview, touched, columns)
         index.apply_changes(entries_to_cells(entries, index.next_ts()))
     table.upsert_logged(cells)
 
 
-def _changed_entries(
-    before: DataFrame, after: DataFrame, touched: Sized, columns: Columns
-) -> DataFrame:
+def _changed_entries(preview: DataFrame, touched: Sized, columns: Columns) -> DataFrame:
     """The new target, null for none, of each key that a touched row gave up or took.
 
     An untouched row may give the same key; it takes over when the other leaves.
     """
 
-    def entries_of(cells: DataFrame, rows: Sized) -> DataFrame:
-        return index_entries(cells.join(rows.join_side(), "row_key", "left_semi"), columns, "skip")
+    def cells_of(rows: Sized) -> DataFrame:
+        nearby = narrow_scan(preview, "row_key", rows, "row_key")
+        return nearby.join(rows.join_side(), "row_key", "left_semi")
 
-    changes = checkpoint_sized(
-        index_changes(entries_of(before, touched), entries_of(after, touched))
-    )
+    def entries(cells: DataFrame) -> DataFrame:
+        return index_entries(cells, columns, on_missing="skip")
+
+    after = checkpoint_sized(cells_of(touched)).frame
+    before = after.withColumn("value", F.col("old_value")).dropna(subset="value")
+    changes = checkpoint_sized(index_changes(entries(before), entries(after)))
     claims = changes.frame.select("index_key", F.col("new_source_key").alias("source_key"))
     rivals = checkpoint_sized(
         possible_sources(changes.frame).join(touched.join_side(), "row_key", "left_anti")
     )
     if not rivals.rows:
         return claims
-    rival_claims = entries_of(after, rivals).join(changes.join_side(), "index_key", "left_semi")
+    rival_claims = entries(cells_of(rivals)).join(changes.join_side(), "index_key", "left_semi")
     winner = F.max("source_key").alias("source_key")
     return claims.unionByName(rival_claims).groupBy("index_key").agg(winner)

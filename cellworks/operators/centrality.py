@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
 from cellworks.plans.joins import lookup_join
-from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
+from cellworks.plans.sizing import Sized, checkpoint_sized
 from cellworks.plans.skew import HotKeys
 
+EDGES_PER_TASK = 2_000_000
+
 
 def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The ``score`` and number of ``neighbours`` of every ``node``; scores average 1.
@@ -24,14 +26,17 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping lies from 0 up to 1, not at {damping}")
-    nodes, arcs = _number_nodes(checkpoint_sized(edges).frame)
+    saved = checkpoint_sized(edges)
+    nodes, arcs = _number_nodes(saved.frame)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, saved.rows // EDGES_PER_TASK)
     at_rest = dict.fromkeys(("score", "direction", "effect"), F.lit(0.0))
     start = checkpoint_sized(
         nodes.frame.select("id", "strength").withColumns(
             {**at_rest, "residual": F.lit(1 - damping)}
         )
     )
-    with _Flow(arcs, start, damping) as flow:
+    with _Flow(arcs, partitions, start, damping) as flow:
         state = flow.respond(start.frame)
         energy, step = float("inf"), 1.0
         while state.rows and state.figures["worst"] > tolerance * (1 - damping):
@@ -77,8 +82,7 @@ class _Flow:
     grouped by source, with the arcs of hubs salted.
     """
 
-    def __init__(self, arcs: DataFrame, state: Sized, damping: float):
-        partitions = shuffle_partitions(arcs.sparkSession)
+    def __init__(self, arcs: DataFrame, partitions: int, state: Sized, damping: float):
         self._hubs = None if state.fits_broadcast else HotKeys(arcs, ["source"])
         if self._hubs is None:
             self._strategy, self._on = "broadcast", ["source"]

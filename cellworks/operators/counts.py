@@ -32,7 +32,7 @@ def sum_by_key(frame: DataFrame, key: str, weight: Column | str | None = None) -
 def word_count(
     frame: DataFrame,
     text: str,
-    dictionary: Dictionary,
+    dictionary: Dictionary | None = None,
     by: Sequence[str] = (),
     spelling: Spelling = LATIN,
 ) -> DataFrame:

@@ -107,14 +107,15 @@ class Dictionary:
             (F.col("term_key") == F.col("char_key").outer()) & starts_here
         )
         pair_key = F.xxhash64(text_at(size=2 * CHAR_BYTES))
-        keys = F.when(F.col("is_term"), F.array("char_key", pair_key)).otherwise(F.array(pair_key))
+        probes = F.when(F.col("is_term"), F.lit([True, False])).otherwise(F.lit([False]))
+        key = F.when(F.col("is_char"), F.col("char_key")).otherwise(pair_key)
         return (
             places.withColumn("char_key", F.xxhash64(text_at()))
             .withColumn("is_term", alone.exists())
-            .withColumn("place_key", F.explode(keys))
-            .join(terms, (F.col("term_key") == F.col("place_key")) & starts_here, how)
+            .withColumn("is_char", F.explode(probes))
+            .join(terms, (F.col("term_key") == key) & starts_here, how)
             .where(F.col("term").isNotNull() | ~F.col("is_term"))
-            .drop("char_key", "is_term", "place_key", "term_key", "term_salt")
+            .drop("char_key", "is_term", "is_char", "term_key", "term_salt")
         )
 
     def with_pieces(self, places: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from cellworks.operators.dictionary import (
 def tokenize(
     frame: DataFrame,
     text: str,
-    dictionary: Dictionary,
+    dictionary: Dictionary | None = None,
     keep: Sequence[str] = (),
     spelling: Spelling = LATIN,
 ) -> DataFrame:
@@ -32,6 +32,8 @@ def tokenize(
     * alphabetic text gives words, numbers and mixed tokens, so ``Win7`` is win, 7 and win7;
     * unspaced text gives every dictionary word wherever it occurs, every run of numerals, every
       unit that follows a number, and each character that none of these covers.
+
+    Without a dictionary, unspaced text gives numerals and single characters.
     """
     source, kept = _set_aside(frame, text, keep)
     tokens = _segment_runs(cut_pieces(source, "text", kept, spelling), dictionary, kept)
@@ -41,7 +43,7 @@ def tokenize(
 def locate_tokens(
     frame: DataFrame,
     text: str,
-    dictionary: Dictionary,
+    dictionary: Dictionary | None = None,
     keep: Sequence[str] = (),
     spelling: Spelling = LATIN,
     ignoring: str = "",
@@ -104,8 +106,11 @@ def _set_aside(frame: DataFrame, text: str, keep: Sequence[str]) -> tuple[DataFr
     return frame.select(*keep, text).toDF(*kept, "text"), kept
 
 
-def _segment_runs(pieces: DataFrame, dictionary: Dictionary, keep: Sequence[str]) -> DataFrame:
+def _segment_runs(
+    pieces: DataFrame, dictionary: Dictionary | None, keep: Sequence[str]
+) -> DataFrame:
     """Match the runs among ``pieces`` against the dictionary; finished tokens pass through."""
+    dictionary = dictionary or Dictionary.empty(pieces.sparkSession)
     places = positions(pieces, F.col("run"), [*keep, "start", "token"])
     matches = dictionary.with_terms(dictionary.with_bridges(places), how="left")
     already_a_numeral_token = (

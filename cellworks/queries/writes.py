@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellworks.jobs import tables
 from cellworks.operators.profile import compare_tables
 from cellworks.operators.puts import refused_puts
+from cellworks.operators.versions import merge_cells
 from cellworks.queries import shared_sql as sql
 from cellworks.queries.campus import (
     CITY,
@@ -54,6 +55,15 @@ COPY_TIME_RANGE_SQL = "SELECT * FROM " + sql.upserted(
 )
 
 
+def merge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, what cstudent would hold after taking in every student version."""
+    campus = Campus(spark, data_dir)
+    return merge_cells(campus.read("cstudent"), campus.read("student"))
+
+
+MERGE_TABLES_SQL = f"SELECT * FROM {sql.upserted('cstudent', 'student')}"
+
+
 def copy_binary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the card table, whose keys and values are arbitrary bytes, without changing a byte."""
     campus = Campus(spark, data_dir)

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Lets small inputs use more cores, and packs more small files into a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Loops and streams repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building a plan severalfold.

@@ -20,9 +20,12 @@ from pyspark.sql.types import StructType
 from cellworks.sources.filesystem import Location
 
 COMPRESSION = "zstd"
+MAX_PARTS = 8
 _MANIFESTS = "_manifests"
 _PART_PREFIX = "write-"
 
+Parts = dict[str, dict[str, Any]]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -30,9 +33,27 @@ class Manifest:
 
     number: int
     schema: dict[str, Any]
-    parts: dict[str, dict[str, Any]]
+    parts: Parts
     settings: dict[str, Any]
 
+    def parts_to_merge(self) -> list[str]:
+        """Once there are too many parts: the smallest, up to one that outweighs all before it.
+
+        A large part is thus rewritten only when about as many rows have been added since.
+        """
+        if len(self.parts) <= MAX_PARTS:
+            return []
+        chosen, rows = [], 0
+        for size, name in sorted((figures["rows"], name) for name, figures in self.parts.items()):
+            if len(chosen) >= 2 and size > rows:
+                break
+            chosen.append(name)
+            rows += size
+        return chosen
+
+    def parts_other_than(self, names: Sequence[str]) -> Parts:
+        return {name: figures for name, figures in self.parts.items() if name not in names}
+
 
 def write_sorted(frame: DataFrame, order: Sequence[Column | str], path: str) -> None:
     """Create a plain Parquet folder whose files hold consecutive ranges; fail if it exists."""
@@ -82,21 +103,28 @@ class Dataset:
         """Add the rows of ``frame``, creating the dataset if need be."""
         current = self.manifest_for_write()
         parts = {**(current.parts if current else {}), **self.write_part(frame)}
-        self.publish(current, frame.schema, parts, settings)
-
-    def unused_folders(self) -> list[str]:
-        """Superseded or unpublished subfolders, safe to delete while no job uses the dataset."""
-        current = self.manifest()
-        names = set(self.location.child_names()) - set(current.parts if current else ())
+        current = self.publish(current, frame.schema, parts, settings)
+        if crowded := current.parts_to_merge():
+            merged = self.write_part(self.read_parts(current, crowded).hint("rebalance"))
+            parts = {**current.parts_other_than(crowded), **merged}
+            self.publish(current, frame.schema, parts, settings)
+
+    def unused_paths(self) -> list[str]:
+        """Old manifests and unlisted subfolders, safe to delete while no job uses the dataset."""
+        current, manifests = self.manifest(), self.location / _MANIFESTS
+        written = {name for name in self.location.child_names() if name.startswith(_PART_PREFIX)}
+        unlisted = sorted(written - set(current.parts if current else ()))
+        published = sorted(name for name in manifests.child_names() if name.endswith(".json"))
         return [
-            f"{self.location}/{name}" for name in sorted(names) if name.startswith(_PART_PREFIX)
+            *(f"{self.location}/{name}" for name in unlisted),
+            *(f"{manifests}/{name}" for name in published[:-1]),
         ]
 
     def read_parts(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(f"{self.location.literal}/{name}" for name in names))
 
-    def write_part(self, frame: DataFrame, **figures: Column) -> dict[str, dict[str, Any]]:
+    def write_part(self, frame: DataFrame, **figures: Column) -> Parts:
         """Write a subfolder that stays invisible until published; return its manifest entry."""
         name = f"{_PART_PREFIX}{uuid.uuid4().hex}"
         observation = Observation()
@@ -110,7 +138,7 @@ class Dataset:
         self,
         previous: Manifest | None,
         schema: StructType,
-        parts: dict[str, dict[str, Any]],
+        parts: Parts,
         settings: dict[str, Any],
     ) -> Manifest:
         """Make ``parts`` the state that follows ``previous``, unless another state already does."""

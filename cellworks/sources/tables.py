@@ -18,9 +18,7 @@ from cellworks.operators.versions import (
     settle_versions,
     thin_versions,
 )
-from cellworks.sources.datasets import Dataset, Manifest
-
-MAX_PARTS = 8
+from cellworks.sources.datasets import Dataset, Manifest, Parts
 
 # Between cells of one column and ts, the later write wins, and among puts the later put.
 PRECEDENCE = ("write_no", "put_id")
@@ -50,6 +48,8 @@ class CellTable:
         max_versions: int = DEFAULT_MAX_VERSIONS,
         schema: str | None = None,
     ):
+        if max_versions < 1:
+            raise ValueError(f"A table keeps at least one version, not {max_versions}")
         self.spark = spark
         self.dataset = Dataset(spark, path)
         self._new_limit = max_versions
@@ -93,21 +93,29 @@ class CellTable:
         return latest_cells(self._read_raw()) if manifest is None else self._merged(manifest, 1)
 
     def preview_logged(self, cells: DataFrame) -> DataFrame:
-        """What ``read_latest`` would return after ``upsert_logged(cells)``."""
+        """What ``read_latest`` would return after ``upsert_logged(cells)``.
+
+        Each cell also has the ``old_value`` that its column shows now, or null.
+        """
         manifest = self.dataset.manifest_for_write()
+        version = F.struct("ts", *PRECEDENCE, "value")
         rows = _stored_form(cells, _write_no(manifest), put_id=F.col("put_id"))
-        if manifest:
-            rows = rows.unionByName(self.dataset.read_parts(manifest, list(manifest.parts)))
-        return _live_cells(latest_cells(rows, PRECEDENCE))
+        stored = self.dataset.read() if manifest else rows.limit(0)
+        return (
+            rows.unionByName(stored.withColumn("old", version), allowMissingColumns=True)
+            .groupBy(*COLUMN_KEY)
+            .agg(F.max(version).alias("new"), F.max("old")["value"].alias("old_value"))
+            .select(*COLUMN_KEY, "new.ts", "new.value", "old_value")
+            .where(F.col("value").isNotNull())
+        )
 
     def create_if_absent(self, schema: str = TEXT_CELLS) -> bool:
         """Create the table empty, and tell whether it was absent."""
         if self.dataset.manifest_for_write():
             return False
         rows = _stored_form(self.spark.createDataFrame([], schema), write_no=0)
-        self.dataset.publish(
-            None, rows.schema, {}, {"max_versions": self._new_limit, "write_no": 0}
-        )
+        settings = {"max_versions": self._new_limit, "write_no": 0}
+        self.dataset.publish(None, rows.schema, {}, settings)
         return True
 
     def replace(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
@@ -179,18 +187,18 @@ class CellTable:
         parts = {**(previous.parts if previous else {}), **self._write(rows, limit, per_column)}
         settings = {"max_versions": limit, "write_no": write_no}
         manifest = self.dataset.publish(previous, rows.schema, parts, settings)
-        if len(manifest.parts) > MAX_PARTS:
-            self._merge_parts(manifest, _small_parts(manifest))
+        if crowded := manifest.parts_to_merge():
+            self._merge_parts(manifest, crowded)
 
     def _merge_parts(self, manifest: Manifest, names: Sequence[str]) -> None:
-        others = {name: part for name, part in manifest.parts.items() if name not in names}
+        others = manifest.parts_other_than(names)
         rows = self.dataset.read_parts(manifest, names)
         merged = self._write(rows, self._limit(manifest), "few", drop_deletions=not others)
         self.dataset.publish(manifest, rows.schema, {**others, **merged}, manifest.settings)
 
     def _write(
         self, rows: DataFrame, limit: int, per_column: PerColumn, drop_deletions: bool = False
-    ) -> dict[str, dict]:
+    ) -> Parts:
         """Write one part. Ranges are cut by column, so even a huge row spreads over files."""
         if per_column == "many":
             rows = thin_versions(rows, limit, PRECEDENCE)
@@ -221,17 +229,3 @@ def _stored_form(
         F.lit(write_no).cast("long").alias("write_no"),
         F.lit(put_id).cast("long").alias("put_id"),
     )
-
-
-def _small_parts(manifest: Manifest) -> list[str]:
-    """The smallest parts, up to the first that is larger than all before it together.
-
-    A large part is thus rewritten only when about as many rows have been added since.
-    """
-    chosen, rows = [], 0
-    for name, figures in sorted(manifest.parts.items(), key=lambda part: part[1]["rows"]):
-        if len(chosen) >= 2 and figures["rows"] > rows:
-            break
-        chosen.append(name)
-        rows += figures["rows"]
-    return chosen

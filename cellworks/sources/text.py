@@ -15,6 +15,13 @@ LISTING_TASKS_PER_CORE = 4
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
 
+# On a local disk, Hadoop's search for checksum files fails on any name with a colon.
+_TREE_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # The low bits of Spark's increasing id number the rows within a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -34,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     root = Location(spark, path)
     with defaulting(spark, listing_settings(spark)):
-        return _as_lines(spark.read.text(str(root), recursiveFileLookup=True), root)
+        return _as_lines(spark.read.options(**_TREE_OPTIONS).text(str(root)), root)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,10 +50,10 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     A stream lists files for as long as it runs, so keep ``listing_settings`` in force meanwhile.
     """
     root = Location(spark, path)
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.options(**_TREE_OPTIONS, maxFileAge=ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(str(root), recursiveFileLookup=True), root)
+    return _as_lines(reader.text(str(root)), root)
 
 
 def write_lines(frame: DataFrame, column: str, path: str) -> None:

@@ -31,7 +31,9 @@ COLUMNS = [
     *(("activity", q) for q in ("name", "city", "visits")),
     ("score", "c101"),
 ]
-FILE_NAMES = ["a.txt", "_a", ".a", "_k=v", "k=v", "a b+%20#?", "[1]{2}*", "文", "a\\b", "_metadata"]
+FILE_NAMES = [
+    "a.txt", "_a", ".a", "_k=v", "k=v:w", "a b+%20#?", "[1]{2}*", "文", "a\\b", "_metadata"
+]
 FILE_PARTS = [b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\xfe", b"\xe6\x95", b"ab", "甲乙".encode()]
 
 TIME = pa.timestamp("us", "UTC")

@@ -10,7 +10,7 @@ from tests.support import dictionary, frame, lay_out, rows, texts
 TREE = {
     "a.txt": b"x\r\ny\rz\n\nw",
     "sub/b %20+.txt": b"\xef\xbb\xbfb\xfe\xfe\xe6\x95\n",
-    "sub/deep/c[1].txt": "数据\x0b\x85c\n".encode(),
+    "sub/deep/c:[1].txt": "数据\x0b\x85c\n".encode(),
     "007/only a mark": b"\xef\xbb\xbf",
     "007/z": b"x",
     "empty.txt": b"",
@@ -37,7 +37,7 @@ def test_lines_of_a_tree(spark, tree):
         ("007/z", "x"),
         *(("a.txt", line) for line in ("", "w", "x", "y", "z")),
         ("sub/b %20+.txt", "b" + "\N{REPLACEMENT CHARACTER}" * 3),
-        ("sub/deep/c[1].txt", "数据\x0b\x85c"),
+        ("sub/deep/c:[1].txt", "数据\x0b\x85c"),
     ]
 
 

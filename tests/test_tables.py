@@ -9,9 +9,9 @@ from cellworks.jobs.outcome import run_job
 from cellworks.jobs.tables import apply_puts, copy_newest, copy_versions, export_verified
 from cellworks.operators.puts import PUT_SCHEMA
 from cellworks.queries.writes import sample_table_rows
-from cellworks.sources.datasets import Dataset
+from cellworks.sources.datasets import MAX_PARTS, Dataset
 from cellworks.sources.dumps import read_dump
-from cellworks.sources.tables import MAX_PARTS, CellTable
+from cellworks.sources.tables import CellTable
 from tests.support import STUDENT, cells, frame, lay_out, local_files, rows, table_rows
 from tests.test_cells import newest, random_cells
 
@@ -75,7 +75,7 @@ def test_replace_drops_everything_but_earlier_readers_keep_their_view(spark, sto
     assert rows(table.read()) == [] and table.newest_ts() is None
     assert rows(earlier) == sorted(STUDENT)
     superseded = local_files(earlier)[0].parent
-    assert f"file:{superseded}" in table.dataset.unused_folders()
+    assert f"file:{superseded}" in table.dataset.unused_paths()
 
 
 def test_files_are_compressed_and_in_unsigned_key_order(stored, large_data_plans):
@@ -100,7 +100,7 @@ def test_a_task_that_fails_midway_leaves_the_old_table(stored, large_data_plans,
     with monkeypatch.context() as patch:
         patch.setattr(target.dataset, "write_part", lose_last_task)
         assert "lost for the test" in str(run_job(copy_newest, source, target).error)
-    assert rows(target.read()) == TARGET and target.dataset.unused_folders()
+    assert rows(target.read()) == TARGET and target.dataset.unused_paths()
     assert run_job(copy_newest, source, target).succeeded
     assert rows(target.read()) == newest(3, TARGET, newest(1, random_cells(1)))
 
@@ -115,6 +115,14 @@ def test_a_failed_first_write_does_not_block_the_next(spark, tmp_path):
     assert rows(table.read()) == sorted(STUDENT)
 
 
+def test_appending_merges_small_parts_and_loses_nothing(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    for number in range(MAX_PARTS + 2):
+        dataset.append(spark.range(number, number + 1))
+    assert len(dataset.manifest().parts) == 2
+    assert rows(dataset.read()) == [(number,) for number in range(MAX_PARTS + 2)]
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     dataset, numbers = Dataset(spark, str(tmp_path / "d")), spark.range(3)
     dataset.replace(numbers)
