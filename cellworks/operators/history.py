@@ -10,7 +10,7 @@ from cellworks.operators.versions import distinct_versions
 from cellworks.plans.skew import by_key_weight
 
 
-def value_periods(cells: DataFrame, slice_bits: int = 22) -> DataFrame:
+def value_periods(cells: DataFrame, slice_bits: int = 18) -> DataFrame:
     """One row per period in which a column showed one value.
 
     A period runs from ``valid_from`` up to ``valid_to``, which is null for the current one, and

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY
+from cellworks.plans.ranking import top_per_group
 from cellworks.plans.skew import by_key_weight
 
 DEFAULT_MAX_VERSIONS = 3
@@ -26,9 +27,10 @@ def latest_cells(cells: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*COLUMN_KEY).agg(newest).select(*COLUMN_KEY, "newest.*")
 
 
-def distinct_versions(cells: DataFrame) -> DataFrame:
+def distinct_versions(cells: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
     """Every version of every column, once."""
-    return cells.groupBy(*COLUMN_KEY, "ts").agg(F.max("value").alias("value"))
+    winner = F.max(F.struct(*precedence, "value")).alias("winner")
+    return cells.groupBy(*COLUMN_KEY, "ts").agg(winner).select(*COLUMN_KEY, "ts", "winner.*")
 
 
 def newest_versions(
@@ -43,15 +45,15 @@ def newest_versions(
 def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()) -> DataFrame:
     """Drop enough outdated cells for every column to fit in one task.
 
-    A hot column keeps its ``max_versions`` newest per input partition. With the partition as the
-    salt, even a third of all cells, be they versions or exact copies, spreads as the input did.
+    Only hot columns are touched, in two steps that both shrink the data before they shuffle: an
+    aggregate folds the copies of each version, and a rank limit drops the old versions.
     """
 
-    def per_partition(hot: DataFrame) -> DataFrame:
-        salted = hot.withColumn("salt", F.spark_partition_id())
-        return _keep_newest(salted, [*COLUMN_KEY, "salt"], max_versions, precedence).drop("salt")
+    def newest(hot: DataFrame) -> DataFrame:
+        versions = distinct_versions(hot, precedence)
+        return top_per_group(versions, COLUMN_KEY, [F.desc("ts")], max_versions, "age").drop("age")
 
-    return by_key_weight(cells, COLUMN_KEY, hot=per_partition)
+    return by_key_weight(cells.select(*CELL_FIELDS, *precedence), COLUMN_KEY, hot=newest)
 
 
 def settle_versions(

@@ -69,7 +69,7 @@ def test_thinning_bounds_hot_columns_of_versions_and_of_copies(spark, large_data
         (F.col("id") % 2 * F.col("id")).alias("ts"),
         F.lit("v").alias("value"),
     )
-    assert rows(thin_versions(hot, 3).groupBy("qualifier").count()) == [("0", 4), ("1", 12)]
+    assert rows(thin_versions(hot, 3).groupBy("qualifier").count()) == [("0", 1), ("1", 3)]
 
 
 def test_bytes_compare_unsigned(spark):
