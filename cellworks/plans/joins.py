@@ -13,6 +13,7 @@ from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
 from cellworks.plans.skew import HotKeys
 
 MAX_LITERAL_KEYS = 32
+MAX_FAN_OUT_IN_PLACE = 10_000
 
 
 def lookup_join(
@@ -57,11 +58,12 @@ def fan_out_join(answers: DataFrame, requests: Sized, on: Sequence[str]) -> Data
     Requests too many to broadcast are dealt into lanes, and answers are copied only to the lanes
     in which their key was requested. The copies therefore never outnumber the result.
     """
+    tasks = shuffle_partitions(answers.sparkSession)
     if requests.fits_broadcast:
-        return lookup_join(answers, requests, on)
-    lane = F.pmod(
-        F.xxhash64(*requests.frame.columns), F.lit(shuffle_partitions(answers.sparkSession))
-    )
+        # Spark sizes tasks by their input, but here a few answers can make a great many rows.
+        multiplies = requests.rows > MAX_FAN_OUT_IN_PLACE
+        return lookup_join(answers.repartition(tasks) if multiplies else answers, requests, on)
+    lane = F.pmod(F.xxhash64(*requests.frame.columns), F.lit(tasks))
     dealt = requests.select("*", lane.alias("lane"))
     lanes = checkpoint_sized(dealt.frame.select(*on, "lane").distinct())
     copies = lookup_join(checkpoint_sized(answers).frame, lanes, on)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from cellworks.functions.columns import TEXT_CELLS
 from cellworks.operators.dictionary import Dictionary
 
+# These students are made up for the tests.
 STUDENT = [
     ("s1", "information", "name", 100, "Ann"),
     ("s1", "information", "name", 200, "Anna"),
