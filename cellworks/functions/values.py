@@ -74,6 +74,13 @@ def unescape_bytes(text: Column) -> Column:
     return F.unhex(F.array_join(digits, ""))
 
 
+def in_sample(key: str, share: float, seed: int = 0) -> Column:
+    """Whether a key is among a repeatable ``share`` of all keys, wherever and however it occurs."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share lies between 0 and 1, not at {share}")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 2) < int(share * 2**62)
+
+
 def required(value: Column, message: Column | str) -> Column:
     """``value``, failing the job with ``message`` where it is null."""
     return F.coalesce(value, F.raise_error(F.lit(message)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cellworks.functions.columns import CELL_FIELDS, ColumnName, Columns, matches_any
-from cellworks.functions.values import as_number, as_text, format_row
+from cellworks.functions.values import as_number, as_text, format_row, in_sample
 from cellworks.operators.versions import latest_cells
 from cellworks.plans.skew import grouped_once
 
@@ -98,8 +98,4 @@ def decode_values(cells: DataFrame) -> DataFrame:
 
 def sample_rows(cells: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """All cells of a share of the rows. A hash of seed and key decides, so no row is split."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A share lies between 0 and 1, not at {fraction}")
-    resolution = 1 << 40
-    draw = F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.lit(resolution))
-    return cells.where(draw < round(fraction * resolution))
+    return cells.where(in_sample("row_key", fraction, seed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ def count_characters(frame: DataFrame, text: str) -> DataFrame:
     return characters.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
-def segment(frame: DataFrame, text: str, dictionary: Dictionary, *keep: str) -> DataFrame:
+def segment(
+    frame: DataFrame, text: str, dictionary: Dictionary, keep: Sequence[str] = ()
+) -> DataFrame:
     """One ``word`` per occurrence of a term, overlaps included, and per character left uncovered.
 
     ``in_dictionary`` tells the two apart. Numerals get no special treatment.
     """
-    places = dictionary.with_bridges(_run_positions(frame, text, *keep))
+    places = dictionary.with_bridges(_run_positions(frame, text, keep))
     in_dictionary = F.col("term").isNotNull()
     return (
         dictionary.with_terms(places, how="left")
@@ -40,7 +42,7 @@ def segment(frame: DataFrame, text: str, dictionary: Dictionary, *keep: str) ->
 def coverage(frame: DataFrame, text: str, dictionary: Dictionary, by: str) -> DataFrame:
     """Per group, its unspaced characters, how many of them a term covers, and their ratio."""
     totals = frame.select(by, F.length(F.concat_ws("", runs_of(text))), F.lit(0))
-    gaps = segment(frame, text, dictionary, by).where(~F.col("in_dictionary"))
+    gaps = segment(frame, text, dictionary, [by]).where(~F.col("in_dictionary"))
     return (
         totals.union(gaps.select(by, F.lit(0), F.lit(1)))
         .toDF(by, "chars", "gaps")
@@ -124,7 +126,7 @@ def count_longest_matches(frame: DataFrame, text: str, dictionary: Dictionary) -
     return uses.where(F.col("uses") > 0).select("word", F.col("uses").cast("long").alias("cnt"))
 
 
-def _run_positions(frame: DataFrame, text: str, *keep: str) -> DataFrame:
+def _run_positions(frame: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     return positions(frame.select(*keep, F.explode(runs_of(text)).alias("run")), F.col("run"), keep)
 
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellworks.functions.values import in_sample
 from cellworks.operators.versions import latest_cells
 from cellworks.plans.sizing import checkpoint_sized
 
@@ -87,12 +88,11 @@ def split_keys(frame: DataFrame, key: str, ranges: int, error: float = 0.01) ->
     """
     sample_size = math.log(2 / SAMPLE_RISK) / (2 * error**2)
     keys = checkpoint_sized(frame.select(key), distinct=F.approx_count_distinct(key))
-    one_in = max(1, int(keys.figures["distinct"] // sample_size))
-    sample = keys.frame.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).distinct()
+    share = sample_size / max(sample_size, keys.figures["distinct"])
+    sample = keys.frame.where(in_sample(key, share)).distinct()
     in_order = Window.orderBy(key)
-    total = F.count("*").over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    whole_sample = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.count("*").over(whole_sample)
     place = F.row_number().over(in_order).cast("long")
     return (
         sample.select(

@@ -64,9 +64,9 @@ def write_files(files: DataFrame, path: str) -> None:
     A file appears only when it is complete, so the folder can be watched by a stream. Files that
     are already there are left as they are, which also makes a retried task harmless.
     """
-    place = partial(_place, Location(files.sparkSession, path).make_folder().uri)
-    placed = files.select("file_path", "raw_bytes").mapInArrow(place, "file_path STRING")
-    placed.write.format("noop").mode("append").save()
+    with Location(files.sparkSession, path).workbench() as drafts:
+        contents = files.select("file_path", "raw_bytes")
+        contents.mapInArrow(partial(_place, drafts.uri), "file_path STRING").count()
 
 
 def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -78,10 +78,11 @@ def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     manifest = list_files(spark, source)
     origin = Location(spark, source)
     folder = origin.parent if origin.is_file() else origin
-    copy = partial(_copy, folder.uri, Location(spark, target).make_folder().uri)
     dealt_out = manifest.repartition(shuffle_partitions(spark), "file_path")
-    report = dealt_out.mapInArrow(copy, f"{manifest.schema.toDDL()}, copied BOOLEAN")
-    return checkpoint_sized(report).frame
+    with Location(spark, target).workbench() as drafts:
+        copy = partial(_copy, folder.uri, drafts.uri)
+        report = dealt_out.mapInArrow(copy, f"{manifest.schema.toDDL()}, copied BOOLEAN")
+        return checkpoint_sized(report).frame
 
 
 def _walk(
@@ -110,40 +111,39 @@ def _walk(
                 yield entries(handed_back, [0] * len(handed_back), is_pending=True)
 
 
-def _place(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(root_uri)
+def _place(drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, drafts = fs.FileSystem.from_uri(drafts_uri)
     for batch in batches:
         for name, content in zip(batch["file_path"].to_pylist(), batch["raw_bytes"]):
-            _create(store, root, name, partial(pa.BufferReader, content.as_buffer()))
+            _create(store, drafts, name, partial(pa.BufferReader, content.as_buffer()))
         yield batch.select(["file_path"])
 
 
 def _copy(
-    source_uri: str, target_uri: str, batches: Iterator[pa.RecordBatch]
+    source_uri: str, drafts_uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     source, source_root = fs.FileSystem.from_uri(source_uri)
-    store, root = fs.FileSystem.from_uri(target_uri)
+    store, drafts = fs.FileSystem.from_uri(drafts_uri)
     for batch in batches:
         copied = [
-            _create(store, root, name, partial(source.open_input_file, f"{source_root}/{name}"))
+            _create(store, drafts, name, partial(source.open_input_file, f"{source_root}/{name}"))
             for name in batch["file_path"].to_pylist()
         ]
         yield batch.append_column("copied", pa.array(copied, pa.bool_()))
 
 
 def _create(
-    store: fs.FileSystem, root: str, name: str, open_content: Callable[[], pa.NativeFile]
+    store: fs.FileSystem, drafts: str, name: str, open_content: Callable[[], pa.NativeFile]
 ) -> bool:
-    """Write one file unless it exists, and tell whether it was written."""
+    """Write a file below the folder that holds ``drafts``, unless it exists; tell which it was."""
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} is not a path below the folder")
-    target = posixpath.join(root, name)
+    target = posixpath.join(posixpath.dirname(drafts), name)
     if store.get_file_info(target).is_file:
         return False
-    folder = posixpath.dirname(target)
-    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    store.create_dir(folder)
+    draft = posixpath.join(drafts, uuid.uuid4().hex)
     with open_content() as content, store.open_output_stream(draft, compression=None) as output:
         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+    store.create_dir(posixpath.dirname(target))
     store.move(draft, target)
     return True

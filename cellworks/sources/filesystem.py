@@ -59,11 +59,6 @@ class Location:
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
-    def make_folder(self) -> Location:
-        """Create this folder and its parents unless they exist."""
-        self._files.mkdirs(self._path)
-        return self
-
     def child_names(self) -> list[str]:
         """The names directly in a small folder; none if it is missing."""
         if not self.exists():
@@ -103,7 +98,7 @@ class Location:
         """
         if self.exists():
             raise FileExistsError(f"{self} already exists")
-        draft = self.parent / f".draft-{uuid.uuid4().hex}"
+        draft = self.parent / _draft_name()
         try:
             yield draft
             if self.exists():
@@ -113,3 +108,17 @@ class Location:
         except Exception:
             self._files.delete(draft._path, True)
             raise
+
+    @contextmanager
+    def workbench(self) -> Iterator[Location]:
+        """Yield a new hidden subfolder for unfinished files, and remove it afterwards."""
+        folder = self / _draft_name()
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
+
+def _draft_name() -> str:
+    return f".draft-{uuid.uuid4().hex}"

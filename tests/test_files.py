@@ -6,6 +6,8 @@ from cellworks.sources.files import copy_files, list_files, write_files
 from cellworks.sources.text import read_lines, write_lines_if_absent
 from tests.support import dictionary, frame, lay_out, rows, texts
 
+ROOT = "_the root %20 文"
+
 # The ill-formed bytes are made up for the tests.
 TREE = {
     "a.txt": b"x\r\ny\rz\n\nw",
@@ -22,8 +24,8 @@ TREE = {
 
 @pytest.fixture
 def tree(tmp_path):
-    (tmp_path / "_root" / "hollow").mkdir(parents=True)
-    return lay_out(tmp_path / "_root", TREE)
+    (tmp_path / ROOT / "hollow").mkdir(parents=True)
+    return lay_out(tmp_path / ROOT, TREE)
 
 
 def contents(root):
@@ -75,6 +77,7 @@ def test_a_copy_is_exact_and_spares_existing_files(spark, tree, tmp_path):
 def test_a_single_file_is_copied_into_the_folder(spark, tree, tmp_path):
     copy_files(spark, f"{tree}/a.txt", str(tmp_path / "copy"))
     assert contents(tmp_path / "copy") == {"a.txt": TREE["a.txt"]}
+    assert [path.name for path in (tmp_path / "copy").iterdir()] == ["a.txt"]
 
 
 @pytest.mark.parametrize("name", ["../escape", "/absolute", "a//b"])
@@ -123,4 +126,4 @@ def test_merging_loses_no_line_and_touches_nothing_else(spark, tree, tmp_path):
     before = contents(output)
     with pytest.raises(FileExistsError):
         merge_text_files(spark, tree, str(output))
-    assert contents(output) == before and contents(tmp_path / "_root") == TREE
+    assert contents(output) == before and contents(tmp_path / ROOT) == TREE
