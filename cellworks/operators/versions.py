@@ -39,7 +39,8 @@ def newest_versions(
     """The ``max_versions`` newest versions of every column."""
     if max_versions == 1:
         return latest_cells(cells, precedence)
-    return settle_versions(thin_versions(cells, max_versions, precedence), max_versions, precedence)
+    thinned = thin_versions(cells, max_versions, precedence)
+    return rank_versions(thinned, max_versions, precedence).drop("age")
 
 
 def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()) -> DataFrame:
@@ -56,11 +57,20 @@ def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str]
     return by_key_weight(cells.select(*CELL_FIELDS, *precedence), COLUMN_KEY, hot=newest)
 
 
-def settle_versions(
-    cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()
-) -> DataFrame:
-    """As ``newest_versions``, for input that is known to hold few cells per column."""
-    return _keep_newest(cells, COLUMN_KEY, max_versions, precedence)
+def rank_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()) -> DataFrame:
+    """As ``newest_versions``, with each version's ``age``, which is 1 for the newest.
+
+    A column's cells meet in one task, so input with hot columns needs ``thin_versions`` first.
+    """
+    if max_versions < 1:
+        raise ValueError(f"At least one version must be kept, not {max_versions}")
+    order = [F.desc(name) for name in ("ts", *precedence, "value")]
+    newest_first = Window.partitionBy(*COLUMN_KEY).orderBy(*order)
+    if max_versions > 1:
+        loses_tie = F.lag("ts").over(newest_first).eqNullSafe(F.col("ts"))
+        cells = cells.withColumn("loses_tie", loses_tie).where(~F.col("loses_tie"))
+    aged = cells.withColumn("age", F.row_number().over(newest_first))
+    return aged.where(F.col("age") <= max_versions).drop("loses_tie")
 
 
 def merge_cells(
@@ -80,17 +90,3 @@ def in_time_range(cells: DataFrame, start: int | None = None, end: int | None =
     if end is not None:
         cells = cells.where(F.col("ts") < end)
     return cells
-
-
-def _keep_newest(
-    cells: DataFrame, group: Sequence[str], max_versions: int, precedence: Sequence[str]
-) -> DataFrame:
-    if max_versions < 1:
-        raise ValueError(f"A table keeps at least one version, not {max_versions}")
-    order = [F.desc(name) for name in ("ts", *precedence, "value")]
-    newest_first = Window.partitionBy(*group).orderBy(*order)
-    if max_versions > 1:
-        loses_tie = F.lag("ts").over(newest_first).eqNullSafe(F.col("ts"))
-        cells = cells.withColumn("loses_tie", loses_tie).where(~F.col("loses_tie"))
-    aged = cells.withColumn("age", F.row_number().over(newest_first))
-    return aged.where(F.col("age") <= max_versions).drop("loses_tie", "age")

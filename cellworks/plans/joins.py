@@ -28,6 +28,8 @@ def lookup_join(
     if lookup.fits_broadcast:
         return facts.join(lookup.join_side(), list(on), how)
     hot = HotKeys(facts, on)
+    if not hot:
+        return facts.join(lookup.join_side(), list(on), how)
     copies = hot.replicate(lookup.frame).hint("merge")
     return hot.scatter(facts).join(copies, [*on, "salt"], how).drop("salt")
 

@@ -14,7 +14,6 @@ DEFAULT_ROWS_PER_TASK = 100_000
 TYPICAL_ROW_BYTES = 64
 PROBES_PER_TASK = 100
 SALTS_PER_PARTITION = 8
-MAX_HOT_KEYS = 1_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,29 +21,30 @@ Transform = Callable[[DataFrame], DataFrame]
 class HotKeys:
     """The keys of a table that need several tasks, and how many each needs.
 
-    Frequencies are estimated from a thin sample, and only the hashes of the ``MAX_HOT_KEYS``
-    heaviest keys are kept, which bounds the broadcast. The list only decides which way a row
-    travels; every row is processed exactly, whether its key is on it or not.
+    A key is hot if, judging by a thin sample, it exceeds both the configured rows per task and
+    half of an average shuffle partition. So there are fewer than two hot keys per partition, which
+    bounds the broadcast of their hashes. The list only decides which way a row travels; every row
+    is processed exactly, whether its key is on it or not.
     """
 
     def __init__(self, frame: DataFrame, on: Sequence[str]):
-        rows_per_task = _rows_per_task(frame)
-        share = min(1.0, PROBES_PER_TASK / rows_per_task)
-        most_salts = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        self._same_key = F.xxhash64(*on) == F.col("key_hash")
-        self._salts = checkpoint_sized(
-            frame.select(*on)
-            .sample(share, seed=0)
-            .groupBy(F.xxhash64(*on).alias("key_hash"))
-            .agg(F.ceil(F.count("*") / (share * rows_per_task)).alias("salts"))
-            .where(F.col("salts") > 1)
-            .orderBy(F.desc("salts"), "key_hash")
-            .limit(MAX_HOT_KEYS)
-            .withColumn("salts", F.least("salts", F.lit(most_salts)))
+        partitions, rows_per_task = shuffle_partitions(frame.sparkSession), _rows_per_task(frame)
+        probes_per_task = min(PROBES_PER_TASK, rows_per_task)
+        sample = frame.select(*on).sample(probes_per_task / rows_per_task, seed=0)
+        counts = checkpoint_sized(
+            sample.groupBy(F.xxhash64(*on).alias("key_hash")).count(),
+            total=F.sum("count"),
+            most=F.max("count"),
         )
+        threshold = max(probes_per_task, (counts.figures["total"] or 0) / (2 * partitions))
+        tasks = F.ceil(F.col("count") / probes_per_task)
+        salts = F.least(tasks, F.lit(SALTS_PER_PARTITION * partitions)).alias("salts")
+        self._salts = counts.frame.where(F.col("count") > threshold).select("key_hash", salts)
+        self._same_key = F.xxhash64(*on) == F.col("key_hash")
+        self._any = (counts.figures["most"] or 0) > threshold
 
     def __bool__(self) -> bool:
-        return self._salts.rows > 0
+        return self._any
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""
@@ -64,7 +64,7 @@ class HotKeys:
         return self._join(frame, "left").fillna({"salts": 1}).drop("key_hash")
 
     def _join(self, frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(F.broadcast(self._salts.frame), self._same_key, how)
+        return frame.join(F.broadcast(self._salts), self._same_key, how)
 
 
 def by_key_weight(

@@ -36,6 +36,12 @@ class Manifest:
     parts: Parts
     settings: dict[str, Any]
 
+    def rows(self, names: Sequence[str]) -> int:
+        return sum(self.parts[name]["rows"] for name in names)
+
+    def parts_by_size(self) -> list[str]:
+        return sorted(self.parts, key=lambda name: self.rows([name]))
+
     def parts_to_merge(self) -> list[str]:
         """Once there are too many parts: the smallest, up to one that outweighs all before it.
 
@@ -43,12 +49,11 @@ class Manifest:
         """
         if len(self.parts) <= MAX_PARTS:
             return []
-        chosen, rows = [], 0
-        for size, name in sorted((figures["rows"], name) for name, figures in self.parts.items()):
-            if len(chosen) >= 2 and size > rows:
+        chosen = []
+        for name in self.parts_by_size():
+            if len(chosen) >= 2 and self.rows([name]) > self.rows(chosen):
                 break
             chosen.append(name)
-            rows += size
         return chosen
 
     def parts_other_than(self, names: Sequence[str]) -> Parts:

@@ -15,9 +15,10 @@ from cellworks.functions.values import now_millis
 from cellworks.operators.versions import (
     DEFAULT_MAX_VERSIONS,
     latest_cells,
-    settle_versions,
+    rank_versions,
     thin_versions,
 )
+from cellworks.plans.sizing import broadcast_limit
 from cellworks.sources.datasets import Dataset, Manifest, Parts
 
 # Between cells of one column and ts, the later write wins, and among puts the later put.
@@ -27,6 +28,9 @@ PRECEDENCE = ("write_no", "put_id")
 # shuffle that thins out hot columns, and "one" also saves choosing among versions.
 PerColumn = Literal["many", "few", "one"]
 
+_DOMINANT_FACTOR = 4
+_HASH_ROW_BYTES = 16
+
 
 class CellTable:
     """A table of cells, stored compressed and in row key order.
@@ -170,12 +174,27 @@ class CellTable:
         return reader.parquet(self.dataset.location.literal).select(*CELL_FIELDS)
 
     def _merged(self, manifest: Manifest, versions: int) -> DataFrame:
-        rows = self.dataset.read_parts(manifest, list(manifest.parts))
-        if versions == 1 and (len(manifest.parts) > 1 or self._limit(manifest) > 1):
-            rows = latest_cells(rows, PRECEDENCE)
-        elif len(manifest.parts) > 1:
-            rows = settle_versions(rows, versions, PRECEDENCE)
-        return _live_cells(rows)
+        """Merge the parts, shuffling a dominant one only where the others touch it."""
+
+        def read(names: Sequence[str]) -> DataFrame:
+            return self.dataset.read_parts(manifest, names).where(F.col("age") <= versions)
+
+        names = manifest.parts_by_size()
+        if len(names) <= 1:
+            return _live_cells(read(names))
+        *changes, base = names
+        changed_rows = manifest.rows(changes)
+        fits_broadcast = changed_rows * _HASH_ROW_BYTES <= broadcast_limit(self.spark)
+        if not fits_broadcast or manifest.rows([base]) < _DOMINANT_FACTOR * changed_rows:
+            return _live_cells(rank_versions(read(names), versions, PRECEDENCE))
+        column_hash = F.xxhash64(*COLUMN_KEY)
+        hashes = F.broadcast(read(changes).select(column_hash.alias("changed")))
+        touched, untouched = (
+            read([base]).join(hashes, column_hash == F.col("changed"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        merged = rank_versions(touched.unionByName(read(changes)), versions, PRECEDENCE)
+        return _live_cells(untouched.unionByName(merged))
 
     def _add(
         self, previous: Manifest | None, rows: DataFrame, write_no: int, per_column: PerColumn
@@ -203,7 +222,7 @@ class CellTable:
         if per_column == "many":
             rows = thin_versions(rows, limit, PRECEDENCE)
         if per_column != "one":
-            rows = settle_versions(rows.repartitionByRange(*COLUMN_KEY), limit, PRECEDENCE)
+            rows = rank_versions(rows.repartitionByRange(*COLUMN_KEY), limit, PRECEDENCE)
         if drop_deletions:
             rows = rows.where(F.col("value").isNotNull())
         in_order = rows.orderBy(*COLUMN_KEY, F.desc("ts"))
@@ -221,6 +240,7 @@ def _write_no(manifest: Manifest | None) -> int:
 def _stored_form(
     cells: DataFrame, write_no: int, put_id: Column | None = None, may_delete: bool = False
 ) -> DataFrame:
+    """Add ``PRECEDENCE``, and the version's ``age`` within its part, which ranking corrects."""
     needed = [name for name in CELL_FIELDS if name != "value" or not may_delete]
     is_complete = reduce(and_, (F.col(name).isNotNull() for name in needed))
     refusal = F.raise_error("A cell has a null field")
@@ -228,4 +248,5 @@ def _stored_form(
         *(F.when(is_complete, F.col(name)).otherwise(refusal).alias(name) for name in CELL_FIELDS),
         F.lit(write_no).cast("long").alias("write_no"),
         F.lit(put_id).cast("long").alias("put_id"),
+        F.lit(1).alias("age"),
     )

@@ -28,6 +28,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "4g",
         },
     )

@@ -46,6 +46,18 @@ def test_key_filters_pass_through_the_merge_of_parts(spark, tmp_path):
     assert "StringStartsWith(row_key,s1)" in executed_plan(table.read().where("row_key LIKE 's1%'"))
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path):
+    table = CellTable(spark, str(tmp_path))
+    table.replace(cells(spark, STUDENT))
+    assert "Exchange" not in executed_plan(table.read_latest())
+    renamed = ("s1", "information", "name", 300, "Annie")
+    table.upsert(cells(spark, [renamed]))
+    bypass = executed_plan(table.read()).split("LeftAnti")[0]
+    assert "Union" in bypass and "Exchange" not in bypass
+    assert rows(table.read()) == sorted([*STUDENT, renamed])
+    assert rows(table.read_latest()) == sorted([*STUDENT[2:], renamed])
+
+
 def test_a_few_lookups_are_pushed_into_the_scan(spark, tmp_path):
     table = CellTable(spark, str(tmp_path))
     table.replace(cells(spark, STUDENT))
@@ -109,6 +121,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
     assert hot.replicate(facts.select("key").distinct()).count() < 200_030
 
 
+def test_keys_that_fit_an_average_partition_are_not_hot(spark):
+    even = spark.range(300_000).withColumn("key", F.col("id") % 30)
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "5000"}):
+        assert not HotKeys(even, ["key"])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(configured):
         chosen = []
