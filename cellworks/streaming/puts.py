@@ -50,17 +50,6 @@ def detect_bursts(
     The table has the key's row, a column ``burst:<start of the hour>`` and the figures as JSON.
     A late put still corrects its hour, so the state keeps every put id.
     """
-
-    def store(bursts: DataFrame) -> None:
-        cells = bursts.select(
-            "row_key",
-            F.lit(BURST_FAMILY).alias("family"),
-            F.col("hour_start").cast("string").alias("qualifier"),
-            F.lit(table.next_ts()).alias("ts"),
-            F.to_json(F.struct("put_count", "cell_count")).alias("value"),
-        )
-        table.upsert(cells, per_column="one")
-
     bursts = (
         puts.where(F.length("row_key") > 0)
         .select(
@@ -74,8 +63,13 @@ def detect_bursts(
         .agg(F.count("*").alias("put_count"), F.sum("cells").alias("cell_count"))
         .where(F.col("put_count") >= min_puts)
     )
-    run.claim(table)
-    return run.for_each_batch(bursts, store)
+    totals = bursts.select(
+        "row_key",
+        F.lit(BURST_FAMILY).alias("family"),
+        F.col("hour_start").cast("string").alias("qualifier"),
+        F.to_json(F.struct("put_count", "cell_count")).alias("value"),
+    )
+    return run.mirror(totals, table)
 
 
 def read_bursts(table: CellTable) -> DataFrame:

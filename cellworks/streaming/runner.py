@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellworks.plans.settings import defaulting, overriding
@@ -47,13 +48,6 @@ class StreamRun:
     progress_path: str
     interval: str | None = None
 
-    def claim(self, table: CellTable) -> None:
-        """Create a job's result table, refusing to count from zero over someone else's figures."""
-        table.create_if_absent()
-        resumes = Location(table.spark, self.progress_path).child_names()
-        if table.newest_ts() is not None and not resumes:
-            raise FileExistsError(f"{table.name} is not empty, and there is no progress to resume")
-
     def start(
         self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]
     ) -> StreamingQuery:
@@ -66,16 +60,35 @@ class StreamRun:
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``store``, which must tolerate a repeat.
-
-        The batch is checkpointed first, so that stateful operators run once however often
-        ``store`` reads it.
-        """
+        """Hand each batch's new or changed rows to ``store``, which must tolerate a repeat."""
 
         def handle(batch: DataFrame, _: int) -> None:
-            rows = checkpoint_sized(batch)
-            if rows.rows:
-                with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    store(rows.frame)
+            # Spark turns adaptive execution off for a stateful stream, and so for its sink too.
+            with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                store(batch)
 
         return self.start(stream, lambda writer: writer.outputMode("update").foreachBatch(handle))
+
+    def mirror(self, totals: DataFrame, table: CellTable) -> StreamingQuery:
+        """Keep a table equal to a running aggregate ``(row_key, family, qualifier, value)``.
+
+        Each batch upserts the totals that it changed. Writing a total twice is harmless, so a batch
+        that is replayed after a crash doubles nothing.
+
+        Raises:
+            FileExistsError: the job would start from zero, yet the table already holds figures.
+        """
+
+        def store(batch: DataFrame) -> None:
+            # A sorted write reads its input twice, but the stateful operators must run only once.
+            changed = checkpoint_sized(batch)
+            if changed.rows:
+                table.upsert(
+                    changed.frame.withColumn("ts", F.lit(table.next_ts())), per_column="one"
+                )
+
+        table.create_if_absent()
+        resumes = Location(table.spark, self.progress_path).child_names()
+        if table.newest_ts() is not None and not resumes:
+            raise FileExistsError(f"{table.name} is not empty, and there is no progress to resume")
+        return self.for_each_batch(totals, store)

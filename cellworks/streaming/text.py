@@ -1,18 +1,15 @@
-"""Streaming jobs over text.
-
-Counts live in Spark's state, and each batch stores the running totals of the words it touched.
-Writing a total twice is harmless, so a batch that is replayed after a crash doubles nothing.
-"""
+"""Streaming jobs over text. Counts live in Spark's state, so a batch never reads the table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellworks.functions.columns import PAYLOAD
 from cellworks.functions.text import LATIN, Spelling
 from cellworks.functions.values import utc_day
-from cellworks.operators.counts import counts_to_cells, word_count
+from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import LINE_KEY
 from cellworks.sources.datasets import COMPRESSION
@@ -30,12 +27,8 @@ def maintain_word_counts(
     spelling: Spelling = LATIN,
 ) -> StreamingQuery:
     """Keep a count table equal to the word counts of every ``line`` streamed so far."""
-
-    def store(counts: DataFrame) -> None:
-        table.upsert(counts_to_cells(counts, table.next_ts()), per_column="one")
-
-    run.claim(table)
-    return run.for_each_batch(word_count(lines, "line", dictionary, spelling=spelling), store)
+    counts = word_count(lines, "line", dictionary, spelling=spelling)
+    return run.mirror(_as_totals(counts, PAYLOAD.family, F.lit(PAYLOAD.qualifier)), table)
 
 
 def maintain_daily_counts(
@@ -46,23 +39,11 @@ def maintain_daily_counts(
     A line counts once however far apart its deliveries are, and corrects its day however late it
     comes. That rules out a watermark: the state keeps 16 bytes of key per line.
     """
-
-    def store(counts: DataFrame) -> None:
-        cells = counts.select(
-            F.col("word").alias("row_key"),
-            F.lit(DAY_FAMILY).alias("family"),
-            F.col("written_day").alias("qualifier"),
-            F.lit(table.next_ts()).alias("ts"),
-            F.col("cnt").cast("string").alias("value"),
-        )
-        table.upsert(cells, per_column="one")
-
     dated = lines.where(F.col("written_at").isNotNull() & F.col("line").isNotNull()).select(
         "file_id", "byte_offset", "line", utc_day("written_at").alias("written_day")
     )
     counts = word_count(dated.dropDuplicates(LINE_KEY), "line", dictionary, by=["written_day"])
-    run.claim(table)
-    return run.for_each_batch(counts, store)
+    return run.mirror(_as_totals(counts, DAY_FAMILY, F.col("written_day")), table)
 
 
 def read_daily_counts(table: CellTable) -> DataFrame:
@@ -86,3 +67,12 @@ def ingest_lines(lines: DataFrame, table_path: str, run: StreamRun) -> Streaming
 def read_ingested_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows ``(file_path, line)`` of the batches that ``ingest_lines`` has committed."""
     return spark.read.schema("file_path STRING, line STRING").parquet(table_path)
+
+
+def _as_totals(counts: DataFrame, family: str, qualifier: Column) -> DataFrame:
+    return counts.select(
+        F.col("word").alias("row_key"),
+        F.lit(family).alias("family"),
+        qualifier.alias("qualifier"),
+        F.col("cnt").cast("string").alias("value"),
+    )

@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the text rules, to compare the Spark operators with."""
+"""Slow, obvious versions of the rules, to compare the Spark operators with."""
 
 from __future__ import annotations
 
@@ -74,3 +74,18 @@ def file_lines(files):
         if not re.search(r"(\A|/)[_.]", file["file_path"]):
             for line in file["raw_bytes"].removeprefix(b"\xef\xbb\xbf").splitlines():
                 yield file["file_path"], line.decode(errors="replace")
+
+
+def versions_by_column(*writes):
+    """Column to its sorted ``(ts, value)``; a later write wins a tie, then a greater value."""
+    columns = {}
+    for write in writes:
+        for *column, ts, value in sorted(write):
+            columns.setdefault(tuple(column), {})[ts] = value
+    return {column: sorted(versions.items()) for column, versions in sorted(columns.items())}
+
+
+def newest(limit, *writes):
+    return [
+        (*c, *v) for c, versions in versions_by_column(*writes).items() for v in versions[-limit:]
+    ]

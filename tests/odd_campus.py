@@ -53,6 +53,21 @@ def random_terms(rng, count):
     ]
 
 
+def random_cells(seed, count=600):
+    rng = random.Random(seed)
+    keys = ["hot"] * 30 + [f"k{number}" for number in range(60)]
+    return [
+        (
+            rng.choice(keys),
+            "f",
+            rng.choice(["", "q"]),
+            rng.randint(-40, 40),
+            rng.choice(["", "a", "b"]),
+        )
+        for _ in range(count)
+    ]
+
+
 def write(folder, seed=0, empty=False):
     for name, (schema, records) in _tables(random.Random(seed)).items():
         named = [] if empty else [dict(zip(schema, record)) for record in records]

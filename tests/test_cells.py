@@ -9,39 +9,11 @@ from cellworks.operators.history import value_periods
 from cellworks.operators.rows import decode_values, read_column, sample_rows, to_cells, to_rows
 from cellworks.operators.versions import latest_cells, merge_cells, newest_versions, thin_versions
 from cellworks.queries.scans import decode_binary_cells
+from tests.brute_force import newest, versions_by_column
+from tests.odd_campus import random_cells
 from tests.support import STUDENT, cells, frame, rows, table_rows
 
 
-def random_cells(seed, count=600):
-    rng = random.Random(seed)
-    keys = ["hot"] * 30 + [f"k{number}" for number in range(60)]
-    return [
-        (
-            rng.choice(keys),
-            "f",
-            rng.choice(["", "q"]),
-            rng.randint(-40, 40),
-            rng.choice(["", "a", "b"]),
-        )
-        for _ in range(count)
-    ]
-
-
-def versions_by_column(*writes):
-    """Column to its sorted ``(ts, value)``; a later write wins a tie, then a greater value."""
-    columns = {}
-    for write in writes:
-        for *column, ts, value in sorted(write):
-            columns.setdefault(tuple(column), {})[ts] = value
-    return {column: sorted(versions.items()) for column, versions in sorted(columns.items())}
-
-
-def newest(limit, *writes):
-    return [
-        (*c, *v) for c, versions in versions_by_column(*writes).items() for v in versions[-limit:]
-    ]
-
-
 @pytest.mark.parametrize("text", ["name", "f:", ":q", "a:b:c", "", "f:a,", "f:a,b", []])
 def test_malformed_column_lists_are_refused(text):
     with pytest.raises(ValueError):

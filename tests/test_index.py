@@ -4,24 +4,14 @@ import pytest
 from cellworks.functions.columns import BINARY_CELLS
 from cellworks.jobs.index import audit_index, build_index, repair
 from cellworks.operators.index import (
-    cells_to_entries,
     count_by_leading_value,
     index_entries,
     look_up,
     possible_sources,
 )
+from cellworks.queries.campus import CITY, NAME
 from cellworks.sources.tables import CellTable
-from tests.support import STUDENT, cells, frame, local_files, rows
-
-CITY, NAME = "information:city", "information:name"
-
-
-def cities(spark, ts=1, **city_of):
-    return cells(spark, [(key, "information", "city", ts, city) for key, city in city_of.items()])
-
-
-def entries(index):
-    return dict(cells_to_entries(index.read()).drop("ts").collect())
+from tests.support import STUDENT, cells, cities, entries, frame, local_files, rows
 
 
 @pytest.fixture

@@ -8,14 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from cellworks.jobs.index import build_index
 from cellworks.operators.puts import PUT_SCHEMA
-from cellworks.queries.campus import SCHEMAS
+from cellworks.queries.campus import CITY, SCHEMAS
 from cellworks.sources.datasets import Dataset
 from cellworks.sources.tables import CellTable
 from cellworks.sources.text import stream_lines
 from cellworks.streaming import puts, text
 from cellworks.streaming.runner import StreamRun, stream_parquet
-from tests.support import cells, dictionary, frame, lay_out, rows
-from tests.test_index import CITY, cities, entries
+from tests.support import cells, cities, dictionary, entries, frame, lay_out, rows
 
 LATE_EVENING = datetime(2025, 6, 1, 23, 59, tzinfo=timezone.utc)
 LINES = SCHEMAS["text_lines"]

@@ -12,8 +12,9 @@ from cellworks.queries.writes import sample_table_rows
 from cellworks.sources.datasets import MAX_PARTS, Dataset
 from cellworks.sources.dumps import read_dump
 from cellworks.sources.tables import CellTable
+from tests.brute_force import newest
+from tests.odd_campus import random_cells
 from tests.support import STUDENT, cells, frame, lay_out, local_files, rows, table_rows
-from tests.test_cells import newest, random_cells
 
 TARGET = [
     ("s1", "information", "name", 300, "Annie"),
