@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,26 @@ FREQUENT_ITEMS_ERROR = 3.5
 # The chance that a sample is allowed to miss its error bound.
 SAMPLE_RISK = 1e-9
 
+# Sketches are merged in two levels, so that no task receives one from every input partition.
+SKETCHES_PER_MERGE = 1024
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
+
+
+def _count_and_sketch(frame: DataFrame, by: Sequence[str], item: Column) -> DataFrame:
+    """Per group, its exact ``count`` of rows and a HyperLogLog ``sketch`` of their items."""
+    # Items are hashed first because the sketch would skip an empty one.
+    sketch = F.hll_sketch_agg(F.xxhash64(item), HLL_BITS)
+    return (
+        frame.select("*", _merge_group())
+        .groupBy(*by, "merge_group")
+        .agg(F.count("*").alias("count"), sketch.alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("count").alias("count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+
 
 def estimate_vocabulary(tokens: DataFrame, group: str) -> DataFrame:
     """The exact ``token_count`` and estimated ``distinct_words`` per group and overall.
@@ -29,11 +50,8 @@ def estimate_vocabulary(tokens: DataFrame, group: str) -> DataFrame:
     ``scope`` is the name of the group column, or ``all``. The overall figure is the union of the
     groups' sketches, so the tokens are read once.
     """
-    sketches = checkpoint_sized(
-        tokens.groupBy(group).agg(
-            F.count("*").alias("token_count"), F.hll_sketch_agg("word", HLL_BITS).alias("sketch")
-        )
-    ).frame
+    per_group = _count_and_sketch(tokens, [group], F.col("word"))
+    sketches = checkpoint_sized(per_group.withColumnRenamed("count", "token_count")).frame
     overall = sketches.agg(
         F.coalesce(F.sum("token_count"), F.lit(0)).alias("token_count"),
         F.hll_union_agg("sketch").alias("sketch"),
@@ -54,29 +72,26 @@ def frequent_words(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     ``approx_cnt`` is never too low, and too high by less than half of ``share`` times
     ``token_count``. Each task keeps a fixed number of counters, whatever the vocabulary.
     """
-    counters = math.ceil(FREQUENT_ITEMS_ERROR / (share / 2))
-    top = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(counters)
-    )
+    counters = F.lit(math.ceil(FREQUENT_ITEMS_ERROR / (share / 2)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
-        tokens.agg(top.alias("top"), F.count("*").alias("token_count"))
-        .select(F.inline("top").alias("word", "approx_cnt"), "token_count")
+        tokens.select("word", _merge_group())
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("count").alias("token_count"))
+        .select(F.inline(top).alias("word", "approx_cnt"), "token_count")
         .where(F.col("approx_cnt") / F.col("token_count") >= share)
     )
 
 
 def estimate_cardinality(cells: DataFrame) -> DataFrame:
     """Per column, its exact ``row_count`` and the estimated ``distinct_values`` that it shows."""
-    # Values are hashed first because the sketch would skip the empty one.
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), HLL_BITS))
-    return (
-        latest_cells(cells)
-        .groupBy("family", "qualifier")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.least(estimate, F.count("*")).alias("distinct_values"),
-        )
-    )
+    sketches = _count_and_sketch(latest_cells(cells), ["family", "qualifier"], F.col("value"))
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "count").alias("distinct_values")
+    return sketches.select("family", "qualifier", F.col("count").alias("row_count"), estimate)
 
 
 def split_keys(frame: DataFrame, key: str, ranges: int, error: float = 0.01) -> DataFrame:

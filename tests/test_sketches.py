@@ -9,6 +9,11 @@ from cellworks.queries import shared_sql as sql
 from tests.support import frame, rows, run_sql, table_rows
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch):
+    monkeypatch.setattr("cellworks.operators.sketches.SKETCHES_PER_MERGE", 3)
+
+
 def test_vocabulary_estimates_of_overlapping_groups(spark):
     tokens = spark.range(300_000).select(
         F.when(F.col("id") < 150_000, "a").alias("channel"),
