@@ -71,7 +71,7 @@ def _rank_bounds(points: DataFrame) -> DataFrame:
     earlier = (Window.unboundedPreceding, -1)
     lower_blocks = Window.orderBy("block").rowsBetween(*earlier)
     higher_blocks = Window.orderBy(F.desc("block")).rowsBetween(*earlier)
-    one_row_per_partition = (
+    one_row_per_partition = checkpoint_sized(
         points.groupBy("block")
         .agg(F.count(key).alias("keys"), F.min(key).alias("least"), F.max(key).alias("greatest"))
         .select(
@@ -93,7 +93,7 @@ def _rank_bounds(points: DataFrame) -> DataFrame:
             }
         )
         .where(~F.col("is_key"))
-        .join(F.broadcast(one_row_per_partition), "block")
+        .join(one_row_per_partition.join_side(), "block")
         .select(
             "request_id",
             "is_start",

@@ -11,7 +11,7 @@ from cellworks.operators.reads import get_rows
 from cellworks.operators.search import word_postings
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import shared_folder
-from cellworks.plans.settings import overriding
+from cellworks.plans.settings import defaulting, overriding
 from cellworks.plans.sizing import checkpoint_sized, estimated_bytes, spread
 from cellworks.plans.skew import ROWS_PER_TASK_SETTING, HotKeys
 from cellworks.queries import scans, words
@@ -127,6 +127,29 @@ def test_keys_that_fit_an_average_partition_are_not_hot(spark):
         assert not HotKeys(even, ["key"])
 
 
+def test_defaults_yield_to_the_user_and_do_not_outlast_their_block(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", ROWS_PER_TASK_SETTING
+    with pytest.raises(KeyError), defaulting(spark, {chosen: "3", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
+        raise KeyError
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_checkpoint_needs_neither_its_input_nor_any_executor_state(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    saved = checkpoint_sized(spark.range(100).mapInArrow(counted, "id BIGINT").repartition(4))
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
+        tracker.unregisterShuffle(int(shuffle))
+    assert saved.frame.agg(F.sum("id")).first()[0] == 4950 and computed.value == saved.rows == 100
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(configured):
         chosen = []

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from cellworks.operators.reads import count_in_ranges, get_rows
 from tests.support import STUDENT, cells, frame, rows
 
@@ -15,6 +17,14 @@ def test_every_request_for_a_hot_key_gets_the_whole_row(spark, either_plan):
     assert rows(found.select("request_id", "value")) == expected
 
 
+def test_a_great_fan_out_is_spread_over_tasks(spark):
+    wide_row = cells(spark, [("guest", "f", str(number), 1, "") for number in range(64)])
+    requests = spark.range(20_000).selectExpr("id AS request_id", "'guest' AS row_key")
+    per_task = get_rows(wide_row, requests).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 64 * 20_000 and max(counts) < sum(counts) / 3
+
+
 def test_range_counts_agree_with_brute_force(spark, either_plan):
     rng = random.Random(1)
 
