@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -35,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Sized:
-    """A checkpointed DataFrame with the figures observed while it was written."""
+    """A stored DataFrame with the figures observed while it was written."""
 
     frame: DataFrame
     rows: int
@@ -69,16 +69,22 @@ def checkpoint_sized(frame: DataFrame, **figures: Column) -> Sized:
     cuts the lineage and survives the loss of executors.
     """
     shared_folder(frame.sparkSession)
-    row_bytes = _struct_bytes(F.col, frame.schema)
+    return measured(frame, _checkpointed, figures)
+
+
+def measured(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame], figures: Mapping[str, Column]
+) -> Sized:
+    """Have ``save`` store ``frame``, and observe its size and ``figures`` on the way."""
     observation = Observation()
-    saved = frame.observe(
-        observation,
-        F.count("*").alias("rows"),
-        F.sum(row_bytes).alias("size_bytes"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    ).checkpoint()
-    if estimated_bytes(saved) > _RUNAWAY_ESTIMATE:
-        saved = _rewritten(saved)
+    saved = save(
+        frame.observe(
+            observation,
+            F.count("*").alias("rows"),
+            F.sum(_struct_bytes(F.col, frame.schema)).alias("size_bytes"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
     seen = dict(observation.get)
     return Sized(saved, seen.pop("rows"), seen.pop("size_bytes") or 0, seen)
 
@@ -106,6 +112,11 @@ def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(*keys) if dealt_out is frame else dealt_out
 
 
+def _checkpointed(frame: DataFrame) -> DataFrame:
+    saved = frame.checkpoint()
+    return _rewritten(saved) if estimated_bytes(saved) > _RUNAWAY_ESTIMATE else saved
+
+
 def _rewritten(frame: DataFrame) -> DataFrame:
     """The same rows, read from a written table whose size Spark knows.
 
