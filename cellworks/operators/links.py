@@ -63,6 +63,16 @@ def connected_components(links: DataFrame) -> Sized:
         edges = _small_star(checkpoint_sized(_large_star(forest.frame)).frame)
 
 
+def least_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of some nodes numbered from 0, the least node that edges in memory lead to."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _least_neighbours(edges: DataFrame, key: str) -> Sized:
     return checkpoint_sized(edges.groupBy("high").agg(F.min("low")).toDF(key, "least"))
 
@@ -99,11 +109,6 @@ def _collapse(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.chunked_array([batch[side] for side in ("high", "low") for batch in batches])
     nodes = pc.unique(ends).sort()
     high, low = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    own = np.arange(len(nodes))
-    root = own.copy()
-    while (root[high] != root[low]).any():
-        np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-        while (root != root[root]).any():
-            root = root[root]
-    tied = own[root != own]
+    root = least_reachable(high, low, len(nodes))
+    tied = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch({"high": nodes.take(tied), "low": nodes.take(root[tied])})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,14 +39,12 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Yield a new workspace and remove it afterwards, so checkpoint whatever must outlive it.
+    """Yield a new workspace and remove it afterwards, so checkpoint whatever must outlive it."""
+    with Location(spark, shared_folder(spark)).workbench() as folder, modest_broadcasts(spark):
+        yield Workspace(folder)
+
 
-    Intermediate tables grow with the input. Unless the user has set a limit, they are broadcast
-    only below Spark's own modest threshold.
-    """
+def modest_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """For tables that grow with the input: lower the default broadcast limit to Spark's own."""
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    with (
-        Location(spark, shared_folder(spark)).workbench() as folder,
-        defaulting(spark, {BROADCAST_LIMIT_SETTING: str(threshold)}),
-    ):
-        yield Workspace(folder)
+    return defaulting(spark, {BROADCAST_LIMIT_SETTING: str(threshold)})

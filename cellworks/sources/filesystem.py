@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,11 @@ class Location:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """From a percent-encoded address, as Spark reports the files that it reads."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._path.toString()
 

@@ -24,7 +24,7 @@ def spark():
     """A session far from UTC, so that any dependence on the time zone shows."""
     session = build_session(
         "tests",
-        "local[*]",
+        os.environ.get("TEST_MASTER", "local[*]"),
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
