@@ -1,0 +1,28 @@
+"""Splitting the comparisons within a bucket of any size into tiles of bounded size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TILE = ("low_block", "high_block")
+
+
+def blocks_for(rows: Column, block_rows: int) -> Column:
+    return F.ceil(rows / block_rows).cast("int")
+
+
+def deal_to_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
+    """Give each row its ``block``, and copy it to one tile per block numbered below a limit.
+
+    A tile of one block compares its rows with each other. A tile of two blocks compares only
+    across them, so that any two rows meet in one tile at most.
+    """
+    partner = F.explode(F.sequence(F.lit(0), partner_blocks - 1))
+    ends = (F.least("block", "partner"), F.greatest("block", "partner"))
+    return (
+        members.withColumn("block", block.cast("int"))
+        .withColumn("partner", partner)
+        .withColumns(dict(zip(TILE, ends)))
+        .drop("partner")
+    )
