@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -58,6 +58,25 @@ def slices(
             yield batch.take(order[start:end]) if by_length else batch.slice(start, end - start)
 
 
+def apply_to_text(
+    spark: SparkSession, analyse: Callable[[list[str]], pa.Array], result_type: str
+) -> Column:
+    """The column that ``analyse`` makes from ``text``, given slices of texts of similar length."""
+    shared = share(spark, analyse)
+
+    @F.arrow_udf(result_type)
+    def analysed(texts: pa.Array) -> pa.Array:
+        numbered = pa.record_batch({"text": texts, "row": np.arange(len(texts))})
+        rows, results = [], []
+        for batch in slices([numbered], by_length=True):
+            rows.append(batch["row"].to_numpy())
+            results.append(shared.value(batch["text"].to_pylist()))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(rows)))
+
+    # Otherwise the optimizer would repeat the call in every filter on its result.
+    return analysed.asNondeterministic()(text_or_empty())
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by non-null ``keys`` so that no group of equal keys spans two."""
     unfinished: list[pa.RecordBatch] = []
