@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.llm import bpe, packing
 from cellworks.llm.codec import ID_TYPE, Codec
+from cellworks.llm.embedding_dedup import embedding_duplicates
+from cellworks.llm.exact_dedup import StreamingDeduplicator
+from cellworks.llm.language_id import identify_languages, learn_languages
+from cellworks.llm.licenses import scan_licenses, standard_model
+from cellworks.llm.near_dedup import near_duplicates
+from cellworks.llm.pii import PATTERN_KINDS, find_personal_data, learn_tagger
+from cellworks.llm.pii_examples import example_table
 from cellworks.llm.records import RecordSet
 from cellworks.plans.scratch import new_scratch_path
+from cellworks.plans.sizing import spread
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+FOLDS = 5
 RECORD_END_ID = 2
 PACKING_END_ID = 0
 
+EXACT_COPIES_SQL = """
+WITH folded AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = max(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+FROM folded WINDOW equal AS (PARTITION BY text)
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
@@ -30,6 +49,61 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all documents into groups of equal texts, of which the largest id stays."""
+    inbox, state = f"{data_dir}/documents.parquet", new_scratch_path(spark, "dedup")
+    deduplicator = StreamingDeduplicator(spark, inbox, state)
+    deduplicator.start().awaitTermination()
+    return deduplicator.verdicts().select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document's paragraphs declare."""
+    return scan_licenses(read_documents(spark, data_dir), standard_model(spark))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% of their word pairs."""
+    return near_duplicates(read_documents(spark, data_dir), shingle_words=2)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by a cosine of 0.98 or more."""
+    return embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents, and label all of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    docs = read_documents(spark, data_dir)
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(spread(docs.select("doc_id", "text")), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        _listed(F.col("spans"), "lang").alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, and count and digest what the exact patterns found."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    matched = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(docs, learn_tagger(example_table(spark))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(matched, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records, and describe each as it is read back."""
     records = RecordSet(spark, new_scratch_path(spark, "records"))
@@ -44,5 +118,16 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; give each piece's place and checksum."""
-    pieces = packing.cut_documents(read_documents(spark, data_dir), Codec(), PACKING_END_ID)
+    return pack_with_checksums(read_documents(spark, data_dir), Codec())
+
+
+def pack_with_checksums(docs: DataFrame, codec: Codec) -> DataFrame:
+    """Cut and pack documents, carrying a CRC-32 of each piece's ids in place of the ids."""
+    pieces = packing.cut_documents(docs, codec, PACKING_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    return F.array_join(each, ",")

@@ -43,3 +43,12 @@ def with_clashes(docs, *names):
 
 def ordered(records):
     return sorted(map(tuple, records), key=lambda row: [(v is not None, v) for v in row])
+
+
+def least_reachable_ids(ids, links):
+    """Each id's least connected id, by relaxing the links until nothing changes."""
+    least = {key: key for key in ids}
+    while unequal := [link for link in links if least[link[0]] != least[link[1]]]:
+        for one, other in unequal:
+            least[one] = least[other] = min(least[one], least[other])
+    return least
