@@ -55,6 +55,11 @@ class Codec:
         self._spellings = self._bytes_by_id()
         self._known: dict[bytes, bytes] = {}
 
+    def __setstate__(self, state: dict) -> None:
+        """A task owns one core, so keep the library from starting a thread for each there is."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        vars(self).update(state)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and offsets."""
         data, text_offsets = joined_bytes(texts)
