@@ -13,9 +13,10 @@ from cellworks.llm.codec import Codec
 from cellworks.llm.exact_dedup import drop_exact_copies
 from cellworks.llm.language_id import keep_identified, learn_languages
 from cellworks.llm.near_dedup import drop_near_copies
+from cellworks.llm.packing import cut_documents, pack
 from cellworks.llm.pii import learn_tagger, mask_personal_data
 from cellworks.llm.pii_examples import example_table
-from cellworks.llm.queries import pack_with_checksums, read_documents
+from cellworks.llm.queries import PACKING_END_ID, read_documents
 from cellworks.plans.scratch import new_scratch_path
 from cellworks.sources.filesystem import Location
 
@@ -24,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn languages from the rows that have a ``lang``, and drop texts that are in none of them.
 
     Null texts and texts without letters go. A row without a label is judged by its text like any
-    other, and repeated rows stay or go together. If no row has a label, all texts with letters stay.
+    other, and repeated rows stay or go together. Without any label, all texts with letters stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
@@ -57,9 +58,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row a place in a sequence of at most 2,048 tokens.
 
-    Null or empty text is a piece of one end token. Repeated rows and null ids are placed too.
+    Pieces carry their ``tokens``, which ``packing.assemble`` joins into sequences. Null or empty
+    text is a piece of one end token. Repeated rows and null ids are placed too.
     """
-    return pack_with_checksums(docs, Codec())
+    pieces = cut_documents(docs, Codec(), PACKING_END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")))
 
 
 STAGES = [
