@@ -62,7 +62,7 @@ class Tagger:
         states = np.zeros(len(tokens.start), np.intp)
         for text_start, marked in zip(tokens.text_starts, spans):
             for kind, start, end in marked:
-                first, beyond = np.searchsorted(tokens.start, [text_start + start, text_start + end])
+                first, beyond = np.searchsorted(tokens.start, text_start + [start, end])
                 states[first:beyond] = self.kinds.index(kind) + 1
         self._weights = self._fit(tokens, states).astype(np.float32)
 
@@ -76,7 +76,7 @@ class Tagger:
         is_marked = states[bounds[:-1]] > 0
         for first, beyond in zip(bounds[:-1][is_marked], bounds[1:][is_marked]):
             text = np.searchsorted(tokens.text_starts, tokens.start[first], "right") - 1
-            ends = np.array([tokens.start[first], tokens.end[beyond - 1]]) - tokens.text_starts[text]
+            ends = [tokens.start[first], tokens.end[beyond - 1]] - tokens.text_starts[text]
             found[text].append(Span(self.kinds[states[first] - 1], *ends.tolist()))
         return found
 

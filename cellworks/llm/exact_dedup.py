@@ -73,8 +73,7 @@ class StreamingDeduplicator:
         if ledger.manifest_for_write() is None:
             ledger.publish(None, StructType.fromDDL(_LEDGER), {}, {"batch": -1})
         # A file stream takes a single file only if it is given as a pattern.
-        folder, _, name = self._inbox.literal.rpartition("/")
-        files = stream_parquet(self.spark, f"{folder}/{{{name}}}", _ARRIVING, files_per_batch)
+        files = stream_parquet(self.spark, self._inbox.pattern, _ARRIVING, files_per_batch)
         arrivals = files.select("doc_id", self._digest, *_locator())
         first = F.min(F.struct("batch_time", "doc_id", *LOCATOR))
         anchors_hit = (
@@ -136,8 +135,8 @@ class StreamingDeduplicator:
                 .select(*LOCATOR, F.concat(F.lit("="), "text").alias("variant"))
             )
             entries = rows.where(~is_anchor).join(variants.join_side(), LOCATOR, "left")
-            entries = entries.fillna({"variant": ""}).select("doc_id", "digest", *LOCATOR, "variant")
-            ledger.append(entries, batch=number)
+            entries = entries.select("doc_id", "digest", *LOCATOR, "variant")
+            ledger.append(entries.fillna({"variant": ""}), batch=number)
 
     def _fetch(self, located: DataFrame, work: Workspace) -> Sized:
         """Add the normalised ``text`` at each locator, reading only the files that are named.

@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -190,13 +191,12 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
-    partial = spread(rows).mapInArrow(count, "cell BIGINT, count BIGINT")
-    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    per_task = spread(rows).mapInArrow(count, "cell BIGINT, count BIGINT")
+    totals = per_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(shape, np.float32)
     counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    features, scripts = (
-        part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [buckets])
-    )
+    parts = np.hsplit(counts, [buckets])
+    features, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     weights = np.log(features + _SMOOTHING * features.mean(axis=0) + 1e-12)
     return LanguageModel(languages, weights, scripts >= MIN_SCRIPT_SHARE, _Alphabet())
 
@@ -213,7 +213,8 @@ def identify_languages(
     A null text, or one without letters, gives ``und``, 0 and no spans. A text only in scripts that
     were not learned gives the commonest language and 0. All rows and other columns are kept.
     """
-    label = apply_to_text(docs.sparkSession, lambda texts: model.label(texts, switch_penalty), _RESULT)
+    analyse = partial(model.label, switch_penalty=switch_penalty)
+    label = apply_to_text(docs.sparkSession, analyse, _RESULT)
     return docs.drop("lang_pred", "score", "spans").select("*", F.inline(F.array(label)))
 
 

@@ -32,6 +32,8 @@ LINE_BREAK = "\n"
 STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
 
 _LABELLED = "family STRING, text STRING"
+_FEATURES = "ngram STRING, feature INT, weights ARRAY<DOUBLE>"
+_TEMPLATES = "family STRING, templates ARRAY<ARRAY<INT>>"
 _HELD_OUT_EVERY = 5
 _TRAINING_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 200, 0.3, 0.05
 
@@ -87,10 +89,8 @@ def learn_licenses(
     return LicenseModel(
         families,
         weights[0],
-        checkpoint_sized(_table(spark, features, "ngram STRING, feature INT, weights ARRAY<DOUBLE>")),
-        checkpoint_sized(
-            _table(spark, by_family.items(), "family STRING, templates ARRAY<ARRAY<INT>>")
-        ),
+        checkpoint_sized(_table(spark, features, _FEATURES)),
+        checkpoint_sized(_table(spark, by_family.items(), _TEMPLATES)),
     )
 
 
@@ -126,7 +126,9 @@ def classify_paragraphs(
         .withColumn("family", F.lit(model.families)[F.array_position("scores", best) - 1])
         .where(F.col("family") != UNKNOWN)
     )
-    shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "features")) / F.size(t))
+    shares = F.transform(
+        "templates", lambda each: F.size(F.array_intersect(each, "features")) / F.size(each)
+    )
     return lookup_join(named, model.templates, ["family"], "left").select(
         "doc_id",
         "paragraph",
@@ -177,10 +179,11 @@ def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
     kept = paragraphs.drop("text").columns
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     following = F.slice("words", 2, F.size("words"))
+    pair = F.concat("word", F.lit(" "), "next")
     return (
         paragraphs.select(*kept, words.alias("words"))
         .select(*kept, F.inline_outer(F.arrays_zip("words", following)).alias("word", "next"))
-        .select(*kept, F.explode(F.array("word", F.concat("word", F.lit(" "), "next"))).alias("ngram"))
+        .select(*kept, F.explode(F.array("word", pair)).alias("ngram"))
     )
 
 
@@ -205,14 +208,11 @@ def _calibrated_weights(examples: list[list[int]], truth: np.ndarray, features:
     def scores_of(weights: np.ndarray) -> np.ndarray:
         return sum_rows_by(example, weights[feature], len(examples))
 
-    def fit(is_used: np.ndarray) -> np.ndarray:
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            errors = (softmax(scores_of(weights)) - truth) * is_used[:, None]
-            return sum_rows_by(feature, errors[example], features) + _WEIGHT_DECAY * weights
-
-        return minimise(gradient, (features, truth.shape[1]), _TRAINING_STEPS, _LEARNING_RATE)
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        errors = (softmax(scores_of(weights)) - truth) * ~is_held_out[:, None]
+        return sum_rows_by(feature, errors[example], features) + _WEIGHT_DECAY * weights
 
-    weights = fit(~is_held_out)
+    weights = minimise(gradient, (features, truth.shape[1]), _TRAINING_STEPS, _LEARNING_RATE)
     temperature, bias = calibrate(scores_of(weights)[is_held_out], truth[is_held_out])
     weights /= temperature
     weights[0, 0] += bias
@@ -238,6 +238,7 @@ def calibrate(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
 
 def _table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table in the shared folder, which executors read without starting Python."""
-    names, file = StructType.fromDDL(schema).names, Location(spark, new_scratch_path(spark, "model"))
+    names = StructType.fromDDL(schema).names
+    file = Location(spark, new_scratch_path(spark, "model"))
     file.write_text("\n".join(json.dumps(dict(zip(names, row))) for row in rows))
     return spark.read.schema(schema).json(file.literal)

@@ -43,12 +43,12 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
 
 def signatures_of(hash_sets: list[np.ndarray], symbols: int) -> np.ndarray:
     """For each set and each of some permutations, eight bits that stand for its least member."""
-    permutations = np.random.default_rng(0).integers(1 << 32, size=(symbols, 1), dtype=np.uint32) | 1
+    factors = np.random.default_rng(0).integers(1 << 32, size=(symbols, 1), dtype=np.uint32) | 1
     least = np.full((len(hash_sets), symbols), 0xFFFFFFFF, np.uint32)
     for row, hashes in zip(least, hash_sets):
         members = (hashes >> 32).astype(np.uint32) | 1
         for start in range(0, len(members), _SHINGLES_AT_ONCE):
-            permuted = permutations * members[start : start + _SHINGLES_AT_ONCE]
+            permuted = factors * members[start : start + _SHINGLES_AT_ONCE]
             np.minimum(row, permuted.min(axis=1), out=row)
     return (least.astype(np.uint64) * _MIXER >> (64 - SYMBOL_BITS)).astype(np.uint8)
 

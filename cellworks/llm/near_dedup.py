@@ -78,7 +78,8 @@ def near_duplicates(
         suspects = _texts_of(members, copies, texts, work)
 
         def confirmed(pairs: DataFrame) -> Sized:
-            return work.save(_with_both(pairs, suspects, "text").mapInArrow(matcher.similar, _PAIRS))
+            with_texts = _with_both(pairs, suspects, "text")
+            return work.save(with_texts.mapInArrow(matcher.similar, _PAIRS))
 
         spokes = members.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id")
         spokes = work.save(spokes.toDF("low", "high").distinct()).frame

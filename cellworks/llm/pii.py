@@ -72,7 +72,8 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(texts: list[str]) -> pa.Array:
         found = zip(texts, _all_spans(texts, tagger))
-        return pa.array([_masked(text, spans) if spans else None for text, spans in found], "string")
+        masked = [_masked(text, spans) if spans else None for text, spans in found]
+        return pa.array(masked, pa.string())
 
     changed = apply_to_text(docs.sparkSession, mask, "STRING")
     return docs.withColumn("text", F.coalesce(changed, "text"))

@@ -118,16 +118,11 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; give each piece's place and checksum."""
-    return pack_with_checksums(read_documents(spark, data_dir), Codec())
-
-
-def pack_with_checksums(docs: DataFrame, codec: Codec) -> DataFrame:
-    """Cut and pack documents, carrying a CRC-32 of each piece's ids in place of the ids."""
-    pieces = packing.cut_documents(docs, codec, PACKING_END_ID)
+    pieces = packing.cut_documents(read_documents(spark, data_dir), Codec(), PACKING_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
     return F.array_join(each, ",")

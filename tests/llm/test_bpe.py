@@ -1,5 +1,6 @@
 import hashlib
 import os
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,12 @@ def test_halves_concatenate_to_the_whole(codec, ids_of, unit, repeats, share):
     assert list(bpe.concatenate(left, right, codec)) == ids_of(text)
 
 
-def test_a_join_in_prose_encodes_only_a_small_window(monkeypatch, ids_of):
-    codec, text, windows = Codec(), prose(1, 3000), []
+def test_a_join_in_prose_encodes_only_a_small_window(ids_of):
+    codec, text = Codec(), prose(1, 3000)
     left, right = codec.encode_text(text[:7001]), codec.encode_text(text[7001:])
-    encode_text = codec.encode_text
-    monkeypatch.setattr(codec, "encode_text", lambda part: windows.append(part) or encode_text(part))
+    codec.encode_text = Mock(wraps=codec.encode_text)
     assert list(bpe.concatenate(left, right, codec)) == ids_of(text)
-    assert sum(map(len, windows)) < 1000
+    assert sum(len(*call.args) for call in codec.encode_text.call_args_list) < 1000
 
 
 def test_a_full_cache_changes_nothing(monkeypatch, ids_of):

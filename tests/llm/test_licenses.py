@@ -66,7 +66,8 @@ def test_calibration_undoes_overconfidence_and_a_skewed_unknown_class():
 def test_empty_tables(spark, model):
     assert rows(licenses.scan_licenses(documents(spark, []), model)) == []
     nothing = frame(spark, [("MIT", None)], "family STRING, text STRING")
-    found = licenses.scan_licenses(documents(spark, ["MIT"]), licenses.learn_licenses(nothing, nothing))
+    untrained = licenses.learn_licenses(nothing, nothing)
+    found = licenses.scan_licenses(documents(spark, ["MIT"]), untrained)
     assert rows(found) == [(0, "unknown", None, "", 0, 0)]
 
 
@@ -78,7 +79,8 @@ def test_query_finds_the_notices_of_the_corpus_and_no_others(spark, medium_dir):
         "MIT": "MIT License",
         "proprietary": "All rights reserved",
     }
-    assert rows(queries.document_licenses(spark, medium_dir).select("doc_id", "families")) == sorted(
+    found = queries.document_licenses(spark, medium_dir)
+    assert rows(found.select("doc_id", "families")) == sorted(
         (doc["doc_id"], ",".join(family for family, mark in marks.items() if mark in doc["text"]))
         for doc in table_rows(medium_dir, "documents")
     )

@@ -69,7 +69,7 @@ def test_exact_fills_beat_plain_best_fit():
 
 
 def test_odd_rows_are_cut_packed_and_assembled(spark, codec, ids_of, either_plan):
-    records = [*enumerate(ODD_TEXTS), (None, "no id"), (30, "twice"), (30, "twice"), (31, " a" * 63)]
+    records = [*enumerate(ODD_TEXTS), (None, "no id"), *[(30, "twice")] * 2, (31, " a" * 63)]
     docs = with_clashes(documents(spark, records), "length", "tokens")
     pieces = with_clashes(packing.cut_documents(docs, codec, 0, 64), "lane", "row", "offset")
     packed = packing.pack(pieces, 64)

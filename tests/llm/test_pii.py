@@ -18,7 +18,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.. -+_()a1é😀\n", "a@b.c", "@b.c", "255", "256", "1.2.3", "4111 1111 1111 1111", "0" * 7]
+FRAGMENTS = [*"@.. -+_()a1é😀\n", "a@b.c", "@b.c", "255", "256", "1.2.3", "0" * 7]
+FRAGMENTS += ["4111 1111 1111 1111"]
 
 
 def plain_matches(text):

@@ -99,5 +99,6 @@ def test_query_matches_the_library(spark, medium_dir, ids_of):
     encoded = [(key, [*ids_of(text), 2]) for key, text in docs]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
     assert rows(queries.token_records(spark, medium_dir)) == [
-        (key, start, len(ids), zlib.crc32(packed(ids))) for (key, ids), start in zip(encoded, starts)
+        (key, start, len(ids), zlib.crc32(packed(ids)))
+        for (key, ids), start in zip(encoded, starts)
     ]
