@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.operators.counts import word_count
@@ -15,78 +14,71 @@ from cellworks.operators.tokens import tokenize
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized
 
-MAX_LABELS = 1_000
-
 # Logarithms are summed as integers in these units, so the order of tokens cannot tip a close call.
 LOG_UNITS = 1_000_000_000
 
+# No token is empty, so this word can stand for the start of every text.
+_START = ""
+
 
 @dataclass(frozen=True)
 class TextClassifier:
     """Predicts a label from token counts, with add-one smoothing and row-share priors.
 
     Attributes:
-        labels: the labels seen in training, in order.
-        priors: per label, the logarithm of its number of rows.
-        token_costs: per label, the logarithm of its smoothed number of tokens.
-        evidence: one row per word, with the logarithm of its smoothed count under each label.
+        evidence: rows ``(word, label, weight, token_cost)``. A weight is the logarithm of a word's
+            smoothed count under a label. For the empty word it is that of the label's rows, and
+            ``token_cost`` that of its smoothed number of tokens. Every known word also has a row
+            without a label, by which a text's known tokens are counted.
     """
 
     dictionary: Dictionary
-    labels: list[str]
-    priors: list[int]
-    token_costs: list[int]
     evidence: Sized
 
     @classmethod
     def train(
         cls, frame: DataFrame, text: str, label: str, dictionary: Dictionary
     ) -> TextClassifier:
-        """Learn from the rows that have a label. The vocabulary may have any size."""
-        labelled = frame.where(F.col(label).isNotNull())
-        rows_per_label = dict(labelled.groupBy(label).count().orderBy(label).head(MAX_LABELS + 1))
-        if len(rows_per_label) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values and is no class label")
-        labels = list(rows_per_label)
-        per_label = [
-            F.sum(F.when(F.col(label) == name, F.col("cnt")).otherwise(0)) for name in labels
-        ]
-        counts = checkpoint_sized(
-            word_count(labelled, text, dictionary, by=[label])
-            .groupBy("word")
-            .agg(F.array(*per_label).cast("array<long>").alias("counts")),
-            **{f"tokens_{no}": F.sum(F.col("counts")[no]) for no in range(len(labels))},
+        """Learn from the rows that have a label. There may be any number of words and labels."""
+        labelled = frame.select(text, label).toDF("text", "label").dropna(subset="label")
+        counts = checkpoint_sized(word_count(labelled, "text", dictionary, by=["label"])).frame
+        vocabulary = checkpoint_sized(counts.select("word").distinct())
+        tokens = F.coalesce(F.sum("cnt"), F.lit(0)) + max(vocabulary.rows, 1)
+        starts = (
+            counts.unionByName(labelled.select("label"), allowMissingColumns=True)
+            .groupBy(F.lit(_START).alias("word"), "label")
+            .agg(
+                _log_units(F.count_if(F.col("cnt").isNull())).alias("weight"),
+                _log_units(tokens).alias("token_cost"),
+            )
         )
-        smoothed = [
-            (counts.figures[f"tokens_{no}"] or 0) + counts.rows for no in range(len(labels))
-        ]
-        evidence = F.transform("counts", lambda cnt: (F.log1p(cnt) * LOG_UNITS).cast("long"))
-        return cls(
-            dictionary,
-            labels,
-            priors=[_log_units(rows) for rows in rows_per_label.values()],
-            token_costs=[_log_units(max(tokens, 1)) for tokens in smoothed],
-            evidence=counts.select("word", evidence.alias("evidence")),
+        weights = counts.select("word", "label", _log_units(F.col("cnt") + 1).alias("weight"))
+        evidence = starts.unionByName(weights, allowMissingColumns=True).unionByName(
+            vocabulary.frame, allowMissingColumns=True
         )
+        return cls(dictionary, checkpoint_sized(evidence))
 
     def predict(self, frame: DataFrame, text: str, key: Sequence[str], output: str) -> DataFrame:
         """Add the likeliest label to rows with a unique ``key``. Unseen tokens are ignored."""
-        if not self.labels:
-            return frame.withColumn(output, F.lit(None).cast("string"))
-        scores = F.array(*(self._score(no) for no in range(len(self.labels))))
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        starts = frame.select(*key, F.lit(_START).alias("word"))
+        tokens = tokenize(frame, text, self.dictionary, key).unionByName(starts)
+        is_count = F.col("label").isNull()
+        known = F.max(F.when(is_count, F.col("tokens")).otherwise(0)).over(Window.partitionBy(*key))
         predictions = (
-            lookup_join(tokenize(frame, text, self.dictionary, key), self.evidence, ["word"])
+            lookup_join(tokens, self.evidence, ["word"])
+            .groupBy(*key, "label")
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.max("token_cost").alias("token_cost"),
+                F.count("*").alias("tokens"),
+            )
+            .withColumn("surprise", known * F.col("token_cost") - F.col("weight"))
+            .where(~is_count)
             .groupBy(*key)
-            .agg(scores.alias("scores"))
-            .select(*key, F.element_at(F.lit(self.labels), best).alias(output))
+            .agg(F.min(F.struct("surprise", "label"))["label"].alias(output))
         )
-        commonest = self.labels[self.priors.index(max(self.priors))]
-        return frame.join(predictions, list(key), "left").fillna({output: commonest})
-
-    def _score(self, no: int) -> Column:
-        return F.sum(F.col("evidence")[no] - self.token_costs[no]) + self.priors[no]
+        return frame.join(predictions, list(key), "left")
 
 
-def _log_units(number: int) -> int:
-    return int(math.log(number) * LOG_UNITS)
+def _log_units(number: Column) -> Column:
+    return (F.log(number) * LOG_UNITS).cast("long")

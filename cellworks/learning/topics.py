@@ -1,12 +1,13 @@
-"""Topics without labels: spherical k-means on tf-idf vectors."""
+"""Topics without labels: spherical k-means on tf-idf vectors, with the centroids held as a table.
+
+Weights are integers, so sums do not depend on the order of rows and equal documents cannot part.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
 from cellworks.plans.sizing import Sized, checkpoint_sized
 
+SEEDS_PER_TOPIC = 8
+UNIT = 1 << 20
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -32,59 +36,105 @@ def learn_topics(
     counts: DataFrame,
     document: str,
     topics: int = 16,
-    features: int = 4096,
     words_per_topic: int = 10,
-    iterations: int = 10,
+    iterations: int = 6,
     seed: int = 0,
 ) -> Topics:
     """Group documents by their word counts ``(document, word, cnt)``.
 
-    The model looks at the ``features`` words that occur in the most documents, which bounds both
-    its own size and the vector of even the largest document. Documents without any of these words
-    go to topic 0.
+    Every word counts and can lead a topic. Neither a document's words nor the vocabulary are ever
+    gathered in one place: each step joins by word and sums by document, and then the reverse.
     """
-    counts = checkpoint_sized(counts).frame
-    sizes = checkpoint_sized(counts.groupBy(document).agg(F.sum("cnt").alias("token_count")))
-    vocabulary = checkpoint_sized(
-        counts.groupBy("word")
-        .agg(F.log((sizes.rows + 1) / F.count("*")).alias("idf"))
-        .orderBy("idf", "word")
-        .limit(features)
-    )
-    damped = F.floor(F.log2("cnt")).cast("int") + 1
-    known = lookup_join(counts, vocabulary, ["word"]).withColumn("damped", damped)
-    labels = _cluster(_vectors(known, document, vocabulary), document, topics, iterations, seed)
-    assignments = sizes.frame.join(labels.join_side(), document, "left").fillna({"topic": 0})
+    if min(topics, iterations) < 1:
+        raise ValueError("At least one topic and one iteration are needed")
+    postings = checkpoint_sized(counts.select(F.col(document).alias("doc"), "word", "cnt")).frame
+    sizes = checkpoint_sized(postings.groupBy("doc").agg(F.sum("cnt").alias("token_count")))
+    vectors = _unit_vectors(postings, sizes.rows)
+    labels = _seed_labels(vectors, sizes.frame, topics, seed)
+    for _ in range(iterations):
+        previous, labels = labels, _nearest_topics(vectors, labels, topics)
+        if labels.figures == previous.figures:
+            break
     weights = (
-        lookup_join(known, labels, [document])
+        lookup_join(vectors, labels, ["doc"])
         .groupBy("topic", "word")
-        .agg((F.sum("damped") * F.max("idf")).alias("weight"))
+        .agg((F.sum("weight") / UNIT).alias("weight"))
     )
     leading = top_per_group(
         weights, ["topic"], [F.desc("weight"), "word"], words_per_topic, "word_rank"
     )
-    return Topics(assignments, leading.select("topic", "word_rank", "word", "weight"))
+    return Topics(
+        sizes.frame.join(labels.join_side(), "doc").withColumnRenamed("doc", document),
+        leading.select("topic", "word_rank", "word", "weight"),
+    )
 
 
-def _vectors(known: DataFrame, document: str, vocabulary: Sized) -> DataFrame:
-    """A sparse vector per document, of damped counts times inverse document frequencies."""
-    idf = dict(sorted(vocabulary.frame.collect())) or {"": 1.0}
-    bags = known.groupBy(document).agg(
-        F.flatten(F.collect_list(F.array_repeat("word", "damped"))).alias("bag")
-    )
-    counter = CountVectorizerModel.from_vocabulary(list(idf), "bag", "counts")
-    scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(idf.values())), inputCol="counts", outputCol="features"
+def _unit_vectors(postings: DataFrame, documents: int) -> DataFrame:
+    """``(doc, word, weight)``: damped counts times inverse document frequency, at length 1."""
+    idf = F.log((documents + 1) / F.count("*")).alias("idf")
+    rarity = checkpoint_sized(postings.groupBy("word").agg(idf))
+    raw = F.ceil((1 + F.log("cnt")) * F.col("idf") * 256)
+    weighted = lookup_join(postings, rarity, ["word"]).select("doc", "word", raw.alias("raw"))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length")
+    lengths = checkpoint_sized(weighted.groupBy("doc").agg(length))
+    weight = F.ceil(F.col("raw") * UNIT / F.col("length")).alias("weight")
+    unit = lookup_join(weighted, lengths, ["doc"]).select("doc", "word", weight)
+    return checkpoint_sized(unit).frame
+
+
+def _seed_labels(vectors: DataFrame, sizes: DataFrame, topics: int, seed: int) -> Sized:
+    """Starting topics for a few documents, drawn with a preference for longer ones."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc"), F.lit(UNIT)) / F.sqrt("token_count")
+    drawn = [row.doc for row in sizes.orderBy(draw, "doc").head(SEEDS_PER_TOPIC * topics)]
+    seeds = checkpoint_sized(vectors.where(F.col("doc").isin(drawn)))
+    others = seeds.select(F.col("doc").alias("other"), "word", F.col("weight").alias("factor"))
+    products = (
+        lookup_join(seeds.frame, others, ["word"])
+        .groupBy("doc", "other")
+        .agg(F.sum(F.col("weight") * F.col("factor")))
     )
-    return scaler.transform(counter.transform(bags)).select(document, "features")
+    place = {doc: number for number, doc in enumerate(drawn)}
+    similarity = np.zeros((len(drawn), len(drawn)))
+    for doc, other, product in products.collect():
+        similarity[place[doc], place[other]] = product
+    labels = list(zip(drawn, _agglomerate(similarity, topics).tolist()))
+    schema = f"{sizes.select('doc').schema.toDDL()}, topic BIGINT"
+    return checkpoint_sized(sizes.sparkSession.createDataFrame(labels, schema).coalesce(1))
+
 
+def _agglomerate(products: np.ndarray, groups: int) -> np.ndarray:
+    """Given the dot products of some vectors, merge the groups whose sums lose the least length."""
+    group = np.arange(len(products))
+    while len(products) > groups:
+        squares = np.diag(products)
+        merged = np.sqrt(squares[:, None] + squares + 2 * products)
+        loss = np.sqrt(squares)[:, None] + np.sqrt(squares) - merged
+        loss[np.tril_indices(len(loss))] = np.inf
+        kept, gone = np.unravel_index(loss.argmin(), loss.shape)
+        products[kept] += products[gone]
+        products[:, kept] += products[:, gone]
+        products = np.delete(np.delete(products, gone, 0), gone, 1)
+        group = np.where(group == gone, kept, group - (group > gone))
+    return group
 
-def _cluster(vectors: DataFrame, document: str, topics: int, iterations: int, seed: int) -> Sized:
-    saved = checkpoint_sized(vectors)
-    labelled = saved.frame.withColumn("prediction", F.lit(0))
-    if saved.rows > 1 and topics > 1:
-        kmeans = KMeans(k=topics, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-        labelled = kmeans.fit(saved.frame).transform(saved.frame)
+
+def _nearest_topics(vectors: DataFrame, labels: Sized, topics: int) -> Sized:
+    """Sum the labelled documents into centroids, and give every document the closest one."""
+    numbers = range(topics)
+    sums = (F.sum(F.when(F.col("topic") == no, F.col("weight")).otherwise(0)) for no in numbers)
+    centroids = checkpoint_sized(
+        lookup_join(vectors, labels, ["doc"]).groupBy("word").agg(F.array(*sums).alias("sums")),
+        **{f"length_{no}": F.sqrt(F.sum(F.pow(F.col("sums")[no], 2))) for no in numbers},
+    )
+    scales = [UNIT / (centroids.figures[f"length_{no}"] or 1) for no in numbers]
+    scores = (F.sum(F.col("weight") * F.ceil(F.col("sums")[no] * scales[no])) for no in numbers)
+    closest = F.array_position("scores", F.array_max("scores")) - 1
+    # A document that shares no word with any centroid follows its weightiest word to some topic.
+    by_word = F.pmod(F.max(F.col("weight") * UNIT + F.pmod(F.hash("word"), UNIT)) % UNIT, topics)
     return checkpoint_sized(
-        labelled.select(document, F.col("prediction").cast("long").alias("topic"))
+        lookup_join(vectors, centroids, ["word"], "left")
+        .groupBy("doc")
+        .agg(F.array(*scores).alias("scores"), by_word.alias("by_word"))
+        .select("doc", F.coalesce(closest, "by_word").alias("topic")),
+        fingerprint=F.bit_xor(F.xxhash64("doc", "topic")),
     )

@@ -7,12 +7,12 @@ counting, so the model does not depend on how the corpus is partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
@@ -21,42 +21,59 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
-from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.plans.ranking import top_per_group
+from cellworks.plans.sizing import Sized, checkpoint_sized, partition_by
 
-MAX_MODEL_BYTES = 256 << 20
 POWER_STEPS = 3
-WORDS_PER_BLOCK = 256
-RELATED_SCHEMA = "word STRING, related_rank BIGINT, related_word STRING, similarity DOUBLE"
+WORDS_PER_BUCKET = 512
+
+# Enough hash tables are used for two words at this angle to meet with this probability.
+NEIGHBOUR_ANGLE = math.pi / 4
+NEIGHBOUR_RECALL = 0.95
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One unit-length row of ``matrix`` per word."""
-
-    words: pa.Array
-    matrix: np.ndarray
-
-    def closest(self, spark: SparkSession, k: int = 10) -> DataFrame:
-        """For each word, the ``k`` others with the greatest cosine ``similarity``."""
-        k = min(k, len(self.words) - 1)
-        model = spark.sparkContext.broadcast((self.words, self.matrix))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, matrix = model.value
-            for batch in batches:
-                for start in range(0, len(batch), WORDS_PER_BLOCK):
-                    block = batch["id"].slice(start, WORDS_PER_BLOCK).to_numpy()
-                    others, similarity = _nearest(matrix, block, k)
-                    yield pa.record_batch(
-                        {
-                            "word": words.take(np.repeat(block, k)),
-                            "related_rank": np.tile(np.arange(1, k + 1), len(block)),
-                            "related_word": words.take(others.ravel()),
-                            "similarity": similarity.ravel(),
-                        }
-                    )
-
-        return spark.range(len(self.words) if k > 0 else 0).mapInArrow(search, RELATED_SCHEMA)
+    """A table ``(word, vector)`` of vectors of length 1."""
+
+    table: Sized
+    dimensions: int
+
+    def closest(self, k: int = 10, words_per_bucket: int = WORDS_PER_BUCKET) -> DataFrame:
+        """For each word, the ``k`` others found with the greatest cosine ``similarity``.
+
+        Words are compared only within buckets, which are cut by random hyperplanes, and a crowded
+        one is cut further at random. A vocabulary that fits one bucket is searched exactly.
+        """
+        bits = max(math.ceil(math.log2(max(self.table.rows, 1) / words_per_bucket)), 0)
+        meet = (1 - NEIGHBOUR_ANGLE / math.pi) ** bits
+        tables = math.ceil(math.log(1 - NEIGHBOUR_RECALL, 1 - meet)) if bits else 1
+        planes = np.random.default_rng(0).normal(size=(self.dimensions, tables, bits))
+
+        def sides(vectors: pa.Array) -> pa.Array:
+            above = np.tensordot(_as_matrix(vectors), planes, 1) > 0
+            return _as_lists(above @ (1 << np.arange(bits)) + (np.arange(tables) << bits))
+
+        def search(members: pa.Table) -> pa.Table:
+            return _nearest(members.sort_by("word"), k)
+
+        buckets = F.explode(F.arrow_udf(sides, "array<bigint>")("vector"))
+        hashed = self.table.frame.withColumn("bucket", buckets)
+        lanes = F.ceil(F.count("*") / (4 * words_per_bucket)).alias("lanes")
+        crowding = checkpoint_sized(hashed.groupBy("bucket").agg(lanes))
+        lane = F.pmod(F.xxhash64("bucket", "word"), "lanes")
+        dealt = lookup_join(hashed, crowding, ["bucket"]).withColumn("lane", lane)
+        found = (
+            partition_by(dealt, "bucket", "lane")
+            .groupBy("bucket", "lane")
+            .applyInArrow(search, "word STRING, related_word STRING, similarity DOUBLE")
+            .repartition("word")
+            .groupBy("word", "related_word")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        order = [F.desc("similarity"), "related_word"]
+        ranked = top_per_group(found, ["word"], order, k, "related_rank")
+        return ranked.select("word", "related_rank", "related_word", "similarity")
 
 
 def learn_word_vectors(
@@ -66,29 +83,30 @@ def learn_word_vectors(
     dimensions: int = 64,
     window: int = 5,
     min_count: int = 10,
-    min_share: float = 1e-5,
     seed: int = 0,
 ) -> WordVectors:
-    """Learn a vector for every frequent word of two or more characters that has any context.
+    """Learn a vector for every word of two or more characters that occurs ``min_count`` times.
 
-    A frequent word occurs ``min_count`` times and makes up ``min_share`` of the tokens. There
-    cannot be more than ``1 / min_share`` of them, which bounds the model on any corpus.
+    A word that never stands near another such word has no context and gets no vector. The model
+    stays in a table throughout; only matrices of ``dimensions`` squared numbers are collected.
     """
-    if dimensions * np.dtype(float).itemsize / min_share > MAX_MODEL_BYTES:
-        raise ValueError("The model could outgrow a broadcast; raise min_share or lower dimensions")
-    counts = checkpoint_sized(word_count(frame, text, dictionary), tokens=F.sum("cnt"))
-    threshold = max(min_count, (counts.figures["tokens"] or 0) * min_share)
     vocabulary = checkpoint_sized(
-        counts.frame.where((F.col("cnt") >= threshold) & (F.length("word") > 1)).select(
-            "word", (F.row_number().over(Window.orderBy("word")) - 1).alias("word_no")
-        )
+        word_count(frame, text, dictionary)
+        .where((F.col("cnt") >= min_count) & (F.length("word") > 1))
+        .select("word", F.xxhash64("word").alias("word_no"))
+    )
+    cells = _associations(_count_contexts(frame, text, dictionary, vocabulary, window))
+
+    def at_unit_length(vectors: pa.Array) -> pa.Array:
+        matrix = _as_matrix(vectors)
+        return _as_lists(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300))
+
+    vectors = (
+        _factorize(cells, vocabulary.frame, dimensions, seed)
+        .join(vocabulary.join_side(), "word_no")
+        .select("word", F.arrow_udf(at_unit_length, "array<double>")("vector").alias("vector"))
     )
-    words = vocabulary.frame.toArrow().sort_by("word_no")["word"].combine_chunks()
-    rows = _association_rows(_count_contexts(frame, text, dictionary, vocabulary, window))
-    matrix = _factorize(rows, len(words), min(dimensions, len(words)), seed)
-    norms = np.linalg.norm(matrix, axis=1)
-    has_context = norms > 1e-9
-    return WordVectors(words.filter(has_context), matrix[has_context] / norms[has_context, None])
+    return WordVectors(checkpoint_sized(vectors), dimensions)
 
 
 def _count_contexts(
@@ -110,8 +128,8 @@ def _count_contexts(
     )
 
 
-def _association_rows(contexts: DataFrame) -> DataFrame:
-    """The sparse rows of the association matrix; none is longer than the vocabulary."""
+def _associations(contexts: DataFrame) -> DataFrame:
+    """The positive cells ``(row, column, value)`` of the symmetric association matrix."""
     cells = checkpoint_sized(contexts).frame.select(
         both_ways("low", "high").alias("row", "column"), "cnt"
     )
@@ -122,47 +140,58 @@ def _association_rows(contexts: DataFrame) -> DataFrame:
     information = F.log(
         F.col("cnt") / F.col("row_sum") * (sums.figures["total"] or 0) / F.col("column_sum")
     )
-    return checkpoint_sized(
-        cells.withColumn("value", information)
-        .where(F.col("value") > 0)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("column", "value"))).alias("cells"))
-        .select("row", "cells.column", "cells.value")
-    ).frame
-
-
-def _factorize(rows: DataFrame, size: int, dimensions: int, seed: int) -> np.ndarray:
-    """Leading singular vectors by randomized subspace iteration, scaled by the values' roots."""
-    basis = np.random.default_rng(seed).normal(size=(size, dimensions))
-    strengths = np.zeros(dimensions)
-    for _ in range(POWER_STEPS if size else 0):
-        basis, strengths, _ = np.linalg.svd(_multiply(rows, basis), full_matrices=False)
-    return basis * np.sqrt(strengths)
-
-
-def _multiply(rows: DataFrame, dense: np.ndarray) -> np.ndarray:
-    shared = rows.sparkSession.sparkContext.broadcast(dense)
-
-    def times_dense(columns: pa.Array, values: pa.Array) -> pa.Array:
-        products = (
-            value.values.to_numpy() @ shared.value[column.values.to_numpy()]
-            for column, value in zip(columns, values)
-        )
-        return pa.array(products, pa.list_(pa.float64()))
-
-    product = F.arrow_udf(times_dense, "array<double>")("column", "value")
-    table = rows.select("row", product.alias("product")).toArrow()
-    shared.destroy()
-    result = np.zeros_like(dense)
-    flat = table["product"].combine_chunks().flatten().to_numpy()
-    result[table["row"].to_numpy()] = flat.reshape(-1, dense.shape[1])
-    return result
-
-
-def _nearest(matrix: np.ndarray, block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    similarity = matrix[block] @ matrix.T
-    similarity[np.arange(len(block)), block] = -np.inf
-    best = np.sort(np.argpartition(similarity, -k, axis=1)[:, -k:], axis=1)
-    order = np.argsort(-np.take_along_axis(similarity, best, axis=1), axis=1, kind="stable")
-    best = np.take_along_axis(best, order, axis=1)
-    return best, np.take_along_axis(similarity, best, axis=1)
+    valued = cells.select("row", "column", information.alias("value"))
+    return checkpoint_sized(valued.where(F.col("value") > 0)).frame
+
+
+def _factorize(cells: DataFrame, vocabulary: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """Leading singular vectors by randomized subspace iteration, scaled by the values' roots.
+
+    A product with the matrix is a join and a sum. It is made orthonormal again through the
+    eigenvectors of its small Gram matrix.
+    """
+
+    def weighted_sum() -> Column:
+        sums = (F.sum(F.col("value") * F.col("vector")[no]) for no in range(dimensions))
+        return F.array(*sums).alias("vector")
+
+    places = F.sequence(F.lit(1), F.lit(dimensions))
+    noise = F.transform(places, lambda no: F.xxhash64(F.lit(seed), "word_no", no) / 2.0**63)
+    basis = vocabulary.select("word_no", noise.alias("vector"))
+    for _ in range(POWER_STEPS):
+        factors = checkpoint_sized(basis.withColumnRenamed("word_no", "column"))
+        terms = lookup_join(cells, factors, ["column"])
+        product = checkpoint_sized(terms.groupBy(F.col("row").alias("word_no")).agg(weighted_sum()))
+        components = product.frame.select("vector", F.posexplode("vector").alias("place", "value"))
+        gram = np.zeros((dimensions, dimensions))
+        for place, sums in components.groupBy("place").agg(weighted_sum()).collect():
+            gram[place] = sums
+        squares, axes = np.linalg.eigh(gram)
+        strengths = np.sqrt(np.where(squares > squares.max() * 1e-12, squares, np.inf))
+        basis = _transformed(product.frame, axes / strengths)
+    return _transformed(product.frame, axes / np.sqrt(strengths))
+
+
+def _transformed(table: DataFrame, matrix: np.ndarray) -> DataFrame:
+    def times_matrix(vectors: pa.Array) -> pa.Array:
+        return _as_lists(_as_matrix(vectors) @ matrix)
+
+    return table.withColumn("vector", F.arrow_udf(times_matrix, "array<double>")("vector"))
+
+
+def _nearest(members: pa.Table, k: int) -> pa.Table:
+    matrix, k = _as_matrix(members["vector"].combine_chunks()), min(k, len(members) - 1)
+    distance = -matrix @ matrix.T
+    np.fill_diagonal(distance, np.inf)
+    own, other = np.repeat(np.arange(len(members)), k), np.argpartition(distance, k)[:, :k].ravel()
+    words = {"word": members["word"].take(own), "related_word": members["word"].take(other)}
+    return pa.table({**words, "similarity": -distance[own, other]})
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -58,8 +58,13 @@ JULY_1 = 1_751_328_000_000
 
 
 def written_before(moment: int) -> Column:
-    """Whether a line is known to have been written before a moment; never null."""
-    return F.coalesce(F.col("written_at") < F.timestamp_millis(F.lit(moment)), F.lit(False))
+    """A filter, which reaches the scan, for the lines known to be older than a moment."""
+    return F.col("written_at") < F.timestamp_millis(F.lit(moment))
+
+
+def not_written_before(moment: int) -> Column:
+    """The filter for all other lines, those without a time included."""
+    return ~written_before(moment) | F.col("written_at").isNull()
 
 
 class Campus:

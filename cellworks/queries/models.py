@@ -13,7 +13,7 @@ from cellworks.learning.word_weights import learn_word_weights
 from cellworks.operators.counts import word_count
 from cellworks.operators.lines import LINE_IN_BLOCK, LINE_KEY, distinct_lines
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import MAY_1, Campus, written_before
+from cellworks.queries.campus import MAY_1, Campus, not_written_before, written_before
 from cellworks.sources.datasets import Dataset
 
 
@@ -60,8 +60,8 @@ def learn_channel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the channels from the lines filed before May, and predict one for every other line."""
     campus = Campus(spark, data_dir)
     lines = campus.read("text_lines")
-    is_training = F.col("channel").isNotNull() & written_before(MAY_1)
-    training, others = (distinct_lines(lines.where(test)) for test in (is_training, ~is_training))
+    training = distinct_lines(lines.where(F.col("channel").isNotNull() & written_before(MAY_1)))
+    others = distinct_lines(lines.where(F.col("channel").isNull() | not_written_before(MAY_1)))
     model = TextClassifier.train(training, "line", "channel", campus.dictionary())
     labelled = model.predict(others, "line", LINE_IN_BLOCK, "predicted_channel")
     return labelled.select(*LINE_KEY, "channel", "predicted_channel")
@@ -80,4 +80,4 @@ def learn_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten words used most like each frequent word, to widen searches with."""
     campus = Campus(spark, data_dir)
     vectors = learn_word_vectors(campus.delivered_lines(), "line", campus.dictionary())
-    return vectors.closest(spark, k=10)
+    return vectors.closest(k=10)

@@ -2,22 +2,25 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cellworks.learning.classifier import TextClassifier
 from cellworks.learning.new_terms import as_lexicon, discover_terms
 from cellworks.learning.topics import learn_topics
-from cellworks.learning.word_vectors import learn_word_vectors
+from cellworks.learning.word_vectors import WordVectors, learn_word_vectors
 from cellworks.learning.word_weights import learn_word_weights
 from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
+from cellworks.plans.sizing import checkpoint_sized
 from cellworks.queries import models
-from cellworks.queries.campus import MAY_1
+from cellworks.queries import shared_sql as sql
+from cellworks.queries.campus import MAY_1, Campus
 from cellworks.sources.datasets import Dataset
 from cellworks.sources.lexicons import read_lexicon
 from tests import brute_force
 from tests.odd_campus import UNSPACED, random_terms
-from tests.support import dictionary, frame, rows, table_rows, texts
+from tests.support import dictionary, frame, rows, run_sql, table_rows, texts
 
 
 def all_cuts(run, pieces):
@@ -110,6 +113,14 @@ def test_a_classifier_without_labels_or_tokens_still_answers(spark, label, text)
     ]
 
 
+def test_a_classifier_takes_any_number_of_labels(spark):
+    labelled = [(f"label {n}", str(n)) for n in range(1500)]
+    training = frame(spark, labelled, "label STRING, text STRING")
+    model = TextClassifier.train(training, "text", "label", dictionary(spark))
+    guesses = model.predict(texts(spark, ["1499", "7 unseen"]), "text", ["id"], "guess")
+    assert [guess for _, _, guess in rows(guesses)] == ["label 1499", "label 7"]
+
+
 def test_topics_recover_the_channels_they_never_saw(spark, medium_dir):
     channels = defaultdict(set)
     for row in table_rows(medium_dir, "text_lines"):
@@ -132,6 +143,31 @@ def test_equal_documents_share_a_topic_described_by_their_words(spark):
     assert even != odd and described == {(even, "sun"), (odd, "cat"), (odd, "dog")}
 
 
+def test_rare_words_alone_can_make_and_lead_a_topic(spark):
+    common = [(doc, f"common{n}", 1) for doc in range(100, 110) for n in range(4200)]
+    rare = [(doc, f"{doc % 8}rare{n}", 1 + (n + doc) % 3) for doc in range(24) for n in range(12)]
+    counts = frame(spark, common + rare, "doc BIGINT, word STRING, cnt BIGINT")
+    topics = learn_topics(counts, "doc", topics=9)
+    topic_of = [topic for _, _, topic in rows(topics.assignments)][:24]
+    assert len(set(topic_of)) == 8 and topic_of == topic_of[:8] * 3
+    leading = {(topic, word[:2]) for topic, _, word, _ in rows(topics.leading_words)}
+    assert len(leading) == 9 and leading >= {(topic_of[group], f"{group}r") for group in range(8)}
+
+
+def test_file_topics_count_tokens_and_store_leading_words(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Campus, "workspace", str(tmp_path))
+    assigned = rows(models.learn_file_topics(spark, odd_dir))
+    tokens = run_sql(odd_dir, f"SELECT file_id, word FROM {sql.DISTINCT_TOKENS}").to_pylist()
+    assert {file: count for file, count, _ in assigned} == Counter(t["file_id"] for t in tokens)
+    topic_of = {file: topic for file, _, topic in assigned}
+    leading = rows(Dataset(spark, f"{tmp_path}/topic_words").read())
+    used = {(topic_of[token["file_id"]], token["word"]) for token in tokens}
+    assert {(topic, word) for topic, _, word, _ in leading} <= used
+    sizes = sorted(Counter(topic for topic, _ in used).items())
+    ranks = [(topic, n + 1) for topic, size in sizes for n in range(min(size, 10))]
+    assert [row[:2] for row in leading] == ranks
+
+
 def test_words_used_alike_are_closest_though_they_never_meet(spark):
     rng = random.Random(3)
     themes = "abcdefgh"
@@ -148,14 +184,34 @@ def test_words_used_alike_are_closest_though_they_never_meet(spark):
     vectors = learn_word_vectors(
         texts(spark, [*lines, None, *["lonely"] * 20]), "text", dictionary(spark)
     )
-    closest = {word: other for word, _, other, _ in rows(vectors.closest(spark, k=1))}
+    closest = {word: other for word, _, other, _ in rows(vectors.closest(k=1))}
     assert all(closest[f"{theme}left"] == f"{theme}right" for theme in themes)
     assert all(word[0] == other[0] for word, other in closest.items()) and "lonely" not in closest
 
 
-def test_related_words_are_ranked_by_similarity(spark, small_dir):
+def test_a_word_at_the_least_count_stays_however_much_other_text_there_is(spark):
+    lines = ["seldom seen"] * 10 + ["nearly enough"] * 9 + ["filler text " * 500] * 1500
+    vectors = learn_word_vectors(texts(spark, lines), "text", dictionary(spark), dimensions=8)
+    assert [word for word, _ in rows(vectors.table.frame)] == ["filler", "seen", "seldom", "text"]
+
+
+def test_buckets_find_the_neighbours_that_comparing_all_words_finds(spark):
+    draw = np.random.default_rng(0)
+    matrix = np.repeat(draw.normal(size=(200, 16)), 4, axis=0) + 0.4 * draw.normal(size=(800, 16))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    records = zip(map(str, range(800)), matrix.tolist())
+    table = frame(spark, records, "word STRING, vector ARRAY<DOUBLE>")
+    related = WordVectors(checkpoint_sized(table), 16).closest(k=3, words_per_bucket=50)
+    found = {(int(word), int(other)) for word, _, other, _ in related.collect()}
+    nearest = np.argsort(-matrix @ matrix.T)[:, 1:4].tolist()
+    assert sum((own, other) in found for own in range(800) for other in nearest[own]) > 0.95 * 2400
+
+
+def test_frequent_words_get_related_words_ranked_by_similarity(spark, small_dir):
     related = defaultdict(list)
     for word, rank, other, similarity in rows(models.learn_related_words(spark, small_dir)):
         assert word != other and rank == len(related[word]) + 1
         related[word].append(similarity)
-    assert related and all(len(s) == 10 and s == sorted(s, reverse=True) for s in related.values())
+    assert all(len(s) == 10 and s == sorted(s, reverse=True) for s in related.values())
+    counted = run_sql(small_dir, f"FROM {sql.WORD_COUNTS} WHERE cnt >= 10 AND length(word) > 1")
+    assert set(related) == set(counted["word"].to_pylist())
