@@ -9,7 +9,7 @@ from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.plans.sizing import checkpoint_sized, spread
 from cellworks.sources.filesystem import Location
-from cellworks.sources.text import read_lines
+from cellworks.sources.text import BYTE_ORDER_MARK, guard_first_line, read_lines
 
 
 def count_words_per_folder(spark: SparkSession, root: str, dictionary: Dictionary) -> DataFrame:
@@ -26,8 +26,9 @@ def merge_text_files(spark: SparkSession, root: str, output_path: str) -> DataFr
     output files, splitting a huge folder and packing tiny ones. Fails if the output exists.
     """
     with Location(spark, output_path).creating() as draft:
-        lines = checkpoint_sized(_lines_by_folder(spark, root).hint("rebalance", "folder")).frame
-        lines.select("folder", "line").write.partitionBy("folder").text(str(draft))
+        balanced = _lines_by_folder(spark, root).hint("rebalance", "folder")
+        lines = checkpoint_sized(balanced.withColumn("row", F.monotonically_increasing_id())).frame
+        _guarded(lines).write.partitionBy("folder").text(str(draft))
     return lines.groupBy("folder").agg(
         F.count_distinct("file_path").alias("source_files"),
         F.count("*").alias("line_count"),
@@ -35,6 +36,25 @@ def merge_text_files(spark: SparkSession, root: str, output_path: str) -> DataFr
     )
 
 
+def _guarded(lines: DataFrame) -> DataFrame:
+    """``(folder, line)`` in the order of writing, in which each task opens one file per folder.
+
+    At most one row per file to be written is broadcast.
+    """
+    marked_row = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.col("row"))
+    marked_openers = (
+        lines.withColumn("task", F.spark_partition_id())
+        .groupBy("task", "folder")
+        .agg(F.min("row").alias("row"), (F.min("row") == F.min(marked_row)).alias("opens_file"))
+        .where("opens_file")
+    )
+    return (
+        lines.join(F.broadcast(marked_openers.select("row", "opens_file")), "row", "left")
+        .sortWithinPartitions("folder", "row")
+        .select("folder", guard_first_line(F.col("line"), F.col("opens_file")).alias("line"))
+    )
+
+
 def _lines_by_folder(spark: SparkSession, root: str) -> DataFrame:
     folder = F.regexp_extract("file_path", r"\A([^/]*+)/", 1)
     return read_lines(spark, root).withColumn("folder", folder)

@@ -53,7 +53,7 @@ def write_lines_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     if outcomes != [True, False]:
         raise RuntimeError(f"Only the first write to {path} should have happened: {outcomes}")
-    return text.read_lines(spark, path).groupBy("line").agg(F.count("*").alias("copies"))
+    return text.read_written_lines(spark, path).groupBy("line").agg(F.count("*").alias("copies"))
 
 
 WRITE_LINES_IF_ABSENT_SQL = r"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS
 from cellworks.functions.values import escape_bytes, required, unescape_bytes
-from cellworks.sources.text import read_lines, write_lines
+from cellworks.sources.text import read_written_lines, write_lines
 
 _FIELD = r"(?:[ -\[\]-~]++|\\x[0-9A-F]{2})*+"
 _LINE = rf"\A{_FIELD}\t{_FIELD}\t{_FIELD}\t-?[0-9]++\t{_FIELD}\z"
@@ -35,7 +35,7 @@ def read_dump(spark: SparkSession, path: str, binary: bool = True) -> DataFrame:
     fields = F.col("fields")
     content = "binary" if binary else "string"
     return (
-        read_lines(spark, path)
+        read_written_lines(spark, path)
         .select(F.split(checked, "\t").alias("fields"))
         .select(
             unescape_bytes(fields[0]).cast(content).alias("row_key"),

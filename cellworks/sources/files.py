@@ -6,12 +6,14 @@ These functions reach the file system through Arrow instead, from inside tasks.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import shutil
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,16 +23,20 @@ from pyspark.sql import functions as F
 from cellworks.plans.sizing import checkpoint_sized, shuffle_partitions
 from cellworks.sources.filesystem import Location
 
+ENTRIES_PER_TASK = 1_000
+ENTRIES_PER_BATCH = 10_000
 _COPY_BUFFER_BYTES = 1 << 20
 _ENTRY_SCHEMA = "file_path STRING, size_bytes BIGINT, is_pending BOOLEAN"
 
 
-def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> DataFrame:
+def list_files(
+    spark: SparkSession, path: str, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
     """A manifest ``(file_path, file_name, size_bytes)`` of all files at any depth in a folder.
 
-    Nothing is filtered, and ``file_path`` is relative to the folder. A task descends into at most
-    ``folders_per_task`` new folders and hands back the rest, which are dealt out to all tasks
-    for the next pass. A lopsided tree is thereby listed by the whole cluster.
+    Nothing is filtered, and ``file_path`` is relative to the folder. A task descends until it has
+    seen ``entries_per_task`` entries and hands back all further subfolders, which are dealt out
+    to all tasks for the next pass. A lopsided tree is thereby listed by the whole cluster.
     """
     root = Location(spark, path)
     if not root.exists():
@@ -42,7 +48,7 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
             name.alias("file_name"),
             F.lit(root.size()).cast("long").alias("size_bytes"),
         )
-    walk = partial(_walk, root.uri, folders_per_task)
+    walk = partial(_walk, root.uri, entries_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     passes = []
     while True:
@@ -52,7 +58,7 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
         if not found.figures["pending"]:
             break
         tasks = min(found.figures["pending"], spark.sparkContext.defaultParallelism)
-        pending = found.frame.where("is_pending").repartition(tasks, "file_path")
+        pending = found.frame.where("is_pending").repartition(tasks)
     return reduce(DataFrame.unionByName, passes).select(
         "file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "size_bytes"
     )
@@ -61,8 +67,8 @@ def list_files(spark: SparkSession, path: str, folders_per_task: int = 256) -> D
 def write_files(files: DataFrame, path: str) -> None:
     """Put each row's ``raw_bytes`` at its ``file_path`` below a folder.
 
-    A file appears only when it is complete, so the folder can be watched by a stream. Files that
-    are already there are left as they are, which also makes a retried task harmless.
+    A file appears only when it is complete, so the folder can be watched by a stream. A file that
+    already has these bytes is left as it is, which also makes a retried task harmless.
     """
     with Location(files.sparkSession, path).workbench() as drafts:
         contents = files.select("file_path", "raw_bytes")
@@ -72,8 +78,9 @@ def write_files(files: DataFrame, path: str) -> None:
 def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a file or tree to another folder or file system that the executors can reach.
 
-    Returns the source's manifest with ``copied``, which is false for a file that the target had
-    already. Files are streamed and appear whole, so a stopped copy can just be run again.
+    Returns the source's manifest with ``copied``, which is false for a file whose bytes the target
+    had already. A differing file is replaced. Files are streamed and appear whole, so a stopped
+    copy can just be run again.
     """
     manifest = list_files(spark, source)
     origin = Location(spark, source)
@@ -88,27 +95,40 @@ def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
 def _walk(
     root_uri: str, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def entries(paths: list[str], sizes: list[int], is_pending: bool) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"file_path": paths, "size_bytes": sizes, "is_pending": [is_pending] * len(paths)}
-        )
-
-    store, root = fs.FileSystem.from_uri(root_uri)
-    for batch in batches:
-        queue = deque(batch["file_path"].to_pylist())
-        while queue:
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    entries = _descend(*fs.FileSystem.from_uri(root_uri), folders, budget)
+    while page := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield pa.record_batch([*map(list, zip(*page))], ["file_path", "size_bytes", "is_pending"])
+
+
+def _descend(
+    store: fs.FileSystem, root: str, folders: Iterator[str], budget: int
+) -> Iterator[tuple[str, int, bool]]:
+    """The files in some folders and, while the budget lasts, below; then the unopened folders."""
+    for given in folders:
+        queue = deque([given])
+        while queue and (budget > 0 or queue[0] == given):
             folder = queue.popleft()
-            children = store.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-            named = [(posixpath.join(folder, child.base_name), child) for child in children]
-            sizes = {name: child.size for name, child in named if child.is_file}
-            folders = [name for name, child in named if child.type == fs.FileType.Directory]
-            kept, handed_back = folders[:budget], folders[budget:]
-            queue.extend(kept)
-            budget -= len(kept)
-            if sizes:
-                yield entries(list(sizes), list(sizes.values()), is_pending=False)
-            if handed_back:
-                yield entries(handed_back, [0] * len(handed_back), is_pending=True)
+            for name, size in _children(store, posixpath.join(root, folder)):
+                budget -= 1
+                if size is None and budget > 0:
+                    queue.append(posixpath.join(folder, name))
+                else:
+                    yield posixpath.join(folder, name), size or 0, size is None
+        yield from ((folder, 0, True) for folder in queue)
+
+
+def _children(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Names and sizes, with None for a folder. Only a mounted file system is read page by page."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+    else:
+        for child in store.get_file_info(fs.FileSelector(folder)):
+            if child.type in (fs.FileType.File, fs.FileType.Directory):
+                yield child.base_name, child.size if child.is_file else None
 
 
 def _place(drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,15 +155,22 @@ def _copy(
 def _create(
     store: fs.FileSystem, drafts: str, name: str, open_content: Callable[[], pa.NativeFile]
 ) -> bool:
-    """Write a file below the folder that holds ``drafts``, unless it exists; tell which it was."""
+    """Write a file below the folder that holds ``drafts``, unless an equal one is there."""
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} is not a path below the folder")
     target = posixpath.join(posixpath.dirname(drafts), name)
     if store.get_file_info(target).is_file:
-        return False
+        with open_content() as content, store.open_input_file(target) as present:
+            if _same_bytes(content, present):
+                return False
     draft = posixpath.join(drafts, uuid.uuid4().hex)
     with open_content() as content, store.open_output_stream(draft, compression=None) as output:
         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
     store.create_dir(posixpath.dirname(target))
     store.move(draft, target)
     return True
+
+
+def _same_bytes(one: pa.NativeFile, other: pa.NativeFile) -> bool:
+    blocks = iter(partial(one.read, _COPY_BUFFER_BYTES), b"")
+    return one.size() == other.size() and all(other.read(len(block)) == block for block in blocks)

@@ -47,6 +47,11 @@ class Location:
         """The path as a glob pattern that matches only itself, which is what readers expect."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
 
+    @property
+    def pattern(self) -> str:
+        """As ``literal``, but with a wildcard, so that Spark lists it without special cases."""
+        return self.literal + "{}"
+
     @property
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
@@ -71,6 +76,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def matches(self) -> list[Location]:
+        """This path if it exists, and otherwise whatever it matches as a glob pattern."""
+        if self.exists():
+            return [self]
+        found = self._files.globStatus(self._path) or ()
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
     def last_child(self, pattern: str) -> Location | None:
         """The child with the greatest name among those that match a glob pattern."""
         matches = self._files.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.values import as_text, required
 from cellworks.plans.settings import defaulting
+from cellworks.plans.sizing import checkpoint_sized
+from cellworks.sources.files import list_files
 from cellworks.sources.filesystem import Location
+from cellworks.sources.raw_lines import read_raw_lines
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LISTING_TASKS_PER_CORE = 4
@@ -22,6 +27,12 @@ _TREE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Spark's reader unpacks files with these endings, and skips what looks like an unfinished upload.
+_PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)\z"
+_UPLOAD_NAME = r"\._COPYING_(/|\z)"
+_HIDDEN_NAME = r"(\A|/)[_.]"
+_JOURNAL = "file_path STRING, size_bytes BIGINT"
+
 # The low bits of Spark's increasing id number the rows within a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -32,28 +43,80 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
     """One row ``(file_path, line)`` per line of a file, or of the files at any depth in a folder.
 
     Lines end at LF, CRLF or CR. A leading byte order mark is dropped and ill-formed UTF-8 is
-    repaired. Paths with a segment that starts with ``_`` or ``.`` are skipped. ``file_path`` is
-    relative to the folder. Large files are split over tasks, and a missing path is an error.
+    repaired. Only paths with a segment that starts with ``_`` or ``.`` are skipped, and endings
+    such as ``.gz`` mean something only with ``decompress``. ``file_path`` is relative to the
+    folder. Large files are split over tasks. A path that does not exist is tried as a glob pattern.
+
+    Raises:
+        FileNotFoundError: nothing is at the path or matches it.
     """
-    root = Location(spark, path)
+    given = Location(spark, path)
+    roots = given.matches()
+    if not roots:
+        raise FileNotFoundError(f"{given} does not exist")
     with defaulting(spark, listing_settings(spark)):
-        return _as_lines(spark.read.options(**_TREE_OPTIONS).text(str(root)), root)
+        files = spark.read.options(**_TREE_OPTIONS).text([*map(_as_plain_folder, roots)])
+    parts = [_as_lines(files.where(_is_read_by_spark(decompress)), given)]
+    for root in roots:
+        special = _special_files(root, decompress)
+        if not special.isEmpty():
+            parts.append(read_raw_lines(special, root.parent if root.is_file() else root))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_lines``, for a folder that ``write_lines`` made. The path is never a pattern."""
+    root = Location(spark, path)
+    return _as_lines(spark.read.options(**_TREE_OPTIONS).text(root.literal), root)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_lines``, as a stream of the files that appear in a folder, however old they are.
+class WatchedTree:
+    """The lines of the files that appear, each complete, in a folder, however old they are.
 
-    A stream lists files for as long as it runs, so keep ``listing_settings`` in force meanwhile.
+    Spark's file stream finds the files with ordinary names. The few that it would skip or unpack
+    are entered in a journal below ``progress_path``, which is streamed alongside.
     """
-    root = Location(spark, path)
-    reader = spark.readStream.options(**_TREE_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(str(root)), root)
+
+    def __init__(
+        self, spark: SparkSession, path: str, progress_path: str, decompress: bool = False
+    ):
+        self._root = Location(spark, path)
+        self._journal = Location(spark, progress_path) / "special-files"
+        self._decompress = decompress
+
+    def lines(self, files_per_batch: int | None = None) -> DataFrame:
+        """As ``read_lines``, as a stream. Keep ``listing_settings`` in force while it runs."""
+        self.refresh()
+        options = {"maxFileAge": ANY_FILE_AGE}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
+        spark = self._root.spark
+        files = spark.readStream.options(**_TREE_OPTIONS, **options).text(
+            _as_plain_folder(self._root)
+        )
+        journal = spark.readStream.load(self._journal.literal, "parquet", _JOURNAL, **options)
+        ordinary = _as_lines(files.where(_is_read_by_spark(self._decompress)), self._root)
+        return ordinary.unionByName(read_raw_lines(journal, self._root))
+
+    def refresh(self) -> None:
+        """Enter new files with special names. Call this now and then while a stream keeps going."""
+        new = _special_files(self._root, self._decompress)
+        if self._journal.exists():
+            entered = self._root.spark.read.schema(_JOURNAL).parquet(self._journal.literal)
+            new = new.join(entered, "file_path", "left_anti")
+        entries = checkpoint_sized(new)
+        if entries.rows or not self._journal.exists():
+            entries.frame.write.parquet(str(self._journal), mode="append")
+
+
+def guard_first_line(line: Column, opens_file: Column) -> Column:
+    """Readers drop a mark at the start of a file, so a first line that begins with one gets two."""
+    is_at_risk = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.concat(F.when(is_at_risk, BYTE_ORDER_MARK).otherwise(""), line)
 
 
 def write_lines(frame: DataFrame, column: str, path: str) -> None:
@@ -65,11 +128,9 @@ def write_lines(frame: DataFrame, column: str, path: str) -> None:
         FileExistsError: the path is taken. What is there stays untouched.
     """
     line = required(F.col(column), "Cannot write a null line")
-    # Readers drop a mark at the start of a file, so a first line that begins with one gets two.
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    guard = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     with Location(frame.sparkSession, path).creating() as draft:
-        frame.select(F.concat(guard, line)).write.text(str(draft))
+        frame.select(guard_first_line(line, opens_file)).write.text(str(draft))
 
 
 def write_lines_if_absent(frame: DataFrame, column: str, path: str) -> bool:
@@ -90,7 +151,26 @@ def write_key_values(frame: DataFrame, key: str, value: str, path: str) -> None:
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     """The text columns ``key`` and ``value`` of lines that are split at their first tab."""
     fields = F.split("line", "\t", 2)
-    return read_lines(spark, path).select(fields[0].alias("key"), F.get(fields, 1).alias("value"))
+    lines = read_written_lines(spark, path)
+    return lines.select(fields[0].alias("key"), F.get(fields, 1).alias("value"))
+
+
+def _as_plain_folder(root: Location) -> str:
+    """A path under which Spark lists the files, and does not take them from a stream's log."""
+    return root.pattern if (root / "_spark_metadata").exists() else root.literal
+
+
+def _is_read_by_spark(decompress: bool) -> Column:
+    """A test on the file name alone, so that Spark never opens the other files."""
+    return F.lit(True) if decompress else ~F.col("_metadata.file_name").rlike(_PACKED_NAME)
+
+
+def _special_files(root: Location, decompress: bool) -> DataFrame:
+    """The visible files that Spark's reader leaves out."""
+    name = F.col("file_path")
+    is_special = name.rlike(_UPLOAD_NAME) | (name.rlike(_PACKED_NAME) & F.lit(not decompress))
+    manifest = list_files(root.spark, str(root))
+    return manifest.where(is_special & ~name.rlike(_HIDDEN_NAME)).select("file_path", "size_bytes")
 
 
 def _as_lines(files: DataFrame, root: Location) -> DataFrame:

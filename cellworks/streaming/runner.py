@@ -88,7 +88,7 @@ class StreamRun:
                 )
 
         table.create_if_absent()
-        resumes = Location(table.spark, self.progress_path).child_names()
+        resumes = Location(table.spark, f"{self.progress_path}/offsets").exists()
         if table.newest_ts() is not None and not resumes:
             raise FileExistsError(f"{table.name} is not empty, and there is no progress to resume")
         return self.for_each_batch(totals, store)

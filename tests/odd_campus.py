@@ -34,6 +34,7 @@ COLUMNS = [
 FILE_NAMES = [
     "a.txt", "_a", ".a", "_k=v", "k=v:w", "a b+%20#?", "[1]{2}*", "文", "a\\b", "_metadata"
 ]
+MISLEADING_PATHS = ["x/y._COPYING_", "z._COPYING_/n", "x/n.gz", "n.ZST", "_spark_metadata/n.txt"]
 FILE_PARTS = [b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\xfe", b"\xe6\x95", b"ab", "甲乙".encode()]
 
 TIME = pa.timestamp("us", "UTC")
@@ -137,7 +138,8 @@ def _tables(rng):
             [
                 (p, instant(), b"".join(rng.choices(FILE_PARTS, k=rng.randint(0, 6))))
                 for p in sorted(paths)
-            ],
+            ]
+            + [(p, datetime.now(timezone.utc), b"".join(FILE_PARTS)) for p in MISLEADING_PATHS],
         ),
         "documents": ({"doc_id": LONG, "text": TEXT}, [(n, maybe(t)) for n, t in enumerate(lines)]),
         "lexicon": (

@@ -1,9 +1,16 @@
+import gzip
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cellworks.jobs.files import count_words_per_folder, merge_text_files
+from cellworks.sources import files
 from cellworks.sources.files import copy_files, list_files, write_files
-from cellworks.sources.text import read_lines, write_lines_if_absent
+from cellworks.sources.filesystem import Location
+from cellworks.sources.raw_lines import read_raw_lines
+from cellworks.sources.text import read_lines, read_written_lines, write_lines_if_absent
 from tests.support import dictionary, frame, lay_out, rows, texts
 
 ROOT = "_the root %20 文"
@@ -49,10 +56,52 @@ def test_a_single_file_and_a_pattern_can_be_read(spark, tree):
     ) == rows(read_lines(spark, f"{tree}/0*")) == [("z", "x")]
 
 
-@pytest.mark.parametrize("folders_per_task", [0, 1, 100])
-def test_listing_filters_nothing(spark, tree, folders_per_task):
+@pytest.mark.parametrize("entries_per_task", [0, 9, 100])
+def test_listing_filters_nothing(spark, tree, entries_per_task):
     expected = sorted((path, path.split("/")[-1], len(content)) for path, content in TREE.items())
-    assert rows(list_files(spark, tree, folders_per_task)) == expected
+    assert rows(list_files(spark, tree, entries_per_task)) == expected
+
+
+def test_names_do_not_decide_how_a_file_is_read(spark, tmp_path):
+    names = ["a/y.txt._COPYING_", "b._COPYING_/n", "a/n.gz", "n.BZ2", "plain"]
+    hidden = ["_spark_metadata/0", "a/_n.gz", ".b/n._COPYING_"]
+    root = lay_out(tmp_path / "t,[1]", dict.fromkeys(names + hidden, b"\xef\xbb\xbfx\r\ny"))
+    assert rows(read_lines(spark, root)) == sorted((name, line) for name in names for line in "xy")
+    assert rows(read_lines(spark, f"{root}/a/n.gz")) == [("n.gz", "x"), ("n.gz", "y")]
+
+
+def test_files_are_unpacked_on_request(spark, tmp_path):
+    root = lay_out(tmp_path, {"a.gz": gzip.compress(b"x"), "b._COPYING_": b"y"})
+    assert rows(read_lines(spark, root, decompress=True)) == [("a.gz", "x"), ("b._COPYING_", "y")]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 1000])
+def test_chunks_of_any_size_give_the_same_lines(spark, tree, chunk_bytes):
+    visible = list_files(spark, tree).where(~F.col("file_path").rlike("(^|/)[_.]"))
+    lines = read_raw_lines(visible, Location(spark, tree), chunk_bytes)
+    assert rows(lines) == rows(read_lines(spark, tree))
+
+
+def test_a_path_that_looks_like_a_pattern_is_taken_literally(spark, tmp_path):
+    lay_out(tmp_path, {"c[1]/a": b"mine", "c1/a": b"other", "c2/a": b"other"})
+    for reader in (read_lines, read_written_lines):
+        assert rows(reader(spark, f"{tmp_path}/c[1]")) == [("a", "mine")]
+    with pytest.raises(AnalysisException):
+        read_written_lines(spark, f"{tmp_path}/c[2]")
+
+
+def test_few_folders_with_many_files_are_listed_by_several_tasks(spark, tmp_path):
+    root = lay_out(tmp_path, {f"{n % 5}/{n}": b"" for n in range(3000)})
+    listed = list_files(spark, root).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in listed.groupBy("task").count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) <= 1200
+
+
+def test_a_huge_folder_comes_out_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_BATCH", 100)
+    lay_out(tmp_path, {str(n): b"" for n in range(250)})
+    batches = files._walk(tmp_path.as_uri(), 10, [pa.record_batch({"file_path": [""]})])
+    assert [len(batch) for batch in batches] == [100, 100, 50]
 
 
 def test_listing_a_file_gives_that_file(spark, tree):
@@ -67,11 +116,11 @@ def test_empty_and_missing_paths_are_reported(spark, tmp_path, reader):
         reader(spark, str(tmp_path / "missing"))
 
 
-def test_a_copy_is_exact_and_spares_existing_files(spark, tree, tmp_path):
-    target = lay_out(tmp_path / "copy", {"a.txt": b"mine"})
-    report = copy_files(spark, tree, target)
-    assert rows(report.where("NOT copied").select("file_path")) == [("a.txt",)]
-    assert contents(tmp_path / "copy") == {**TREE, "a.txt": b"mine"}
+def test_a_copy_replaces_what_differs_and_spares_the_rest(spark, tree, tmp_path):
+    present = {"a.txt": b"x\r\n", "007/z": b"y", "_meta": TREE["_meta"], "own": b"mine"}
+    report = copy_files(spark, tree, lay_out(tmp_path / "copy", present))
+    assert rows(report.where("NOT copied").select("file_path")) == [("_meta",)]
+    assert contents(tmp_path / "copy") == {**TREE, "own": b"mine"}
 
 
 def test_a_single_file_is_copied_into_the_folder(spark, tree, tmp_path):
@@ -127,3 +176,11 @@ def test_merging_loses_no_line_and_touches_nothing_else(spark, tree, tmp_path):
     with pytest.raises(FileExistsError):
         merge_text_files(spark, tree, str(output))
     assert contents(output) == before and contents(tmp_path / ROOT) == TREE
+
+
+def test_merging_keeps_a_mark_that_belongs_to_the_first_line(spark, tmp_path):
+    marked = "\N{BOM}\N{BOM}a\n\N{BOM}b\nc".encode()
+    root = lay_out(tmp_path / "in", {"x/1": marked, "y/1": marked, "z/1": b"c\n" + marked})
+    merge_text_files(spark, root, str(tmp_path / "out"))
+    merged = read_lines(spark, str(tmp_path / "out"))
+    assert rows(merged.select("line")) == rows(read_lines(spark, root).select("line"))

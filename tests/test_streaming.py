@@ -11,7 +11,7 @@ from cellworks.operators.puts import PUT_SCHEMA
 from cellworks.queries.campus import CITY, SCHEMAS
 from cellworks.sources.datasets import Dataset
 from cellworks.sources.tables import CellTable
-from cellworks.sources.text import stream_lines
+from cellworks.sources.text import WatchedTree
 from cellworks.streaming import puts, text
 from cellworks.streaming.runner import StreamRun, stream_parquet
 from tests.support import cells, cities, dictionary, entries, frame, lay_out, rows
@@ -95,20 +95,21 @@ def test_a_new_count_refuses_a_table_that_is_in_use(spark, table, run, tmp_path)
         )
 
 
-def test_files_are_ingested_once_however_old(spark, run, tmp_path):
+def test_files_are_ingested_once_whatever_their_age_and_name(spark, run, tmp_path):
     watched, stored = tmp_path / "watched", str(tmp_path / "lines")
-    lay_out(watched, {"new": b"a\r\n\n", "_skipped": b"x"})
-    text.ingest_lines(stream_lines(spark, str(watched)), stored, run).awaitTermination()
-    lay_out(watched, {"sub/old +": b"a", "sub/other": b"b"})
+    tree = WatchedTree(spark, str(watched), run.progress_path)
+    lay_out(watched, {"new": b"a\r\n\n", "plain.gz": b"c", "_spark_metadata/0": b"x"})
+    text.ingest_lines(tree.lines(), stored, run).awaitTermination()
+    lay_out(watched, {"sub/old +": b"a", "sub/other": b"b", "sub/x._COPYING_": b"d"})
     os.utime(watched / "sub/old +", (1000, 1000))
-    text.ingest_lines(
-        stream_lines(spark, str(watched), files_per_batch=1), stored, run
-    ).awaitTermination()
+    text.ingest_lines(tree.lines(files_per_batch=1), stored, run).awaitTermination()
     assert rows(text.read_ingested_lines(spark, stored)) == [
         ("new", ""),
         ("new", "a"),
+        ("plain.gz", "c"),
         ("sub/old +", "a"),
         ("sub/other", "b"),
+        ("sub/x._COPYING_", "d"),
     ]
 
 
