@@ -1,11 +1,12 @@
 """Word counts under the looser rules of older fine-grained segmenters.
 
-Count tables written by such a segmenter differ from ours in four known ways, which are reproduced
+Count tables written by such a segmenter differ from ours in five known ways, which are reproduced
 here so that new counts can be added to those tables:
 
 * only a to z are letters;
 * a mixed token keeps trailing connectors, so ``c++`` and ``end.`` are tokens;
 * any number of points and commas may stand between the digits of a number;
+* dictionary words may mix letters or digits with Chinese, as ``t恤`` does;
 * after a short word nested in a longer one, the characters up to the next word are emitted singly.
 
 The rules follow published behaviour and have not been compared with the output of a particular
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from cellworks.functions.text import CONNECTORS, UNSPACED, Matches, Spelling
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
+from cellworks.operators.mixed_terms import MixedTerms
 from cellworks.operators.tokens import locate_tokens
 
 CLASSIC = Spelling(
@@ -32,9 +34,9 @@ CLASSIC = Spelling(
 
 def classic_word_count(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     """The occurrences (``cnt``) of every token (``word``) under the classic rules."""
-    tokens = locate_tokens(
-        distinct_texts(frame, text), text, dictionary, TEXT_WITH_COPIES, CLASSIC
-    )
+    texts = distinct_texts(frame, text)
+    mixed = MixedTerms(dictionary.lexicon.where(F.col("kind") == "word"), CLASSIC)
+    tokens = locate_tokens(texts, text, dictionary, TEXT_WITH_COPIES, CLASSIC)
     end = F.col("start_pos") + F.length("word")
     span = F.struct("start_pos", "word")
     in_order = Window.partitionBy(*TEXT_ID).orderBy("start_pos", F.desc(F.length("word")))
@@ -52,6 +54,7 @@ def classic_word_count(frame: DataFrame, text: str, dictionary: Dictionary) -> D
         )
         .where(~F.col("next").eqNullSafe(span))
         .select("copies", F.explode(F.array_append(singles, F.col("word"))).alias("word"))
+        .unionByName(mixed.find(texts, text, ["copies"]))
         .groupBy("word")
         .agg(F.sum("copies").alias("cnt"))
     )

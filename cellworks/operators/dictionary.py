@@ -69,6 +69,7 @@ class Dictionary:
     """
 
     def __init__(self, lexicon: DataFrame):
+        self.lexicon = lexicon
         usable = F.col("kind").isin("word", "unit") & F.col("term").rlike(rf"\A{RUN}\z")
         entry_bytes = F.octet_length("term").cast("long") + ENTRY_OVERHEAD_BYTES
         terms = checkpoint_sized(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import PAYLOAD
-from cellworks.functions.text import ASCII, LATIN, NO_ALPHABET, NUMERALS
+from cellworks.functions.text import ASCII, LATIN, NO_ALPHABET, NUMERALS, UNSPACED
 from cellworks.jobs.index import build_index
 from cellworks.jobs.word_count import add_counts, store_counts
 from cellworks.operators import counts, segmentation, sketches
@@ -14,11 +14,15 @@ from cellworks.operators.classic import classic_word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.index import cells_to_entries
 from cellworks.operators.lines import LINE_KEY
+from cellworks.operators.mixed_terms import MixedTerms
 from cellworks.operators.rows import rows_having
 from cellworks.operators.tokens import locate_tokens, tokenize
 from cellworks.plans.sizing import spread
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import JULY_1, JUNE_1, Campus, written_before
+from cellworks.queries.campus import JULY_1, JUNE_1, Campus, not_written_before, written_before
+
+# Mixed-script terms that are looked for besides those of the lexicon.
+ADDED_MIXED_TERMS = ["T恤", "A一", "3万", "1分钟"]
 
 _RUNS_OF = """
     numbered AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {lines}),
@@ -79,6 +83,29 @@ def word_count_classic(spark: SparkSession, data_dir: str) -> DataFrame:
     return classic_word_count(campus.read("text_lines"), "line", campus.dictionary())
 
 
+def count_mixed_script_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the terms that mix Latin letters or digits with Chinese, and the files holding them."""
+    campus = Campus(spark, data_dir)
+    added = spark.range(1).select(F.explode(F.lit(ADDED_MIXED_TERMS)))
+    listed = campus.read("lexicon").where(F.col("kind") == "word").select("term")
+    return MixedTerms(listed.union(added)).count(campus.delivered_lines(), "line", "file_id")
+
+
+COUNT_MIXED_SCRIPT_TERMS_SQL = f"""
+    WITH terms AS (
+        SELECT DISTINCT {sql.folded("term")} AS word
+        FROM (SELECT term FROM lexicon WHERE kind = 'word' UNION SELECT unnest({ADDED_MIXED_TERMS}))
+        WHERE regexp_full_match(word, '[{sql.LATIN_LETTERS}0-9{UNSPACED}]+')
+          AND NOT regexp_full_match(word, '[{sql.LATIN_LETTERS}0-9]+|{sql.RUN}')),
+    hits AS (
+        SELECT word, file_id, len([i FOR i IN range(length(text))
+                                   IF substr(text, i + 1, length(word)) = word]) AS n
+        FROM (SELECT file_id, {sql.folded("line")} AS text FROM text_lines)
+        JOIN terms ON contains(text, word))
+    SELECT word, coalesce(sum(n), 0)::BIGINT AS cnt, count(DISTINCT file_id) AS file_count
+    FROM terms LEFT JOIN hits USING (word) GROUP BY word"""
+
+
 def segment_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every dictionary word in unspaced text, and each character that no word covers."""
     campus = Campus(spark, data_dir)
@@ -189,10 +216,10 @@ def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of the text written before June, then add those of the rest to them."""
     campus = Campus(spark, data_dir)
     lines, dictionary = campus.delivered_lines(), campus.dictionary()
-    is_old = written_before(JUNE_1)
+    old, new = lines.where(written_before(JUNE_1)), lines.where(not_written_before(JUNE_1))
     table = campus.new_table("wordcount")
-    store_counts(counts.word_count(lines.where(is_old), "line", dictionary), table, JUNE_1)
-    add_counts(counts.word_count(lines.where(~is_old), "line", dictionary), table, JULY_1)
+    store_counts(counts.word_count(old, "line", dictionary), table, JUNE_1)
+    add_counts(counts.word_count(new, "line", dictionary), table, JULY_1)
     return table.read().select(F.col("row_key").alias("word"), "ts", "value")
 
 

@@ -9,6 +9,7 @@ from cellworks.functions.text import ASCII, LATIN
 from cellworks.operators.classic import classic_word_count
 from cellworks.operators.counts import alphabetic_word_count, sum_by_key, word_count
 from cellworks.operators.dictionary import Dictionary
+from cellworks.operators.mixed_terms import MixedTerms
 from cellworks.operators.tokens import locate_tokens
 from tests import brute_force
 from tests.odd_campus import OTHERS, UNSPACED, random_terms, random_text
@@ -128,6 +129,24 @@ def test_classic_rules(spark):
     assert dict(counts.collect()) == Counter("c c++ 1,.2 1 2 t 数据仓库表 数据 仓 库表".split())
 
 
+def test_classic_rules_match_terms_that_mix_scripts(spark):
+    counts = classic_word_count(texts(spark, ["买t恤", "买t恤"]), "text", dictionary(spark, ["T恤"]))
+    assert dict(counts.collect()) == {"买": 2, "t": 2, "恤": 2, "t恤": 2}
+
+
+def test_mixed_terms_are_found_at_every_position(spark, either_plan):
+    listed = ["T恤", "ｔ恤", "a一a", "卡拉ok厅", "É3万", "9号", "恤", "ok", "t 恤", "", None]
+    lines = ["买t恤 KIT恤", "Ｔ恤", "a一A一a", "拉ok厅 卡拉OK厅 卡拉ok", "é3万" * 3000, "t 恤", None]
+    terms = MixedTerms(frame(spark, zip(listed), "term STRING"))
+    assert rows(terms.count(texts(spark, lines), "text", "id")) == [
+        ("9号", 0, 0),
+        ("a一a", 2, 1),
+        ("t恤", 3, 2),
+        ("é3万", 3000, 1),
+        ("卡拉ok厅", 1, 1),
+    ]
+
+
 def test_classic_rules_agree_with_brute_force(spark):
     rng = random.Random(2)
     lines = [random_text(rng) for _ in range(500)] * 2
