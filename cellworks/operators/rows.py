@@ -24,18 +24,22 @@ def select_columns(cells: DataFrame, columns: Columns) -> DataFrame:
 def to_rows(cells: DataFrame, fields: Fields) -> DataFrame:
     """One row per row key, with the newest value of each column, or null if the row lacks it.
 
-    ``fields`` maps output names to columns. Versions are resolved and pivoted in one aggregate.
+    ``fields`` maps output names to columns. Of all other cells, only the distinct keys are read.
     """
+    return cells.select("row_key").distinct().join(rows_having(cells, fields), "row_key", "left")
 
-    def newest(column: str | ColumnName) -> Column:
-        return F.max(F.when(ColumnName.parse(column).matches(), F.struct("ts", "value")))["value"]
 
-    return cells.groupBy("row_key").agg(*(newest(c).alias(name) for name, c in fields.items()))
+def rows_having(cells: DataFrame, fields: Fields) -> DataFrame:
+    """As ``to_rows``, but only for rows that have one of the columns; no others are read.
+
+    Versions are resolved and pivoted in one aggregate.
+    """
 
+    def newest(column: str | ColumnName) -> Column:
+        return F.max(F.when(ColumnName.parse(column).matches(), F.struct("ts", "value")))["value"]
 
-def rows_having(cells: DataFrame, fields: Fields) -> DataFrame:
-    """As ``to_rows``, but only for rows that have one of the columns; no others are read."""
-    return to_rows(select_columns(cells, fields.values()), fields)
+    requested = select_columns(cells, fields.values())
+    return requested.groupBy("row_key").agg(*(newest(c).alias(name) for name, c in fields.items()))
 
 
 def read_column(cells: DataFrame, column: str | ColumnName) -> DataFrame:

@@ -39,8 +39,9 @@ def lines_with_all_words(
 ) -> DataFrame:
     """For each search, the lines that hold every one of its tokens.
 
-    A line is cut down to the words that anyone searches for. It is then tested only against the
-    searches whose longest word, usually their rarest, it holds, so common words cause no fan-out.
+    A line is cut down to the words that anyone searches for as it is read, and only these are
+    shuffled. It is then tested against the searches whose longest word, usually their rarest, it
+    holds, so common words cause no fan-out.
     """
     phrases = checkpoint_sized(
         tokenize(searches, "phrase", dictionary, ["search_id"])
@@ -51,10 +52,10 @@ def lines_with_all_words(
         )
     )
     wanted = checkpoint_sized(phrases.frame.select(F.explode("required").alias("word")).distinct())
-    tokens = tokenize(distinct_lines(lines), "line", dictionary, LINE_IN_BLOCK)
+    tokens = tokenize(lines, "line", dictionary, LINE_KEY)
     candidates = (
         lookup_join(tokens, wanted, ["word"], "left_semi")
-        .groupBy(*LINE_IN_BLOCK)
+        .groupBy(*LINE_KEY)
         .agg(F.sort_array(F.collect_set("word")).alias("held"))
         .withColumn("word", F.explode("held"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY
 from cellworks.plans.ranking import top_per_group
-from cellworks.plans.skew import by_key_weight
+from cellworks.plans.skew import by_key_weight, find_hot_keys
 
 DEFAULT_MAX_VERSIONS = 3
 
@@ -57,7 +57,25 @@ def thin_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str]
     return by_key_weight(cells.select(*CELL_FIELDS, *precedence), COLUMN_KEY, hot=newest)
 
 
-def rank_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str] = ()) -> DataFrame:
+def thin_for_sorting(cells: DataFrame, max_versions: int, precedence: Sequence[str]) -> DataFrame:
+    """As ``thin_versions``, before a sort, which reads its input once more to choose its ranges.
+
+    If there are hot columns, all cells go through one shuffle in which these are salted. The sort
+    then reads that shuffle's output, so the source is scanned once, apart from a sample of keys.
+    """
+    hot_keys = find_hot_keys(cells, COLUMN_KEY)
+    if not hot_keys:
+        return cells
+    salted = hot_keys.scatter(cells)
+    return rank_versions(salted, max_versions, precedence, (*COLUMN_KEY, "salt")).drop("salt")
+
+
+def rank_versions(
+    cells: DataFrame,
+    max_versions: int,
+    precedence: Sequence[str] = (),
+    within: Sequence[str] = COLUMN_KEY,
+) -> DataFrame:
     """As ``newest_versions``, with each version's ``age``, which is 1 for the newest.
 
     A column's cells meet in one task, so input with hot columns needs ``thin_versions`` first.
@@ -65,7 +83,7 @@ def rank_versions(cells: DataFrame, max_versions: int, precedence: Sequence[str]
     if max_versions < 1:
         raise ValueError(f"At least one version must be kept, not {max_versions}")
     order = [F.desc(name) for name in ("ts", *precedence, "value")]
-    newest_first = Window.partitionBy(*COLUMN_KEY).orderBy(*order)
+    newest_first = Window.partitionBy(*within).orderBy(*order)
     if max_versions > 1:
         loses_tie = F.lag("ts").over(newest_first).eqNullSafe(F.col("ts"))
         cells = cells.withColumn("loses_tie", loses_tie).where(~F.col("loses_tie"))

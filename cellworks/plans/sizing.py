@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cellworks.plans.scratch import new_scratch_path, shared_folder
+from cellworks.plans.scratch import shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -113,19 +113,16 @@ def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def _checkpointed(frame: DataFrame) -> DataFrame:
-    saved = frame.checkpoint()
-    return _rewritten(saved) if estimated_bytes(saved) > _RUNAWAY_ESTIMATE else saved
+    """A checkpoint, which forgets its size estimate once that has run away.
 
-
-def _rewritten(frame: DataFrame) -> DataFrame:
-    """The same rows, read from a written table whose size Spark knows.
-
-    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. In a long
-    loop their digits would double with each step until the arithmetic stalls planning.
+    A checkpoint inherits its plan's estimate, and every join multiplies estimates. In a long loop
+    their digits would double with each step until the arithmetic stalls planning.
     """
-    path = new_scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    saved, spark = frame.checkpoint(), frame.sparkSession
+    if estimated_bytes(saved) <= _RUNAWAY_ESTIMATE:
+        return saved
+    rows, schema = saved._jdf.javaRDD(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def _struct_bytes(part: Callable[[str], Column], kind: StructType) -> Column:

@@ -67,17 +67,22 @@ class HotKeys:
         return frame.join(F.broadcast(self._salts), self._same_key, how)
 
 
+def find_hot_keys(frame: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    """The hot keys, if there are any. Input that one task could take whole is not examined."""
+    if estimated_bytes(frame) <= _rows_per_task(frame) * TYPICAL_ROW_BYTES:
+        return None
+    return HotKeys(frame, on) or None
+
+
 def by_key_weight(
     frame: DataFrame, on: Sequence[str], hot: Transform, rest: Transform = lambda rows: rows
 ) -> DataFrame:
     """Send the rows of hot keys through ``hot`` and all others through ``rest``.
 
     ``rest`` may gather a key's rows in one task, which usually saves it whole shuffles. Only the
-    rows of hot keys pay for the safer plan. Input that one task could take whole is not examined.
+    rows of hot keys pay for the safer plan.
     """
-    if estimated_bytes(frame) <= _rows_per_task(frame) * TYPICAL_ROW_BYTES:
-        return rest(frame)
-    hot_keys = HotKeys(frame, on)
+    hot_keys = find_hot_keys(frame, on)
     if not hot_keys:
         return rest(frame)
     hot_rows, other_rows = hot_keys.split(frame)

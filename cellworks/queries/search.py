@@ -34,7 +34,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each saved search, all lines that hold every one of its words."""
     campus = Campus(spark, data_dir)
     return search.lines_with_all_words(
-        campus.read("text_lines"), campus.read("searches"), campus.dictionary()
+        campus.delivered_lines(), campus.read("searches"), campus.dictionary()
     )
 
 

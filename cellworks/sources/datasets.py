@@ -72,11 +72,21 @@ class Dataset:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
+        self._last_seen = 0
 
     def manifest(self) -> Manifest | None:
-        """The current state, or None if nothing has been published here."""
-        newest = (self.location / _MANIFESTS).last_child("*.json")
-        return Manifest(**json.loads(newest.read_text())) if newest else None
+        """The current state, or None if nothing has been published here.
+
+        The manifests are listed only if another writer has published one since the last look.
+        """
+        newest = self._manifest_file(self._last_seen)
+        if not newest.exists() or self._manifest_file(self._last_seen + 1).exists():
+            newest = (self.location / _MANIFESTS).last_child("*.json")
+        if newest is None:
+            return None
+        current = Manifest(**json.loads(newest.read_text()))
+        self._last_seen = current.number
+        return current
 
     def manifest_for_write(self) -> Manifest | None:
         """As ``manifest``, but refuse a path that holds something other than a dataset."""
@@ -150,7 +160,9 @@ class Dataset:
         number = previous.number + 1 if previous else 1
         filled = {name: figures for name, figures in parts.items() if figures["rows"]}
         manifest = Manifest(number, schema.jsonValue(), filled, settings)
-        (self.location / f"{_MANIFESTS}/{number:012d}.json").write_text(
-            json.dumps(asdict(manifest))
-        )
+        self._manifest_file(number).write_text(json.dumps(asdict(manifest)))
+        self._last_seen = number
         return manifest
+
+    def _manifest_file(self, number: int) -> Location:
+        return self.location / f"{_MANIFESTS}/{number:012d}.json"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -82,6 +84,30 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Yield a list that afterwards holds the rows read by each scan of Parquet files."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def items(sequence):
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def last_statement():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_statement()
+    yield found
+    for number in range(first, last_statement()):
+        metrics = store.executionMetrics(number).mkString(" ")
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", metrics))
+        nodes = items(store.planGraph(number).allNodes())
+        for scan in (node for node in nodes if node.name().startswith("Scan parquet")):
+            (count,) = (m for m in items(scan.metrics()) if m.name() == "number of output rows")
+            found.append(int(values.get(str(count.accumulatorId()), "0").replace(",", "")))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

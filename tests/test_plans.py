@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from cellworks.operators.pairs import count_neighbours
 from cellworks.operators.reads import get_rows
-from cellworks.operators.search import word_postings
+from cellworks.operators.search import lines_with_all_words, word_postings
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import shared_folder
 from cellworks.plans.settings import defaulting, overriding
 from cellworks.plans.sizing import checkpoint_sized, estimated_bytes, spread
 from cellworks.plans.skew import ROWS_PER_TASK_SETTING, HotKeys
 from cellworks.queries import scans, words
-from cellworks.queries.campus import Campus
+from cellworks.queries.campus import JUNE_1, Campus, not_written_before, written_before
 from cellworks.sources.tables import CellTable
-from tests.support import STUDENT, cells, executed_plan, frame, rows
+from tests.support import STUDENT, cells, executed_plan, frame, rows, rows_scanned
 
 
 def test_word_count_scans_once_shuffles_once_and_stays_in_the_jvm(spark, small_dir):
@@ -38,6 +38,39 @@ def test_column_selection_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [Or(" in executed_plan(scans.select_columns(spark, small_dir))
 
 
+@pytest.mark.parametrize("query", [scans.read_student_names, scans.cells_to_rows])
+def test_only_requested_cells_are_read_with_their_values(spark, small_dir, query):
+    plan = executed_plan(query(spark, small_dir))
+    keys, values = sorted(re.findall("FileScan parquet .*", plan), key=len)
+    assert re.match(r"FileScan parquet \[row_key#\d+\]", keys)
+    assert "EqualTo(qualifier,name)" in values and "HashAggregate(keys=[row_key" in plan
+
+
+def test_keyword_search_shuffles_no_text(spark, small_dir):
+    campus = Campus(spark, small_dir)
+    lines, searches = campus.read("text_lines"), campus.read("searches")
+    plan = executed_plan(lines_with_all_words(lines, searches, campus.dictionary()))
+    (below_shuffle,) = re.findall(r" Exchange \w+[pP]artitioning.*\n(.*)", plan)
+    assert "partial_collect_set(word" in below_shuffle
+
+
+def test_time_filters_reach_the_scan(spark, small_dir):
+    lines = Campus(spark, small_dir).delivered_lines()
+    old, new = (lines.where(test(JUNE_1)) for test in (written_before, not_written_before))
+    assert "LessThan(written_at" in executed_plan(old)
+    assert "Or(GreaterThanOrEqual(written_at" in executed_plan(new)
+
+
+def test_a_skewed_load_reads_its_source_twice(spark, tmp_path, large_data_plans):
+    hot = [("guest", "activity", "login", ts % 150, str(ts)) for ts in range(300)]
+    cells(spark, STUDENT + hot).write.parquet(f"{tmp_path}/raw")
+    table = CellTable(spark, f"{tmp_path}/table")
+    with rows_scanned(spark) as scanned:
+        table.replace(spark.read.parquet(f"{tmp_path}/raw"))
+    assert sum(scanned) == 2 * len(STUDENT + hot)
+    assert rows(table.read()) == sorted(STUDENT + hot[-3:])
+
+
 def test_key_filters_pass_through_the_merge_of_parts(spark, tmp_path):
     table = CellTable(spark, str(tmp_path))
     table.upsert(cells(spark, STUDENT))
