@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellworks.operators.sketches import KeyFilter, estimate_vocabulary, frequent_words, split_keys
 from cellworks.queries import indexes, scans, words, writes
 from cellworks.queries import shared_sql as sql
+from cellworks.queries.campus import CITY
 from tests.support import frame, rows, run_sql, table_rows
 
 
@@ -89,4 +90,7 @@ def test_table_estimates_of_the_campus(spark, odd_dir):
     answers = dict(writes.approx_row_membership(spark, odd_dir).collect())
     assert set(answers) == source and all(answers[key] for key in source & target)
     splits = [key for _, key in rows(indexes.approx_index_split_keys(spark, odd_dir))]
+    keys = run_sql(odd_dir, f"FROM {sql.index(CITY)} ORDER BY index_key")["index_key"].to_pylist()
     assert len(splits) == 15 and splits == sorted(splits)
+    for number, key in enumerate(splits, 1):
+        assert abs(keys.index(key) + 1 - number * len(keys) / 16) <= len(keys) / 100 + 1
