@@ -10,8 +10,9 @@ from functools import reduce
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from cellworks.functions.columns import ColumnName, parse_columns
+from cellworks.functions.columns import BINARY_CELLS, TEXT_CELLS, ColumnName, parse_columns
 from cellworks.functions.text import SPELLINGS
 from cellworks.jobs import index as index_jobs
 from cellworks.jobs import tables as table_jobs
@@ -30,12 +31,13 @@ from cellworks.sources.dumps import read_dump
 from cellworks.sources.filesystem import Location
 from cellworks.sources.lexicons import read_lexicon, read_term_list
 from cellworks.sources.tables import CellTable
-from cellworks.sources.text import listing_settings, stream_lines, write_lines
+from cellworks.sources.text import WatchedTree, listing_settings, write_lines
 from cellworks.streaming.puts import maintain_replica
 from cellworks.streaming.runner import StreamRun, stream_parquet
 from cellworks.streaming.text import ingest_lines, maintain_word_counts
 
 Command = Callable[[SparkSession, Namespace], None]
+REFRESH_SECONDS = 60
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -50,13 +52,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files into sorted word<TAB>count lines."""
-    count_to_text(spark, args.input, args.output, _dictionary(spark, args), SPELLINGS[args.letters])
+    dictionary, spelling = _dictionary(spark, args), SPELLINGS[args.letters]
+    count_to_text(spark, args.input, args.output, dictionary, spelling, args.decompress)
 
 
 def count_table(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files and replace a table by the counts."""
-    table = CellTable(spark, args.table)
-    count_to_table(args.input, table, _dictionary(spark, args), SPELLINGS[args.letters], args.ts)
+    table, dictionary = CellTable(spark, args.table), _dictionary(spark, args)
+    count_to_table(args.input, table, dictionary, SPELLINGS[args.letters], args.ts, args.decompress)
+
+
+def create(spark: SparkSession, args: Namespace) -> None:
+    """Create an empty table that accepts only the declared families, unless the table exists."""
+    table = CellTable(spark, args.table, families=args.declaration)
+    table.create_if_absent(BINARY_CELLS if args.binary else TEXT_CELLS)
 
 
 def read(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +92,7 @@ def apply_puts(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of puts to a table and set the invalid ones aside."""
     puts = spark.read.schema(PUT_SCHEMA).parquet(args.puts)
     table, refused = CellTable(spark, args.table), Dataset(spark, args.refused)
-    table_jobs.apply_puts(puts, table, refused, args.families.split(","))
+    table_jobs.apply_puts(puts, table, refused, args.families)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +136,7 @@ def list_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy_files(spark: SparkSession, args: Namespace) -> None:
-    """Upload or download a file tree, leaving files that the target already has."""
+    """Upload or download a file tree, replacing the files that differ in the target."""
     files.copy_files(spark, args.source, args.target)
 
 
@@ -138,24 +147,23 @@ def merge_files(spark: SparkSession, args: Namespace) -> None:
 
 def watch_count(spark: SparkSession, args: Namespace) -> None:
     """Keep a count table current as text files appear in a folder."""
-    lines = stream_lines(spark, args.input, args.files_per_batch)
+    tree = WatchedTree(spark, args.input, args.progress, args.decompress)
     table, dictionary = CellTable(spark, args.table), _dictionary(spark, args)
-    maintain_word_counts(
-        lines, dictionary, table, _run(args), SPELLINGS[args.letters]
-    ).awaitTermination()
+    lines, spelling = tree.lines(args.files_per_batch), SPELLINGS[args.letters]
+    _watch(tree, maintain_word_counts(lines, dictionary, table, _run(args), spelling))
 
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Append the lines of each text file that appears in a folder to a Parquet table."""
-    lines = stream_lines(spark, args.input, args.files_per_batch)
-    ingest_lines(lines, args.output, _run(args)).awaitTermination()
+    tree = WatchedTree(spark, args.input, args.progress, args.decompress)
+    _watch(tree, ingest_lines(tree.lines(args.files_per_batch), args.output, _run(args)))
 
 
 def watch_puts(spark: SparkSession, args: Namespace) -> None:
     """Apply the puts of each Parquet file that appears in a folder to a table."""
     puts = stream_parquet(spark, args.puts, PUT_SCHEMA, args.files_per_batch)
     table, refused = CellTable(spark, args.table), Dataset(spark, args.refused)
-    maintain_replica(puts, table, refused, args.families.split(","), _run(args)).awaitTermination()
+    maintain_replica(puts, table, refused, args.families, _run(args)).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +180,16 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ValueError(f"cellworks.queries has no {name}") from error
 
 
+def _watch(tree: WatchedTree, running: StreamingQuery) -> None:
+    while not running.awaitTermination(REFRESH_SECONDS):
+        tree.refresh()
+
+
+def _parse_declaration(text: str) -> dict[str, int]:
+    items = (item.partition("=") for item in text.split(","))
+    return {family: int(versions or DEFAULT_MAX_VERSIONS) for family, _, versions in items}
+
+
 def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.progress, args.interval)
 
@@ -202,27 +220,31 @@ def _parser() -> argparse.ArgumentParser:
         "column": {"type": _checked(ColumnName.parse), "help": "family:qualifier"},
         "columns": {"type": _checked(parse_columns), "help": "family:qualifier,..."},
         "query": {"type": _checked(_find_query), "help": "such as words.top_words_per_channel"},
+        "declaration": {"type": _checked(_parse_declaration), "help": "family=versions,..."},
         "progress": {"help": "shared folder from which a restarted job resumes"},
         "--lexicon": {**paths, "help": "Parquet table of term and kind"},
         "--words": {**paths, "help": "text file with one word per line"},
         "--units": {**paths, "help": "text file with one measure word per line"},
         "--letters": {"choices": SPELLINGS, "default": "latin"},
+        "--decompress": {**flag, "help": "unpack files with endings such as .gz"},
         "--ts": {"type": int, "help": "stamp in epoch milliseconds; default: now"},
         "--start": {"type": int, "help": "first timestamp to copy"},
         "--end": {"type": int, "help": "first timestamp not to copy"},
         "--max-versions": {"type": int, "default": DEFAULT_MAX_VERSIONS},
         "--binary": {**flag, "help": "keys and values are bytes"},
-        "--families": {"required": True, "help": "the table's families, separated by commas"},
+        "--families": {"type": lambda text: text.split(","), "help": "a,b; default: as declared"},
         "--folder": {"help": "where the index table lies; default: beside the table"},
         "--skip-incomplete": {**flag, "help": "skip rows that lack one of the columns"},
         "--replace": {**flag, "help": "drop the entries of former values"},
         "--interval": {"help": 'such as "1 minute"; default: catch up and end'},
         "--files-per-batch": {"type": int},
     }
-    tokens, stream = "--lexicon --words --units --letters", "progress --interval --files-per-batch"
+    tokens = "--lexicon --words --units --letters --decompress"
+    stream = "progress --interval --files-per-batch"
     usage: dict[Command, str] = {
         count: f"input output {tokens}",
         count_table: f"input table --ts {tokens}",
+        create: "table declaration --binary",
         read: "table column output",
         load: "source table --max-versions",
         copy: "source target --start --end",
@@ -236,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
         copy_files: "source target",
         merge_files: "root output",
         watch_count: f"input table {stream} {tokens}",
-        watch_files: f"input output {stream}",
+        watch_files: f"input output {stream} --decompress",
         watch_puts: f"puts table refused --families {stream}",
         query: "query data_dir output",
     }

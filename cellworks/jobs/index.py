@@ -1,14 +1,14 @@
-"""Building, repairing and maintaining stored secondary indexes."""
+"""Building and repairing stored secondary indexes, and archiving the rows that they cover."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.functions.columns import Columns
+from cellworks.functions.columns import PAYLOAD, Columns
 from cellworks.operators.index import (
     OnMissing,
     cells_to_entries,
@@ -16,22 +16,18 @@ from cellworks.operators.index import (
     index_changes,
     index_entries,
     index_table_name,
-    possible_sources,
 )
-from cellworks.operators.puts import accepted_cells
-from cellworks.operators.rows import select_columns
 from cellworks.operators.versions import in_time_range
-from cellworks.plans.joins import narrow_scan
-from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.plans.joins import lookup_join
+from cellworks.plans.sizing import checkpoint_sized
 from cellworks.sources.tables import CellTable
 
 
 def index_table(source: CellTable, columns: Columns, folder: str | None = None) -> CellTable:
     """The single-version table for an index on ``columns``, in ``folder`` or beside the source."""
     name = quote(index_table_name(source.name, columns), safe="")
-    return CellTable(
-        source.spark, f"{folder or source.dataset.location.parent}/{name}", max_versions=1
-    )
+    path = f"{folder or source.dataset.location.parent}/{name}"
+    return CellTable(source.spark, path, families={PAYLOAD.family: 1})
 
 
 def build_index(
@@ -67,54 +63,37 @@ def audit_index(source: CellTable, columns: Columns, index: CellTable) -> DataFr
     )
 
 
-def repair(source: CellTable, columns: Columns, index: CellTable) -> DataFrame:
-    """Write only the changes that an audit finds, and return them."""
+def repair(
+    source: CellTable, columns: Columns, index: CellTable, ts: int | None = None
+) -> DataFrame:
+    """Write only the changes that an audit finds, stamped with ``ts`` or the clock; return them."""
     changes = checkpoint_sized(audit_index(source, columns, index))
     if changes.rows:
         entries = changes.frame.select("index_key", F.col("new_source_key").alias("source_key"))
-        index.apply_changes(entries_to_cells(entries, index.next_ts()))
+        index.apply_changes(entries_to_cells(entries, index.next_ts() if ts is None else ts))
     return changes.frame
 
 
-def apply_puts_with_index(
-    puts: DataFrame, table: CellTable, columns: Columns, index: CellTable, families: Collection[str]
+def archive_rows(
+    source: CellTable,
+    archive: CellTable,
+    before: int,
+    indexes: Mapping[str, CellTable],
+    ts: int | None = None,
 ) -> None:
-    """Apply the valid puts to a table and write just the index entries that they change.
+    """Move the rows that have no cell from ``before`` onwards, with all versions, to an archive.
 
-    The index is written first. If the job fails before the table is written too, a repeat finds
-    the same changes again, whereas the other order would forget which entries had gone stale.
+    ``indexes`` maps column lists to the source's index tables, which are corrected afterwards.
+    A row leaves the source only once the archive holds it, and a repeat finishes a stopped run.
     """
-    cells = accepted_cells(puts, families)
-    touched = checkpoint_sized(select_columns(cells, columns).select("row_key").distinct())
-    if touched.rows:
-        preview = select_columns(table.preview_logged(cells), columns)
-        entries = _changed_entries(preview, touched, columns)
-        index.apply_changes(entries_to_cells(entries, index.next_ts()))
-    table.upsert_logged(cells)
-
-
-def _changed_entries(preview: DataFrame, touched: Sized, columns: Columns) -> DataFrame:
-    """The new target, null for none, of each key that a touched row gave up or took.
-
-    An untouched row may give the same key; it takes over when the other leaves.
-    """
-
-    def cells_of(rows: Sized) -> DataFrame:
-        nearby = narrow_scan(preview, "row_key", rows, "row_key")
-        return nearby.join(rows.join_side(), "row_key", "left_semi")
-
-    def entries(cells: DataFrame) -> DataFrame:
-        return index_entries(cells, columns, on_missing="skip")
-
-    after = checkpoint_sized(cells_of(touched)).frame
-    before = after.withColumn("value", F.col("old_value")).dropna(subset="value")
-    changes = checkpoint_sized(index_changes(entries(before), entries(after)))
-    claims = changes.frame.select("index_key", F.col("new_source_key").alias("source_key"))
-    rivals = checkpoint_sized(
-        possible_sources(changes.frame).join(touched.join_side(), "row_key", "left_anti")
-    )
-    if not rivals.rows:
-        return claims
-    rival_claims = entries(cells_of(rivals)).join(changes.join_side(), "index_key", "left_semi")
-    winner = F.max("source_key").alias("source_key")
-    return claims.unionByName(rival_claims).groupBy("index_key").agg(winner)
+    cells = source.read()
+    last_writes = cells.groupBy("row_key").agg(F.max("ts").alias("ts"))
+    inactive = checkpoint_sized(in_time_range(last_writes, end=before).select("row_key"))
+    archive.create_if_absent(cells.schema.toDDL())
+    if archive.max_versions() < source.max_versions():
+        raise ValueError(f"{archive.name} keeps fewer versions than {source.name}")
+    if inactive.rows:
+        archive.upsert(lookup_join(cells, inactive, ["row_key"], "left_semi"), per_column="few")
+        source.delete_rows(inactive)
+    for columns, index in indexes.items():
+        repair(source, columns, index, ts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellworks.functions.columns import CELL_FIELDS
 from cellworks.functions.values import now_millis
 from cellworks.operators.profile import unmatched_cells
-from cellworks.operators.puts import accepted_cells, refused_puts
+from cellworks.operators.puts import accepted_cells, refusal_reason, refused_puts
 from cellworks.operators.rows import Fields, sample_rows, to_cells
 from cellworks.operators.sketches import KeyFilter
 from cellworks.operators.versions import in_time_range, latest_cells
@@ -60,20 +60,31 @@ def load_records(
 
 
 def apply_puts(
-    puts: DataFrame, table: CellTable, refused: Dataset, families: Collection[str]
+    puts: DataFrame, table: CellTable, refused: Dataset, families: Collection[str] | None = None
 ) -> None:
     """Apply the valid puts to a table and set the others aside, whole, in ``refused``.
 
     Applying a put again changes neither of the two, so a failed run can be repeated.
     """
+    families = accepted_families(table, families)
     set_aside(puts, refused, families)
     table.upsert_logged(accepted_cells(puts, families))
 
 
+def accepted_families(table: CellTable, allowed: Collection[str] | None) -> Collection[str]:
+    """The families that a put may name: those that the table declares and the caller allows."""
+    declared = table.families()
+    if declared is None and allowed is None:
+        raise ValueError(f"{table.name} declares no families, so name those to accept")
+    return [family for family in declared or allowed if allowed is None or family in allowed]
+
+
 def set_aside(puts: DataFrame, refused: Dataset, families: Collection[str]) -> None:
     """Add the invalid puts that it does not hold yet to the dataset ``refused``."""
     invalid = refused_puts(puts, families)
     if refused.manifest():
+        if puts.where(refusal_reason(families).isNotNull()).isEmpty():
+            return
         invalid = invalid.join(refused.read().select("put_id"), "put_id", "left_anti")
     refused.append(invalid)
 

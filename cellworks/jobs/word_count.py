@@ -23,9 +23,10 @@ def count_to_text(
     output_path: str,
     dictionary: Dictionary,
     spelling: Spelling = LATIN,
+    decompress: bool = False,
 ) -> None:
     """Write ``word<TAB>count`` lines in word order. Fails if the output path exists."""
-    counts = _count_files(spark, input_path, dictionary, spelling)
+    counts = _count_lines(read_lines(spark, input_path, decompress), dictionary, spelling)
     write_key_values(counts, "word", "cnt", output_path)
 
 
@@ -35,14 +36,17 @@ def count_to_table(
     dictionary: Dictionary,
     spelling: Spelling = LATIN,
     ts: int | None = None,
+    decompress: bool = False,
 ) -> None:
     """Replace a table by the counts. If the job fails, the old table stays as it was."""
-    store_counts(_count_files(table.spark, input_path, dictionary, spelling), table, ts)
+    lines = read_lines(table.spark, input_path, decompress)
+    store_counts(_count_lines(lines, dictionary, spelling), table, ts)
 
 
 def store_counts(counts: DataFrame, table: CellTable, ts: int | None = None) -> None:
-    """Replace a table by ``counts``, stamped with ``ts`` or the clock."""
-    table.replace(counts_to_cells(counts, now_millis() if ts is None else ts), per_column="one")
+    """Replace a table by ``counts``, stamped with ``ts`` or the clock, as its only family."""
+    cells = counts_to_cells(counts, now_millis() if ts is None else ts)
+    table.replace(cells, per_column="one", families={PAYLOAD.family: table.max_versions()})
 
 
 def add_counts(counts: DataFrame, table: CellTable, ts: int) -> None:
@@ -64,8 +68,5 @@ def add_counts(counts: DataFrame, table: CellTable, ts: int) -> None:
     table.upsert(counts_to_cells(counts, ts), per_column="one")
 
 
-def _count_files(
-    spark: SparkSession, path: str, dictionary: Dictionary, spelling: Spelling
-) -> DataFrame:
-    lines = spread(read_lines(spark, path).select("line"))
-    return word_count(lines, "line", dictionary, spelling=spelling)
+def _count_lines(lines: DataFrame, dictionary: Dictionary, spelling: Spelling) -> DataFrame:
+    return word_count(spread(lines.select("line")), "line", dictionary, spelling=spelling)

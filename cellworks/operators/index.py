@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType
 from cellworks.functions.columns import PAYLOAD, Columns, parse_columns
 from cellworks.functions.values import KEY_SEPARATOR, as_text, index_key, required
 from cellworks.operators.reads import count_in_ranges
-from cellworks.operators.rows import Fields, rows_having, select_columns, to_rows
+from cellworks.operators.rows import Fields, rows_having, select_columns
 from cellworks.plans.joins import fan_out_join, keep_requested, narrow_scan
 from cellworks.plans.sizing import checkpoint_sized
 
@@ -112,17 +112,9 @@ def index_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def possible_sources(index_keys: DataFrame) -> DataFrame:
-    """Every ``row_key`` that could give an ``index_key``: whatever follows an underscore in it."""
-    key = F.col("index_key").cast("binary")
-    separators = F.filter(
-        F.sequence(F.lit(1), F.length(key)),
-        lambda at: F.substring(key, at, F.lit(1)) == F.lit(KEY_SEPARATOR.encode()),
-    )
-    rest = F.substring(key, F.col("separator") + 1, F.length(key))
-    return index_keys.select("index_key", F.explode(separators).alias("separator")).select(
-        "index_key", rest.cast(index_keys.schema["index_key"].dataType).alias("row_key")
-    )
+def key_tail() -> Column:
+    """A row key after its last underscore. Only rows with equal tails can share an index key."""
+    return F.substring_index(F.col("row_key").cast("string"), KEY_SEPARATOR, -1)
 
 
 def look_up(
@@ -146,7 +138,7 @@ def look_up(
     fields = {**by, **fetch}
     nearby = narrow_scan(select_columns(cells, fields.values()), "row_key", pointed_to, "row_key")
     confirmed = (
-        to_rows(keep_requested(nearby, pointed_to, ["row_key"]), fields)
+        rows_having(keep_requested(nearby, pointed_to, ["row_key"]), fields)
         .withColumn("prefix", prefix)
         .join(pointed_to.join_side(), ["row_key", "prefix"], "left_semi")
     )

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import MalformedColumn
-from cellworks.jobs.index import audit_index, build_index, repair
+from cellworks.jobs.index import archive_rows, audit_index, build_index, repair
 from cellworks.operators import index
 from cellworks.operators.sketches import split_keys
 from cellworks.queries import shared_sql as sql
-from cellworks.queries.campus import CITY, EMAIL, JANUARY_1, JULY_1, MAJOR, NAME, Campus
+from cellworks.queries.campus import CITY, EMAIL, JANUARY_1, JULY_1, MAJOR, MARCH_1, NAME, Campus
 from cellworks.sources.tables import CellTable
 
 CITY_AND_NAME = f"{CITY},{NAME}"
@@ -203,6 +203,27 @@ INDEX_PREFIX_COUNTS_SQL = f"""
     GROUP BY request_id"""
 
 
+def archive_inactive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the students not written since March to an archive, and out of the city index."""
+    campus = Campus(spark, data_dir)
+    source, archive = campus.writable_copy("student"), campus.new_table("archive")
+    by_city = build_index(source, CITY, ts=JULY_1)
+    archive_rows(source, archive, MARCH_1, {CITY: by_city}, ts=JULY_1)
+    tables = {"source": source, "archive": archive, "index": by_city}
+    shown = (tables[name].read().select(F.lit(name).alias("table_name"), "*") for name in tables)
+    return reduce(DataFrame.unionByName, shown)
+
+
+_ACTIVE = f"(SELECT row_key FROM student WHERE ts >= {MARCH_1})"
+_ACTIVE_INDEX = sql.index(CITY, f"(SELECT * FROM student WHERE row_key IN {_ACTIVE})")
+
+ARCHIVE_INACTIVE_ROWS_SQL = f"""
+    SELECT if(row_key IN {_ACTIVE}, 'source', 'archive') AS table_name, *
+    FROM {sql.newest("student", 3)}
+    UNION ALL
+    SELECT 'index', * FROM ({sql.as_cells("index_key", "source_key", JULY_1, _ACTIVE_INDEX)})"""
+
+
 def approx_index_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose keys that cut the city index into sixteen even ranges, however skewed the cities."""
     entries = index.index_entries(Campus(spark, data_dir).read("student"), CITY)

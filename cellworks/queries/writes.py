@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.jobs import tables
+from cellworks.jobs.outcome import run_job
 from cellworks.operators.profile import compare_tables
 from cellworks.operators.puts import refused_puts
 from cellworks.operators.versions import merge_cells
@@ -20,8 +21,10 @@ from cellworks.queries.campus import (
     Campus,
 )
 from cellworks.sources.datasets import Dataset
-from cellworks.sources.text import read_lines
+from cellworks.sources.tables import CellTable
+from cellworks.sources.text import read_written_lines
 
+RECORD_FAMILIES = {"information": 3, "score": 1}
 ROSTER_FIELDS = {
     "full_name": NAME,
     "city": CITY,
@@ -116,6 +119,36 @@ def retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 RETAIN_VERSIONS_SQL = f"SELECT * FROM {sql.newest('student', 3)}"
 
 
+def enforce_table_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a table of records that declares two families, and so takes no student's activity.
+
+    Neither a second declaration nor a copy that holds another family changes the table.
+    """
+    campus = Campus(spark, data_dir)
+    path, family = campus.new_path("records"), F.col("family")
+    for families in (RECORD_FAMILIES, {"activity": 1}):
+        CellTable(spark, path, families=families).create_if_absent()
+    records = CellTable(spark, path)
+    records.upsert(campus.read("cstudent").where(family.isin(*RECORD_FAMILIES)))
+    records.upsert(campus.read("student").where(family == "score"))
+    outcome = run_job(tables.copy_newest, campus.table("student"), records)
+    if outcome.error and "Undeclared family" not in str(outcome.error):
+        raise outcome.error
+    return records.read()
+
+
+_RECORD_WRITES = f"""(
+    SELECT *, 1 AS write_no FROM cstudent
+    UNION ALL SELECT *, 2 FROM student WHERE family = 'score'
+    UNION ALL SELECT *, 3 FROM {sql.newest("student")}
+              WHERE NOT EXISTS (FROM student WHERE family NOT IN {tuple(RECORD_FAMILIES)}))"""
+
+ENFORCE_TABLE_FAMILIES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM {sql.newest(_RECORD_WRITES, limit, 'write_no DESC,')} WHERE family = '{family}'"
+    for family, limit in RECORD_FAMILIES.items()
+)
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the student table as it stood at the end of 2024."""
     campus = Campus(spark, data_dir)
@@ -186,7 +219,7 @@ def export_table_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     path = campus.new_path("card_dump")
     tables.export_verified(campus.table("card_cells"), path)
-    return read_lines(spark, path).select("line")
+    return read_written_lines(spark, path).select("line")
 
 
 def _escaped_sql(field: str) -> str:

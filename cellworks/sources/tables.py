@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellworks.functions.columns import CELL_FIELDS, COLUMN_KEY, TEXT_CELLS
-from cellworks.functions.values import now_millis
+from cellworks.functions.values import now_millis, required
 from cellworks.operators.versions import (
     DEFAULT_MAX_VERSIONS,
     latest_cells,
     rank_versions,
-    thin_versions,
+    thin_for_sorting,
 )
-from cellworks.plans.sizing import broadcast_limit
+from cellworks.plans.joins import lookup_join
+from cellworks.plans.sizing import Sized, broadcast_limit
 from cellworks.sources.datasets import Dataset, Manifest, Parts
 
 # Between cells of one column and ts, the later write wins, and among puts the later put.
@@ -28,6 +29,9 @@ PRECEDENCE = ("write_no", "put_id")
 # shuffle that thins out hot columns, and "one" also saves choosing among versions.
 PerColumn = Literal["many", "few", "one"]
 
+# The column families that a table accepts, each with the versions that it keeps per column.
+Families = Mapping[str, int]
+
 _DOMINANT_FACTOR = 4
 _HASH_ROW_BYTES = 16
 
@@ -39,10 +43,14 @@ class CellTable:
     therefore follows the size of the change and not that of the table. A plain Parquet file or
     folder of raw cells can be read as a table too, but not written to.
 
+    A table may declare its families when it is created or replaced. A write that holds a cell of
+    any other family then fails whole. A table without a declaration takes every family.
+
     Args:
         max_versions: the versions to keep per column if the table has to be created or is
             replaced. An upsert keeps the limit that the table already has.
         schema: the schema of plain Parquet input, which saves looking it up in the files.
+        families: the declaration, in place of ``max_versions``, if the table has to be created.
     """
 
     def __init__(
@@ -51,12 +59,14 @@ class CellTable:
         path: str,
         max_versions: int = DEFAULT_MAX_VERSIONS,
         schema: str | None = None,
+        families: Families | None = None,
     ):
         if max_versions < 1:
             raise ValueError(f"A table keeps at least one version, not {max_versions}")
         self.spark = spark
         self.dataset = Dataset(spark, path)
         self._new_limit = max_versions
+        self._new_families = families
         self._raw_schema = schema
 
     @property
@@ -74,6 +84,10 @@ class CellTable:
     def max_versions(self) -> int:
         return self._limit(self.dataset.manifest())
 
+    def families(self) -> Families | None:
+        """The declared families, if any."""
+        return self._settings(self.dataset.manifest())["families"]
+
     def newest_ts(self) -> int | None:
         """The greatest timestamp stored, known without a scan; None for an empty table."""
         manifest = self.dataset.manifest()
@@ -96,45 +110,42 @@ class CellTable:
         manifest = self.dataset.manifest()
         return latest_cells(self._read_raw()) if manifest is None else self._merged(manifest, 1)
 
-    def preview_logged(self, cells: DataFrame) -> DataFrame:
-        """What ``read_latest`` would return after ``upsert_logged(cells)``.
+    def read_contenders(self) -> DataFrame:
+        """Each part's newest cells, with ``PRECEDENCE`` and with a null value for a deletion."""
+        return self.dataset.read().where(F.col("age") == 1).drop("age")
 
-        Each cell also has the ``old_value`` that its column shows now, or null.
-        """
-        manifest = self.dataset.manifest_for_write()
-        version = F.struct("ts", *PRECEDENCE, "value")
-        rows = _stored_form(cells, _write_no(manifest), put_id=F.col("put_id"))
-        stored = self.dataset.read() if manifest else rows.limit(0)
-        return (
-            rows.unionByName(stored.withColumn("old", version), allowMissingColumns=True)
-            .groupBy(*COLUMN_KEY)
-            .agg(F.max(version).alias("new"), F.max("old")["value"].alias("old_value"))
-            .select(*COLUMN_KEY, "new.ts", "new.value", "old_value")
-            .where(F.col("value").isNotNull())
-        )
+    def as_logged(self, cells: DataFrame) -> DataFrame:
+        """Cells in the form of ``read_contenders``, as ``upsert_logged`` would store them now."""
+        settings = self._settings(self.dataset.manifest())
+        return _stored_form(cells, settings, put_id=F.col("put_id")).drop("age")
 
     def create_if_absent(self, schema: str = TEXT_CELLS) -> bool:
-        """Create the table empty, and tell whether it was absent."""
+        """Create the table empty, and tell whether it was absent. An existing one is untouched."""
         if self.dataset.manifest_for_write():
             return False
-        rows = _stored_form(self.spark.createDataFrame([], schema), write_no=0)
-        settings = {"max_versions": self._new_limit, "write_no": 0}
+        settings = self._settings(None)
+        rows = _stored_form(self.spark.createDataFrame([], schema), settings)
         self.dataset.publish(None, rows.schema, {}, settings)
         return True
 
-    def replace(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
-        """Make ``cells`` the whole table. The old content stays readable until this succeeds."""
+    def replace(
+        self, cells: DataFrame, per_column: PerColumn = "many", families: Families | None = None
+    ) -> None:
+        """Make ``cells`` the whole table. The old content stays readable until this succeeds.
+
+        Declared families stay, unless ``families`` declares others.
+        """
         previous = self.dataset.manifest_for_write()
-        rows = _stored_form(cells, write_no=1)
-        parts = self._write(rows, self._new_limit, per_column)
-        settings = {"max_versions": self._new_limit, "write_no": 1}
+        settings = _next_write(self._new_settings(families or self._settings(previous)["families"]))
+        rows = _stored_form(cells, settings)
+        parts = self._write(rows, settings, per_column)
         self.dataset.publish(previous, rows.schema, parts, settings)
 
     def upsert(self, cells: DataFrame, per_column: PerColumn = "many") -> None:
         """Add cells, creating the table if need be. They replace stored cells of equal ``ts``."""
         previous = self.dataset.manifest_for_write()
-        write_no = _write_no(previous) + 1
-        self._add(previous, _stored_form(cells, write_no), write_no, per_column)
+        settings = _next_write(self._settings(previous))
+        self._add(previous, _stored_form(cells, settings), settings, per_column)
 
     def upsert_logged(self, cells: DataFrame) -> None:
         """Add cells that carry the ``put_id`` of a write log.
@@ -143,18 +154,23 @@ class CellTable:
         applied in any order, in any batches and more than once.
         """
         previous = self.dataset.manifest_for_write()
-        write_no = _write_no(previous)
-        rows = _stored_form(cells, write_no, put_id=F.col("put_id"))
-        self._add(previous, rows, write_no, per_column="many")
+        settings = self._settings(previous)
+        self._add(previous, _stored_form(cells, settings, F.col("put_id")), settings, "many")
 
     def apply_changes(self, cells: DataFrame) -> None:
         """Write one cell per column to a single-version table; a null value deletes the column."""
         previous = self.dataset.manifest_for_write()
         if self._limit(previous) != 1:
             raise ValueError(f"Cannot delete from {self.name}, which keeps several versions")
-        write_no = _write_no(previous) + 1
-        rows = _stored_form(cells, write_no, may_delete=True)
-        self._add(previous, rows, write_no, per_column="one")
+        settings = _next_write(self._settings(previous))
+        self._add(previous, _stored_form(cells, settings, may_delete=True), settings, "one")
+
+    def delete_rows(self, row_keys: Sized) -> None:
+        """Rewrite the table without the rows that a table of distinct ``row_key`` names."""
+        manifest, stored = self.dataset.manifest(), self.dataset.read()
+        rest = lookup_join(stored, row_keys, ["row_key"], "left_anti")
+        parts = self._write(rest, manifest.settings, "few", drop_deletions=True)
+        self.dataset.publish(manifest, stored.schema, parts, manifest.settings)
 
     def compact(self) -> None:
         """Merge all parts into one, after which reading the table needs no shuffle."""
@@ -165,7 +181,19 @@ class CellTable:
             self._merge_parts(manifest, list(manifest.parts))
 
     def _limit(self, manifest: Manifest | None) -> int:
-        return manifest.settings["max_versions"] if manifest else self._new_limit
+        return self._settings(manifest)["max_versions"]
+
+    def _settings(self, manifest: Manifest | None) -> dict[str, Any]:
+        if manifest is None:
+            return self._new_settings(self._new_families)
+        return {"families": None, **manifest.settings}
+
+    def _new_settings(self, families: Families | None) -> dict[str, Any]:
+        if families is None:
+            return {"max_versions": self._new_limit, "families": None, "write_no": 0}
+        if min(families.values(), default=0) < 1:
+            raise ValueError(f"Declare families that keep at least one version, not {families}")
+        return {"max_versions": max(families.values()), "families": dict(families), "write_no": 0}
 
     def _read_raw(self) -> DataFrame:
         if self.dataset.was_begun():
@@ -186,25 +214,27 @@ class CellTable:
         changed_rows = manifest.rows(changes)
         fits_broadcast = changed_rows * _HASH_ROW_BYTES <= broadcast_limit(self.spark)
         if not fits_broadcast or manifest.rows([base]) < _DOMINANT_FACTOR * changed_rows:
-            return _live_cells(rank_versions(read(names), versions, PRECEDENCE))
+            return _live_cells(_retained(read(names), versions, manifest.settings))
         column_hash = F.xxhash64(*COLUMN_KEY)
         hashes = F.broadcast(read(changes).select(column_hash.alias("changed")))
         touched, untouched = (
             read([base]).join(hashes, column_hash == F.col("changed"), how)
             for how in ("left_semi", "left_anti")
         )
-        merged = rank_versions(touched.unionByName(read(changes)), versions, PRECEDENCE)
+        merged = _retained(touched.unionByName(read(changes)), versions, manifest.settings)
         return _live_cells(untouched.unionByName(merged))
 
     def _add(
-        self, previous: Manifest | None, rows: DataFrame, write_no: int, per_column: PerColumn
+        self,
+        previous: Manifest | None,
+        rows: DataFrame,
+        settings: dict[str, Any],
+        per_column: PerColumn,
     ) -> None:
         stored_types = previous and [field["type"] for field in previous.schema["fields"]]
         if stored_types and stored_types != [field.dataType.jsonValue() for field in rows.schema]:
             raise TypeError(f"The cells' key and value types differ from those of {self.name}")
-        limit = self._limit(previous)
-        parts = {**(previous.parts if previous else {}), **self._write(rows, limit, per_column)}
-        settings = {"max_versions": limit, "write_no": write_no}
+        parts = {**(previous.parts if previous else {}), **self._write(rows, settings, per_column)}
         manifest = self.dataset.publish(previous, rows.schema, parts, settings)
         if crowded := manifest.parts_to_merge():
             self._merge_parts(manifest, crowded)
@@ -212,17 +242,22 @@ class CellTable:
     def _merge_parts(self, manifest: Manifest, names: Sequence[str]) -> None:
         others = manifest.parts_other_than(names)
         rows = self.dataset.read_parts(manifest, names)
-        merged = self._write(rows, self._limit(manifest), "few", drop_deletions=not others)
+        merged = self._write(rows, manifest.settings, "few", drop_deletions=not others)
         self.dataset.publish(manifest, rows.schema, {**others, **merged}, manifest.settings)
 
     def _write(
-        self, rows: DataFrame, limit: int, per_column: PerColumn, drop_deletions: bool = False
+        self,
+        rows: DataFrame,
+        settings: dict[str, Any],
+        per_column: PerColumn,
+        drop_deletions: bool = False,
     ) -> Parts:
         """Write one part. Ranges are cut by column, so even a huge row spreads over files."""
+        limit = settings["max_versions"]
         if per_column == "many":
-            rows = thin_versions(rows, limit, PRECEDENCE)
+            rows = thin_for_sorting(rows, limit, PRECEDENCE)
         if per_column != "one":
-            rows = rank_versions(rows.repartitionByRange(*COLUMN_KEY), limit, PRECEDENCE)
+            rows = _retained(rows.repartitionByRange(*COLUMN_KEY), limit, settings)
         if drop_deletions:
             rows = rows.where(F.col("value").isNotNull())
         in_order = rows.orderBy(*COLUMN_KEY, F.desc("ts"))
@@ -233,20 +268,36 @@ def _live_cells(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("value").isNotNull()).select(*CELL_FIELDS)
 
 
-def _write_no(manifest: Manifest | None) -> int:
-    return manifest.settings["write_no"] if manifest else 0
+def _retained(rows: DataFrame, versions: int, settings: dict[str, Any]) -> DataFrame:
+    """The newest ``versions`` of each column, or fewer where its family keeps fewer."""
+    ranked = rank_versions(rows, versions, PRECEDENCE)
+    for family, limit in (settings.get("families") or {}).items():
+        if limit < versions:
+            ranked = ranked.where((F.col("family") != family) | (F.col("age") <= limit))
+    return ranked
+
+
+def _next_write(settings: dict[str, Any]) -> dict[str, Any]:
+    return {**settings, "write_no": settings["write_no"] + 1}
 
 
 def _stored_form(
-    cells: DataFrame, write_no: int, put_id: Column | None = None, may_delete: bool = False
+    cells: DataFrame,
+    settings: dict[str, Any],
+    put_id: Column | None = None,
+    may_delete: bool = False,
 ) -> DataFrame:
     """Add ``PRECEDENCE``, and the version's ``age`` within its part, which ranking corrects."""
     needed = [name for name in CELL_FIELDS if name != "value" or not may_delete]
     is_complete = reduce(and_, (F.col(name).isNotNull() for name in needed))
     refusal = F.raise_error("A cell has a null field")
-    return cells.withColumn("ts", F.col("ts").cast("long")).select(
-        *(F.when(is_complete, F.col(name)).otherwise(refusal).alias(name) for name in CELL_FIELDS),
-        F.lit(write_no).cast("long").alias("write_no"),
+    fields = {name: F.col(name) for name in CELL_FIELDS} | {"ts": F.col("ts").cast("long")}
+    if families := settings["families"]:
+        declared = F.when(F.col("family").isin(*families), F.col("family"))
+        fields["family"] = required(declared, F.format_string("Undeclared family '%s'", "family"))
+    return cells.select(
+        *(F.when(is_complete, fields[name]).otherwise(refusal).alias(name) for name in CELL_FIELDS),
+        F.lit(settings["write_no"]).cast("long").alias("write_no"),
         F.lit(put_id).cast("long").alias("put_id"),
         F.lit(1).alias("age"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellworks.functions.columns import Columns
 from cellworks.functions.values import HOUR_MILLIS, floor_millis
-from cellworks.jobs.index import apply_puts_with_index
+from cellworks.jobs.live_index import LiveIndex
 from cellworks.jobs.tables import apply_puts
 from cellworks.operators.puts import cell_count
 from cellworks.sources.datasets import Dataset
@@ -22,7 +22,11 @@ _BURST_FIGURES = "put_count BIGINT, cell_count BIGINT"
 
 
 def maintain_replica(
-    puts: DataFrame, replica: CellTable, refused: Dataset, families: Collection[str], run: StreamRun
+    puts: DataFrame,
+    replica: CellTable,
+    refused: Dataset,
+    families: Collection[str] | None,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Apply each batch of puts to a table, and set the invalid ones aside in ``refused``."""
     return run.for_each_batch(puts, lambda batch: apply_puts(batch, replica, refused, families))
@@ -33,13 +37,12 @@ def maintain_index(
     table: CellTable,
     columns: Columns,
     index: CellTable,
-    families: Collection[str],
+    families: Collection[str] | None,
     run: StreamRun,
 ) -> StreamingQuery:
     """Apply each batch of puts to a table, keeping its index on ``columns`` exact."""
-    return run.for_each_batch(
-        puts, lambda batch: apply_puts_with_index(batch, table, columns, index, families)
-    )
+    live = LiveIndex(table, columns, index, f"{run.progress_path}/indexed-values")
+    return run.for_each_batch(puts, lambda batch: live.apply_puts(batch, families))
 
 
 def detect_bursts(

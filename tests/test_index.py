@@ -1,17 +1,17 @@
+from datetime import datetime, timezone
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
 from cellworks.functions.columns import BINARY_CELLS
-from cellworks.jobs.index import audit_index, build_index, repair
-from cellworks.operators.index import (
-    count_by_leading_value,
-    index_entries,
-    look_up,
-    possible_sources,
-)
+from cellworks.jobs.index import archive_rows, audit_index, build_index, repair
+from cellworks.jobs.live_index import LiveIndex
+from cellworks.operators.index import count_by_leading_value, index_entries, key_tail, look_up
+from cellworks.operators.puts import PUT_SCHEMA
 from cellworks.queries.campus import CITY, NAME
 from cellworks.sources.tables import CellTable
-from tests.support import STUDENT, cells, cities, entries, frame, local_files, rows
+from tests.support import STUDENT, cells, cities, entries, frame, local_files, rows, rows_scanned
 
 
 @pytest.fixture
@@ -113,6 +113,60 @@ def test_lookup_trusts_neither_lookalike_keys_nor_stale_entries(spark, either_pl
     assert rows(look_up(index, table, requests, {"city": CITY, "name": NAME}, {})) == [(1, "s1")]
 
 
-def test_possible_sources_are_what_follows_each_underscore(spark):
-    keys = frame(spark, [("市_a__",)], "index_key STRING")
-    assert [key for _, key in rows(possible_sources(keys))] == ["", "_", "a__"]
+def test_a_tail_is_what_follows_the_last_underscore(spark):
+    keys = frame(spark, zip([b"a", b"b_a", b"\xff_b_a", b"a_"]), "row_key BINARY")
+    assert [tail for (tail,) in keys.select(key_tail()).collect()] == ["a", "a", "a", ""]
+
+
+def moves(spark, ts, city, keys):
+    now = datetime.now(timezone.utc)
+    puts = [(ts, now, key, [("information", "city", ts, city)]) for key in keys]
+    return frame(spark, puts, PUT_SCHEMA)
+
+
+def test_a_batch_of_puts_reads_only_the_buckets_that_it_touches(spark, student, tmp_path):
+    columns = ["city", *(f"other{n}" for n in range(9))]
+    student.replace(
+        cells(spark, [(f"k{n}", "information", q, 1, "Oslo") for n in range(3000) for q in columns])
+    )
+    index, keys = build_index(student, CITY), [f"k{n}" for n in range(0, 3000, 75)]
+
+    def apply_after_restart(puts):
+        LiveIndex(student, CITY, index, f"{tmp_path}/live", 20).apply_puts(puts, ["information"])
+
+    apply_after_restart(moves(spark, 2, "Lima", keys[:5]))
+    with rows_scanned(spark) as scanned:
+        apply_after_restart(moves(spark, 3, "Kyiv", keys))
+    assert len(keys) == 40 < sum(scanned) < 1000
+    assert "Kyiv_k0" in entries(index) and rows(audit_index(student, CITY, index)) == []
+
+
+def test_a_live_index_notices_other_writes_to_its_table(spark, student, tmp_path):
+    columns = f"{CITY},{NAME}"
+    index = build_index(student, columns, on_missing="skip")
+    live = LiveIndex(student, columns, index, f"{tmp_path}/live", cells_per_bucket=1)
+    live.apply_puts(moves(spark, 300, "Kyiv", ["new"]), ["information"])
+    student.upsert(cities(spark, ts=400, s1="Rome"))
+    repair(student, columns, index)
+    live.apply_puts(moves(spark, 500, "Bern", ["s1"]), ["information"])
+    assert entries(index) == {"Bern_Anna_s1": "s1", "Oslo_李雷_s2": "s2"}
+
+
+def test_an_index_refuses_other_families(spark, student):
+    with pytest.raises(Exception, match="Undeclared family 'information'"):
+        build_index(student, CITY).upsert(cells(spark, STUDENT))
+
+
+def test_archiving_survives_a_crash_and_frees_a_shared_key(spark, student, tmp_path, monkeypatch):
+    student.replace(cities(spark, ts=1, b_c="a", c="old"))
+    student.upsert(cities(spark, ts=4, c="a_b").union(cells(spark, [("b_c", "score", "x", 5, "")])))
+    before, index = rows(student.read()), build_index(student, CITY)
+    archive = CellTable(spark, f"{tmp_path}/archive")
+    assert entries(index) == {"a_b_c": "c"}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(student, "delete_rows", Mock(side_effect=InterruptedError))
+        archive_rows(student, archive, 5, {CITY: index})
+    for _ in range(2):
+        archive_rows(student, archive, 5, {CITY: index})
+        assert (rows(student.read()), rows(archive.read())) == (before[:2], before[2:])
+        assert entries(index) == {"a_b_c": "b_c"}

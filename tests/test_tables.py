@@ -194,3 +194,26 @@ def test_the_stored_sample_holds_all_distinct_cells_of_its_rows(spark, small_dir
     keys = {cell[0] for cell in sample}
     source = {tuple(row.values()) for row in table_rows(small_dir, "student")}
     assert keys and sample == sorted(cell for cell in source if cell[0] in keys)
+
+
+def test_declared_families_are_stored_and_bind_every_write(spark, stored, tmp_path):
+    def versions(*stamps):
+        return [("k", family, "", ts, "v") for family in "ab" for ts in stamps]
+
+    path = str(tmp_path / "declared")
+    assert CellTable(spark, path, families={"a": 3, "b": 1}).create_if_absent()
+    assert not CellTable(spark, path, families={"c": 1}).create_if_absent()
+    table, refused = CellTable(spark, path), Dataset(spark, str(tmp_path / "refused"))
+    table.upsert(cells(spark, versions(1, 4)))
+    table.upsert(cells(spark, versions(2, 3)))
+    misspelt = stored("misspelt", [*versions(9), ("k", "A", "", 1, "v")])
+    for write in (table.upsert, table.replace):
+        with pytest.raises(Exception, match="Undeclared family 'A'"):
+            write(misspelt.read())
+    assert "Undeclared family 'A'" in str(run_job(copy_newest, misspelt, table).error)
+    put = (1, datetime.now(timezone.utc), "k", [("c", "", 9, "v")])
+    apply_puts(frame(spark, [put], PUT_SCHEMA), table, refused)
+    assert rows(refused.read().select("reason")) == [("unknown_family",)]
+    for _ in range(2):
+        assert rows(table.read()) == versions(2, 3, 4)[:3] + versions(4)[1:]
+        table.compact()
