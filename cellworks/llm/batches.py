@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of fixed size with its code. Each worker loads it once for all tasks."""
@@ -43,7 +45,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", by_length: bool = False
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """Cut batches so that each holds about ``SLICE_BYTES`` of a text or list column.
 
     No row is split, so a longer text makes a longer slice. With ``by_length``, rows of similar
@@ -77,7 +79,7 @@ def apply_to_text(
     return analysed.asNondeterministic()(text_or_empty())
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
     """Recut batches sorted by non-null ``keys`` so that no group of equal keys spans two."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
@@ -90,7 +92,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         yield pa.concat_batches(unfinished)
 
 
-def each_group(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+def each_group(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
     """One batch per group of equal keys, from batches sorted by non-null ``keys``."""
     for batch in whole_groups(batches, *keys):
         for start, end in pairwise(group_bounds(batch, *keys)):

@@ -9,7 +9,6 @@ Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.llm.batches import joined_lists, share, split_lists
+from cellworks.llm.batches import Batches, joined_lists, share, split_lists
 from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles
 from cellworks.operators.links import connected_components, least_reachable
 from cellworks.plans.joins import lookup_join
@@ -128,7 +127,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Data
     shared, count = share(vectors.sparkSession, pivots), min(index.described_by, len(pivots))
     step = _SCORES_AT_ONCE // max(pivots.shape) + 1
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.llm.batches import (
+    Batches,
     apply_to_text,
     code_points,
     offsets_of,
@@ -180,7 +180,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     buckets = 1 << bits
     shape = (len(languages), buckets + _OTHER_SCRIPT + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         alphabet, counts = _Alphabet(), np.zeros(shape, np.int64)
         for batch in slices(batches):
             for lang in pc.unique(batch["lang"]):

@@ -7,7 +7,6 @@ numbered list of slots; the pieces of that length are numbered in parallel and t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellworks.llm.batches import id_and_text, offsets_of, share, slices, split_bytes
+from cellworks.llm.batches import Batches, id_and_text, offsets_of, share, slices, split_bytes
 from cellworks.llm.codec import Codec
 from cellworks.llm.packing_plan import Pattern, plan_sequences
 from cellworks.plans.sizing import checkpoint_sized, shuffle_partitions, spread
@@ -39,7 +38,7 @@ def cut_documents(
         raise ValueError("A sequence must hold at least one token")
     shared = share(docs.sparkSession, codec)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
             ids, offsets = shared.value.encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellworks.llm.batches import SLICE_BYTES, each_group, id_and_text, share, slices
+from cellworks.llm.batches import SLICE_BYTES, Batches, each_group, id_and_text, share, slices
 from cellworks.llm.codec import Codec
 from cellworks.plans.sizing import shuffle_partitions
 from cellworks.sources.filesystem import Location
@@ -99,7 +99,7 @@ class RecordSet:
             raise FileExistsError(f"{self.location} already holds a record set")
         shared, uri = share(self.spark, codec), self.location.uri
 
-        def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        def records(batches: Batches) -> Iterator[Record]:
             for batch in slices(batches):
                 ids, offsets = shared.value.encode(batch["text"], end_id)
                 yield from zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
@@ -160,7 +160,7 @@ class RecordSet:
         return shards.repartitionByRange(max(self.shards().count(), 1), "shard")
 
 
-def _write_shard(records: Iterator[Record], uri: str) -> Iterator[pa.RecordBatch]:
+def _write_shard(records: Iterator[Record], uri: str) -> Batches:
     first = next(records, None)
     if first is None:
         return
@@ -182,7 +182,7 @@ def _write_shard(records: Iterator[Record], uri: str) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"shard": number, "name": [name], "records": [count], "tokens": [tokens]})
 
 
-def _scan(shards: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[Record, int]]:
+def _scan(shards: Batches, uri: str) -> Iterator[tuple[Record, int]]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for shard in chain.from_iterable(batch.to_pylist() for batch in shards):
         start, path = shard["start"], f"{folder}/{shard['name']}.records"
@@ -193,7 +193,7 @@ def _scan(shards: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[Record,
                 start += len(ids)
 
 
-def _read_indexes(shards: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_indexes(shards: Batches, uri: str) -> Batches:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for name in chain.from_iterable(batch["name"].to_pylist() for batch in shards):
         with files.open_input_stream(f"{folder}/{name}.index", None) as stream:
@@ -209,7 +209,7 @@ def _read_indexes(shards: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
         )
 
 
-def _fetch(entries: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[Record, int]]:
+def _fetch(entries: Batches, uri: str) -> Iterator[tuple[Record, int]]:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for wanted in each_group(entries, "name"):
         with files.open_input_file(f"{folder}/{wanted['name'][0].as_py()}.records") as file:
@@ -218,7 +218,7 @@ def _fetch(entries: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[Record
                 yield read_record(pa.BufferReader(frame)), entry["draw"]
 
 
-def _as_batches(records: Iterable[tuple[Record, int]], label: str) -> Iterator[pa.RecordBatch]:
+def _as_batches(records: Iterable[tuple[Record, int]], label: str) -> Batches:
     """Gather records, each with one more number called ``label``, into batches of bounded size."""
     schema = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary(), label: pa.int64()})
     rows, size = [], 0

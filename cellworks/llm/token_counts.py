@@ -6,14 +6,12 @@ revision is both. A batch costs what it changes; the corpus is never counted aga
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellworks.llm.batches import share, slices, text_or_empty
+from cellworks.llm.batches import Batches, share, slices, text_or_empty
 from cellworks.llm.codec import Codec
 from cellworks.plans.sizing import spread
 from cellworks.sources.datasets import Dataset
@@ -38,7 +36,7 @@ def count_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
         text,
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in slices(batches):
             _, offsets = shared.value.encode(batch["text"])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
