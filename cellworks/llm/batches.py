@@ -14,6 +14,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellworks.functions.values import as_text
+
 SLICE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -35,7 +37,8 @@ class _WithCode:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text``, empty if null, with U+FFFD for any bytes that are not valid UTF-8."""
+    return F.coalesce(as_text(F.col("text")), F.lit("")).alias("text")
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Packing documents into few fixed-length training sequences, cutting only those that are longer.
 
-Only the histogram of piece lengths reaches the driver. The plan made from it gives every length a
+Only the histogram of piece lengths is collected. The plan made from it gives every length a
 numbered list of slots; the pieces of that length are numbered in parallel and take their slots.
 """
 
