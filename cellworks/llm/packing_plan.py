@@ -6,9 +6,10 @@ sequence is used as often as its scarcest length allows.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 
@@ -23,23 +24,37 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Place every piece of a ``{length: pieces}`` histogram.
 
     From the longest piece down, the gap that it leaves is filled exactly by one, two or three
-    others. Pieces that end up in no exact fill are placed by best fit.
+    others. Pieces that end up in no exact fill are placed by best fit. Where short pieces are
+    scarce, doing without triples or pairs can save a sequence, so that is tried too.
     """
     if any(not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens")
-    stock = Counter(histogram)
-    complements = _Complements(stock)
+    plans = (_plan(Counter(histogram), capacity, most) for most in (3, 2, 1))
+    return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
+
+
+def _plan(stock: Counter[int], capacity: int, most: int) -> list[Pattern]:
+    """Finish the pieces longer than half a sequence first, as each opens a sequence in any case."""
     patterns = []
-    for opener in sorted(stock, reverse=True):
-        for others in complements.summing_to(capacity - opener):
-            if not stock[opener]:
-                break
-            needed = Counter((opener, *others))
-            repeats = min(stock[length] // count for length, count in needed.items())
-            if repeats:
-                patterns.append(Pattern((opener, *others), repeats))
-                stock.subtract({length: count * repeats for length, count in needed.items()})
-    return patterns + _best_fit(+stock, capacity)
+    complements, longest_first = _Complements(stock), sorted(stock, reverse=True)
+
+    def use(lengths: tuple[int, ...]) -> None:
+        needed = Counter(lengths)
+        repeats = min(stock[length] // count for length, count in needed.items())
+        if repeats:
+            patterns.append(Pattern(lengths, repeats))
+            stock.subtract({length: count * repeats for length, count in needed.items()})
+
+    for _, tier in groupby(longest_first, lambda length: 2 * length > capacity):
+        openers = list(tier)
+        for opener in openers:
+            fills = complements.summing_to(capacity - opener, most)
+            while stock[opener] and (others := next(fills, None)) is not None:
+                use((opener, *others))
+        for opener in openers:
+            while stock[opener]:
+                use(_best_fit(opener, stock, capacity))
+    return patterns
 
 
 class _Complements:
@@ -54,13 +69,18 @@ class _Complements:
         self._lengths = sorted(stock)
         self._pairs: dict[int, list[int]] = {}
 
-    def summing_to(self, total: int) -> Iterator[tuple[int, ...]]:
-        """Fewer and more even pieces come first, which saves short pieces for small gaps."""
+    def summing_to(self, total: int, most: int) -> Iterator[tuple[int, ...]]:
+        """Up to ``most`` lengths. Fewer and more even ones come first, which saves short ones."""
         if not total:
             yield ()
         if self._stock[total]:
             yield (total,)
-        yield from self._pairs_for(total)
+        if most >= 2:
+            yield from self._pairs_for(total)
+        if most >= 3:
+            yield from self._triples_for(total)
+
+    def _triples_for(self, total: int) -> Iterator[tuple[int, int, int]]:
         for longest in self._between(-(-total // 3), total - 1):
             for pair in self._pairs_for(total - longest):
                 if pair[0] > longest or not self._stock[longest]:
@@ -80,22 +100,12 @@ class _Complements:
         return [length for length in self._lengths[first:end] if self._stock[length]]
 
 
-def _best_fit(stock: Counter[int], capacity: int) -> list[Pattern]:
-    """Best-fit decreasing, applied to whole groups of identical sequences at a time."""
-    by_gap: list[tuple[int, Pattern]] = []
-
-    def put(gap: int, lengths: tuple[int, ...], repeats: int) -> None:
-        if repeats and lengths:
-            insort(by_gap, (gap, Pattern(lengths, repeats)))
-
-    for length, left in sorted(stock.items(), reverse=True):
-        while left:
-            place = bisect_left(by_gap, (length,))
-            fits = place < len(by_gap)
-            gap, (lengths, repeats) = by_gap.pop(place) if fits else (capacity, Pattern((), left))
-            each = min(gap // length, left)
-            filled = min(repeats, left // each)
-            put(gap - each * length, lengths + (length,) * each, filled)
-            put(gap, lengths, repeats - filled)
-            left -= each * filled
-    return [pattern for _, pattern in by_gap]
+def _best_fit(opener: int, stock: Counter[int], capacity: int) -> tuple[int, ...]:
+    """A sequence that, again and again, takes the piece in stock which leaves the least room."""
+    lengths, gap = [], capacity
+    for length in range(opener, 0, -1):
+        if length <= gap and stock.get(length):
+            count = min(stock[length], gap // length)
+            lengths += [length] * count
+            gap -= length * count
+    return tuple(lengths)

@@ -68,6 +68,10 @@ def test_exact_fills_beat_plain_best_fit():
     assert sum(pattern.repeats for pattern in plan_sequences(histogram, 100)) == 9
 
 
+def test_the_gaps_of_long_pieces_are_used_before_new_sequences_are_opened():
+    assert sum(pattern.repeats for pattern in plan_sequences({51: 3, 40: 1, 30: 2}, 100)) == 3
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark, codec, ids_of, either_plan):
     records = [*enumerate(ODD_TEXTS), (None, "no id"), *[(30, "twice")] * 2, (31, " a" * 63)]
     docs = with_clashes(documents(spark, records), "length", "tokens")
