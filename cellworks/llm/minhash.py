@@ -99,8 +99,11 @@ class HammingIndex:
         hashes = (hashes >> (64 - _PROBE_SHIFT)).astype(np.int64)
         return np.arange(len(probes)) << _PROBE_SHIFT | hashes
 
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left != right).sum(axis=1, dtype=np.int32)
+
     def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left != right).sum(axis=1, dtype=np.int32) <= self.max_distance
+        return self.distances(left, right) <= self.max_distance
 
     def first_meet_in(self, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each key is the first that its pair shares, so that a pair is reported once."""

@@ -1,52 +1,40 @@
 """Groups of near-duplicate documents, from a multi-index Hamming join of MinHash signatures.
 
-The groups are those that testing every pair of signatures within the index's distance would give,
-yet a large group of near copies costs about one test per member:
+No link between two signatures within the index's distance is lost, yet the pairs of a large group
+of near copies are never listed:
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Each member of an index bucket is tested against the bucket's least member only.
-3. Buckets that still span several groups are cut into tiles, in which every two members of
-   different groups are compared. Nothing is capped.
+2. Each document is tested against the closest of the least members of its index buckets.
+3. Buckets that still span several groups are cut into tiles, in which all signatures of different
+   groups are compared. Nothing is capped.
+4. The texts behind close signatures meet block by block, and only spanning links come back.
 
-A pair is linked only after its similarity has been confirmed on the full sets of shingles.
+A link always rests on the similarity of the full sets of shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellworks.llm.batches import (
-    group_bounds,
-    id_and_text,
-    joined_bytes,
-    slices,
-    whole_groups,
-)
-from cellworks.llm.minhash import HammingIndex, shingle_hashes, shingle_set, signatures_of
-from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles
+from cellworks.llm.batches import id_and_text
+from cellworks.llm.minhash import HammingIndex
+from cellworks.llm.near_matcher import LINKS, MEETINGS, POSTINGS, SKETCHES, Matcher
+from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles, in_tile_with_partner
 from cellworks.operators.links import connected_components
 from cellworks.plans.joins import lookup_join
+from cellworks.plans.ranking import top_per_group
 from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions, spread
 from cellworks.plans.skew import HotKeys
 from cellworks.plans.workspace import Workspace, modest_broadcasts, workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+LEADERS_TRIED = 2
 BLOCK_ROWS = 256
-
-_SKETCHES = "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, signature BINARY"
-_PAIRS = "low BIGINT, high BIGINT"
-_SETS_CACHED = 4
+BLOCK_SHINGLES = 1 << 19
 
 
 def near_duplicates(
@@ -69,34 +57,14 @@ def near_duplicates(
     if shingle_words < 1:
         raise ValueError("A shingle must hold at least one word")
     index = index or HammingIndex.for_similarity(similarity)
-    matcher = _Matcher(shingle_words, Fraction(str(similarity)), index)
+    matcher = Matcher(shingle_words, Fraction(similarity).limit_denominator(), index)
     texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as work:
-        sketches = work.save(spread(texts).mapInArrow(matcher.sketch, _SKETCHES)).frame
-        signatures, copies = _distinct_sets(sketches, work)
-        members = work.save(_bucket_members(signatures.frame, matcher)).frame
-        suspects = _texts_of(members, copies, texts, work)
-
-        def confirmed(pairs: DataFrame) -> Sized:
-            with_texts = _with_both(pairs, suspects, "text")
-            return work.save(with_texts.mapInArrow(matcher.similar, _PAIRS))
-
-        spokes = members.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id")
-        spokes = work.save(spokes.toDF("low", "high").distinct()).frame
-        close = _with_both(spokes, signatures, "signature").mapInArrow(matcher.close, _PAIRS)
-        groups = connected_components(confirmed(work.save(close.union(copies)).frame).frame)
-
-        tiles = _unsettled_tiles(members, groups, signatures, block_rows, work)
-        remaining = work.save(tiles.mapInArrow(matcher.close_within_tiles, _PAIRS))
-        if remaining.rows and (links := confirmed(remaining.frame)).rows:
-            groups = connected_components(links.frame.unionByName(groups.frame))
-
-        component = F.coalesce("low", "doc_id")
-        labelled = lookup_join(
-            sketches.select("doc_id", "n_shingles"), _by_member(groups), ["doc_id"], "left"
-        )
+        sketches = work.save(spread(texts).mapInArrow(matcher.sketch, SKETCHES)).frame
+        groups = _Search(matcher, block_rows, sketches, texts, work).groups()
+        sizes, component = sketches.select("doc_id", "n_shingles"), F.coalesce("low", "doc_id")
         return checkpoint_sized(
-            labelled.select(
+            lookup_join(sizes, _by_member(groups), ["doc_id"], "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -116,158 +84,152 @@ def drop_near_copies(
     return docs.join(side, docs["doc_id"] == side["doc_id"], "left_anti")
 
 
-@dataclass(frozen=True)
-class _Matcher:
-    """The steps that run inside tasks, each from Arrow batches to Arrow batches."""
-
-    shingle_words: int
-    similarity: Fraction
-    index: HammingIndex
-
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [shingle_hashes(text, self.shingle_words) for text in batch["text"].to_pylist()]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(hashes) for hashes in sets],
-                    "set_digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
-                    "signature": [bytes(row) for row in signatures_of(sets, self.index.symbols)],
-                }
+class _Search:
+    """The index of one corpus, and the texts of the documents that share a bucket or a set."""
+
+    def __init__(
+        self,
+        matcher: Matcher,
+        block_rows: int,
+        sketches: DataFrame,
+        texts: DataFrame,
+        work: Workspace,
+    ):
+        self._matcher, self._block_rows, self._save = matcher, block_rows, work.save
+        self._tasks = shuffle_partitions(texts.sparkSession)
+        self._signatures, self._copies = self._distinct_sets(sketches)
+        self._members = work.save(self._bucket_members()).frame
+        ends = self._copies.select(F.explode(F.array("low", "high")))
+        wanted = work.save(self._members.select("doc_id").union(ends).distinct())
+        self._texts = work.save(texts.join(wanted.join_side(), "doc_id", "left_semi"))
+
+    def groups(self) -> Sized:
+        """Every linked document (``high``) with the least document of its group (``low``)."""
+        groups = connected_components(self._confirm(self._first_tries()).frame)
+        unsettled = self._unsettled_members(groups)
+        if unsettled.rows and (links := self._confirm(self._open_meetings(unsettled.frame))).rows:
+            return connected_components(links.frame.unionByName(groups.frame))
+        return groups
+
+    def _distinct_sets(self, sketches: DataFrame) -> tuple[Sized, DataFrame]:
+        """One document and signature per shingle set, and pairs that tie the others to these."""
+        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        sets = self._save(
+            linkable.groupBy("set_digest", "n_shingles", "signature").agg(
+                F.min("doc_id").alias("low"), F.count("*").alias("holders")
             )
-
-    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = self.index.keys(self._matrix(batch["signature"]))
-            ids = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
-            yield pa.record_batch({"key": keys.ravel(), "doc_id": ids})
-
-    def close(self, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pairs:
-            sides = (self._matrix(batch[f"{side}_signature"]) for side in ("low", "high"))
-            yield batch.select(["low", "high"]).filter(self.index.are_close(*sides))
-
-    def close_within_tiles(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare each row with the next one of its tile, then with the one after, and so on."""
-        for batch in whole_groups(tiles, "key", *TILE):
-            names = ("key", "doc_id", "group", "block", *TILE)
-            key, ids, group, block, low_block, high_block = (batch[n].to_numpy() for n in names)
-            signatures, bounds = self._matrix(batch["signature"]), group_bounds(batch, "key", *TILE)
-            tile_end = np.repeat(bounds[1:], np.diff(bounds))
-            rows, is_diagonal = np.arange(len(batch)), low_block == high_block
-            for step in count(1):
-                rows = rows[rows + step < tile_end[rows]]
-                if not len(rows):
-                    break
-                meet_here = is_diagonal[rows] | (block[rows] != block[rows + step])
-                one = rows[meet_here & (group[rows] != group[rows + step])]
-                one = one[self.index.are_close(signatures[one], signatures[one + step])]
-                if len(one):
-                    sides = (signatures[one], signatures[one + step])
-                    one = one[self.index.first_meet_in(key[one], *sides)]
-                    yield pa.record_batch({"low": ids[one], "high": ids[one + step]})
-
-    def similar(self, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(_SETS_CACHED)(lambda text: shingle_set(text, self.shingle_words))
-
-        def is_similar(one: bytes, other: bytes) -> bool:
-            if one == other:
-                return bool(shingles(one))
-            shared = len(shingles(one) & shingles(other))
-            union = len(shingles(one)) + len(shingles(other)) - shared
-            return shared > 0 and shared >= self.similarity * union
-
-        for batch in slices(pairs, "low_text"):
-            texts = (batch[f"{side}_text"].to_pylist() for side in ("low", "high"))
-            yield batch.select(["low", "high"]).filter(list(map(is_similar, *texts)))
-
-    def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return joined_bytes(signatures)[0].reshape(-1, self.index.symbols)
-
-
-def _distinct_sets(sketches: DataFrame, work: Workspace) -> tuple[Sized, DataFrame]:
-    """One ``(doc_id, signature)`` per shingle set, and the pairs that tie the others to these."""
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = work.save(
-        linkable.groupBy("set_digest", "signature").agg(
-            F.min("doc_id").alias("low"), F.count("*").alias("holders")
         )
-    )
-    repeated = sets.where(F.col("holders") > 1).select("set_digest", "low")
-    holders = linkable.select("set_digest", F.col("doc_id").alias("high"))
-    copies = lookup_join(holders, repeated, ["set_digest"]).where(F.col("low") != F.col("high"))
-    return sets.select(F.col("low").alias("doc_id"), "signature"), copies.select("low", "high")
-
-
-def _bucket_members(signatures: DataFrame, matcher: _Matcher) -> DataFrame:
-    """``(key, doc_id, leader)`` for the buckets with several members, led by their least."""
-    tasks = shuffle_partitions(signatures.sparkSession)
-    dealt = signatures.repartition(tasks, "doc_id")
-    postings = dealt.mapInArrow(matcher.post, "key BIGINT, doc_id BIGINT")
-
-    def with_leader(rows: DataFrame) -> DataFrame:
-        bucket = Window.partitionBy("key")
-        ends = {"leader": F.min("doc_id").over(bucket), "last": F.max("doc_id").over(bucket)}
-        return rows.withColumns(ends).where(F.col("leader") != F.col("last")).drop("last")
+        repeated = sets.where(F.col("holders") > 1).select("set_digest", "low")
+        holders = linkable.select("set_digest", F.col("doc_id").alias("high"))
+        copies = lookup_join(holders, repeated, ["set_digest"]).where(F.col("low") != F.col("high"))
+        signatures = sets.select(F.col("low").alias("doc_id"), "n_shingles", "signature")
+        return signatures, copies.select("low", "high")
+
+    def _bucket_members(self) -> DataFrame:
+        """``(key, doc_id, leader)`` for the buckets with several members, led by their least."""
+        dealt = self._signatures.frame.repartition(self._tasks, "doc_id")
+        postings = dealt.mapInArrow(self._matcher.post, POSTINGS)
+
+        def with_leader(rows: DataFrame) -> DataFrame:
+            bucket = Window.partitionBy("key")
+            ends = {"leader": F.min("doc_id").over(bucket), "last": F.max("doc_id").over(bucket)}
+            return rows.withColumns(ends).where(F.col("leader") != F.col("last")).drop("last")
+
+        hot_keys = HotKeys(postings, ["key"])
+        if not hot_keys:
+            return with_leader(postings)
+        hot, rest = hot_keys.split(postings)
+        leaders = self._save(hot.groupBy("key").agg(F.min("doc_id").alias("leader")))
+        return with_leader(rest).unionByName(lookup_join(hot, leaders, ["key"]))
+
+    def _first_tries(self) -> DataFrame:
+        """Meetings of two: each copy with its set, and each set with its closest leaders."""
+        led = self._members.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id")
+        pairs = self._save(led.toDF("low", "high").distinct()).frame
+        for side in ("low", "high"):
+            signed = (F.col("doc_id").alias(side), F.col("signature").alias(f"{side}_signature"))
+            pairs = lookup_join(pairs, self._signatures.select(*signed), [side])
+        distance = F.arrow_udf(self._matcher.distances, "int")("low_signature", "high_signature")
+        measured = pairs.select("low", "high", distance.alias("distance"))
+        closest = top_per_group(measured, ["high"], ["distance", "low"], LEADERS_TRIED, "rank")
+        close = closest.where(F.col("distance") <= self._matcher.index.max_distance)
+        tried = close.select("low", "high").union(self._copies).toDF(*TILE)
+        ends = tried.withColumn("doc_id", F.explode(F.array(*TILE)))
+        return ends.withColumns({"block": F.col("doc_id"), "group": F.col("doc_id")})
+
+    def _confirm(self, meetings: DataFrame) -> Sized:
+        """Links between groups, from rows ``(doc_id, group, block)`` in tiles."""
+        return self._save(
+            lookup_join(self._save(meetings).frame, self._texts, ["doc_id"])
+            .repartition(self._tasks, *TILE)
+            .sortWithinPartitions(*TILE)
+            .mapInArrow(self._matcher.confirm, LINKS)
+        )
 
-    hot_keys = HotKeys(postings, ["key"])
-    if not hot_keys:
-        return with_leader(postings)
-    hot, rest = hot_keys.split(postings)
-    leaders = checkpoint_sized(hot.groupBy("key").agg(F.min("doc_id").alias("leader")))
-    return with_leader(rest).unionByName(lookup_join(hot, leaders, ["key"]))
+    def _unsettled_members(self, groups: Sized) -> Sized:
+        """The members of buckets that span several groups, with the size of the largest one."""
+        grouped = lookup_join(self._members.drop("leader"), _by_member(groups), ["doc_id"], "left")
+        grouped = grouped.select("key", "doc_id", F.coalesce("low", "doc_id").alias("group"))
+        grouped = self._save(grouped).frame
+        buckets = self._save(
+            grouped.groupBy("key", "group")
+            .count()
+            .groupBy("key")
+            .agg(
+                F.max_by("group", "count").alias("largest"),
+                F.max("count").alias("insiders"),
+                F.sum("count").alias("size"),
+            )
+            .where(F.col("size") > F.col("insiders"))
+        )
+        return self._save(lookup_join(grouped, buckets, ["key"]))
+
+    def _open_meetings(self, unsettled: DataFrame) -> DataFrame:
+        """Meetings of text blocks that cover all close pairs of different groups.
+
+        In a bucket of several blocks, the largest group gets blocks of its own that never meet each
+        other. The work thus grows with the number of outsiders, not with the square of the group.
+        """
+        documents = self._in_text_blocks(unsettled)
+        inner = blocks_for(F.col("insiders"), self._block_rows)
+        outer = blocks_for(F.col("size") - F.col("insiders"), self._block_rows)
+        is_small, is_inside = F.col("size") <= self._block_rows, F.col("group") == F.col("largest")
+        block = F.when(is_small, 0).when(is_inside, outer + _draw(inner)).otherwise(_draw(outer))
+        partners = F.when(is_small | is_inside, outer).otherwise(outer + inner)
+        signed = unsettled.join(documents.join_side().drop("group"), "doc_id")
+        invited = (
+            deal_to_tiles(signed, block, partners)
+            .select("key", *TILE, "block", "doc_id", "group", "signature", "text_block")
+            .repartition(self._tasks, "key", *TILE)
+            .sortWithinPartitions("key", *TILE)
+            .mapInArrow(self._matcher.arrange_meetings, MEETINGS)
+            .groupBy("block", "partner")
+            .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("doc_ids")))).alias("doc_id"))
+        )
+        with_group = invited.join(documents.join_side().select("doc_id", "group"), "doc_id")
+        return in_tile_with_partner(with_group)
 
+    def _in_text_blocks(self, unsettled: DataFrame) -> Sized:
+        """Each document's ``signature`` and ``text_block``, which is bounded in rows and shingles.
 
-def _texts_of(members: DataFrame, copies: DataFrame, texts: DataFrame, work: Workspace) -> Sized:
-    """The texts of all documents that may have to be compared, fetched from the corpus once."""
-    ends = copies.select(F.explode(F.array("low", "high")))
-    wanted = work.save(members.select("doc_id").union(ends).distinct())
-    return work.save(texts.join(wanted.join_side(), "doc_id", "left_semi"))
+        Documents whose biggest bucket centres on the same group share blocks, so that a crowd of
+        close pairs falls into few meetings.
+        """
+        home = F.max_by(F.xxhash64("largest", F.col("group") == F.col("largest")), "size")
+        homes = unsettled.groupBy("doc_id", "group").agg(home.alias("home"))
+        homes = self._save(homes.join(self._signatures.join_side(), "doc_id")).frame
+        by_rows = blocks_for(F.count("*"), self._block_rows)
+        blocks = F.greatest(by_rows, blocks_for(F.sum("n_shingles"), BLOCK_SHINGLES))
+        sizes = self._save(homes.groupBy("home").agg(blocks.alias("blocks")))
+        text_block = F.xxhash64("home", _draw(F.col("blocks"))).alias("text_block")
+        dealt = lookup_join(homes, sizes, ["home"])
+        return self._save(dealt.select("doc_id", "group", "signature", text_block))
 
 
-def _with_both(pairs: DataFrame, values: Sized, column: str) -> DataFrame:
-    """Add ``low_<column>`` and ``high_<column>`` from a table keyed by ``doc_id``."""
-    for side in ("high", "low"):
-        named = values.select(F.col("doc_id").alias(side), F.col(column).alias(f"{side}_{column}"))
-        pairs = lookup_join(pairs, named, [side])
-    return pairs
+def _draw(blocks: Column) -> Column:
+    """A document's block. Blocks are ranges of one hash, so different cuts largely coincide."""
+    return F.floor(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) * blocks)
 
 
 def _by_member(groups: Sized) -> Sized:
     return groups.select(F.col("high").alias("doc_id"), "low")
-
-
-def _unsettled_tiles(
-    members: DataFrame, groups: Sized, signatures: Sized, block_rows: int, work: Workspace
-) -> DataFrame:
-    """The members of buckets that span several groups, with signatures, sorted into tiles.
-
-    In a bucket of several blocks, the largest group gets blocks of its own that never meet each
-    other. The work thus grows with the number of outsiders, not with the square of the group.
-    """
-    grouped = lookup_join(members.drop("leader"), _by_member(groups), ["doc_id"], "left")
-    grouped = grouped.select("key", "doc_id", F.coalesce("low", "doc_id").alias("group"))
-    grouped = work.save(grouped).frame
-    buckets = work.save(
-        grouped.groupBy("key", "group")
-        .count()
-        .groupBy("key")
-        .agg(
-            F.max_by("group", "count").alias("largest"),
-            F.max("count").alias("insiders"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where(F.col("outsiders") > 0)
-    )
-    unsettled = lookup_join(grouped, buckets, ["key"]).join(signatures.join_side(), "doc_id")
-    outer, inner = (blocks_for(F.col(side), block_rows) for side in ("outsiders", "insiders"))
-    is_small = F.col("insiders") + F.col("outsiders") <= block_rows
-    is_inside, draw = F.col("group") == F.col("largest"), F.xxhash64("doc_id")
-    block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.when(is_small | is_inside, outer).otherwise(outer + inner)
-    return (
-        deal_to_tiles(unsettled, F.when(is_small, 0).otherwise(block), partners)
-        .select("key", *TILE, "block", "doc_id", "group", "signature")
-        .repartition(shuffle_partitions(members.sparkSession), "key", *TILE)
-        .sortWithinPartitions("key", *TILE, "doc_id")
-    )

@@ -19,10 +19,11 @@ def deal_to_tiles(members: DataFrame, block: Column, partner_blocks: Column) ->
     across them, so that any two rows meet in one tile at most.
     """
     partner = F.explode(F.sequence(F.lit(0), partner_blocks - 1))
+    numbered = members.withColumn("block", block.cast("int"))
+    return in_tile_with_partner(numbered.withColumn("partner", partner))
+
+
+def in_tile_with_partner(rows: DataFrame) -> DataFrame:
+    """Replace ``partner`` by the tile in which that block meets the row's own ``block``."""
     ends = (F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        members.withColumn("block", block.cast("int"))
-        .withColumn("partner", partner)
-        .withColumns(dict(zip(TILE, ends)))
-        .drop("partner")
-    )
+    return rows.withColumns(dict(zip(TILE, ends))).drop("partner")
