@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cellworks.llm.row_masks import skip_unwanted
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import new_scratch_path
 from cellworks.plans.settings import overriding
@@ -28,7 +29,6 @@ from cellworks.streaming.runner import StreamRun, stream_parquet
 LOCATOR = ["file", "row"]
 _ARRIVING = "doc_id BIGINT, text STRING"
 _LEDGER = "doc_id BIGINT, digest STRING, file STRING, row BIGINT, variant STRING"
-_ROWS_PER_MASK = 64
 
 
 def fold_case(text: Column) -> Column:
@@ -139,21 +139,11 @@ class StreamingDeduplicator:
             ledger.append(entries.fillna({"variant": ""}), batch=number)
 
     def _fetch(self, located: DataFrame, work: Workspace) -> Sized:
-        """Add the normalised ``text`` at each locator, reading only the files that are named.
-
-        Bit masks of the wanted rows, if they can be broadcast, keep all others out of the shuffle.
-        """
+        """Add the normalised ``text`` at each locator, reading only the files that are named."""
         spark, wanted = located.sparkSession, work.save(located, files=F.collect_set("file"))
         paths = (Location.from_uri(spark, uri).literal for uri in wanted.figures["files"])
         stored = spark.read.schema(_ARRIVING).parquet(*paths).select("text", *_locator())
-        place = F.col("row") % _ROWS_PER_MASK
-        block = F.xxhash64("file", F.col("row") - place)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-        if not wanted.fits_broadcast:
-            masks = wanted.frame.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("mask"))
-            if (masks := work.save(masks)).fits_broadcast:
-                is_marked = (block == F.col("block")) & (F.col("mask").bitwiseAND(bit) != 0)
-                stored = stored.join(masks.join_side(), is_marked, "left_semi")
+        stored = skip_unwanted(stored, wanted, work, *LOCATOR)
         return work.save(stored.join(wanted.join_side(), LOCATOR).withColumn("text", self._text))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cellworks.llm.batches import id_and_text
 from cellworks.llm.minhash import HammingIndex
 from cellworks.llm.near_matcher import LINKS, MEETINGS, POSTINGS, SKETCHES, Matcher
+from cellworks.llm.row_masks import skip_unwanted
 from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles, in_tile_with_partner
 from cellworks.operators.links import connected_components
 from cellworks.plans.joins import lookup_join
@@ -101,7 +102,8 @@ class _Search:
         self._members = work.save(self._bucket_members()).frame
         ends = self._copies.select(F.explode(F.array("low", "high")))
         wanted = work.save(self._members.select("doc_id").union(ends).distinct())
-        self._texts = work.save(texts.join(wanted.join_side(), "doc_id", "left_semi"))
+        likely = skip_unwanted(texts, wanted, work, "doc_id")
+        self._texts = work.save(likely.join(wanted.join_side(), "doc_id", "left_semi"))
 
     def groups(self) -> Sized:
         """Every linked document (``high``) with the least document of its group (``low``)."""
