@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellworks.jobs.reassembly import reassemble_files
 from cellworks.operators.tree import resolve_paths, total_folders
 from cellworks.queries.campus import Campus
 from cellworks.sources import text
@@ -61,3 +62,16 @@ WRITE_LINES_IF_ABSENT_SQL = r"""
     FROM (SELECT unnest(string_split_regex(line || chr(10), '\r\n|\r|\n')[:-2]) AS line
           FROM text_lines)
     GROUP BY line"""
+
+
+def reassemble_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the collected lines back together into one file each, and measure the files."""
+    campus = Campus(spark, data_dir)
+    return reassemble_files(campus.read("text_lines"), campus.new_path("files")).drop("written")
+
+
+REASSEMBLE_TEXT_FILES_SQL = """
+    SELECT file_id, strlen(content) AS size_bytes, upper(sha256(content)) AS sha256_hex
+    FROM (SELECT file_id,
+                 coalesce(string_agg(line || chr(10), '' ORDER BY byte_offset), '') AS content
+          FROM (SELECT DISTINCT * FROM text_lines) GROUP BY file_id)"""

@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 
 import pyarrow as pa
 import pytest
@@ -6,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellworks.jobs.files import count_words_per_folder, merge_text_files
+from cellworks.jobs.reassembly import reassemble_files
 from cellworks.sources import files
 from cellworks.sources.files import copy_files, list_files, write_files
 from cellworks.sources.filesystem import Location
@@ -184,3 +186,16 @@ def test_merging_keeps_a_mark_that_belongs_to_the_first_line(spark, tmp_path):
     merge_text_files(spark, root, str(tmp_path / "out"))
     merged = read_lines(spark, str(tmp_path / "out"))
     assert rows(merged.select("line")) == rows(read_lines(spark, root).select("line"))
+
+
+def test_lines_are_reassembled_across_segments_unless_the_file_exists(spark, tmp_path, either_plan):
+    delivered = [(1, 2**40, "last"), (1, 9, ""), (1, 2**20, "a\r"), (1, 0, "数"), (1, 4, None)] * 2
+    delivered += [(2, 0, None), (3, 0, "new")]
+    lines = frame(spark, delivered, "file_id BIGINT, byte_offset BIGINT, line STRING")
+    report = reassemble_files(lines, lay_out(tmp_path, {"3.txt": b"old"}))
+    expected = {"1.txt": "数\n\na\r\nlast\n".encode(), "2.txt": b"", "3.txt": b"old"}
+    assert contents(tmp_path) == expected
+    assert rows(report) == [
+        (number, len(content), hashlib.sha256(content).hexdigest().upper(), number < 3)
+        for number, content in enumerate(expected.values(), 1)
+    ]
