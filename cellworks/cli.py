@@ -136,7 +136,7 @@ def list_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy_files(spark: SparkSession, args: Namespace) -> None:
-    """Upload or download a file tree, replacing the files that differ in the target."""
+    """Upload or download a file tree. Fails if the target holds a file with other content."""
     files.copy_files(spark, args.source, args.target)
 
 

@@ -68,7 +68,8 @@ def write_files(files: DataFrame, path: str) -> None:
     """Put each row's ``raw_bytes`` at its ``file_path`` below a folder.
 
     A file appears only when it is complete, so the folder can be watched by a stream. A file that
-    already has these bytes is left as it is, which also makes a retried task harmless.
+    already has these bytes is left as it is, which also makes a retried task harmless. One that
+    differs fails the job.
     """
     with Location(files.sparkSession, path).workbench() as drafts:
         contents = files.select("file_path", "raw_bytes")
@@ -79,8 +80,8 @@ def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a file or tree to another folder or file system that the executors can reach.
 
     Returns the source's manifest with ``copied``, which is false for a file whose bytes the target
-    had already. A differing file is replaced. Files are streamed and appear whole, so a stopped
-    copy can just be run again.
+    had already. A differing file is left alone and fails the job. Files are streamed and appear
+    whole, so a stopped copy can just be run again.
     """
     manifest = list_files(spark, source)
     origin = Location(spark, source)
@@ -163,6 +164,7 @@ def _create(
         with open_content() as content, store.open_input_file(target) as present:
             if _same_bytes(content, present):
                 return False
+        raise FileExistsError(f"{target} exists with other content")
     draft = posixpath.join(drafts, uuid.uuid4().hex)
     with open_content() as content, store.open_output_stream(draft, compression=None) as output:
         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)

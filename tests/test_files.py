@@ -118,13 +118,20 @@ def test_empty_and_missing_paths_are_reported(spark, tmp_path, reader):
         reader(spark, str(tmp_path / "missing"))
 
 
-def test_a_copy_replaces_what_differs_and_spares_the_rest(spark, tree, tmp_path):
-    present = {"a.txt": b"x\r\n", "007/z": b"y", "_meta": TREE["_meta"], "own": b"mine"}
-    report = copy_files(spark, tree, lay_out(tmp_path / "copy", present))
+def test_a_copy_is_exact_and_spares_equal_and_other_files(spark, tree, tmp_path):
+    target = lay_out(tmp_path / "copy", {"_meta": TREE["_meta"], "own": b"mine"})
+    report = copy_files(spark, tree, target)
     assert rows(report.where("NOT copied").select("file_path")) == [("_meta",)]
     assert contents(tmp_path / "copy") == {**TREE, "own": b"mine"}
 
 
+@pytest.mark.parametrize("present", [TREE["a.txt"][:4], TREE["a.txt"][::-1]])
+def test_a_copy_fails_on_a_differing_file(spark, tree, tmp_path, present):
+    with pytest.raises(Exception, match="a.txt exists with other content"):
+        copy_files(spark, tree, lay_out(tmp_path / "copy", {"a.txt": present}))
+    assert (tmp_path / "copy/a.txt").read_bytes() == present
+
+
 def test_a_single_file_is_copied_into_the_folder(spark, tree, tmp_path):
     copy_files(spark, f"{tree}/a.txt", str(tmp_path / "copy"))
     assert contents(tmp_path / "copy") == {"a.txt": TREE["a.txt"]}
