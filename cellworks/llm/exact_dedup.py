@@ -150,7 +150,8 @@ class StreamingDeduplicator:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``StreamingDeduplicator`` keeps, with all columns unchanged.
 
-    The rows are first written to the shared folder, where the stream can locate them.
+    The rows are first written to the shared folder, where the stream can locate them. The result
+    reads that copy, so it stays there.
     """
     spark = docs.sparkSession
     folder = Location(spark, new_scratch_path(spark, "dedup"))
