@@ -121,13 +121,13 @@ def _agglomerate(products: np.ndarray, groups: int) -> np.ndarray:
 def _nearest_topics(vectors: DataFrame, labels: Sized, topics: int) -> Sized:
     """Sum the labelled documents into centroids, and give every document the closest one."""
     numbers = range(topics)
-    sums = (F.sum(F.when(F.col("topic") == no, F.col("weight")).otherwise(0)) for no in numbers)
+    sums = (F.expr(f"sum(if(topic = {no}, weight, 0))") for no in numbers)
     centroids = checkpoint_sized(
         lookup_join(vectors, labels, ["doc"]).groupBy("word").agg(F.array(*sums).alias("sums")),
-        **{f"length_{no}": F.sqrt(F.sum(F.pow(F.col("sums")[no], 2))) for no in numbers},
+        **{f"length_{no}": F.expr(f"sqrt(sum(pow(sums[{no}], 2)))") for no in numbers},
     )
     scales = [UNIT / (centroids.figures[f"length_{no}"] or 1) for no in numbers]
-    scores = (F.sum(F.col("weight") * F.ceil(F.col("sums")[no] * scales[no])) for no in numbers)
+    scores = (F.expr(f"sum(weight * ceil(sums[{no}] * {scales[no]}D))") for no in numbers)
     closest = F.array_position("scores", F.array_max("scores")) - 1
     # A document that shares no word with any centroid follows its weightiest word to some topic.
     by_word = F.pmod(F.max(F.col("weight") * UNIT + F.pmod(F.hash("word"), UNIT)) % UNIT, topics)

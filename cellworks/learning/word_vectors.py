@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
@@ -150,22 +150,19 @@ def _factorize(cells: DataFrame, vocabulary: DataFrame, dimensions: int, seed: i
     A product with the matrix is a join and a sum. It is made orthonormal again through the
     eigenvectors of its small Gram matrix.
     """
-
-    def weighted_sum() -> Column:
-        sums = (F.sum(F.col("value") * F.col("vector")[no]) for no in range(dimensions))
-        return F.array(*sums).alias("vector")
-
+    sums = (F.expr(f"sum(value * vector[{no}])") for no in range(dimensions))
+    weighted_sum = F.array(*sums).alias("vector")
     places = F.sequence(F.lit(1), F.lit(dimensions))
     noise = F.transform(places, lambda no: F.xxhash64(F.lit(seed), "word_no", no) / 2.0**63)
     basis = vocabulary.select("word_no", noise.alias("vector"))
     for _ in range(POWER_STEPS):
         factors = checkpoint_sized(basis.withColumnRenamed("word_no", "column"))
         terms = lookup_join(cells, factors, ["column"])
-        product = checkpoint_sized(terms.groupBy(F.col("row").alias("word_no")).agg(weighted_sum()))
+        product = checkpoint_sized(terms.groupBy(F.col("row").alias("word_no")).agg(weighted_sum))
         components = product.frame.select("vector", F.posexplode("vector").alias("place", "value"))
         gram = np.zeros((dimensions, dimensions))
-        for place, sums in components.groupBy("place").agg(weighted_sum()).collect():
-            gram[place] = sums
+        for place, row in components.groupBy("place").agg(weighted_sum).collect():
+            gram[place] = row
         squares, axes = np.linalg.eigh(gram)
         strengths = np.sqrt(np.where(squares > squares.max() * 1e-12, squares, np.inf))
         basis = _transformed(product.frame, axes / strengths)
