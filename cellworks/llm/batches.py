@@ -87,7 +87,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_start = group_bounds(batch, *keys)[-2]
-        if last_start:
+        if last_start or (unfinished and any(batch[k][0] != unfinished[0][k][0] for k in keys)):
             yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
             unfinished = []
         unfinished.append(batch.slice(last_start))
