@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cellworks.llm.row_masks import skip_unwanted
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.scratch import new_scratch_path
-from cellworks.plans.settings import overriding
+from cellworks.plans.settings import defaulting, overriding
 from cellworks.plans.sizing import Sized, checkpoint_sized
 from cellworks.plans.workspace import Workspace, modest_broadcasts, workspace
 from cellworks.sources.datasets import COMPRESSION, Dataset
@@ -30,6 +30,9 @@ LOCATOR = ["file", "row"]
 _ARRIVING = "doc_id BIGINT, text STRING"
 _LEDGER = "doc_id BIGINT, digest STRING, file STRING, row BIGINT, variant STRING"
 
+# Each open partition of the state reserves local disk, which only pays if another batch follows.
+_CLOSE_STATE_EARLY = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def fold_case(text: Column) -> Column:
     """Lower-case A to Z and nothing else; null becomes empty."""
@@ -86,9 +89,11 @@ class StreamingDeduplicator:
         both = arrivals.withColumn("is_anchor", F.lit(False)).unionByName(
             anchors_hit.withColumn("is_anchor", F.lit(True))
         )
-        return StreamRun(self._progress_path, interval).start(
-            both, lambda writer: writer.outputMode("update").foreachBatch(self._record)
-        )
+        is_one_batch = not (interval or files_per_batch)
+        with defaulting(self.spark, _CLOSE_STATE_EARLY if is_one_batch else {}):
+            return StreamRun(self._progress_path, interval).start(
+                both, lambda writer: writer.outputMode("update").foreachBatch(self._record)
+            )
 
     def verdicts(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest, file, row)`` for every row seen so far.
