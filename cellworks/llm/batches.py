@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.values import as_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
