@@ -8,15 +8,15 @@ those that each side had by itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.llm.batches import (
+    Batches,
     each_group,
     id_and_text,
     joined_lists,
@@ -31,34 +31,45 @@ from cellworks.plans.sizing import spread
 LEAF_CHARS = 32_768
 AGREEING_TOKENS = 16
 
-_LEAVES = "doc_id BIGINT, tree STRING, leaves INT, leaf INT, text STRING"
+_LEAF = "doc_id BIGINT, tree STRING, leaves INT, leaf INT"
+_ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
 
 
-def encode(docs: DataFrame, codec: Codec, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, codec: Codec, leaf_chars: int = LEAF_CHARS, decoded: bool = False
+) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs``, exactly as if its ``text`` were encoded whole.
 
     Texts of up to ``leaf_chars`` characters are encoded where they are read; only the leaves of
-    longer ones are shuffled. Null and empty texts get no ids. Repeated rows and null or repeated
-    ids each keep a row of their own, other columns are ignored, and no rows give no rows.
+    longer ones are shuffled. ``decoded`` also applies ``decode``, without a second Python worker
+    for every task.
+
+    Null and empty texts get no ids. Repeated rows and null or repeated ids each keep a row of
+    their own, other columns are ignored, and no rows give no rows.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf must hold at least one character")
     shared, texts = share(docs.sparkSession, codec), id_and_text(docs)
+
+    def finished(rows: DataFrame, step: Callable[[Batches, Codec], Batches]) -> DataFrame:
+        def run(batches: Batches) -> Batches:
+            encoded = step(batches, shared.value)
+            return _add_text(encoded, shared.value) if decoded else encoded
+
+        return rows.mapInArrow(run, f"{_ENCODED}, text STRING" if decoded else _ENCODED)
+
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     tree = F.concat_ws(":", "doc_id", F.sha2("text", 256)).alias("tree")
     leaves = (
         texts.where(is_long)
         .select("doc_id", tree, "text")
-        .mapInArrow(lambda batches: _halve(batches, leaf_chars), _LEAVES)
+        .mapInArrow(lambda batches: _halve(batches, leaf_chars), f"{_LEAF}, text STRING")
         .repartition("tree", "leaf")
-    )
-    roots = (
-        _with_ids(leaves, shared)
+        .mapInArrow(lambda batches: _text_to_ids(batches, shared.value), f"{_LEAF}, ids ARRAY<INT>")
         .repartition("tree")
         .sortWithinPartitions("tree", "leaf")
-        .mapInArrow(lambda batches: _roots(batches, shared.value), "doc_id BIGINT, ids ARRAY<INT>")
     )
-    return _with_ids(spread(texts.where(~is_long)), shared).unionByName(roots)
+    return finished(spread(texts.where(~is_long)), _text_to_ids).union(finished(leaves, _roots))
 
 
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
@@ -68,13 +79,8 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     not valid UTF-8 become U+FFFD. Every row and every other column is kept.
     """
     shared, encoded = share(encoded.sparkSession, codec), encoded.drop("text")
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
-            texts = shared.value.decode(*joined_lists(batch["ids"]))
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
-    return encoded.mapInArrow(spell, encoded.withColumn("text", F.lit("")).schema)
+    schema = encoded.withColumn("text", F.lit("")).schema
+    return encoded.mapInArrow(lambda batches: _add_text(batches, shared.value), schema)
 
 
 def concatenate(left: np.ndarray, right: np.ndarray, codec: Codec) -> np.ndarray:
@@ -101,7 +107,7 @@ def _continues_character(ids: np.ndarray, place: int, codec: Codec) -> bool:
     return first_byte & 0xC0 == 0x80
 
 
-def _halve(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.RecordBatch]:
+def _halve(batches: Batches, leaf_chars: int) -> Batches:
     def leaves_of(text: str) -> list[str]:
         middle = len(text) // 2
         fits = len(text) <= leaf_chars
@@ -122,16 +128,19 @@ def _halve(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.Re
         )
 
 
-def _with_ids(texts: DataFrame, shared: Broadcast[Codec]) -> DataFrame:
-    def replace_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids = split_lists(*shared.value.encode(batch["text"]))
-            yield batch.drop_columns("text").append_column("ids", ids)
+def _text_to_ids(batches: Batches, codec: Codec) -> Batches:
+    for batch in slices(batches):
+        ids = split_lists(*codec.encode(batch["text"]))
+        yield batch.drop_columns("text").append_column("ids", ids)
+
 
-    return texts.mapInArrow(replace_text, f"{texts.drop('text').schema.toDDL()}, ids ARRAY<INT>")
+def _add_text(batches: Batches, codec: Codec) -> Batches:
+    for batch in slices(batches, "ids"):
+        texts = codec.decode(*joined_lists(batch["ids"]))
+        yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
-def _roots(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
+def _roots(batches: Batches, codec: Codec) -> Batches:
     def root_of(nodes: list[np.ndarray]) -> np.ndarray:
         middle = len(nodes) // 2
         if not middle:

@@ -40,8 +40,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of both results."""
-    codec = Codec()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), codec), codec).select(
+    return bpe.encode(read_documents(spark, data_dir), Codec(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

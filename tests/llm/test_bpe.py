@@ -70,6 +70,12 @@ def test_any_ids_decode_as_the_library_does(spark, codec, tokenizer):
     assert [row.text for row in bpe.decode(encoded, codec).collect()] == expected
 
 
+def test_ill_formed_text_is_repaired_first(spark, codec):
+    # The corrupted bytes are made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62E695' AS STRING) AS text")
+    assert bpe.encode(docs, codec, leaf_chars=2, decoded=True).first().text == "a\ufffdb\ufffd"
+
+
 def test_null_ids_are_skipped(spark, codec):
     encoded = frame(spark, [([64, None, 65],)], "ids ARRAY<INT>")
     assert bpe.decode(encoded, codec).first().text == "ab"
