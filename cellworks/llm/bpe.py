@@ -9,6 +9,7 @@ those that each side had by itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from cellworks.plans.sizing import spread
 LEAF_CHARS = 32_768
 AGREEING_TOKENS = 16
 
-_LEAF = "doc_id BIGINT, tree STRING, leaves INT, leaf INT"
+_LEAVES = "doc_id BIGINT, tree STRING, leaf BIGINT, text STRING"
+_ENCODED_LEAVES = "doc_id BIGINT, tree STRING, leaf BIGINT, count BIGINT, ids ARRAY<INT>"
 _ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
 
 
@@ -63,9 +65,10 @@ def encode(
     leaves = (
         texts.where(is_long)
         .select("doc_id", tree, "text")
-        .mapInArrow(lambda batches: _halve(batches, leaf_chars), f"{_LEAF}, text STRING")
-        .repartition("tree", "leaf")
-        .mapInArrow(lambda batches: _text_to_ids(batches, shared.value), f"{_LEAF}, ids ARRAY<INT>")
+        .mapInArrow(lambda batches: _halve(batches, leaf_chars), _LEAVES)
+        .groupBy("doc_id", "tree", "leaf", "text")
+        .count()
+        .mapInArrow(lambda batches: _text_to_ids(batches, shared.value), _ENCODED_LEAVES)
         .repartition("tree")
         .sortWithinPartitions("tree", "leaf")
     )
@@ -115,14 +118,13 @@ def _halve(batches: Batches, leaf_chars: int) -> Batches:
 
     for batch in slices(batches):
         trees = [leaves_of(text) for text in batch["text"].to_pylist()]
-        sizes = np.array([len(leaves) for leaves in trees], np.int32)
+        sizes = np.array([len(leaves) for leaves in trees])
         owner = np.repeat(np.arange(len(trees)), sizes)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owner),
                 "tree": batch["tree"].take(owner),
-                "leaves": sizes[owner],
-                "leaf": (np.arange(len(owner)) - offsets_of(sizes)[owner]).astype(np.int32),
+                "leaf": np.arange(len(owner)) - offsets_of(sizes)[owner],
                 "text": [leaf for leaves in trees for leaf in leaves],
             }
         )
@@ -148,8 +150,7 @@ def _roots(batches: Batches, codec: Codec) -> Batches:
         return concatenate(root_of(nodes[:middle]), root_of(nodes[middle:]), codec)
 
     for tree in each_group(batches, "tree"):
-        repeats = len(tree) // tree["leaves"][0].as_py()
         ids, offsets = joined_lists(tree["ids"])
-        root = root_of(np.split(ids, offsets[1:-1])[::repeats])
+        root = root_of(np.split(ids, offsets[1:-1]))
         row = {"doc_id": tree["doc_id"][:1], "ids": split_lists(root, offsets_of([len(root)]))}
-        yield from [pa.record_batch(row)] * repeats
+        yield from repeat(pa.record_batch(row), tree["count"][0].as_py())
