@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
@@ -23,6 +24,7 @@ from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
 from cellworks.plans.sizing import Sized, checkpoint_sized, partition_by
+from cellworks.plans.tiles import TILE, blocks_for, deal_to_tiles
 
 POWER_STEPS = 3
 WORDS_PER_BUCKET = 512
@@ -31,6 +33,10 @@ WORDS_PER_BUCKET = 512
 NEIGHBOUR_ANGLE = math.pi / 4
 NEIGHBOUR_RECALL = 0.95
 
+_WORDS_AT_ONCE = 64
+_RELATED_COLUMNS = "word STRING, related_word STRING, similarity DOUBLE"
+_RELATED = pa.schema({"word": pa.string(), "related_word": pa.string(), "similarity": pa.float64()})
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -42,10 +48,27 @@ class WordVectors:
     def closest(self, k: int = 10, words_per_bucket: int = WORDS_PER_BUCKET) -> DataFrame:
         """For each word, the ``k`` others found with the greatest cosine ``similarity``.
 
-        Words are compared only within buckets, which are cut by random hyperplanes, and a crowded
-        one is cut further at random. A vocabulary that fits one bucket is searched exactly.
+        Words are first compared within buckets, which are cut by random hyperplanes. These vouch
+        only for neighbours within ``NEIGHBOUR_ANGLE``, so a word that found fewer than ``k`` so
+        near is then compared with every other. All comparisons are made in tiles of bounded size.
+        A vocabulary that fits one bucket is searched exactly.
         """
         bits = max(math.ceil(math.log2(max(self.table.rows, 1) / words_per_bucket)), 0)
+        block_rows = 4 * words_per_bucket
+        found = _ranked(self._search_buckets(k, bits, block_rows), k)
+        if not bits:
+            return found
+        found = checkpoint_sized(found).frame
+        is_near = F.col("similarity") >= math.cos(NEIGHBOUR_ANGLE)
+        settled = found.where((F.col("related_rank") == k) & is_near)
+        remote = checkpoint_sized(self.table.frame.join(settled, "word", "left_anti"))
+        if not remote.rows:
+            return found
+        exact = _ranked(self._search_all(remote, k, block_rows), k)
+        return lookup_join(found, remote.select("word"), ["word"], "left_anti").unionByName(exact)
+
+    def _search_buckets(self, k: int, bits: int, block_rows: int) -> DataFrame:
+        """Each word's nearest in its buckets, in which all words meet, however many they are."""
         meet = (1 - NEIGHBOUR_ANGLE / math.pi) ** bits
         tables = math.ceil(math.log(1 - NEIGHBOUR_RECALL, 1 - meet)) if bits else 1
         planes = np.random.default_rng(0).normal(size=(self.dimensions, tables, bits))
@@ -54,26 +77,49 @@ class WordVectors:
             above = np.tensordot(_as_matrix(vectors), planes, 1) > 0
             return _as_lists(above @ (1 << np.arange(bits)) + (np.arange(tables) << bits))
 
-        def search(members: pa.Table) -> pa.Table:
-            return _nearest(members.sort_by("word"), k)
+        def search(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile.sort_by("word"), k)
 
         buckets = F.explode(F.arrow_udf(sides, "array<bigint>")("vector"))
         hashed = self.table.frame.withColumn("bucket", buckets)
-        lanes = F.ceil(F.count("*") / (4 * words_per_bucket)).alias("lanes")
-        crowding = checkpoint_sized(hashed.groupBy("bucket").agg(lanes))
-        lane = F.pmod(F.xxhash64("bucket", "word"), "lanes")
-        dealt = lookup_join(hashed, crowding, ["bucket"]).withColumn("lane", lane)
-        found = (
-            partition_by(dealt, "bucket", "lane")
-            .groupBy("bucket", "lane")
-            .applyInArrow(search, "word STRING, related_word STRING, similarity DOUBLE")
+        blocks = blocks_for(F.count("*"), block_rows).alias("blocks")
+        crowding = checkpoint_sized(hashed.groupBy("bucket").agg(blocks))
+        block = F.pmod(F.xxhash64("bucket", "word"), "blocks")
+        dealt = deal_to_tiles(lookup_join(hashed, crowding, ["bucket"]), block, F.col("blocks"))
+        return (
+            partition_by(dealt, "bucket", *TILE)
+            .groupBy("bucket", *TILE)
+            .applyInArrow(search, _RELATED_COLUMNS)
             .repartition("word")
             .groupBy("word", "related_word")
             .agg(F.max("similarity").alias("similarity"))
         )
-        order = [F.desc("similarity"), "related_word"]
-        ranked = top_per_group(found, ["word"], order, k, "related_rank")
-        return ranked.select("word", "related_rank", "related_word", "similarity")
+
+    def _search_all(self, words: Sized, k: int, block_rows: int) -> DataFrame:
+        """For each of ``words``, the nearest in every block of the whole vocabulary."""
+
+        def block(side: Sized) -> Column:
+            return F.pmod(F.xxhash64("word"), blocks_for(F.lit(side.rows), block_rows))
+
+        def every_block(side: Sized) -> Column:
+            return F.explode(F.sequence(F.lit(0), blocks_for(F.lit(side.rows), block_rows) - 1))
+
+        def search(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("word")
+            return _nearest(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), k)
+
+        asking = words.frame.select(
+            "word", "vector", F.lit(True), block(words), every_block(self.table)
+        )
+        offered = self.table.frame.select(
+            "word", "vector", F.lit(False), every_block(words), block(self.table)
+        )
+        tiles = asking.union(offered).toDF("word", "vector", "asks", "own_block", "other_block")
+        return (
+            partition_by(tiles, "own_block", "other_block")
+            .groupBy("own_block", "other_block")
+            .applyInArrow(search, _RELATED_COLUMNS)
+        )
 
 
 def learn_word_vectors(
@@ -176,13 +222,38 @@ def _transformed(table: DataFrame, matrix: np.ndarray) -> DataFrame:
     return table.withColumn("vector", F.arrow_udf(times_matrix, "array<double>")("vector"))
 
 
-def _nearest(members: pa.Table, k: int) -> pa.Table:
-    matrix, k = _as_matrix(members["vector"].combine_chunks()), min(k, len(members) - 1)
-    distance = -matrix @ matrix.T
-    np.fill_diagonal(distance, np.inf)
-    own, other = np.repeat(np.arange(len(members)), k), np.argpartition(distance, k)[:, :k].ravel()
-    words = {"word": members["word"].take(own), "related_word": members["word"].take(other)}
-    return pa.table({**words, "similarity": -distance[own, other]})
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = [F.desc("similarity"), "related_word"]
+    ranked = top_per_group(found, ["word"], order, k, "related_rank")
+    return ranked.select("word", "related_rank", "related_word", "similarity")
+
+
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each word's ``k`` nearest in the tile's other block, or in its own if there is only one."""
+    low, high = (tile.filter(pc.equal(tile["block"], tile[end])) for end in TILE)
+    if tile["low_block"][0] == tile["high_block"][0]:
+        return _nearest(low, low, k)
+    return pa.concat_tables([_nearest(low, high, k), _nearest(high, low, k)])
+
+
+def _nearest(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """For each of ``words``, the ``k`` most similar ``others`` but itself; on a tie the first."""
+    if not len(words) or not len(others):
+        return _RELATED.empty_table()
+    left, right = (_as_matrix(side["vector"].combine_chunks()) for side in (words, others))
+    itself = pc.index_in(words["word"], others["word"].combine_chunks()).fill_null(-1).to_numpy()
+    nearest, similarity = np.empty((len(words), k), np.intp), np.empty((len(words), k))
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = slice(start, start + _WORDS_AT_ONCE)
+        scores, is_offered = left[some] @ right.T, itself[some] >= 0
+        scores[is_offered, itself[some][is_offered]] = -np.inf
+        for place in range(k):
+            nearest[some, place] = scores.argmax(axis=1)
+            best = (np.arange(len(scores)), nearest[some, place])
+            similarity[some, place], scores[best] = scores[best], -np.inf
+    found = np.nonzero(np.isfinite(similarity))
+    columns = [words["word"].take(found[0]), others["word"].take(nearest[found]), similarity[found]]
+    return pa.table(columns, schema=_RELATED)
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:

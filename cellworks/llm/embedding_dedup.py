@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.llm.batches import Batches, joined_lists, share, split_lists
-from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles
 from cellworks.operators.links import connected_components, least_reachable
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
+from cellworks.plans.tiles import TILE, blocks_for, deal_to_tiles
 from cellworks.plans.workspace import Workspace, workspace
 
 MIN_COSINE = 0.98

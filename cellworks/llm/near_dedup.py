@@ -23,12 +23,12 @@ from cellworks.llm.batches import id_and_text
 from cellworks.llm.minhash import HammingIndex
 from cellworks.llm.near_matcher import LINKS, MEETINGS, POSTINGS, SKETCHES, Matcher
 from cellworks.llm.row_masks import skip_unwanted
-from cellworks.llm.tiles import TILE, blocks_for, deal_to_tiles, in_tile_with_partner
 from cellworks.operators.links import connected_components
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
 from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions, spread
 from cellworks.plans.skew import HotKeys
+from cellworks.plans.tiles import TILE, blocks_for, deal_to_tiles, in_tile_with_partner
 from cellworks.plans.workspace import Workspace, modest_broadcasts, workspace
 
 SHINGLE_WORDS = 5

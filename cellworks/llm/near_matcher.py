@@ -13,8 +13,8 @@ import xxhash
 
 from cellworks.llm.batches import Batches, group_bounds, joined_bytes, slices, whole_groups
 from cellworks.llm.minhash import HammingIndex, shingle_hashes, shingle_set, signatures_of
-from cellworks.llm.tiles import TILE
 from cellworks.operators.links import least_reachable
+from cellworks.plans.tiles import TILE
 
 SKETCHES = "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, signature BINARY"
 POSTINGS = "key BIGINT, doc_id BIGINT"

@@ -207,6 +207,24 @@ def test_buckets_find_the_neighbours_that_comparing_all_words_finds(spark):
     assert sum((own, other) in found for own in range(800) for other in nearest[own]) > 0.95 * 2400
 
 
+@pytest.mark.parametrize(
+    ("words", "scatter", "words_per_bucket"),
+    [(400, 1e-3, 10), (12, 1e-3, 1), (200, 1e3, 10)],
+    ids=["crowded", "tiny blocks", "far apart"],
+)
+def test_crowded_and_remote_words_get_their_true_neighbours(
+    spark, words, scatter, words_per_bucket
+):
+    matrix = 1 + scatter * np.random.default_rng(0).normal(size=(words, 16))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    records = zip(map(str, range(words)), matrix.tolist())
+    table = frame(spark, records, "word STRING, vector ARRAY<DOUBLE>")
+    related = WordVectors(checkpoint_sized(table), 16).closest(10, words_per_bucket)
+    found = sorted((int(word), int(other)) for word, _, other, _ in related.collect())
+    nearest = np.argsort(-matrix @ matrix.T)[:, 1:11].tolist()
+    assert found == sorted((own, other) for own in range(words) for other in nearest[own])
+
+
 def test_frequent_words_get_related_words_ranked_by_similarity(spark, small_dir):
     related = defaultdict(list)
     for word, rank, other, similarity in rows(models.learn_related_words(spark, small_dir)):
