@@ -3,6 +3,7 @@
 Multinomial logistic regression over the words and word pairs of a paragraph names a licence
 family or ``unknown``. A temperature and a bias towards ``unknown`` are calibrated on held-out
 paragraphs. A prediction counts only if the paragraph also holds most of a template of that family.
+A notice that is wrapped over several lines is found in its sentence or its block of lines.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MIN_TEMPLATE_SHARE = 0.8
 LINE_BREAK = "\n"
 STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
 
+_BLANK_LINES = r"\n\s*\n"
+_SENTENCE_END = r"[.!?]\s+"
 _LABELLED = "family STRING, text STRING"
 _FEATURES = "ngram STRING, feature INT, weights ARRAY<DOUBLE>"
 _TEMPLATES = "family STRING, templates ARRAY<ARRAY<INT>>"
@@ -107,9 +110,15 @@ def classify_paragraphs(
     paragraphs = spread(docs.select("doc_id", "text")).select(
         "doc_id", F.posexplode(F.split("text", separator)).alias("paragraph", "text")
     )
-    # The hash keeps apart the paragraphs of different rows that share an id.
-    place = ["doc_id", "paragraph", "content"]
-    ngrams = _with_ngrams(paragraphs.withColumn("content", F.xxhash64("text")))
+    return _classify(paragraphs, model)
+
+
+def _classify(passages: DataFrame, model: LicenseModel) -> DataFrame:
+    """Replace ``text`` by ``family``, ``probability`` and ``template_share``, unless unknown."""
+    keys = passages.drop("text").columns
+    # The hash keeps apart the passages of different rows that share an id.
+    place = [*keys, "content"]
+    ngrams = _with_ngrams(passages.withColumn("content", F.xxhash64("text")))
     present = (
         lookup_join(ngrams, model.features.select("ngram", "feature"), ["ngram"])
         .groupBy(*place)
@@ -130,8 +139,7 @@ def classify_paragraphs(
         "templates", lambda each: F.size(F.array_intersect(each, "features")) / F.size(each)
     )
     return lookup_join(named, model.templates, ["family"], "left").select(
-        "doc_id",
-        "paragraph",
+        *keys,
         "family",
         (1 / odds_against).alias("probability"),
         F.coalesce(F.array_max(shares), F.lit(0.0)).alias("template_share"),
@@ -151,29 +159,59 @@ def scan_licenses(
     and ``families`` joins all confirmed ones. Without any, as for a null or empty text, they are
     ``unknown`` and empty, and the probability is null. Rows that share an id or have none count as
     one document, and a repeated row adds nothing. Other columns are ignored; no rows give no rows.
+
+    Where paragraphs are lines, each block of consecutive non-blank lines is also read by its
+    wrapped sentences and as a whole. Per block and family, only the reading that confirms most
+    counts, on a tie the narrowest, so that no notice is counted again by a wider one.
     """
-    named = classify_paragraphs(docs, model, separator)
     is_confirmed = (F.col("probability") >= min_probability) & (
         F.col("template_share") >= min_template_share
     )
+    readings = (
+        _classify(_passages(docs, separator), model)
+        .groupBy("doc_id", "block", "family", "reading")
+        .agg(
+            F.max(F.when(is_confirmed, F.col("probability"))).alias("probability"),
+            F.count_if(is_confirmed).alias("n_confirmed"),
+            F.count_if(~is_confirmed).alias("n_unconfirmed"),
+        )
+    )
+    counts = ("n_confirmed", "n_unconfirmed")
+    best = F.max_by(F.struct("probability", *counts), F.struct("n_confirmed", -F.col("reading")))
+    named = readings.groupBy("doc_id", "block", "family").agg(best.alias("best"))
 
     def confirmed(value: Column | str) -> Column:
-        return F.when(is_confirmed, F.col(value) if isinstance(value, str) else value)
+        return F.when(F.col("n_confirmed") > 0, F.col(value) if isinstance(value, str) else value)
 
     likeliest = F.min(confirmed(F.struct(-F.col("probability"), "family")))
     return (
-        named.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+        named.select("doc_id", "family", "best.*")
+        .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.coalesce(likeliest["family"], F.lit(UNKNOWN)).alias("license"),
-            F.max(confirmed("probability")).alias("probability"),
+            F.max("probability").alias("probability"),
             F.array_join(F.sort_array(F.collect_set(confirmed("family"))), ",").alias("families"),
-            F.count_if(is_confirmed).alias("n_confirmed"),
-            F.count_if(~is_confirmed).alias("n_unconfirmed"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
         )
     )
 
 
+def _passages(docs: DataFrame, separator: str) -> DataFrame:
+    """``(doc_id, block, reading, passage, text)``, with readings numbered from the narrowest."""
+    blocks, readings = F.array("text"), [F.split("text", separator)]
+    if separator == LINE_BREAK:
+        blocks = F.split("text", _BLANK_LINES)
+        for wider in (F.split("text", _SENTENCE_END), F.array("text")):
+            readings.append(F.filter(wider, lambda text: text.contains(LINE_BREAK)))
+    return (
+        spread(docs.select("doc_id", "text"))
+        .select("doc_id", F.posexplode(blocks).alias("block", "text"))
+        .select("doc_id", "block", F.posexplode(F.array(*readings)).alias("reading", "texts"))
+        .select("doc_id", "block", "reading", F.posexplode("texts").alias("passage", "text"))
+    )
+
+
 def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
     """Replace ``text`` by one row for each of its words and pairs of adjacent words."""
     kept = paragraphs.drop("text").columns

@@ -1,3 +1,5 @@
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -45,6 +47,32 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     assert rows(licenses.scan_licenses(docs, model)) == [(0, "unknown", None, "", 0, 1)]
 
 
+def test_wrapped_notices_are_found_and_counted_once(spark, model):
+    # The headers and their owner are made up for the test.
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:"
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files, to deal in it."
+    )
+    header = textwrap.fill(bsd, 72)
+    expected = {
+        header: ("BSD", 1),
+        "\r\n * ".join(["/*", *textwrap.wrap(bsd, 20)]): ("BSD", 1),
+        f"{header}\n\n{header}": ("BSD", 2),
+        f"© 1998 Some Press. All Rights Reserved.\n{header}": ("BSD,proprietary", 2),
+        f"{textwrap.fill(mit, 72)}\n{header}": ("BSD,MIT", 2),
+        textwrap.fill(f"{prose(0, 500)} {bsd} {prose(1, 500)}", 72): ("BSD", 1),
+        f"Some words\n{bsd}\nMore words": ("BSD", 1),
+        header.replace("\n", "\n \n"): ("", 0),
+    }
+    found = licenses.scan_licenses(documents(spark, expected), model).orderBy("doc_id").collect()
+    assert [(row.families, row.n_confirmed) for row in found] == list(expected.values())
+    assert (found[0].license, found[0].n_unconfirmed) == ("BSD", 0)
+
+
 def test_odd_rows_without_python_on_the_executors(spark, model, either_plan):
     long = f"All rights reserved.\n{prose(0, 100_000)}\n\nReleased under the MIT License."
     records = [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, "License: MPL-2.0")]
