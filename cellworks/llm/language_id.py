@@ -62,6 +62,7 @@ _SMOOTHING = 0.05
 _FEATURE_OVERLAP = 3
 _MAX_WORD_EVIDENCE = 6.0
 _RULED_OUT = -1000.0
+_MIN_NOVELTY = 0.02
 
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = (
@@ -104,6 +105,8 @@ class _Words:
         self.per_text = np.diff(np.searchsorted(starts, text_starts))
         self.text = np.repeat(np.arange(len(texts)), self.per_text)
         self.start = starts - text_starts[self.text]
+        is_digit = (points >= ord("0")) & (points <= ord("9"))
+        self.in_code = is_digit[starts - 1] | is_digit[ends]
         self.has_letter = np.logical_or.reduceat(alphabet.is_letter.take(points), text_starts[:-1])
 
         in_word, singles = scripts[1:-1] > 0, lower * np.uint32(0x9E3779B1)
@@ -114,12 +117,18 @@ class _Words:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, commonest first: the log-likelihood of each feature, and its scripts."""
+    """Per language, commonest first: the log-likelihood of each feature, and its scripts.
+
+    A feature is ``familiar`` to a language if it is likelier there than under an even spread over
+    all buckets. ``novelty`` is the share of unfamiliar trigrams to expect in new text of it.
+    """
 
     languages: list[str]
     weights: np.ndarray
     writes: np.ndarray
     alphabet: _Alphabet
+    familiar: np.ndarray
+    novelty: np.ndarray
 
     def label(self, texts: list[str], switch_penalty: float = SWITCH_PENALTY) -> pa.StructArray:
         """The fields that ``identify_languages`` describes, for some texts."""
@@ -154,6 +163,30 @@ class LanguageModel:
             ["lang_pred", "score", "spans"],
         )
 
+    def known_share(self, texts: list[str]) -> pa.Array:
+        """The share of each text's letters that lie in stretches fitting some learned language.
+
+        Each word is weighed against a background in which trigrams are familiar only half as often
+        as in the language. Entering the background costs a switch, also at the start of a text, so
+        a few odd words do not count against it. Letters next to digits, as in codes, weigh nothing.
+        """
+        words = _Words(texts, self.alphabet, self.weights.shape[1].bit_length() - 1)
+        starts, trigrams = offsets_of(words.size)[:-1], words.features[1]
+        fits = np.empty((len(self.languages), len(starts)), np.float32)
+        for row, familiar, novelty in zip(fits, self.familiar, self.novelty):
+            hits = np.add.reduceat(familiar.take(trigrams), starts, dtype=np.int32)
+            row[:] = hits * np.log(2) + (words.size - hits) * np.log(2 * novelty / (1 + novelty))
+        is_candidate = self.writes[:, words.script]
+        is_readable = is_candidate.any(axis=0)
+        fit = fits.max(axis=0, where=is_candidate, initial=_RULED_OUT) / _FEATURE_OVERLAP
+        fit *= is_readable & ~words.in_code
+        fit[np.diff(words.text, prepend=-1) > 0] += SWITCH_PENALTY
+        scores = np.minimum(np.stack([fit, -fit], axis=1), 0)
+        is_known = is_readable & (best_states(scores, words.per_text, SWITCH_PENALTY) == 0)
+        letters = np.maximum(np.bincount(words.text, words.size, len(texts)), 1)
+        known = np.bincount(words.text, words.size * is_known, len(texts))
+        return pa.array(known / letters * words.has_letter)
+
     def _word_scores(self, words: _Words) -> np.ndarray:
         """One row per word, at most 0. A word in a script that no language has favours none."""
         starts = offsets_of(words.size)[:-1]
@@ -198,7 +231,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     parts = np.hsplit(counts, [buckets])
     features, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     weights = np.log(features + _SMOOTHING * features.mean(axis=0) + 1e-12)
-    return LanguageModel(languages, weights, scripts >= MIN_SCRIPT_SHARE, _Alphabet())
+    familiar = features > 1 / buckets
+    # What was seen once stands for what was never seen. Trigrams are half of the features.
+    rare = 2 * features.sum(axis=1, where=~familiar | (parts[0] == 1))
+    writes, novelty = scripts >= MIN_SCRIPT_SHARE, np.clip(rare, _MIN_NOVELTY, 1)
+    return LanguageModel(languages, weights, writes, _Alphabet(), familiar, novelty)
 
 
 def identify_languages(
@@ -221,10 +258,11 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The unchanged rows whose ``score`` from ``identify_languages`` is at least ``min_score``.
+    """The unchanged rows in which at least ``min_score`` of the letters fit learned languages.
 
+    A text may mix any of them. An unlearned language that is spelled much like them fits too.
     A model that has learned nothing cannot judge, so it rejects only texts without letters.
     """
     if not model.writes.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(apply_to_text(docs.sparkSession, model.label, _RESULT)["score"] >= min_score)
+    return docs.where(apply_to_text(docs.sparkSession, model.known_share, "DOUBLE") >= min_score)

@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import pytest
@@ -63,6 +65,25 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
     assert rows(identify_languages(documents(spark, []), model)) == []
 
 
+def test_texts_stay_by_their_fit_to_any_learned_language(spark, medium_dir):
+    learned = learn_languages(queries.read_documents(spark, medium_dir))
+    corpus = table_rows(medium_dir, "documents")
+    samples = {doc["lang"]: doc["text"][:400] for doc in corpus if len(doc["text"]) >= 400}
+    # The gibberish, the Polish sentence and the token are made up for the test.
+    draw = random.Random(0)
+    gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(60))
+    polish = "wczoraj wieczorem poszliśmy z dziećmi na długi spacer przez szczególnie piękny rynek"
+    known = [*samples.values(), " ".join(samples.values()), f"{samples['en']} {gibberish}"]
+    known.append(f"{samples['de'][:12]} {draw.randbytes(100).hex()}")
+    kept = keep_identified(documents(spark, [*known, gibberish, polish]), learned)
+    assert sorted(row.text for row in kept.collect()) == sorted(known)
+
+
+def test_an_even_mix_is_known_and_a_text_without_letters_is_not(model):
+    assert model.known_share([" ".join(SAMPLES.values())]).to_pylist() == [1]
+    assert model.known_share(["", "123"]).to_pylist() == [0, 0]
+
+
 def test_query_is_accurate_on_held_out_documents(spark, medium_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_rows(medium_dir, "documents")}
     found = queries.document_languages(spark, medium_dir).collect()
