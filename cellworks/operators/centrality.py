@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.functions.arrays import both_ways
-from cellworks.plans.joins import lookup_join
-from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.plans.sizing import Sized, checkpoint_sized, text_sized_shuffles
 from cellworks.plans.skew import HotKeys
 
 EDGES_PER_TASK = 2_000_000
 
+# A broadcast is gathered in one process first, and the loop would need two in every step.
+MAX_BROADCAST_STATE = 1 << 20
+
 
 def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The ``score`` and number of ``neighbours`` of every ``node``; scores average 1.
@@ -26,7 +30,8 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping lies from 0 up to 1, not at {damping}")
-    saved = checkpoint_sized(edges)
+    with text_sized_shuffles(edges):
+        saved = checkpoint_sized(edges)
     nodes, arcs = _number_nodes(saved.frame)
     cores = edges.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, saved.rows // EDGES_PER_TASK)
@@ -43,21 +48,30 @@ def rank_nodes(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
             carry, energy = state.figures["energy"] / energy, state.figures["energy"]
             step = energy / (state.figures["curvature"] - carry * energy / step)
             state = flow.respond(_advance(state.frame, carry, step))
-    return nodes.frame.join(state.join_side(), "id").select("node", "neighbours", "score")
+    return nodes.frame.join(state.frame.hint("merge"), "id").select("node", "neighbours", "score")
 
 
 def _number_nodes(edges: DataFrame) -> tuple[Sized, DataFrame]:
-    """The nodes with a numeric ``id``, and each edge as two arcs ``(source, id, weight)``."""
+    """The nodes with a numeric ``id``, and each edge as two arcs ``(source, id, weight)``.
+
+    An id is a hash, so the edges need no join. Seeds are tried until no two nodes share one.
+    """
     nodes = checkpoint_sized(
         edges.select(F.explode(F.array("one", "other")).alias("node"), "weight")
         .groupBy("node")
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("id", F.monotonically_increasing_id())
     )
-    for end in ("one", "other"):
-        ids = nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
-        edges = lookup_join(edges, ids, [end])
-    return nodes, edges.select(both_ways("one_id", "other_id").alias("source", "id"), "weight")
+    for seed in count():
+        numbered = nodes.select("*", _node_id("node", seed).alias("id"))
+        if numbered.frame.select("id").distinct().count() == nodes.rows:
+            break
+    ends = ("source", "id")
+    arcs = edges.select(both_ways("one", "other").alias(*ends), "weight").dropna(subset=ends)
+    return numbered, arcs.withColumns({end: _node_id(end, seed) for end in ends})
+
+
+def _node_id(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
@@ -77,20 +91,21 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
 class _Flow:
     """The arcs, partitioned and cached once so that no step has to shuffle them.
 
-    If the state of all nodes can be broadcast, arcs are grouped by target and a step needs no
-    shuffle at all; a hub then has no more arcs than that small state has rows. Otherwise they are
-    grouped by source, with the arcs of hubs salted.
+    If the state of all nodes is tiny, it is broadcast, arcs are grouped by target and a step needs
+    no shuffle at all; a hub then has no more arcs than that state has rows. Otherwise they are
+    grouped by source, with the arcs of hubs salted, and the state stays on the executors.
     """
 
     def __init__(self, arcs: DataFrame, partitions: int, state: Sized, damping: float):
-        self._hubs = None if state.fits_broadcast else HotKeys(arcs, ["source"])
-        if self._hubs is None:
-            self._strategy, self._on = "broadcast", ["source"]
-            self._arcs = arcs.repartition(partitions, "id")
+        is_tiny = state.fits_broadcast and state.size_bytes <= MAX_BROADCAST_STATE
+        self._hubs = None if is_tiny else HotKeys(arcs, ["source"])
+        self._on = ["source", "salt"] if self._hubs else ["source"]
+        if is_tiny:
+            self._strategy, self._arcs = "broadcast", arcs.repartition(partitions, "id")
         else:
-            self._strategy, self._on = "merge", ["source", "salt"]
-            scattered = self._hubs.scatter(arcs).repartition(partitions, *self._on)
-            self._arcs = scattered.sortWithinPartitions(*self._on)
+            scattered = self._hubs.scatter(arcs) if self._hubs else arcs
+            grouped = scattered.repartition(partitions, *self._on)
+            self._strategy, self._arcs = "merge", grouped.sortWithinPartitions(*self._on)
         residual = F.col("residual")
         self._share = residual / F.col("strength")
         self._response = residual - damping * F.col("inflow")
@@ -101,7 +116,8 @@ class _Flow:
         }
 
     def __enter__(self) -> _Flow:
-        self._arcs.persist()
+        # Spark knows the layout of a cache only once it is filled.
+        self._arcs.persist().count()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -110,7 +126,7 @@ class _Flow:
     def respond(self, state: DataFrame) -> Sized:
         """Set ``response``: each node's residual less the damped residual that flows into it."""
         shares = state.select(F.col("id").alias("source"), self._share.alias("share"))
-        if self._hubs is not None:
+        if self._hubs:
             shares = self._hubs.replicate(shares)
         return checkpoint_sized(
             self._arcs.join(shares.hint(self._strategy), self._on)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cellworks.plans.scratch import shared_folder
+from cellworks.plans.settings import overriding
 
 BROADCAST_LIMIT_SETTING = "spark.cellworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -20,7 +22,13 @@ FIELD_BYTES = 8
 SMALLEST_SCAN_TASK = 8 << 20
 SMALLEST_SHUFFLE_TASK = 1 << 20
 
+# Stored text swells about a hundredfold as rows of tokens, which Spark's task sizes cannot foresee.
+TEXT_PER_TASK_SETTING = "spark.cellworks.textBytesPerTask"
+DEFAULT_TEXT_PER_TASK = 4 << 20
+MAX_TEXT_TASKS = 20_000
+
 _RUNAWAY_ESTIMATE = 1 << 1024
+_UNKNOWN_SIZE = (1 << 63) - 1
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
 
@@ -112,6 +120,41 @@ def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(*keys) if dealt_out is frame else dealt_out
 
 
+def text_tasks(frame: DataFrame) -> int | None:
+    """The tasks needed to tokenize the files behind ``frame``, or None if one per core will do.
+
+    Only a larger ``spark.sql.shuffle.partitions`` allows more than ``MAX_TEXT_TASKS``.
+    """
+    spark = frame.sparkSession
+    share = int(spark.conf.get(TEXT_PER_TASK_SETTING, str(DEFAULT_TEXT_PER_TASK)))
+    tasks = min(_stored_bytes(frame) // share, max(MAX_TEXT_TASKS, shuffle_partitions(spark)))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def text_sized_shuffles(frame: DataFrame) -> AbstractContextManager[None]:
+    """Give the shuffles that run within a block ``text_tasks`` partitions, and keep them apart."""
+    tasks = text_tasks(frame)
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overriding(frame.sparkSession, settings if tasks else {})
+
+
+def has_fixed_shuffles(spark: SparkSession, tasks: int) -> bool:
+    """Whether every shuffle is certain to be read by at least ``tasks`` tasks."""
+    merges = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    return not merges and shuffle_partitions(spark) >= tasks
+
+
+def _stored_bytes(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` reads, which unlike an estimate no join inflates."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = {int(leaf.stats().sizeInBytes()) for leaf in sources if "Relation" in leaf.nodeName()}
+    return sum(sizes - {_UNKNOWN_SIZE})
+
+
 def _checkpointed(frame: DataFrame) -> DataFrame:
     """A checkpoint, which forgets its size estimate once that has run away.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -108,6 +109,22 @@ def rows_scanned(spark):
             found.append(int(values.get(str(count.accumulatorId()), "0").replace(",", "")))
 
 
+@contextmanager
+def stages_run(spark):
+    """Yield a list that afterwards holds Spark's figures for each stage that ran."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
+    found.extend(stage for stage in stages if stage.numCompleteTasks())
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -2,14 +2,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cellworks.operators import centrality
 from cellworks.operators.centrality import rank_nodes
 from cellworks.operators.links import connected_components
 from cellworks.operators.tree import resolve_paths, total_folders
 from cellworks.queries.campus import SCHEMAS
 from cellworks.queries.search import word_graph_rank
 from tests import brute_force
-from tests.support import frame, rows, table_rows
+from tests.support import frame, rows, stages_run, table_rows
 
 
 def exact_ranks(edges):
@@ -85,3 +87,21 @@ def test_word_ranks_solve_their_equations(spark, odd_dir):
             and not row["line"][at + len(first) : then].strip(" \N{IDEOGRAPHIC SPACE}")
         ]
     assert rows(word_graph_rank(spark, odd_dir)) == exact_ranks(edges)
+
+
+def test_the_state_of_a_large_graph_stays_on_the_executors(spark):
+    ends = (F.concat(F.lit(end), "id").alias(end) for end in ("one", "other"))
+    with stages_run(spark) as stages:
+        ranks = rank_nodes(spark.range(40_000).select(*ends, (F.col("id") + 1).alias("weight")))
+        assert ranks.where("abs(score - 1) < 1e-7 AND neighbours = 1").count() == 80_000
+    assert max(stage.resultSize() - 30_000 * stage.numTasks() for stage in stages) < 100_000
+
+
+def test_nodes_with_the_same_hash_are_kept_apart(spark, monkeypatch):
+    usual = centrality._node_id
+    monkeypatch.setattr(
+        centrality, "_node_id", lambda node, seed: usual(node, seed) if seed else F.length(node)
+    )
+    edges = [("a", "b", 1), ("b", "c", 3)]
+    ranks = rank_nodes(frame(spark, edges, "one STRING, other STRING, weight BIGINT"))
+    assert rows(ranks) == exact_ranks(edges)
