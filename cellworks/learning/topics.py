@@ -11,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.joins import lookup_join
+from cellworks.plans.joins import is_common_key, long_tail_join, lookup_join
 from cellworks.plans.ranking import top_per_group
-from cellworks.plans.sizing import Sized, checkpoint_sized
+from cellworks.plans.sizing import Sized, checkpoint_sized, text_sized_shuffles
+from cellworks.plans.workspace import Workspace, scratch_tables
 
 SEEDS_PER_TOPIC = 8
 UNIT = 1 << 20
+WORDS_PER_LANE = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,42 +46,52 @@ def learn_topics(
 
     Every word counts and can lead a topic. Neither a document's words nor the vocabulary are ever
     gathered in one place: each step joins by word and sums by document, and then the reverse.
+    The vectors are stored by document and stay in place; only those of rare words are shuffled.
     """
     if min(topics, iterations) < 1:
         raise ValueError("At least one topic and one iteration are needed")
-    postings = checkpoint_sized(counts.select(F.col(document).alias("doc"), "word", "cnt")).frame
-    sizes = checkpoint_sized(postings.groupBy("doc").agg(F.sum("cnt").alias("token_count")))
-    vectors = _unit_vectors(postings, sizes.rows)
-    labels = _seed_labels(vectors, sizes.frame, topics, seed)
-    for _ in range(iterations):
-        previous, labels = labels, _nearest_topics(vectors, labels, topics)
-        if labels.figures == previous.figures:
-            break
-    weights = (
-        lookup_join(vectors, labels, ["doc"])
-        .groupBy("topic", "word")
-        .agg((F.sum("weight") / UNIT).alias("weight"))
-    )
-    leading = top_per_group(
-        weights, ["topic"], [F.desc("weight"), "word"], words_per_topic, "word_rank"
-    )
+    with scratch_tables(counts.sparkSession) as tables:
+        with text_sized_shuffles(counts):
+            postings = tables.save(counts.select(F.col(document).alias("doc"), "word", "cnt"))
+        token_count = F.sum("cnt").alias("token_count")
+        sizes = checkpoint_sized(postings.frame.groupBy("doc").agg(token_count))
+        vectors = _unit_vectors(postings, sizes.rows, tables)
+        labels = _seed_labels(vectors, sizes.frame, topics, seed)
+        for _ in range(iterations):
+            previous, labels = labels, _nearest_topics(vectors, labels, topics)
+            if labels.figures == previous.figures:
+                break
+        weights = (
+            lookup_join(vectors, labels, ["doc"])
+            .groupBy("topic", "word")
+            .agg((F.sum("weight") / UNIT).alias("weight"))
+        )
+        order = [F.desc("weight"), "word"]
+        leading = checkpoint_sized(
+            top_per_group(weights, ["topic"], order, words_per_topic, "word_rank")
+        )
     return Topics(
         sizes.frame.join(labels.join_side(), "doc").withColumnRenamed("doc", document),
-        leading.select("topic", "word_rank", "word", "weight"),
+        leading.frame.select("topic", "word_rank", "word", "weight"),
     )
 
 
-def _unit_vectors(postings: DataFrame, documents: int) -> DataFrame:
-    """``(doc, word, weight)``: damped counts times inverse document frequency, at length 1."""
+def _unit_vectors(postings: Sized, documents: int, tables: Workspace) -> DataFrame:
+    """``(doc, word, is_common, weight)``: damped counts times inverse document frequency.
+
+    Each vector has length 1. Its rows lie together, or in lanes if it has very many words.
+    """
     idf = F.log((documents + 1) / F.count("*")).alias("idf")
-    rarity = checkpoint_sized(postings.groupBy("word").agg(idf))
+    rarity = checkpoint_sized(postings.frame.groupBy("word").agg(idf, is_common_key(postings)))
     raw = F.ceil((1 + F.log("cnt")) * F.col("idf") * 256)
-    weighted = lookup_join(postings, rarity, ["word"]).select("doc", "word", raw.alias("raw"))
+    weighted = long_tail_join(postings.frame, rarity, ["word"]).withColumn("raw", raw)
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length")
-    lengths = checkpoint_sized(weighted.groupBy("doc").agg(length))
+    lanes = F.ceil(F.count("*") / WORDS_PER_LANE).alias("lanes")
+    lengths = checkpoint_sized(weighted.groupBy("doc").agg(length, lanes))
     weight = F.ceil(F.col("raw") * UNIT / F.col("length")).alias("weight")
-    unit = lookup_join(weighted, lengths, ["doc"]).select("doc", "word", weight)
-    return checkpoint_sized(unit).frame
+    lane = F.pmod(F.xxhash64("word"), "lanes").alias("lane")
+    unit = lookup_join(weighted, lengths, ["doc"]).select("doc", "word", "is_common", weight, lane)
+    return tables.save(unit.repartition("doc", "lane").drop("lane")).frame
 
 
 def _seed_labels(vectors: DataFrame, sizes: DataFrame, topics: int, seed: int) -> Sized:
@@ -123,16 +135,23 @@ def _nearest_topics(vectors: DataFrame, labels: Sized, topics: int) -> Sized:
     numbers = range(topics)
     sums = (F.expr(f"sum(if(topic = {no}, weight, 0))") for no in numbers)
     centroids = checkpoint_sized(
-        lookup_join(vectors, labels, ["doc"]).groupBy("word").agg(F.array(*sums).alias("sums")),
+        lookup_join(vectors, labels, ["doc"])
+        .groupBy("word", "is_common")
+        .agg(F.array(*sums).alias("sums")),
         **{f"length_{no}": F.expr(f"sqrt(sum(pow(sums[{no}], 2)))") for no in numbers},
     )
     scales = [UNIT / (centroids.figures[f"length_{no}"] or 1) for no in numbers]
-    scores = (F.expr(f"sum(weight * ceil(sums[{no}] * {scales[no]}D))") for no in numbers)
+    scaled = F.array(*(F.expr(f"ceil(sums[{no}] * {scales[no]}D)") for no in numbers))
+    is_common, columns = F.col("is_common"), ("word", scaled.alias("scaled"))
+    common = checkpoint_sized(centroids.frame.where(is_common).select(*columns))
+    rare = centroids.frame.where(~is_common).select(*columns).hint("merge")
+    scores = (F.expr(f"sum(weight * scaled[{no}])") for no in numbers)
     closest = F.array_position("scores", F.array_max("scores")) - 1
     # A document that shares no word with any centroid follows its weightiest word to some topic.
     by_word = F.pmod(F.max(F.col("weight") * UNIT + F.pmod(F.hash("word"), UNIT)) % UNIT, topics)
     return checkpoint_sized(
-        lookup_join(vectors, centroids, ["word"], "left")
+        lookup_join(vectors.where(is_common), common, ["word"], "left")
+        .unionByName(vectors.where(~is_common).join(rare, "word", "left"))
         .groupBy("doc")
         .agg(F.array(*scores).alias("scores"), by_word.alias("by_word"))
         .select("doc", F.coalesce(closest, "by_word").alias("topic")),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellworks.plans.sizing import Sized, checkpoint_sized, shuffle_partitions
@@ -14,6 +14,7 @@ from cellworks.plans.skew import HotKeys
 
 MAX_LITERAL_KEYS = 32
 MAX_FAN_OUT_IN_PLACE = 10_000
+MAX_COMMON_KEYS = 500_000
 
 
 def lookup_join(
@@ -34,6 +35,25 @@ def lookup_join(
     return hot.scatter(facts).join(copies, [*on, "salt"], how).drop("salt")
 
 
+def is_common_key(facts: Sized) -> Column:
+    """For ``facts`` grouped by a key, the flag ``is_common``; at most ``MAX_COMMON_KEYS`` get it."""
+    return (F.count("*") >= facts.rows / MAX_COMMON_KEYS).alias("is_common")
+
+
+def long_tail_join(facts: DataFrame, lookup: Sized, on: Sequence[str]) -> DataFrame:
+    """Join stored ``facts`` to a table with a row per key, such as a vocabulary that keeps growing.
+
+    Only the rows flagged by ``is_common_key`` are broadcast, and they serve most of the facts.
+    The facts of all other keys, none of which is hot, meet theirs in a shuffle.
+    """
+    common = checkpoint_sized(lookup.frame.where("is_common"))
+    joined = lookup_join(facts, common, on)
+    if common.rows == lookup.rows:
+        return joined
+    rare = lookup.frame.where(~F.col("is_common")).hint("merge")
+    return joined.unionByName(lookup_join(facts, common, on, "left_anti").join(rare, list(on)))
+
+
 def narrow_scan(facts: DataFrame, key: str, requests: Sized, prefix: str) -> DataFrame:
     """For a handful of requests, keep only the ``facts`` whose key starts with one's ``prefix``.
 

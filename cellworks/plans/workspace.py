@@ -38,12 +38,19 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
+def scratch_tables(spark: SparkSession) -> Iterator[Workspace]:
     """Yield a new workspace and remove it afterwards, so checkpoint whatever must outlive it."""
-    with Location(spark, shared_folder(spark)).workbench() as folder, modest_broadcasts(spark):
+    with Location(spark, shared_folder(spark)).workbench() as folder:
         yield Workspace(folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """As ``scratch_tables``, with ``modest_broadcasts`` in force."""
+    with scratch_tables(spark) as tables, modest_broadcasts(spark):
+        yield tables
+
+
 def modest_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     """For tables that grow with the input: lower the default broadcast limit to Spark's own."""
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
