@@ -25,6 +25,7 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.mixed_terms import MixedTerms
 from cellworks.operators.tokens import locate_tokens
+from cellworks.plans.sizing import checkpoint_sized, text_sized_shuffles
 
 CLASSIC = Spelling(
     string.ascii_uppercase,
@@ -33,7 +34,15 @@ CLASSIC = Spelling(
 
 
 def classic_word_count(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
-    """The occurrences (``cnt``) of every token (``word``) under the classic rules."""
+    """The occurrences (``cnt``) of every token (``word``) under the classic rules.
+
+    The tokens of a task are sorted, so tasks are kept small enough to do that in memory.
+    """
+    with text_sized_shuffles(frame):
+        return checkpoint_sized(_count_tokens(frame, text, dictionary)).frame
+
+
+def _count_tokens(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     texts = distinct_texts(frame, text)
     mixed = MixedTerms(dictionary.lexicon.where(F.col("kind") == "word"), CLASSIC)
     tokens = locate_tokens(texts, text, dictionary, TEXT_WITH_COPIES, CLASSIC)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.plans.sizing import partition_by, spread
+from cellworks.plans.sizing import has_fixed_shuffles, partition_by, spread, text_tasks
 from cellworks.plans.skew import by_key_weight
 
 LINE_KEY = ("file_id", "byte_offset")
@@ -34,12 +34,17 @@ def distinct_texts(frame: DataFrame, text: str, copies: Column | int = 1) -> Dat
     """Each non-null text once, with its ``copies`` and the columns ``TEXT_ID``.
 
     The result is partitioned by that id, so rows that are later exploded from a text can be
-    grouped by it again without another shuffle, and without carrying the text along.
+    grouped by it again without another shuffle, and without carrying the text along. A task gets
+    about the same amount of text however much there is.
     """
     hashes = {name: F.xxhash64(F.lit(name), text) for name in TEXT_ID}
     texts = frame.where(F.col(text).isNotNull()).withColumns(hashes)
-    return (
-        spread(texts, *TEXT_ID)
+    tasks = text_tasks(frame)
+    distinct = (
+        (texts if tasks else spread(texts, *TEXT_ID))
         .groupBy(*TEXT_ID)
         .agg(F.first(text).alias(text), F.sum(F.lit(copies)).alias("copies"))
     )
+    if not tasks or has_fixed_shuffles(frame.sparkSession, tasks):
+        return distinct
+    return distinct.repartition(tasks, *TEXT_ID)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellworks.learning.topics import learn_topics
+from cellworks.operators.classic import classic_word_count
 from cellworks.plans import joins
 from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import BROADCAST_LIMIT_SETTING, TEXT_PER_TASK_SETTING
@@ -49,3 +50,11 @@ def test_topic_steps_leave_common_words_in_place_when_the_vocabulary_is_large(sp
         assigned = rows(learn_topics(counts, "doc", topics=2).assignments)
     assert [topic for _, _, topic in assigned] in ([0, 1] * 250, [1, 0] * 250)
     assert sum(stage.shuffleWriteRecords() >= 50_000 for stage in stages) <= 1
+
+
+def test_classic_counts_sort_a_bounded_share_of_the_text_in_each_task(spark, campus, tasks):
+    lines = campus.read("text_lines")
+    with stages_run(spark) as stages:
+        counts = dict(classic_word_count(lines, "line", campus.dictionary()).collect())
+    assert counts == Counter(word for row in lines.collect() for word in row.line.split())
+    assert fewest_tasks(stages) >= tasks
