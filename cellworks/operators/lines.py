@@ -24,10 +24,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     The result is partitioned by block. Tokens can thus be regrouped per line without a shuffle,
     and sums per file shrink well before theirs, while a huge file still spreads over many tasks.
+    A task gets about the same amount of text however much there is.
     """
     thinned = by_key_weight(lines, LINE_KEY, hot=lambda copies: copies.dropDuplicates(LINE_KEY))
     blocks = thinned.withColumn("block", F.shiftright("byte_offset", BLOCK_BITS))
-    return partition_by(blocks, "file_id", "block").dropDuplicates(LINE_IN_BLOCK)
+    tasks, keys = text_tasks(lines), ("file_id", "block")
+    dealt_out = blocks.repartition(tasks, *keys) if tasks else partition_by(blocks, *keys)
+    return dealt_out.dropDuplicates(LINE_IN_BLOCK)
 
 
 def distinct_texts(frame: DataFrame, text: str, copies: Column | int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellworks.operators import pairs, search
 from cellworks.operators.centrality import rank_nodes
+from cellworks.plans.sizing import text_sized_shuffles
 from cellworks.queries import shared_sql as sql
 from cellworks.queries.campus import Campus
 from cellworks.sources.datasets import Dataset
@@ -20,7 +21,8 @@ def build_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     postings = search.word_postings(campus.read("text_lines"), campus.dictionary())
     index = Dataset(spark, campus.new_path("word_index"))
-    index.replace(postings.orderBy("word", "file_id"))
+    with text_sized_shuffles(postings):
+        index.replace(postings.orderBy("word", "file_id"))
     return index.read()
 
 

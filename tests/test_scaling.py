@@ -11,6 +11,7 @@ from cellworks.operators.classic import classic_word_count
 from cellworks.plans import joins
 from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import BROADCAST_LIMIT_SETTING, TEXT_PER_TASK_SETTING
+from cellworks.queries import search
 from cellworks.queries.campus import SCHEMAS, Campus
 from tests.support import assert_matches_sql, frame, rows, stages_run
 
@@ -58,3 +59,11 @@ def test_classic_counts_sort_a_bounded_share_of_the_text_in_each_task(spark, cam
         counts = dict(classic_word_count(lines, "line", campus.dictionary()).collect())
     assert counts == Counter(word for row in lines.collect() for word in row.line.split())
     assert fewest_tasks(stages) >= tasks
+
+
+def test_the_word_index_is_summed_and_sorted_in_bounded_tasks(spark, campus, tasks, tmp_path):
+    with stages_run(spark) as stages:
+        index = search.build_word_index(spark, str(tmp_path))
+    assert_matches_sql(index, tmp_path, search.BUILD_WORD_INDEX_SQL)
+    assert fewest_tasks(stages) >= tasks
+    assert campus.distinct_lines().rdd.getNumPartitions() == tasks
