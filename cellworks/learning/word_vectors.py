@@ -13,14 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellworks.functions.arrays import both_ways
+from cellworks.functions.matrices import as_lists, as_matrix
+from cellworks.learning.associations import Associations
 from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
-from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
-from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
 from cellworks.plans.ranking import top_per_group
 from cellworks.plans.sizing import Sized, checkpoint_sized, partition_by
@@ -74,8 +73,8 @@ class WordVectors:
         planes = np.random.default_rng(0).normal(size=(self.dimensions, tables, bits))
 
         def sides(vectors: pa.Array) -> pa.Array:
-            above = np.tensordot(_as_matrix(vectors), planes, 1) > 0
-            return _as_lists(above @ (1 << np.arange(bits)) + (np.arange(tables) << bits))
+            above = np.tensordot(as_matrix(vectors), planes, 1) > 0
+            return as_lists(above @ (1 << np.arange(bits)) + (np.arange(tables) << bits))
 
         def search(tile: pa.Table) -> pa.Table:
             return _search_tile(tile.sort_by("word"), k)
@@ -139,62 +138,28 @@ def learn_word_vectors(
     vocabulary = checkpoint_sized(
         word_count(frame, text, dictionary)
         .where((F.col("cnt") >= min_count) & (F.length("word") > 1))
-        .select("word", F.xxhash64("word").alias("word_no"))
+        .withColumn("word_no", F.xxhash64("word"))
     )
-    cells = _associations(_count_contexts(frame, text, dictionary, vocabulary, window))
+    with Associations(frame, text, dictionary, vocabulary, window) as associations:
+        factors = _factorize(associations, vocabulary.frame, dimensions, seed)
 
     def at_unit_length(vectors: pa.Array) -> pa.Array:
-        matrix = _as_matrix(vectors)
-        return _as_lists(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300))
+        matrix = as_matrix(vectors)
+        return as_lists(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300))
 
-    vectors = (
-        _factorize(cells, vocabulary.frame, dimensions, seed)
-        .join(vocabulary.join_side(), "word_no")
-        .select("word", F.arrow_udf(at_unit_length, "array<double>")("vector").alias("vector"))
+    vectors = factors.join(vocabulary.join_side(), "word_no").select(
+        "word", F.arrow_udf(at_unit_length, "array<double>")("vector").alias("vector")
     )
     return WordVectors(checkpoint_sized(vectors), dimensions)
 
 
-def _count_contexts(
-    frame: DataFrame, text: str, dictionary: Dictionary, vocabulary: Sized, window: int
+def _factorize(
+    associations: Associations, vocabulary: DataFrame, dimensions: int, seed: int
 ) -> DataFrame:
-    """How often two frequent words stand within ``window`` such words without overlapping."""
-    tokens = locate_tokens(distinct_texts(frame, text), text, dictionary, TEXT_WITH_COPIES)
-    in_order = Window.partitionBy(*TEXT_ID).orderBy("start_pos", "word_no")
-    token = F.struct(F.col("start_pos").alias("other_start"), F.col("word_no").alias("other_no"))
-    following = F.array(*(F.lead(token, step).over(in_order) for step in range(1, window + 1)))
-    pair = ("word_no", "other_no")
-    return (
-        lookup_join(tokens, vocabulary, ["word"])
-        .withColumn("following", following)
-        .select("*", F.inline("following"))
-        .where(F.col("other_start") >= F.col("start_pos") + F.length("word"))
-        .groupBy(F.least(*pair).alias("low"), F.greatest(*pair).alias("high"))
-        .agg(F.sum("copies").alias("cnt"))
-    )
-
-
-def _associations(contexts: DataFrame) -> DataFrame:
-    """The positive cells ``(row, column, value)`` of the symmetric association matrix."""
-    cells = checkpoint_sized(contexts).frame.select(
-        both_ways("low", "high").alias("row", "column"), "cnt"
-    )
-    sums = checkpoint_sized(cells.groupBy("row").agg(F.sum("cnt").alias("sum")), total=F.sum("sum"))
-    for side in ("row", "column"):
-        side_sums = sums.select(F.col("row").alias(side), F.col("sum").alias(f"{side}_sum"))
-        cells = lookup_join(cells, side_sums, [side])
-    information = F.log(
-        F.col("cnt") / F.col("row_sum") * (sums.figures["total"] or 0) / F.col("column_sum")
-    )
-    valued = cells.select("row", "column", information.alias("value"))
-    return checkpoint_sized(valued.where(F.col("value") > 0)).frame
-
-
-def _factorize(cells: DataFrame, vocabulary: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """Leading singular vectors by randomized subspace iteration, scaled by the values' roots.
 
-    A product with the matrix is a join and a sum. It is made orthonormal again through the
-    eigenvectors of its small Gram matrix.
+    Each product with the matrix is made orthonormal again through the eigenvectors of its small
+    Gram matrix.
     """
     sums = (F.expr(f"sum(value * vector[{no}])") for no in range(dimensions))
     weighted_sum = F.array(*sums).alias("vector")
@@ -202,9 +167,7 @@ def _factorize(cells: DataFrame, vocabulary: DataFrame, dimensions: int, seed: i
     noise = F.transform(places, lambda no: F.xxhash64(F.lit(seed), "word_no", no) / 2.0**63)
     basis = vocabulary.select("word_no", noise.alias("vector"))
     for _ in range(POWER_STEPS):
-        factors = checkpoint_sized(basis.withColumnRenamed("word_no", "column"))
-        terms = lookup_join(cells, factors, ["column"])
-        product = checkpoint_sized(terms.groupBy(F.col("row").alias("word_no")).agg(weighted_sum))
+        product = checkpoint_sized(associations.times(checkpoint_sized(basis).frame, dimensions))
         components = product.frame.select("vector", F.posexplode("vector").alias("place", "value"))
         gram = np.zeros((dimensions, dimensions))
         for place, row in components.groupBy("place").agg(weighted_sum).collect():
@@ -217,7 +180,7 @@ def _factorize(cells: DataFrame, vocabulary: DataFrame, dimensions: int, seed: i
 
 def _transformed(table: DataFrame, matrix: np.ndarray) -> DataFrame:
     def times_matrix(vectors: pa.Array) -> pa.Array:
-        return _as_lists(_as_matrix(vectors) @ matrix)
+        return as_lists(as_matrix(vectors) @ matrix)
 
     return table.withColumn("vector", F.arrow_udf(times_matrix, "array<double>")("vector"))
 
@@ -240,7 +203,7 @@ def _nearest(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
     """For each of ``words``, the ``k`` most similar ``others`` but itself; on a tie the first."""
     if not len(words) or not len(others):
         return _RELATED.empty_table()
-    left, right = (_as_matrix(side["vector"].combine_chunks()) for side in (words, others))
+    left, right = (as_matrix(side["vector"].combine_chunks()) for side in (words, others))
     itself = pc.index_in(words["word"], others["word"].combine_chunks()).fill_null(-1).to_numpy()
     nearest, similarity = np.empty((len(words), k), np.intp), np.empty((len(words), k))
     for start in range(0, len(words), _WORDS_AT_ONCE):
@@ -254,12 +217,3 @@ def _nearest(words: pa.Table, others: pa.Table, k: int) -> pa.Table:
     found = np.nonzero(np.isfinite(similarity))
     columns = [words["word"].take(found[0]), others["word"].take(nearest[found]), similarity[found]]
     return pa.table(columns, schema=_RELATED)
-
-
-def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cellworks.learning import associations
 from cellworks.learning.classifier import TextClassifier
 from cellworks.learning.new_terms import as_lexicon, discover_terms
 from cellworks.learning.topics import learn_topics
@@ -12,6 +13,7 @@ from cellworks.learning.word_vectors import WordVectors, learn_word_vectors
 from cellworks.learning.word_weights import learn_word_weights
 from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
+from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import checkpoint_sized
 from cellworks.queries import models
 from cellworks.queries import shared_sql as sql
@@ -20,7 +22,7 @@ from cellworks.sources.datasets import Dataset
 from cellworks.sources.lexicons import read_lexicon
 from tests import brute_force
 from tests.odd_campus import UNSPACED, random_terms
-from tests.support import dictionary, frame, rows, run_sql, table_rows, texts
+from tests.support import dictionary, frame, rows, run_sql, stages_run, table_rows, texts
 
 
 def all_cuts(run, pieces):
@@ -233,3 +235,37 @@ def test_frequent_words_get_related_words_ranked_by_similarity(spark, small_dir)
     assert all(len(s) == 10 and s == sorted(s, reverse=True) for s in related.values())
     counted = run_sql(small_dir, f"FROM {sql.WORD_COUNTS} WHERE cnt >= 10 AND length(word) > 1")
     assert set(related) == set(counted["word"].to_pylist())
+
+
+def test_word_pairs_are_not_shuffled_one_by_one(spark):
+    draw = random.Random(0)
+    lines = [" ".join(map(str, draw.choices(range(100, 500), k=100))) for _ in range(300)]
+    with stages_run(spark) as stages:
+        vectors = learn_word_vectors(texts(spark, lines), "text", dictionary(spark), dimensions=4)
+    assert vectors.table.rows == 400
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 30_000
+
+
+def test_tiles_hold_the_positive_information_of_all_pairs(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(associations, "TOKENS_AT_ONCE", 10)
+    draw = random.Random(1)
+    lines = [draw.choices(range(20), k=draw.randint(1, 25)) for _ in range(40)]
+    lines += lines[:5]
+    counts = np.zeros((20, 20))
+    for line in lines:
+        for place, word in enumerate(line):
+            np.add.at(counts[word], line[place + 1 : place + 4], 1)
+    counts += counts.T
+    # A word next to itself fills its cell twice, each time with half of the count.
+    sums, parts = counts.sum(0), 1 + np.eye(20)
+    expected = parts * np.log(np.maximum(counts / parts * sums.sum() / np.outer(sums, sums), 1))
+    written = texts(spark, [" rare ".join(str(10 + word) for word in line) for line in lines])
+    words = [(str(10 + word), word, 30) for word in range(20)]
+    vocabulary = checkpoint_sized(frame(spark, words, "word STRING, word_no BIGINT, cnt BIGINT"))
+    unit = frame(spark, enumerate(np.eye(20).tolist()), "word_no BIGINT, vector ARRAY<DOUBLE>")
+    with (
+        overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
+        associations.Associations(written, "text", dictionary(spark), vocabulary, 3) as matrix,
+    ):
+        product = [vector for _, vector in rows(matrix.times(unit, 20))]
+    assert np.array(product) == pytest.approx(expected)
