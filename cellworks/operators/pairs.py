@@ -9,7 +9,7 @@ from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import TEXT_ID, TEXT_WITH_COPIES, distinct_texts
 from cellworks.operators.tokens import locate_tokens
 from cellworks.plans.joins import lookup_join
-from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.sizing import checkpoint_sized, text_sized_shuffles
 
 SPACES = " \N{IDEOGRAPHIC SPACE}"
 
@@ -41,15 +41,21 @@ def count_neighbours(
 
 
 def set_phrases(neighbours: DataFrame, min_count: int) -> DataFrame:
-    """The pairs seen ``min_count`` times, with their ``lift`` over what chance would give."""
-    is_word = F.col("second_word").isNull()
-    kept = checkpoint_sized(neighbours.where(is_word | (F.col("cnt") >= min_count))).frame
-    words = checkpoint_sized(kept.where(is_word).select("first_word", "cnt"), tokens=F.sum("cnt"))
-    pairs = kept.where(~is_word)
+    """The pairs seen ``min_count`` times, with their ``lift`` over what chance would give.
+
+    No pair is more frequent than its words, so the many rarer words only add to the total.
+    """
+    is_word, is_frequent = F.col("second_word").isNull(), F.col("cnt") >= min_count
+    with text_sized_shuffles(neighbours):
+        kept = checkpoint_sized(
+            neighbours.where(is_word | is_frequent), tokens=F.sum(F.when(is_word, F.col("cnt")))
+        )
+    words = checkpoint_sized(kept.frame.where(is_word & is_frequent).select("first_word", "cnt"))
+    pairs = kept.frame.where(~is_word)
     for side in ("first", "second"):
         counts = words.select(F.col("first_word").alias(f"{side}_word"), F.col("cnt").alias(side))
         pairs = lookup_join(pairs, counts, [f"{side}_word"])
-    lift = F.col("cnt") / F.col("first") * (words.figures["tokens"] or 0) / F.col("second")
+    lift = F.col("cnt") / F.col("first") * (kept.figures["tokens"] or 0) / F.col("second")
     return pairs.select("first_word", "second_word", "cnt", lift.alias("lift"))
 
 

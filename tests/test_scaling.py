@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellworks.learning.topics import learn_topics
 from cellworks.operators.classic import classic_word_count
+from cellworks.operators.pairs import count_neighbours, set_phrases
 from cellworks.plans import joins
 from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import BROADCAST_LIMIT_SETTING, TEXT_PER_TASK_SETTING
@@ -67,3 +68,11 @@ def test_the_word_index_is_summed_and_sorted_in_bounded_tasks(spark, campus, tas
     assert_matches_sql(index, tmp_path, search.BUILD_WORD_INDEX_SQL)
     assert fewest_tasks(stages) >= tasks
     assert campus.distinct_lines().rdd.getNumPartitions() == tasks
+
+
+def test_word_pairs_are_counted_in_bounded_tasks(spark, campus, tasks, tmp_path):
+    neighbours = count_neighbours(campus.read("text_lines"), "line", campus.dictionary())
+    with stages_run(spark) as stages:
+        phrases = set_phrases(neighbours, min_count=3)
+    assert_matches_sql(phrases, tmp_path, search.ADJACENT_WORD_PAIRS_SQL)
+    assert fewest_tasks(stages) >= tasks
