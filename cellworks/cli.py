@@ -150,13 +150,15 @@ def watch_count(spark: SparkSession, args: Namespace) -> None:
     tree = WatchedTree(spark, args.input, args.progress, args.decompress)
     table, dictionary = CellTable(spark, args.table), _dictionary(spark, args)
     lines, spelling = tree.lines(args.files_per_batch), SPELLINGS[args.letters]
-    _watch(tree, maintain_word_counts(lines, dictionary, table, _run(args), spelling))
+    running = maintain_word_counts(lines, dictionary, table, _run(args), spelling)
+    _watch(tree, running, _run(args).interval_seconds(spark))
 
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Append the lines of each text file that appears in a folder to a Parquet table."""
     tree = WatchedTree(spark, args.input, args.progress, args.decompress)
-    _watch(tree, ingest_lines(tree.lines(args.files_per_batch), args.output, _run(args)))
+    running = ingest_lines(tree.lines(args.files_per_batch), args.output, _run(args))
+    _watch(tree, running, _run(args).interval_seconds(spark))
 
 
 def watch_puts(spark: SparkSession, args: Namespace) -> None:
@@ -180,8 +182,9 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ValueError(f"cellworks.queries has no {name}") from error
 
 
-def _watch(tree: WatchedTree, running: StreamingQuery) -> None:
-    while not running.awaitTermination(REFRESH_SECONDS):
+def _watch(tree: WatchedTree, running: StreamingQuery, interval: float | None) -> None:
+    pause = REFRESH_SECONDS if interval is None else min(max(interval, 1), REFRESH_SECONDS)
+    while not running.awaitTermination(pause):
         tree.refresh()
 
 

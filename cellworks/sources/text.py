@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from cellworks.functions.values import as_text, required
 from cellworks.plans.settings import defaulting
-from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.sizing import checkpoint_sized, shuffle_partitions
 from cellworks.sources.files import list_files
 from cellworks.sources.filesystem import Location
 from cellworks.sources.raw_lines import read_raw_lines
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LISTING_TASKS_PER_CORE = 4
+FILES_PER_JOURNAL_PART = 100_000
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
@@ -77,40 +79,57 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
 class WatchedTree:
     """The lines of the files that appear, each complete, in a folder, however old they are.
 
-    Spark's file stream finds the files with ordinary names. The few that it would skip or unpack
-    are entered in a journal below ``progress_path``, which is streamed alongside.
+    The executors list the tree and enter new files in a journal below ``progress_path``, which is
+    what the stream reads. Spark's own file stream would gather every name in one process each time.
+
+    Only that stream can unpack files, though. With ``decompress``, and for progress that was
+    saved with it, it finds the files with ordinary names and the journal holds just the others.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, progress_path: str, decompress: bool = False
     ):
+        progress = Location(spark, progress_path)
         self._root = Location(spark, path)
-        self._journal = Location(spark, progress_path) / "special-files"
+        self._has_file_stream = decompress or (progress / "special-files").exists()
+        self._journal = progress / ("special-files" if self._has_file_stream else "files")
         self._decompress = decompress
+        self._files_per_batch: int | None = None
 
     def lines(self, files_per_batch: int | None = None) -> DataFrame:
         """As ``read_lines``, as a stream. Keep ``listing_settings`` in force while it runs."""
+        self._files_per_batch = files_per_batch
         self.refresh()
-        options = {"maxFileAge": ANY_FILE_AGE}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
         spark = self._root.spark
-        files = spark.readStream.options(**_TREE_OPTIONS, **options).text(
-            _as_plain_folder(self._root)
-        )
-        journal = spark.readStream.load(self._journal.literal, "parquet", _JOURNAL, **options)
-        ordinary = _as_lines(files.where(_is_read_by_spark(self._decompress)), self._root)
-        return ordinary.unionByName(read_raw_lines(journal, self._root))
+        entries = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        tree = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **_TREE_OPTIONS)
+        if files_per_batch:
+            entries = entries.option("maxFilesPerTrigger", 1)
+            tree = tree.option("maxFilesPerTrigger", files_per_batch)
+        lines = read_raw_lines(entries.load(self._journal.literal, "parquet", _JOURNAL), self._root)
+        if not self._has_file_stream:
+            return lines
+        files = tree.text(_as_plain_folder(self._root)).where(_is_read_by_spark(self._decompress))
+        return _as_lines(files, self._root).unionByName(lines)
 
     def refresh(self) -> None:
-        """Enter new files with special names. Call this now and then while a stream keeps going."""
-        new = _special_files(self._root, self._decompress)
+        """Enter new files. Call this whenever a stream that keeps going should look for more.
+
+        No part of the journal names more files than one batch may take.
+        """
+        if self._has_file_stream:
+            new = _special_files(self._root, self._decompress)
+        else:
+            new = _visible_files(self._root)
         if self._journal.exists():
             entered = self._root.spark.read.schema(_JOURNAL).parquet(self._journal.literal)
-            new = new.join(entered, "file_path", "left_anti")
+            new = new.join(entered.hint("merge"), "file_path", "left_anti")
         entries = checkpoint_sized(new)
         if entries.rows or not self._journal.exists():
-            entries.frame.write.parquet(str(self._journal), mode="append")
+            per_part = self._files_per_batch or FILES_PER_JOURNAL_PART
+            tasks = min(math.ceil(entries.rows / per_part), shuffle_partitions(self._root.spark))
+            writer = entries.frame.repartition(tasks or 1).write.mode("append")
+            writer.option("maxRecordsPerFile", per_part).parquet(str(self._journal))
 
 
 def guard_first_line(line: Column, opens_file: Column) -> Column:
@@ -169,8 +188,12 @@ def _special_files(root: Location, decompress: bool) -> DataFrame:
     """The visible files that Spark's reader leaves out."""
     name = F.col("file_path")
     is_special = name.rlike(_UPLOAD_NAME) | (name.rlike(_PACKED_NAME) & F.lit(not decompress))
+    return _visible_files(root).where(is_special)
+
+
+def _visible_files(root: Location) -> DataFrame:
     manifest = list_files(root.spark, str(root))
-    return manifest.where(is_special & ~name.rlike(_HIDDEN_NAME)).select("file_path", "size_bytes")
+    return manifest.where(~F.col("file_path").rlike(_HIDDEN_NAME)).select("file_path", "size_bytes")
 
 
 def _as_lines(files: DataFrame, root: Location) -> DataFrame:

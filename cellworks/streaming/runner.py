@@ -48,6 +48,13 @@ class StreamRun:
     progress_path: str
     interval: str | None = None
 
+    def interval_seconds(self, spark: SparkSession) -> float | None:
+        """The ``interval`` as Spark understands it, or None without one."""
+        if not self.interval:
+            return None
+        end = F.timestamp_millis(F.lit(0)) + F.lit(self.interval).cast("interval")
+        return spark.range(1).select(F.unix_millis(end)).first()[0] / 1000
+
     def start(
         self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]
     ) -> StreamingQuery:

@@ -153,3 +153,29 @@ def test_a_burst_can_be_completed_by_a_late_put(play, table, run):
     )
     hour = int(LATE_EVENING.replace(minute=0).timestamp()) * 1000
     assert rows(puts.read_bursts(table)) == [("a", hour, 3, 3), ("b", hour, 3, 2)]
+
+
+def test_a_watched_tree_is_listed_by_the_executors_and_read_in_batches(spark, run, tmp_path):
+    watched = lay_out(tmp_path / "watched", {f"{n % 3}/{n}": b"%d" % n for n in range(12)})
+    lines = WatchedTree(spark, watched, run.progress_path).lines(files_per_batch=7)
+    running = text.ingest_lines(lines, f"{tmp_path}/lines", run)
+    running.awaitTermination()
+    sources = [source for batch in running.recentProgress for source in batch.sources]
+    assert not any(watched in source.description for source in sources)
+    assert len(sources) >= 2 and max(source.numInputRows for source in sources) <= 7
+    stored = rows(text.read_ingested_lines(spark, f"{tmp_path}/lines"))
+    assert stored == sorted((f"{n % 3}/{n}", str(n)) for n in range(12))
+
+
+def test_progress_saved_by_a_file_stream_is_resumed_by_one(spark, run, tmp_path):
+    for name, decompress in (("first", True), ("second", False)):
+        watched = lay_out(tmp_path / "watched", {name: b"a"})
+        lines = WatchedTree(spark, watched, run.progress_path, decompress).lines()
+        text.ingest_lines(lines, f"{tmp_path}/lines", run).awaitTermination()
+    stored = text.read_ingested_lines(spark, f"{tmp_path}/lines")
+    assert rows(stored) == [("first", "a"), ("second", "a")]
+
+
+def test_an_interval_is_read_as_seconds(spark):
+    assert StreamRun("progress", "1 minute 5 seconds").interval_seconds(spark) == 65
+    assert StreamRun("progress").interval_seconds(spark) is None
