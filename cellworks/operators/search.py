@@ -13,9 +13,9 @@ from cellworks.operators.counts import word_count
 from cellworks.operators.dictionary import Dictionary
 from cellworks.operators.lines import LINE_IN_BLOCK, LINE_KEY, distinct_lines
 from cellworks.operators.tokens import tokenize
-from cellworks.plans.joins import lookup_join
+from cellworks.plans.joins import is_common_key, long_tail_join, lookup_join
 from cellworks.plans.ranking import top_per_group
-from cellworks.plans.sizing import checkpoint_sized
+from cellworks.plans.sizing import checkpoint_sized, text_sized_shuffles
 
 # Scores are ranked at this precision, so that the order of floating-point sums cannot matter.
 SCORE_DECIMALS = 6
@@ -111,14 +111,14 @@ def key_words(
 ) -> DataFrame:
     """For each file, the ``k`` words with the highest tf-idf ``score``."""
     counts = word_count(distinct_lines(lines), "line", dictionary, by=["file_id"])
-    postings = checkpoint_sized(counts.where(F.length("word") >= min_length)).frame
-    files = postings.select(F.count_distinct("file_id")).scalar()
-    rarity = checkpoint_sized(
-        postings.groupBy("word").agg(F.log(files / F.count("*")).alias("idf"))
-    )
-    scores = lookup_join(postings, rarity, ["word"]).select(
-        "file_id", "word", (F.col("cnt") * F.col("idf")).alias("score")
-    )
     order = [F.round("score", SCORE_DECIMALS).desc(), "word"]
-    ranked = top_per_group(scores, ["file_id"], order, k, "word_rank")
-    return ranked.select("file_id", "word_rank", "word", "score")
+    with text_sized_shuffles(lines):
+        postings = checkpoint_sized(counts.where(F.length("word") >= min_length))
+        files = postings.frame.select(F.count_distinct("file_id")).scalar()
+        idf = F.log(files / F.count("*")).alias("idf")
+        rarity = checkpoint_sized(postings.frame.groupBy("word").agg(idf, is_common_key(postings)))
+        scores = long_tail_join(postings.frame, rarity, ["word"]).select(
+            "file_id", "word", (F.col("cnt") * F.col("idf")).alias("score")
+        )
+        ranked = checkpoint_sized(top_per_group(scores, ["file_id"], order, k, "word_rank"))
+    return ranked.frame.select("file_id", "word_rank", "word", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellworks.learning.topics import learn_topics
 from cellworks.operators.classic import classic_word_count
 from cellworks.operators.pairs import count_neighbours, set_phrases
+from cellworks.operators.search import key_words
 from cellworks.plans import joins
 from cellworks.plans.settings import overriding
 from cellworks.plans.sizing import BROADCAST_LIMIT_SETTING, TEXT_PER_TASK_SETTING
@@ -76,3 +77,13 @@ def test_word_pairs_are_counted_in_bounded_tasks(spark, campus, tasks, tmp_path)
         phrases = set_phrases(neighbours, min_count=3)
     assert_matches_sql(phrases, tmp_path, search.ADJACENT_WORD_PAIRS_SQL)
     assert fewest_tasks(stages) >= tasks
+
+
+def test_common_and_rare_key_words_are_ranked_in_bounded_tasks(
+    spark, campus, tasks, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_COMMON_KEYS", 80)
+    with stages_run(spark) as stages:
+        found = key_words(campus.read("text_lines"), campus.dictionary())
+        assert_matches_sql(found, tmp_path, search.FILE_KEYWORDS_SQL)
+    assert fewest_tasks(stages) >= tasks
