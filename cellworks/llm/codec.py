@@ -6,23 +6,29 @@ import hashlib
 import os
 import re
 import string
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cellworks.llm.batches import joined_bytes, split_bytes
+from cellworks.llm.batches import joined_bytes, offsets_of, split_bytes
+from cellworks.llm.word_cache import WordCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<i4")
 CACHED_WORDS = 1 << 19
-CACHED_WORD_BYTES = 32
 _WORDS_PER_CALL = 1024
 
 # A byte-level vocabulary writes these bytes as themselves, and numbers the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+_WRITTEN_AS = np.arange(256, dtype="<u2")
+_WRITTEN_AS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+
+# A blank and letters of Latin-1, as bytes of UTF-8. The split pattern leaves these in one piece.
+_PLAIN_WORD = r" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])*"
 
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -53,7 +59,10 @@ class Codec:
             raise ValueError(f"{name} is not a byte-level BPE vocabulary that keeps text unchanged")
         self._specials = {number: token.content.encode() for number, token in added.items()}
         self._spellings = self._bytes_by_id()
-        self._known: dict[bytes, bytes] = {}
+        self._has_plain_special = any(
+            re.fullmatch(_PLAIN_WORD.encode(), special) for special in self._specials.values()
+        )
+        self._known = WordCache(CACHED_WORDS)
 
     def __setstate__(self, state: dict) -> None:
         """A task owns one core, so keep the library from starting a thread for each there is."""
@@ -65,7 +74,7 @@ class Codec:
         data, text_offsets = joined_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = split_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._known.answers(words.dictionary, self._encode_words)
         packed, word_offsets = joined_bytes(encoded.take(words.indices))
         ids = packed.view(ID_TYPE)
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
@@ -113,20 +122,32 @@ class Codec:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self._known[words[place]] = encoded[place]
-        if len(self._known) > CACHED_WORDS:
-            # Common words are met early, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        return pa.array(encoded, pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        matches = pc.match_substring_regex(words, rf"\A{_PLAIN_WORD}\z")
+        is_plain = matches.to_numpy(zero_copy_only=False) & (not self._has_plain_special)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = [self._merge(words.take(plain))]
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = others[start : start + _WORDS_PER_CALL]
+            encoded.append(self._split_and_merge(words.take(some)))
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Hand plain words straight to the library's model; its splitting costs more than that."""
+        data, offsets = joined_bytes(words)
+        written = np.insert(_WRITTEN_AS[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, written.split(" ")[:-1]):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return split_bytes(np.array(ids, ID_TYPE), np.array(ends))
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [result.ids for result in results]
+        return split_bytes(np.fromiter(chain(*ids), ID_TYPE), offsets_of(map(len, ids)))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

@@ -99,3 +99,28 @@ def test_round_trip_query_matches_the_library(spark, medium_dir, ids_of):
         for doc in table_rows(medium_dir, "documents")
         for ids in [ids_of(doc["text"])]
     )
+
+
+def test_plain_words_are_merged_without_being_split_again(ids_of):
+    codec, text = Codec(), "Plain words und Wörter très façonnées"
+    codec._tokenizer = Mock(wraps=codec._tokenizer)
+    assert list(codec.encode(pa.array([text]))[0]) == ids_of(text)
+    codec._tokenizer.encode_batch_fast.assert_not_called()
+
+
+def test_words_that_share_a_slot_or_do_not_fit_one_keep_their_own_ids(monkeypatch, ids_of):
+    monkeypatch.setattr(codec_module, "CACHED_WORDS", 1)
+    codec = Codec()
+    alike = ["a" * length + end for length in range(21, 26) for end in "bc"]
+    for word in ["\0", "\0\0", "\1" * 9, "\1" * 10, "×", *alike]:
+        for _ in range(2):
+            assert list(codec.encode(pa.array([word]))[0]) == ids_of(word)
+
+
+def test_a_special_token_of_letters_is_found_inside_a_word(tokenizer, tmp_path):
+    extended = type(tokenizer).from_str(tokenizer.to_str())
+    extended.add_special_tokens(["STOPHERE"])
+    extended.save(f"{tmp_path}/extended.json")
+    text = "do notSTOPHEREyet"
+    ids, _ = Codec(f"{tmp_path}/extended.json").encode(pa.array([text]))
+    assert list(ids) == extended.encode(text, add_special_tokens=False).ids
